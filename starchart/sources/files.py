@@ -1,0 +1,53 @@
+"""Small file operations on any file system that Spark can reach: local, HDFS or object store."""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+
+class Files:
+    """The Hadoop file system that holds a given path."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._system = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def qualified(self, path: str) -> str:
+        """The path in absolute form, with its scheme."""
+        return self._system.makeQualified(self._path(path)).toString()
+
+    def exists(self, path: str) -> bool:
+        """Whether a file or folder is there."""
+        return self._system.exists(self._path(path))
+
+    def names(self, folder: str) -> list[str]:
+        """The sorted names in a folder, without those that Spark treats as hidden."""
+        entries = (entry.getPath().getName() for entry in self._system.listStatus(self._path(folder)))
+        return sorted(name for name in entries if not name.startswith(("_", ".")))
+
+    def make_folder(self, folder: str) -> None:
+        """Create a folder and its parents, if absent."""
+        self._system.mkdirs(self._path(folder))
+
+    def read_text(self, path: str) -> str:
+        """The content of a small UTF-8 file."""
+        stream = self._system.open(self._path(path))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_text(self, path: str, text: str) -> None:
+        """Create a small UTF-8 file; fails if it exists."""
+        stream = self._system.create(self._path(path), False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def rename(self, source: str, target: str) -> None:
+        """Give a file or folder a name that is not taken yet."""
+        if self.exists(target):
+            raise FileExistsError(target)
+        if not self._system.rename(self._path(source), self._path(target)):
+            raise OSError(f"could not rename {source} to {target}")

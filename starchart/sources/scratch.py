@@ -1,0 +1,60 @@
+"""Intermediate results, kept in the shared folder that ``spark.checkpoint.dir`` names.
+
+They are written as Parquet instead of being cached, so they outlive the loss of any executor,
+later readers scan only the columns they need, and the planner knows their true size when it
+decides whether to broadcast them.
+"""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
+from pyspark.sql import DataFrame, SparkSession
+
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
+
+def new_folder(spark: SparkSession, label: str) -> str:
+    """An unused path in the shared folder."""
+    return f"{_shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows once and return them with their lineage cut."""
+    spark, scope = rows.sparkSession, _scope.get()
+    folder = f"{scope}/{uuid.uuid4().hex}" if scope else new_folder(spark, "scratch")
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Give the block a scratch folder of its own, and remove that folder when the block ends.
+
+    For steps that write their results elsewhere. What the block materializes must not be read
+    after it.
+    """
+    folder = new_folder(spark, "scratch")
+    token = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        made_here = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
+        made_here.getFileSystem(spark._jsc.hadoopConfiguration()).delete(made_here, True)
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        return f"{configured.rstrip('/')}/{context.applicationId}"
+    if context.getCheckpointDir() is None:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="starchart-"))
+    return context.getCheckpointDir()

@@ -1,0 +1,63 @@
+"""The landing folder: numbered feed lines, in arrivals that appear whole or not at all.
+
+A file stream cannot number the lines of the files that it picks up, and a quarantine is of little
+use without them. So lines are numbered when they land, and the streams start from there. Any other
+source, such as a message queue, will do if it has the columns of ``LANDED_LINES``.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from starchart.feeds.resources import ALLERGIES, PATIENTS, Feed
+from starchart.functions.temporal import timestamp_literal
+from starchart.operators.grouping import union_all
+from starchart.schema import PATIENT_FEED, Table
+from starchart.sources.deliveries import Delivery
+from starchart.sources.files import Files
+from starchart.sources.ndjson import read_lines, require_paths
+from starchart.sources.scratch import scratch_scope
+
+LANDED_LINES = Table("landed_lines", {"feed": "string", **PATIENT_FEED.columns})
+
+
+def land(lines: DataFrame, landing: str, name: str) -> None:
+    """Add lines to the landing folder as one arrival; a name that is there already is skipped."""
+    files, arrivals = Files(lines.sparkSession, landing), f"{landing}/arrivals"
+    if not files.exists(f"{arrivals}/{name}"):
+        pending = f"{landing}/pending/{uuid.uuid4().hex}"
+        lines.select(*LANDED_LINES.columns).write.parquet(pending)
+        files.make_folder(arrivals)
+        files.rename(pending, f"{arrivals}/{name}")
+
+
+def land_delivery(spark: SparkSession, delivery: Delivery, landing: str) -> None:
+    """Number the lines of a delivery's NDJSON files and land both feeds together."""
+    paths = {PATIENTS: delivery.patients, ALLERGIES: delivery.allergies}
+    require_paths(spark, *paths.values())
+    with scratch_scope(spark):
+        lines = union_all(tagged(read_lines(spark, path), feed) for feed, path in paths.items())
+        stamped = lines.withColumn("delivered_at", timestamp_literal(delivery.load_time))
+        land(stamped, landing, f"{delivery.load_time:%Y%m%dT%H%M%S.%f}")
+
+
+def read_landing(spark: SparkSession, landing: str) -> DataFrame:
+    """The lines of a landing folder as a stream. A batch holds whole arrivals only."""
+    arrivals = f"{landing}/arrivals"
+    Files(spark, landing).make_folder(arrivals)
+    # By default a stream ignores files that were written a week before the newest it has seen.
+    options = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+    return spark.readStream.schema(LANDED_LINES.ddl).options(**options).parquet(arrivals)
+
+
+def tagged(lines: DataFrame, feed: Feed) -> DataFrame:
+    """The lines of one feed, labelled so that they can be mixed with the other's."""
+    return lines.withColumn("feed", F.lit(feed.name))
+
+
+def lines_of(lines: DataFrame, feed: Feed) -> DataFrame:
+    """The lines that belong to one feed."""
+    return lines.where(F.col("feed") == feed.name)
