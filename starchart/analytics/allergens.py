@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +15,7 @@ from starchart.analytics.population import (
 )
 from starchart.functions.sketches import distinct_sketch
 from starchart.operators.grouping import attach
+from starchart.operators.itemsets import frequent_itemsets
 from starchart.operators.pairing import shared_pairs
 from starchart.sources.scratch import materialize
 from starchart.sources.tables import Star
@@ -61,23 +63,15 @@ def cooccurrence(star: Star) -> DataFrame:
 
 
 def frequent_sets(star: Star, min_patients: int = 3, one_in: int = 500) -> DataFrame:
-    """The allergen sets of any size that ``min_patients``, and one patient in ``one_in``, share.
-
-    Parallel FP-growth extends only sets that are frequent, so a patient with hundreds of
-    allergens adds one path to its trees and not the subsets of that path.
-    """
+    """The allergen sets of any size that ``min_patients``, and one patient in ``one_in``, share."""
     baskets = materialize(allergen_baskets(star).select("codes"))
     everyone = baskets.count()
-    needed = max(min_patients, -(-everyone // one_in))
-    # The miner rounds its threshold up, so half a patient less keeps it safe from float error.
-    support = min(1.0, (needed - 0.5) / max(everyone, 1))
-    tasks = max(baskets.rdd.getNumPartitions(), baskets.sparkSession.sparkContext.defaultParallelism)
-    sets = FPGrowth(itemsCol="codes", minSupport=support, numPartitions=tasks).fit(baskets).freqItemsets
-    return sets.where(F.col("freq") >= needed).select(
-        F.array_join(F.sort_array("items"), "|").alias("allergen_codes"),
+    needed = max(min_patients, math.ceil(everyone / one_in))
+    return frequent_itemsets(baskets, "codes", needed).select(
+        F.array_join("items", "|").alias("allergen_codes"),
         F.size("items").alias("set_size"),
-        F.col("freq").alias("patients"),
-        (F.col("freq") / max(everyone, 1)).alias("support"),
+        F.col("baskets").alias("patients"),
+        F.try_divide("baskets", F.lit(everyone)).alias("support"),
     )
 
 

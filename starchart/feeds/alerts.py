@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from starchart.feeds.resources import FEEDS
 from starchart.schema import LINEAGE
+from starchart.sources.deliveries import run_label_of
 from starchart.sources.files import Files
 
 SUMMARY, CRITICAL, NON_CRITICAL = LEVELS = ("summary", "critical", "non-critical")
@@ -53,30 +54,31 @@ def alert_entries(rejects: DataFrame, warnings: DataFrame) -> DataFrame:
     ).drop("feed", "field_name")
 
 
-def write_alerts(entries: DataFrame, folder: str) -> list[str]:
-    """Write one text alert per delivery and return their paths.
+def draft_alerts(entries: DataFrame, folder: str) -> dict[str, str]:
+    """Write one text alert per delivery where nobody sees it yet; returns their paths by run label.
 
-    An alert is a folder ``alert_<run time>`` whose files, taken in name order, hold the entries in
-    reading order. It appears only when complete. The alert of a repeated run gets a suffix, so
-    earlier alerts always stay.
+    An alert is a folder whose files, taken in name order, hold the entries in reading order.
     """
     text = F.concat_ws("\n    ", F.concat(F.lit("["), "level", F.lit("] "), "message"), "excerpt")
-    run = F.translate(F.col("delivered_at").cast("string"), " -:", "T")
-    pending = f"{folder}/_{uuid.uuid4().hex}"
+    pending = f"{folder}/_pending/{uuid.uuid4().hex}"
     (
-        entries.withColumn("run", run)
+        entries.withColumn("run", run_label_of("delivered_at"))
         .orderBy("run", *READING_ORDER)
         .select("run", text)
         .write.partitionBy("run")
         .text(pending)
     )
-    files, written = Files(entries.sparkSession, folder), []
-    for partition in files.names(pending):
-        name = f"{folder}/alert_{partition.removeprefix('run=')}"
-        names = itertools.chain([name], (f"{name}_{attempt}" for attempt in itertools.count(2)))
-        written.append(next(path for path in names if not files.exists(path)))
-        files.rename(f"{pending}/{partition}", written[-1])
-    return written
+    partitions = Files(entries.sparkSession, folder).names(pending)
+    return {name.removeprefix("run="): f"{pending}/{name}" for name in partitions}
+
+
+def raise_alert(files: Files, draft: str, folder: str, label: str) -> str:
+    """Show a drafted alert as ``alert_<run label>``, with a suffix if the run has had one before."""
+    name = f"{folder}/alert_{label}"
+    names = itertools.chain([name], (f"{name}_{attempt}" for attempt in itertools.count(2)))
+    path = next(path for path in names if not files.exists(path))
+    files.rename(draft, path)
+    return path
 
 
 def _issues(rejects: DataFrame, warnings: DataFrame) -> DataFrame:

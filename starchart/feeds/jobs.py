@@ -51,13 +51,17 @@ def stage_warnings(spark: SparkSession, folder: str, output: str | None = None)
 def alert_report(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write each delivery's alert as text, and return its entries numbered from the summary."""
     entries = materialize(alerts.alert_entries(*_issues(spark, folder)))
-    _, numbered = concurrently(
+    store = output_store(spark, output)
+    alert_folder = f"{store.root}/alerts"
+    drafts, numbered = concurrently(
         spark,
         [
-            partial(alerts.write_alerts, entries, f"{output_store(spark, output).root}/alerts"),
+            partial(alerts.draft_alerts, entries, alert_folder),
             partial(number_in_order, entries, "position", alerts.READING_ORDER, ["delivered_at"]),
         ],
     )
+    for label, draft in drafts.items():
+        alerts.raise_alert(store.files, draft, alert_folder, label)
     return numbered.selectExpr(
         "delivered_at", "position - 1 AS entry_no", "level", "message", "excerpt"
     )

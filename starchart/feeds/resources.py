@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from starchart.functions.temporal import parse_date, parse_timestamp
-from starchart.functions.text import clean, clean_joined, clean_lower, first_non_blank
+from starchart.functions.text import clean, clean_joined, clean_lower, first_non_blank, strip
 from starchart.functions.vocabulary import Vocabulary
 from starchart.schema import (
     ALLERGY_FEED,
@@ -71,7 +71,7 @@ def patient_attributes(doc: Column) -> dict[str, Column]:
     return {
         "full_name": F.nullif(name_parts, F.lit("")),
         "gender": F.coalesce(clean_lower(doc["gender"]), F.lit(UNKNOWN_LABEL)),
-        "birth_date": parse_date(clean(doc["birthDate"])),
+        "birth_date": parse_date(doc["birthDate"]),
         "address_line": clean_joined(address["line"]),
         "city": clean(address["city"]),
         "state": clean(address["state"]),
@@ -94,7 +94,7 @@ def allergy_attributes(doc: Column, categories: Vocabulary) -> dict[str, Column]
         "allergen_display": F.coalesce(clean(allergen["display"]), clean(doc["code"]["text"])),
         **manifestation_attributes(F.get(reaction["manifestation"], 0)),
         "severity": clean_lower(reaction["severity"]),
-        "recorded_date": parse_timestamp(clean(doc["recordedDate"])),
+        "recorded_date": parse_timestamp(doc["recordedDate"]),
     }
 
 
@@ -106,8 +106,8 @@ def manifestation_attributes(manifestation: Column) -> dict[str, Column]:
 
 def referenced_id(reference: Column) -> Column:
     """What follows the last slash of a FHIR reference, possibly nothing; null without a slash."""
-    target = clean(reference["reference"])
-    return F.when(target.contains("/"), F.substring_index(target, "/", -1))
+    target = reference["reference"]
+    return F.when(target.contains("/"), F.substring_index(strip(target), "/", -1))
 
 
 PATIENTS = Feed(

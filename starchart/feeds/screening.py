@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from starchart.feeds.resources import Feed
 from starchart.functions.text import clean
-from starchart.operators.decoding import decode_json, evaluate_once
+from starchart.operators.decoding import decode_json
 from starchart.operators.grouping import first_per_key, flag_repeats, union_all
 from starchart.operators.numbering import interleaved_number
 from starchart.schema import LINEAGE, REJECTS
+from starchart.sources.landing import is_landing, read_landing
 from starchart.sources.tables import read_table, spread
 
 # The verdicts on a line. The first that applies counts.
@@ -37,10 +38,22 @@ RECORD = ("record_id", "delivered_at")
 
 
 def read_feed(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
-    """The retained lines of a feed."""
+    """The retained lines of a feed, from a landing folder or from a folder of tables."""
+    if is_landing(spark, folder):
+        return spread(lines_of(read_landing(spark, folder), feed).drop("feed"))
     return spread(read_table(spark, folder, feed.lines))
 
 
+def tagged(lines: DataFrame, feed: Feed) -> DataFrame:
+    """The lines of one feed, labelled so that they can be mixed with the other's."""
+    return lines.withColumn("feed", F.lit(feed.name))
+
+
+def lines_of(lines: DataFrame, feed: Feed) -> DataFrame:
+    """Those of the mixed lines that belong to one feed."""
+    return lines.where(F.col("feed") == feed.name)
+
+
 def has_verdict(*verdicts: str) -> Column:
     """Whether a screened line got one of these verdicts."""
     return F.col("verdict").isin(*verdicts)
@@ -52,17 +65,20 @@ def screen(lines: DataFrame, feed: Feed) -> DataFrame:
     Replaces ``raw_line`` with the trimmed ``line_text`` and adds the decoded ``doc``, the cleaned
     ``record_id`` and the ``verdict``. Repeated ids are still ``USABLE`` here.
     """
-    trimmed = evaluate_once(lines, "line_text", clean("raw_line")).drop("raw_line")
+    # Trimming walks the whole line, so it is skipped for those that plainly have nothing to trim.
+    is_bare = F.expr("startswith(raw_line, '{') AND endswith(raw_line, '}')")
+    line_text = F.when(is_bare, F.col("raw_line")).otherwise(clean("raw_line"))
+    trimmed = lines.withColumn("line_text", line_text).drop("raw_line")
     decoded = decode_json(trimmed, "line_text", {**ENVELOPE, **feed.fields})
     record_id = clean("doc.id")
     verdict = (
         F.when(F.isnull("line_text"), BLANK)
-        .when(~F.col("is_json"), INVALID_JSON)
+        .when(F.isnull("doc"), INVALID_JSON)
         .when(~F.col("doc.resourceType").eqNullSafe(feed.resource_type), WRONG_TYPE)
         .when(record_id.isNull(), MISSING_ID)
         .otherwise(USABLE)
     )
-    return decoded.withColumns({"record_id": record_id, "verdict": verdict}).drop("is_json")
+    return decoded.withColumns({"record_id": record_id, "verdict": verdict})
 
 
 def flatten(screened: DataFrame, feed: Feed) -> DataFrame:

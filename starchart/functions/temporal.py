@@ -11,6 +11,8 @@ from datetime import datetime, timezone
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from starchart.functions.text import strip
+
 _DATE = r"(?!0000)\d{4}-\d{2}-\d{2}"
 _HOUR = r"(?:[01]\d|2[0-3])"
 _TIME = rf"{_HOUR}(?::[0-5]\d(?::[0-5]\d(?:\.\d+)?)?)?"
@@ -20,20 +22,21 @@ _OFFSET = rf"(?:Z|[+-]{_HOUR}(?::?[0-5]\d)?)"
 _WALL_TIME = rf"\A{_DATE}(?:\z|[T ]{_TIME}(?={_OFFSET}?\z))"
 
 
-def parse_date(text: Column) -> Column:
-    """The real date ``YYYY-MM-DD`` that the text starts with, else null."""
-    return F.regexp_substr(text, F.lit(rf"\A{_DATE}")).try_cast("date")
+def parse_date(text: Column | str) -> Column:
+    """The real date ``YYYY-MM-DD`` that the trimmed text starts with, else null."""
+    return F.regexp_substr(strip(text), F.lit(rf"\A{_DATE}")).try_cast("date")
 
 
-def parse_timestamp(text: Column) -> Column:
-    """The text as a UTC timestamp, or null unless all of it is a date with an optional time.
+def parse_timestamp(text: Column | str) -> Column:
+    """The trimmed text in UTC, or null unless all of it is a date with an optional time.
 
     A bare date is midnight, and a time without an offset is taken as written. The offset is
     subtracted by hand because Spark's own parser stops at 18 hours.
     """
-    wall_time = F.regexp_substr(text, F.lit(_WALL_TIME))
-    offset = F.translate(F.substr(text, F.length(wall_time) + 1), ":Z", "")
-    signed_hhmm = F.rpad(offset, 5, "0").cast("int")
+    trimmed = strip(text)
+    wall_time = F.regexp_extract(trimmed, _WALL_TIME, 0)
+    offset = F.translate(F.substr(trimmed, F.length(wall_time) + 1), ":Z", "")
+    signed_hhmm = F.rpad(offset, 5, "0").try_cast("int")
     hours, minutes = (signed_hhmm / 100).cast("int"), signed_hhmm % 100
     return wall_time.try_cast("timestamp_ntz") - F.make_dt_interval(F.lit(0), hours, minutes)
 

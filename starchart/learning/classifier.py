@@ -40,12 +40,12 @@ def class_probabilities(training: DataFrame, rows: DataFrame, classes: int) -> D
         shares = [(sizes.get(label, 0) + 1) / (total + classes) for label in range(classes)]
         return rows.withColumn("probabilities", F.lit(shares).cast("array<double>"))
 
-    encoder = CountVectorizer(inputCol="tokens", outputCol="features", binary=True).fit(examples)
+    encoder = CountVectorizer(inputCol="tokens", outputCol="features").fit(examples)
     regression = LogisticRegression(
         weightCol="weight",
         regParam=_PRIOR_PRECISION / total,
         standardization=False,
-        tol=1e-4,
+        tol=1e-3,
     )
     # A fresh model's training summary holds the session, which cannot always be sent to executors.
     folder = new_folder(rows.sparkSession, "model")

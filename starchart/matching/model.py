@@ -5,24 +5,24 @@ comparison counts by how much likelier its outcome is for one human than for two
 
 * The chance for strangers is read off the data. An equal value counts by how many ids hold it, so
   a placeholder proves little; other outcomes are counted among ids paired at random.
-* The chance for one human, and the share of such pairs, are learnt by expectation-maximisation.
+* The chance for one human, and the share of such pairs, are learnt; see ``mixture``.
 
-Address and phone form one comparison, since a household shares both.
+Address and phone form one comparison, because they tend to agree or differ together.
 """
 
 from __future__ import annotations
 
 import logging
 import math
-from collections import Counter
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starchart.analytics.population import known_versions
 from starchart.functions.text import clean, digits
+from starchart.matching import mixture
+from starchart.matching.mixture import COMPARISONS, Chances
 from starchart.operators.components import star_edges
 from starchart.operators.edit_distance import close_records
 from starchart.operators.grouping import union_all
@@ -32,59 +32,33 @@ from starchart.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-# The outcomes of each comparison, with the first guess at their chances for one human.
-FIRST_GUESS = {
-    "name": {"equal": 0.5, "typo": 0.3, "similar": 0.15, "different": 0.05},
-    "birth_date": {"equal": 0.95, "different": 0.05},
-    "contact": {"both": 0.4, "one": 0.3, "different": 0.3},
-}
-
 # A detail that more ids hold is commonplace, and by itself no reason to compare them.
 COMMONPLACE = 16
 
-
-@dataclass(frozen=True)
-class MatchModel:
-    """The log odds that any two ids are one human, and the chance of each outcome if they are."""
-
-    prior_log_odds: float
-    chances: Mapping[str, Mapping[str, float]]
-
-    def probability(self, pattern: Row) -> float:
-        """The probability of a match for one combination of outcomes."""
-        log_odds = self.prior_log_odds - pattern.log_coincidence
-        for comparison, chances in self.chances.items():
-            log_odds += math.log(chances.get(pattern[comparison], 1.0))
-        return 1 / (1 + math.exp(-log_odds))
-
-    def log_odds(self) -> Column:
-        """The log odds of a match as a column; a comparison that lacks a value adds nothing."""
-        total = self.prior_log_odds - F.col("log_coincidence")
-        for comparison, chances in self.chances.items():
-            total += F.zeroifnull(F.log(_looked_up(comparison, chances)))
-        return total
+TYPO_EDITS = 2
 
 
 def match_probabilities(patients: DataFrame) -> DataFrame:
     """Score every candidate pair of ids; see ``candidate_pairs`` for which those are."""
-    details = materialize(with_group_size(_details(patients), ["kind", "value"], "holders"))
-    profiles, candidates = concurrently(
+    details = materialize(with_group_size(_details(patients), ["value", "kind"], "holders"))
+    profiles = materialize(_profiles(details))
+    candidates, strangers, population = concurrently(
         patients.sparkSession,
-        [lambda: materialize(_profiles(details)), lambda: candidate_pairs(details)],
+        [partial(candidate_pairs, details), partial(_stranger_chances, profiles), profiles.count],
     )
-    population = profiles.count()
-    coincidence = _log_coincidence(_stranger_chances(profiles), population)
-    compared = materialize(_compare(candidates, profiles).withColumn("log_coincidence", coincidence))
+    coincidence = _log_coincidence(strangers, population)
+    compared = materialize(_compare(candidates, profiles).select("*", coincidence))
 
     # A few thousand rows at most: the outcomes, times a logarithm rounded to one decimal.
-    patterns = compared.groupBy(*FIRST_GUESS, F.round("log_coincidence", 1).alias("log_coincidence"))
-    model = fit(patterns.agg(F.count("*").alias("pairs")).collect(), math.comb(population, 2))
-    log.info("learnt %s", model)
+    rounded = F.round("log_coincidence", 1).alias("log_coincidence")
+    patterns = compared.groupBy(*COMPARISONS, rounded).agg(F.count("*").alias("pairs")).collect()
+    human, household = mixture.fit(patterns, math.comb(population, 2))
+    log.info("learnt for one human %s, and for one household %s", human, household)
     return compared.select(
         F.col("a").alias("patient_a"),
         F.col("b").alias("patient_b"),
-        *(F.col(comparison).alias(f"{comparison}_agreement") for comparison in FIRST_GUESS),
-        (1 / (1 + F.exp(-model.log_odds()))).alias("p_match"),
+        *(F.col(comparison).alias(f"{comparison}_agreement") for comparison in COMPARISONS),
+        (1 / (1 + (1 + household.odds_column()) / human.odds_column())).alias("p_match"),
     )
 
 
@@ -94,56 +68,41 @@ def candidate_pairs(details: DataFrame) -> DataFrame:
     Commonplace details thus still bring ids together, through the exact join on edit distance. A
     crowd with the very same name and detail is tied to its least id instead of pair by pair.
     """
-    is_telling = (F.col("holders") <= COMMONPLACE) & (F.col("kind") != "birth_date")
+    is_telling = F.expr(f"holders <= {COMMONPLACE} AND kind != 'birth_date'")
     shared = details.where("holders > 1")
-    sides = (shared.where(is_telling).selectExpr("kind", "value", f"patient_id AS {s}") for s in "ab")
-    by_rare_detail = next(sides).join(next(sides), ["kind", "value"]).select("a", "b")
+    a, b = (shared.where(is_telling).withColumnRenamed("patient_id", side) for side in "ab")
+    by_rare_detail = a.join(b, ["value", "kind"]).select("a", "b")
 
-    names = details.where("kind = 'name'").selectExpr("patient_id", "value AS name")
     key = ["value", "name", "kind"]
-    named = shared.where(~is_telling & (F.col("kind") != "name")).join(names, "patient_id")
+    names = details.where("kind = 'name'").selectExpr("patient_id", "value AS name")
+    named = shared.where(~is_telling).where("kind != 'name'").join(names, "patient_id")
     named = materialize(with_group_size(named.select(*key, "patient_id"), key))
-    crowds, others = named.where(F.col("size") > COMMONPLACE), named.where(F.col("size") <= COMMONPLACE)
-    spokesmen = crowds.groupBy(*key).agg(F.min("patient_id").alias("patient_id"))
-    by_close_name = close_records(
-        others.drop("size").unionByName(spokesmen), "patient_id", ["kind", "value"], "name", 2
-    ).selectExpr("id_a AS a", "id_b AS b")
+    in_crowd = F.col("size") > COMMONPLACE
+    by_crowd = star_edges(named.where(in_crowd), "patient_id", key)
 
-    pairs = union_all([by_rare_detail, by_close_name, star_edges(crowds, "patient_id", key)])
-    return pairs.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+    delegates = named.where(in_crowd).groupBy(*key).agg(F.min("patient_id").alias("patient_id"))
+    entrants = named.where(~in_crowd).drop("size").unionByName(delegates)
+    by_close_name = close_records(entrants, "patient_id", ["value", "kind"], "name", TYPO_EDITS)
 
-
-def fit(patterns: Sequence[Row], all_pairs: int, iterations: int = 50) -> MatchModel:
-    """Expectation-maximisation over counted patterns; pairs that are no candidates are no match."""
-    patterns = sorted(patterns, key=str)
-    matches = sum(pattern.pairs for pattern in patterns) / 2
-    model = MatchModel(_log_odds(matches, all_pairs), FIRST_GUESS)
-    for _ in range(iterations):
-        expected = [pattern.pairs * model.probability(pattern) for pattern in patterns]
-        chances = {}
-        for comparison, guess in FIRST_GUESS.items():
-            # The guess weighs as one pair, which keeps every chance above zero.
-            tally = Counter(guess)
-            for pattern, weight in zip(patterns, expected):
-                if pattern[comparison]:
-                    tally[pattern[comparison]] += weight
-            chances[comparison] = {outcome: tally[outcome] / tally.total() for outcome in guess}
-        model = MatchModel(_log_odds(sum(expected), all_pairs), chances)
-    return model
+    pairs = union_all([by_rare_detail, by_crowd, by_close_name.selectExpr("id_a a", "id_b b")])
+    return pairs.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
 def _details(patients: DataFrame) -> DataFrame:
+    """Each distinct ``kind`` and ``value`` that an id ever had, without case and punctuation."""
+
     def plain(text: Column) -> Column:
         return clean(F.regexp_replace(F.lower(text), r"[^\p{L}\p{M}\p{N}]+", " "))
 
-    values = {
-        "name": plain(F.col("full_name")),
-        "birth_date": F.col("birth_date").cast("string"),
-        "address": F.when(F.isnotnull("address_line"), plain(F.concat_ws(" ", "address_line", "city"))),
-        "phone": digits("phone"),
-    }
-    wide = known_versions(patients).select("patient_id", *(v.alias(k) for k, v in values.items()))
-    return wide.unpivot("patient_id", list(values), "kind", "value").dropna().distinct()
+    address = F.when(F.isnotnull("address_line"), F.concat_ws(" ", "address_line", "city"))
+    versions = known_versions(patients).select(
+        "patient_id",
+        plain(F.col("full_name")).alias("name"),
+        F.col("birth_date").cast("string"),
+        plain(address).alias("address"),
+        digits("phone").alias("phone"),
+    )
+    return versions.unpivot("patient_id", None, "kind", "value").dropna().distinct()
 
 
 def _profiles(details: DataFrame) -> DataFrame:
@@ -157,33 +116,34 @@ def _profiles(details: DataFrame) -> DataFrame:
 def _compare(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
     """The outcome of each comparison, and how many ids hold the rarest value that agrees."""
     for side in "ab":
-        pairs = pairs.join(profiles.toDF(side, f"profile_{side}"), side)
+        pairs = pairs.join(profiles.toDF(side, f"of_{side}"), side)
 
     def rarest_shared(kind: str) -> Column:
-        return F.array_min(F.array_intersect(f"profile_a.{kind}", f"profile_b.{kind}"))["holders"]
+        return F.array_min(F.array_intersect(f"of_a.{kind}", f"of_b.{kind}"))["holders"]
 
     def both_have(kind: str) -> Column:
-        return (F.size(f"profile_a.{kind}") > 0) & (F.size(f"profile_b.{kind}") > 0)
+        return F.least(F.size(f"of_a.{kind}"), F.size(f"of_b.{kind}")) > 0
 
     def least_edits(name: Column) -> Column:
-        return F.array_min(F.transform("profile_b.name.value", lambda other: F.levenshtein(name, other)))
+        return F.array_min(F.transform("of_b.name.value", lambda other: F.levenshtein(name, other)))
 
+    pairs = pairs.withColumn("edits", F.array_min(F.transform("of_a.name.value", least_edits)))
+    shortest = F.array_min(F.transform(F.concat("of_a.name.value", "of_b.name.value"), F.length))
     edits = F.col("edits")
-    shortest = F.array_min(F.transform(F.concat("profile_a.name.value", "profile_b.name.value"), F.length))
     name = (
         F.when(edits == 0, "equal")
-        .when(edits <= 2, "typo")
+        .when(edits <= TYPO_EDITS, "typo")
         .when(2 * edits <= shortest, "similar")
         .when(edits.isNotNull(), "different")
     )
     birth, address, phone = map(rarest_shared, ("birth_date", "address", "phone"))
+    birth_date = F.when(birth.isNotNull(), "equal").when(both_have("birth_date"), "different")
     contact = (
         F.when(address.isNotNull() & phone.isNotNull(), "both")
         .when(address.isNotNull() | phone.isNotNull(), "one")
         .when(both_have("address") | both_have("phone"), "different")
     )
-    birth_date = F.when(birth.isNotNull(), "equal").when(both_have("birth_date"), "different")
-    return pairs.withColumn("edits", F.array_min(F.transform("profile_a.name.value", least_edits))).select(
+    return pairs.select(
         "a",
         "b",
         name.alias("name"),
@@ -195,35 +155,19 @@ def _compare(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
     )
 
 
-def _stranger_chances(profiles: DataFrame) -> dict[str, dict[str, float]]:
+def _stranger_chances(profiles: DataFrame) -> Chances:
     """How often each outcome occurs when every id is compared with the next in hash order."""
     rank = F.xxhash64("patient_id")
-    neighbour = F.lead("patient_id").over(Window.partitionBy(F.pmod(rank, F.lit(1024))).orderBy(rank))
-    strangers = profiles.select(F.col("patient_id").alias("a"), neighbour.alias("b"))
-    patterns = _compare(strangers, profiles).groupBy(*FIRST_GUESS).count().collect()
-    chances = {}
-    for comparison, outcomes in FIRST_GUESS.items():
-        tally = Counter({outcome: 0.1 for outcome in outcomes} | {"different": 10})
-        for pattern in patterns:
-            if pattern[comparison]:
-                tally[pattern[comparison]] += pattern["count"]
-        chances[comparison] = {outcome: tally[outcome] / tally.total() for outcome in outcomes}
-    return chances
-
-
-def _log_coincidence(strangers: Mapping[str, Mapping[str, float]], population: int) -> Column:
+    lane = Window.partitionBy(F.pmod(rank, F.lit(1024))).orderBy(rank)
+    strangers = profiles.select("patient_id", F.lead("patient_id").over(lane)).toDF("a", "b")
+    patterns = _compare(strangers, profiles).groupBy(*COMPARISONS).count().collect()
+    return mixture.estimate_chances(((one, one["count"]) for one in patterns), mixture.STRANGERS)
+
+
+def _log_coincidence(strangers: Chances, population: int) -> Column:
     """The log of the chance that two strangers compare as this pair does."""
     total = F.lit(0.0)
-    for comparison, chances in strangers.items():
+    for comparison in COMPARISONS:
         same_value = (F.col(f"{comparison}_holders") - 1) / max(population - 1, 1)
-        total += F.zeroifnull(F.log(F.coalesce(same_value, _looked_up(comparison, chances))))
-    return total
-
-
-def _looked_up(comparison: str, chances: Mapping[str, float]) -> Column:
-    table = F.map_from_arrays(F.lit(list(chances)), F.lit(list(chances.values())))
-    return F.try_element_at(table, F.col(comparison))
-
-
-def _log_odds(matches: float, all_pairs: int) -> float:
-    return math.log((matches + 0.5) / (all_pairs - matches + 0.5))
+        total += F.log(F.coalesce(same_value, mixture.chance_of(comparison, strangers), F.lit(1.0)))
+    return total.alias("log_coincidence")

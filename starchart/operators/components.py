@@ -1,6 +1,6 @@
 """Connected components by randomised contraction.
 
-After Bögeholz, Brand and Todor, "In-database connected component analysis", 2020: each node joins
+After Boegeholz, Brand and Todor, "In-database connected component analysis", 2020: each node joins
 the neighbour that a fresh hash order ranks first. That shrinks every component by a constant
 factor per pass, so even a long chain takes few passes, each over less data than the one before.
 """

@@ -25,31 +25,30 @@ def is_json(text: Column) -> Column:
 
 
 def decode_json(rows: DataFrame, text_column: str, fields: Mapping[str, str]) -> DataFrame:
-    """Add ``is_json`` and ``doc``, the text decoded as an object with the given typed fields.
+    """Add ``doc``, the text decoded as an object with the given typed fields, one of them a string.
 
-    ``doc`` is null unless the text is one JSON object. Other keys are ignored, and a list or
-    object of the wrong shape becomes null without affecting its neighbours. A faultless line is
-    parsed once; only the others are looked at again.
+    ``doc`` is null exactly if the text is not one strict JSON value; a value that is no object has
+    all fields null. Other keys are ignored, and a list or object of the wrong shape becomes null
+    without affecting its neighbours. A faultless line is parsed once; only the others again.
     """
     text = F.col(text_column)
-    declared = ", ".join(f"`{name}` {kind}" for name, kind in fields.items())
-    document = f"struct<{declared}, _token string>"
-    listed = F.concat(F.lit('{"items":['), text, F.lit(f',{{"_token":"{_TOKEN}"}}]}}'))
+    document = "struct<{}>".format(", ".join(f"`{name}` {kind}" for name, kind in fields.items()))
+    carrier = next(name for name, kind in fields.items() if kind == "string")
     attempt = F.from_json(
-        listed,
+        F.concat(F.lit('{"items":['), text, F.lit(f',{{"{carrier}":"{_TOKEN}"}}]}}')),
         f"items array<{document}>, fault string",
         {**_STRICT, "columnNameOfCorruptRecord": "fault"},
     )
     first, second = (F.get("_attempt.items", index) for index in (0, 1))
-    faultless = F.isnull("_attempt.fault") & second["_token"].eqNullSafe(_TOKEN)
+    faultless = F.isnull("_attempt.fault") & first.isNotNull() & (second[carrier] == _TOKEN)
     # A variant cast drops just the misshapen parts, but refuses an object that repeats a key.
-    salvaged = F.coalesce(F.try_variant_get(F.try_parse_json(text), "$", document), first)
-    doc = F.when(faultless, first).when(F.col("is_json"), salvaged)
-
-    rows = evaluate_once(rows, "_attempt", attempt)
-    rows = evaluate_once(rows, "is_json", faultless | is_json(text))
-    rows = evaluate_once(rows, "doc", doc)
-    return rows.drop("_attempt").withColumn("doc", F.col("doc").dropFields("_token"))
+    salvaged = F.coalesce(
+        F.try_variant_get(F.try_parse_json(text), "$", document),
+        first,
+        F.from_json(F.lit("{}"), document),
+    )
+    doc = F.when(faultless, first).when(is_json(text), salvaged)
+    return evaluate_once(rows.withColumn("_attempt", attempt), "doc", doc).drop("_attempt")
 
 
 def evaluate_once(rows: DataFrame, name: str, expression: Column) -> DataFrame:

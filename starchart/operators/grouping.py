@@ -33,7 +33,7 @@ def attach(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "
     is shuffled once more and the hot key is split. Null keys match each other, as in ``groupBy``.
     """
     renamed = {key: f"_group_{key}" for key in keys}
-    same_group = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    same_group = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items()))
     return rows.join(groups.withColumnsRenamed(renamed), same_group, how).drop(*renamed.values())
 
 

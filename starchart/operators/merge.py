@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starchart.functions.compare import changed_fields, differs
@@ -30,6 +30,7 @@ def upsert(
     key: str,
     natural_key: Sequence[str],
     update: Sequence[str] = (),
+    last_key: int | None = None,
 ) -> DataFrame:
     """Insert the new rows of a batch, and overwrite the ``update`` columns of the known ones.
 
@@ -43,21 +44,22 @@ def upsert(
         natural_key: The columns to match on; never null.
         update: Columns that a match takes from the batch, nulls too. Without any, the table is
             insert-only and matches count as kept.
+        last_key: The greatest key in use, if known; it saves a scan.
     """
-    fresh_key = highest_key(existing, key) + interleaved_number(natural_key)
-    old = existing.withColumn("_stored", F.lit(True)).alias("old")
-    new = batch.withColumns({key: fresh_key, "_sent": F.lit(True)}).alias("new")
-    is_stored, is_sent = F.isnotnull("_stored"), F.isnotnull("_sent")
+    fresh_key = _fresh_key(existing, key, natural_key, last_key)
+    old = existing.selectExpr("*", "true AS _stored").alias("old")
+    new = batch.selectExpr("*", "true AS _sent").withColumn(key, fresh_key).alias("new")
 
-    def merged(name: str):
+    def merged(name: str) -> str:
         if name in natural_key:
             return name
-        from_batch = is_sent if name in update else ~is_stored
-        return F.when(from_batch, F.col(f"new.{name}")).otherwise(F.col(f"old.{name}")).alias(name)
+        from_batch = "_sent" if name in update else "_stored IS NULL"
+        return f"if({from_batch}, new.{name}, old.{name}) AS {name}"
 
-    action = F.when(~is_stored, INSERTED).when(is_sent, MATCHED if update else KEPT).otherwise(KEPT)
-    return old.join(new, list(natural_key), "full").select(
-        *map(merged, existing.columns), action.alias("action")
+    on_match = MATCHED if update else KEPT
+    return old.join(new, list(natural_key), "full").selectExpr(
+        *map(merged, existing.columns),
+        f"if(_stored, if(_sent, '{on_match}', '{KEPT}'), '{INSERTED}') AS action",
     )
 
 
@@ -68,6 +70,7 @@ def merge_versions(
     member: str,
     attributes: Sequence[str],
     load_time: datetime,
+    last_key: int | None = None,
 ) -> DataFrame:
     """Merge a batch into a Type 2 dimension.
 
@@ -82,6 +85,7 @@ def merge_versions(
         member: The natural key column.
         attributes: The columns whose history is kept.
         load_time: The moment at which the changes take effect.
+        last_key: The greatest key in use, if known; it saves a scan.
     """
     now, state = timestamp_literal(load_time), F.struct(*attributes)
     current = dimension.where("is_current")
@@ -100,7 +104,7 @@ def merge_versions(
         .select(member, "_sent.*")
         .withColumns(
             {
-                key: highest_key(dimension, key) + interleaved_number([member]),
+                key: _fresh_key(dimension, key, [member], last_key),
                 "effective_from": now,
                 "effective_to": F.lit(None).cast("timestamp_ntz"),
                 "is_current": F.lit(True),
@@ -139,3 +143,10 @@ def detect_changes(
     return both.withColumn("status", status).select(
         member, "status", F.when(F.col("status") == "changed", fields).alias("changed_fields"), key
     )
+
+
+def _fresh_key(
+    table: DataFrame, key: str, natural_key: Sequence[str], last_key: int | None
+) -> Column:
+    start = highest_key(table, key) if last_key is None else last_key
+    return interleaved_number(natural_key) + start

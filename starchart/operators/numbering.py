@@ -55,9 +55,10 @@ def interleaved_number(identity: Sequence[str]) -> Column:
     turn. Equal input gives equal numbers however it is partitioned, so a retried task agrees with
     the one it replaces. Lanes fill evenly, so the greatest number stays near the row count.
     """
-    lane = F.pmod(F.xxhash64(*identity), F.lit(_LANES))
-    turn = F.row_number().over(Window.partitionBy(lane).orderBy(*identity)).cast("bigint")
-    return (turn - 1) * _LANES + lane + 1
+    columns = ", ".join(identity)
+    lane = f"pmod(xxhash64({columns}), {_LANES})"
+    turn = f"bigint(row_number() OVER (PARTITION BY {lane} ORDER BY {columns}))"
+    return F.expr(f"({turn} - 1) * {_LANES} + {lane} + 1")
 
 
 def highest_key(table: DataFrame, key: str) -> Column:

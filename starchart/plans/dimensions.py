@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping
 from datetime import datetime
 from functools import partial
 from typing import NamedTuple
@@ -18,6 +18,7 @@ from starchart.schema import (
     DIM_PATIENT,
     DIM_REACTION,
     DIM_SEVERITY,
+    DIMENSIONS,
     PATIENT_ATTRIBUTES,
     STG_ALLERGY,
     STG_PATIENT,
@@ -26,6 +27,7 @@ from starchart.schema import (
     Table,
 )
 from starchart.session import concurrently
+from starchart.sources.store import Draft
 
 log = logging.getLogger(__name__)
 
@@ -40,6 +42,13 @@ STAND_INS = {
     "criticality": UNKNOWN_LABEL,
 }
 
+# What a batch overwrites in a known member. An allergen keeps the code system it first came with.
+OVERWRITTEN = {
+    DIM_ALLERGEN: ["allergen_display"],
+    DIM_REACTION: ["reaction_display"],
+    DIM_SEVERITY: [],
+}
+
 
 class DimensionReport(NamedTuple):
     """What a merge did to one dimension."""
@@ -69,62 +78,52 @@ def members(allergies: DataFrame, dimension: Table) -> DataFrame:
     return variants.groupBy(*dimension.natural_key).agg(*greatest) if greatest else variants
 
 
-def merge_patients(dimension: DataFrame, patients: DataFrame, load_time: datetime) -> DataFrame:
+def merge_patients(
+    dimension: DataFrame, patients: DataFrame, load_time: datetime, last_key: int | None = None
+) -> DataFrame:
     """Type 2: a change to any attribute closes the current version and opens another."""
     return merge_versions(
-        dimension, patients, "patient_key", "patient_id", PATIENT_ATTRIBUTES, load_time
+        dimension, patients, "patient_key", "patient_id", PATIENT_ATTRIBUTES, load_time, last_key
     )
 
 
-def merge_allergens(dimension: DataFrame, allergies: DataFrame) -> DataFrame:
-    """Type 1: a known allergen takes the batch's display, and keeps its first code system."""
-    return _merge_codes(DIM_ALLERGEN, dimension, allergies, update=["allergen_display"])
-
-
-def merge_reactions(dimension: DataFrame, allergies: DataFrame) -> DataFrame:
-    """Type 1: a known reaction takes the batch's display."""
-    return _merge_codes(DIM_REACTION, dimension, allergies, update=["reaction_display"])
-
-
-def merge_severities(dimension: DataFrame, allergies: DataFrame) -> DataFrame:
-    """Insert-only: a pair of severity and criticality has nothing that could change."""
-    return _merge_codes(DIM_SEVERITY, dimension, allergies, update=[])
+def merge_codes(
+    table: Table, dimension: DataFrame, allergies: DataFrame, last_key: int | None = None
+) -> DataFrame:
+    """Type 1: add the batch's new members, and overwrite the display of those already known."""
+    batch = members(allergies, table)
+    return upsert(dimension, batch, table.primary_key, table.natural_key, OVERWRITTEN[table], last_key)
 
 
 def load_dimensions(warehouse: Warehouse, load_time: datetime) -> list[DimensionReport]:
     """Merge the staging tables into all four dimensions, and publish all of them or none."""
     warehouse.initialise(load_time)
     patients, allergies = warehouse.read(STG_PATIENT), warehouse.read(STG_ALLERGY)
-    merges = {
-        DIM_PATIENT: partial(merge_patients, patients=patients, load_time=load_time),
-        DIM_ALLERGEN: partial(merge_allergens, allergies=allergies),
-        DIM_REACTION: partial(merge_reactions, allergies=allergies),
-        DIM_SEVERITY: partial(merge_severities, allergies=allergies),
-    }
-    action = F.col("action")
-
-    def write(table: Table):
+
+    def write(table: Table) -> Draft:
+        dimension, last_key = warehouse.read(table), warehouse.figure(table, "last_key")
+        if table is DIM_PATIENT:
+            merged = merge_patients(dimension, patients, load_time, last_key)
+        else:
+            merged = merge_codes(table, dimension, allergies, last_key)
         return warehouse.write(
             table,
-            merges[table](warehouse.read(table)),
-            inserted=action.isin(INSERTED, OPENED),
-            closed=action == CLOSED,
-            matched=action == MATCHED,
+            merged,
+            inserted=f"action IN ('{INSERTED}', '{OPENED}')",
+            closed=f"action = '{CLOSED}'",
+            matched=f"action = '{MATCHED}'",
         )
 
-    drafts = concurrently(warehouse.spark, [partial(write, table) for table in merges])
+    drafts = concurrently(warehouse.spark, [partial(write, table) for table in DIMENSIONS])
     warehouse.store.publish(drafts)
 
-    reports = [_report(table, **draft.metrics) for table, draft in zip(merges, drafts)]
+    reports = [_report(table, draft.figures) for table, draft in zip(DIMENSIONS, drafts)]
     log.info("dimensions committed: %s", reports)
     return reports
 
 
-def _merge_codes(
-    table: Table, dimension: DataFrame, allergies: DataFrame, update: Sequence[str]
-) -> DataFrame:
-    return upsert(dimension, members(allergies, table), table.primary_key, table.natural_key, update)
-
-
-def _report(table: Table, rows: int, inserted: int, closed: int, matched: int) -> DimensionReport:
-    return DimensionReport(table.name, rows - inserted, inserted, closed, matched, rows)
+def _report(table: Table, figures: Mapping[str, int]) -> DimensionReport:
+    rows, inserted = figures["rows"], figures["inserted"]
+    return DimensionReport(
+        table.name, rows - inserted, inserted, figures["closed"], figures["matched"], rows
+    )

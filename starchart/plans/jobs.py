@@ -6,7 +6,6 @@ the optional ``output`` folder.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from datetime import datetime
 from functools import partial
 
@@ -16,9 +15,9 @@ from pyspark.sql import functions as F
 from starchart.operators.grouping import union_all
 from starchart.operators.merge import KEPT, OPENED, detect_changes
 from starchart.operators.numbering import extend_keys
-from starchart.plans import dimensions, export, facts
+from starchart.plans import dimensions, export, facts, recovery
 from starchart.plans.load import readable_facts
-from starchart.plans.warehouse import Warehouse, has_unknown_member, with_unknown_member
+from starchart.plans.warehouse import Warehouse, table_figures, with_unknown_member
 from starchart.schema import (
     DIM_ALLERGEN,
     DIM_PATIENT,
@@ -35,13 +34,7 @@ from starchart.schema import (
 from starchart.session import concurrently
 from starchart.sources.jdbc import Database, embedded_database
 from starchart.sources.store import output_store
-from starchart.sources.tables import (
-    is_unknown_member,
-    read_star,
-    read_table,
-    read_tables,
-    report_table,
-)
+from starchart.sources.tables import read_star, read_table, read_tables, report_table
 
 # The load time of these jobs unless the caller gives one; fixed, so that their results repeat.
 DEFAULT_LOAD_TIME = datetime(2025, 1, 6, 3)
@@ -66,12 +59,12 @@ def warehouse_init(
         warehouse.initialise(load_time)
         warehouse.initialise(load_time)
         return union_all(
-            warehouse.read(table).agg(
-                F.lit(name).alias("warehouse"),
-                F.lit(table.name).alias("table_name"),
-                F.count("*").alias("row_count"),
-                F.count_if(is_unknown_member(table)).alias("unknown_rows"),
-                F.max(F.when(is_unknown_member(table), F.col(label))).alias("unknown_label"),
+            warehouse.read(table).selectExpr(
+                f"'{name}' AS warehouse",
+                f"'{table.name}' AS table_name",
+                "count(*) AS row_count",
+                f"count_if({table.is_unknown_member}) AS unknown_rows",
+                f"max({label}) FILTER (WHERE {table.is_unknown_member}) AS unknown_label",
             )
             for table, label in _LABELS.items()
         )
@@ -94,17 +87,17 @@ def patient_scd2_merge(
 ) -> DataFrame:
     """Keep patient history: close the versions that changed and open new ones."""
     dimension, batch = read_tables(spark, folder, DIM_PATIENT, STG_PATIENT)
-    action = F.col("action")
-    if not has_unknown_member(DIM_PATIENT, dimension):
-        dimension = with_unknown_member(DIM_PATIENT, dimension, load_time)
-        action = F.when(is_unknown_member(DIM_PATIENT) & (action == KEPT), OPENED).otherwise(action)
-    merged = dimensions.merge_patients(dimension, batch, load_time).withColumn("action", action)
+    seeded = _seeded(DIM_PATIENT, dimension, load_time)
+    merged = dimensions.merge_patients(seeded, batch, load_time)
+    if seeded is not dimension:
+        just_added = F.expr(DIM_PATIENT.is_unknown_member) & (F.col("action") == KEPT)
+        merged = merged.withColumn("action", F.when(just_added, OPENED).otherwise(F.col("action")))
     return output_store(spark, output).save(DIM_PATIENT.name, merged)
 
 
 def allergen_upsert(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Upsert the allergens of the staged allergies into their Type 1 dimension."""
-    merged = _merge_codes(spark, folder, output, DIM_ALLERGEN, dimensions.merge_allergens)
+    merged = _merge_codes(spark, folder, output, DIM_ALLERGEN)
     return merged.select(
         "allergen_key", *DIM_ALLERGEN.natural_key, "allergen_display", "allergen_system", "action"
     )
@@ -112,12 +105,12 @@ def allergen_upsert(spark: SparkSession, folder: str, output: str | None = None)
 
 def reaction_upsert(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Upsert the reactions of the staged allergies into their Type 1 dimension."""
-    return _merge_codes(spark, folder, output, DIM_REACTION, dimensions.merge_reactions)
+    return _merge_codes(spark, folder, output, DIM_REACTION)
 
 
 def severity_insert(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Add unseen pairs of severity and criticality to their insert-only dimension."""
-    return _merge_codes(spark, folder, output, DIM_SEVERITY, dimensions.merge_severities)
+    return _merge_codes(spark, folder, output, DIM_SEVERITY)
 
 
 def dimension_load(
@@ -175,6 +168,20 @@ def fact_load_metrics(
     return facts.upsert_outcomes(warehouse.star(), warehouse.read(STG_ALLERGY))
 
 
+def gate_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Name the facts that would fail the gate, before the staged batch changes any dimension."""
+    batch = read_tables(spark, folder, STG_PATIENT, STG_ALLERGY)
+    return recovery.forecast_stale_facts(read_star(spark, folder), *batch)
+
+
+def stale_fact_repoint(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Unblock the gate without a resend, by moving stale facts to current patient versions."""
+    warehouse = Warehouse(spark, output)
+    warehouse.adopt(folder, [DIM_PATIENT, FACT])
+    recovery.repoint_stale_facts(warehouse)
+    return warehouse.read(FACT)
+
+
 def database_export(
     spark: SparkSession, folder: str, database: Database | None = None
 ) -> DataFrame:
@@ -185,17 +192,19 @@ def database_export(
     return export.star_profile(export.read_exported_star(spark, database))
 
 
-def _merge_codes(
-    spark: SparkSession,
-    folder: str,
-    output: str | None,
-    table: Table,
-    merge: Callable[[DataFrame, DataFrame], DataFrame],
-) -> DataFrame:
+def _merge_codes(spark: SparkSession, folder: str, output: str | None, table: Table) -> DataFrame:
     dimension, allergies = read_tables(spark, folder, table, STG_ALLERGY)
-    if not has_unknown_member(table, dimension):
-        dimension = with_unknown_member(table, dimension, DEFAULT_LOAD_TIME)
-    return output_store(spark, output).save(table.name, merge(dimension, allergies))
+    merged = dimensions.merge_codes(table, _seeded(table, dimension, DEFAULT_LOAD_TIME), allergies)
+    return output_store(spark, output).save(table.name, merged)
+
+
+def _seeded(table: Table, dimension: DataFrame, load_time: datetime) -> DataFrame:
+    """The dimension itself if it has its unknown member, else with that member added."""
+    figures = dimension.selectExpr(*(f"{how} AS {name}" for name, how in table_figures(table).items()))
+    (found,) = figures.collect()
+    if found.unknown_rows:
+        return dimension
+    return with_unknown_member(table, dimension, found.last_key, load_time)
 
 
 def _after_dimensions(

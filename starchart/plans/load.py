@@ -7,10 +7,8 @@ stopped anywhere is therefore mended by running it again, and a repeat changes o
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 from dataclasses import dataclass
-from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,12 +18,11 @@ from starchart.functions.vocabulary import Vocabulary
 from starchart.operators.grouping import union_all
 from starchart.plans.dimensions import DimensionReport, load_dimensions
 from starchart.plans.facts import QualityReport, load_facts
-from starchart.plans.staging import StagingReport, load_staging
+from starchart.plans.staging import PreparedBatch, StagingReport, commit_staging, prepare_deliveries
 from starchart.plans.warehouse import Warehouse
 from starchart.quality.gate import STALE
 from starchart.schema import DIM_PATIENT, FACT, GATE_FINDINGS, STAR_TABLES
 from starchart.sources.deliveries import Delivery
-from starchart.sources.ndjson import require_paths
 from starchart.sources.tables import Star
 
 log = logging.getLogger(__name__)
@@ -48,25 +45,20 @@ def load_deliveries(
     A failed gate ends only its own run. Any other failure is raised, because a later delivery
     must not be loaded ahead of one that is still incomplete.
     """
-    deliveries = sorted(deliveries)
-    for delivery in deliveries:
-        require_paths(warehouse.spark, delivery.patients, delivery.allergies)
-    return [
-        run_steps(warehouse, partial(load_staging, warehouse, delivery, categories), delivery.load_time)
-        for delivery in deliveries
-    ]
-
-
-def run_steps(
-    warehouse: Warehouse, stage: Callable[[], StagingReport], load_time: datetime
-) -> RunReport:
-    """One run: the given staging step, then the dimensions, then the gated facts."""
+    batches = prepare_deliveries(warehouse, deliveries, categories)
+    return [complete_run(warehouse, batch) for batch in batches]
+
+
+def complete_run(warehouse: Warehouse, batch: PreparedBatch) -> RunReport:
+    """One run: commit its staging tables, merge the dimensions, then upsert and gate the facts."""
     try:
         return RunReport(
-            stage(), load_dimensions(warehouse, load_time), load_facts(warehouse, load_time)
+            commit_staging(warehouse, batch),
+            load_dimensions(warehouse, batch.load_time),
+            load_facts(warehouse, batch.load_time),
         )
     except Exception as error:
-        log.error("the run of %s stopped, and its last step changed nothing: %s", load_time, error)
+        log.error("the run of %s stopped in a step that changed nothing: %s", batch.load_time, error)
         raise
 
 

@@ -1,30 +1,51 @@
-"""The first step of a run: judge a delivery, replace the staging tables and raise the alert."""
+"""The first step of a run: judge a delivery, replace the staging tables and raise the alert.
+
+What a delivery stages does not depend on earlier runs. So a backlog of deliveries is read and
+written aside in one pass, and each run then only has to publish its share.
+"""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starchart.feeds import screening
-from starchart.feeds.alerts import alert_entries, write_alerts
+from starchart.feeds.alerts import alert_entries, draft_alerts, raise_alert
 from starchart.feeds.resources import CATEGORIES, PATIENTS, Feed, allergy_feed
 from starchart.functions.temporal import timestamp_literal
 from starchart.functions.vocabulary import Vocabulary
 from starchart.operators.grouping import union_all
-from starchart.plans.warehouse import Warehouse, run_label
+from starchart.plans.warehouse import Warehouse
 from starchart.schema import REJECTS, WARNINGS
 from starchart.session import concurrently
-from starchart.sources.deliveries import Delivery
-from starchart.sources.ndjson import read_lines, require_paths
+from starchart.sources.deliveries import Delivery, run_label
+from starchart.sources.ndjson import number_lines, require_paths, scan_files
 from starchart.sources.scratch import scratch_scope
+from starchart.sources.store import Draft
 
 log = logging.getLogger(__name__)
 
+# A longer backlog is prepared in several passes, which keeps each plan small.
+DELIVERIES_PER_PASS = 16
+
+
+@dataclass(frozen=True)
+class PreparedBatch:
+    """All that a run stages, written but not yet visible. ``alert`` is none without issues."""
+
+    load_time: datetime
+    patients: Draft
+    allergies: Draft
+    rejects: Draft
+    warnings: Draft
+    alert: str | None
+
 
 @dataclass(frozen=True)
 class StagingReport:
@@ -43,67 +64,87 @@ class StagingReport:
 
 
 def load_staging(
-    warehouse: Warehouse, delivery: Delivery, categories: Vocabulary = CATEGORIES
-) -> StagingReport:
-    """Stage a delivery from its NDJSON files. Nothing changes if one of its paths is missing."""
-    with scratch_scope(warehouse.spark):
-        parsed = parse_delivery(warehouse.spark, delivery, categories)
-        return stage_parsed(warehouse, parsed, delivery.load_time)
-
-
-def parse_delivery(
-    spark: SparkSession, delivery: Delivery, categories: Vocabulary = CATEGORIES
-) -> dict[Feed, DataFrame]:
-    """Read and parse both feeds of a delivery, each in a single pass over its files."""
-    paths = {PATIENTS: delivery.patients, allergy_feed(categories): delivery.allergies}
-    require_paths(spark, *paths.values())
-    scans = [
-        partial(read_lines, spark, path, partial(screening.parse, feed=feed))
-        for feed, path in paths.items()
+    warehouse: Warehouse, deliveries: Iterable[Delivery], categories: Vocabulary = CATEGORIES
+) -> list[StagingReport]:
+    """Run this step alone for each delivery, in time order."""
+    batches = prepare_deliveries(warehouse, deliveries, categories)
+    return [commit_staging(warehouse, batch) for batch in batches]
+
+
+def prepare_deliveries(
+    warehouse: Warehouse, deliveries: Iterable[Delivery], categories: Vocabulary = CATEGORIES
+) -> Iterator[PreparedBatch]:
+    """Prepare deliveries from their NDJSON files; nothing starts unless all their paths exist."""
+    spark, deliveries = warehouse.spark, sorted(deliveries)
+    if len({delivery.load_time for delivery in deliveries}) < len(deliveries):
+        raise ValueError("every delivery needs a load time of its own")
+    for delivery in deliveries:
+        require_paths(spark, delivery.patients, delivery.allergies)
+
+    for start in range(0, len(deliveries), DELIVERIES_PER_PASS):
+        backlog = deliveries[start : start + DELIVERIES_PER_PASS]
+        paths = {
+            PATIENTS: {one.load_time: one.patients for one in backlog},
+            allergy_feed(categories): {one.load_time: one.allergies for one in backlog},
+        }
+        with scratch_scope(spark):
+            parsed = concurrently(spark, [partial(_parse_files, spark, *one) for one in paths.items()])
+            batches = prepare_parsed(warehouse, dict(zip(paths, parsed)), list(paths[PATIENTS]))
+        yield from batches
+
+
+def prepare_parsed(
+    warehouse: Warehouse, parsed: Mapping[Feed, DataFrame], load_times: Sequence[datetime]
+) -> list[PreparedBatch]:
+    """Prepare deliveries from the parsed and materialized lines of each feed, patients first."""
+    if not load_times:
+        return []
+
+    def read_back(drafts: Sequence[Draft]) -> DataFrame:
+        return _stamped(dict(zip(load_times, map(warehouse.store.read_draft, drafts))))
+
+    contents = {feed.staging: screening.staged_rows(lines, feed) for feed, lines in parsed.items()}
+    contents[REJECTS] = screening.quarantine(
+        screening.rejected_lines(screening.mark_duplicates(lines), feed)
+        for feed, lines in parsed.items()
+    ).withColumn("delivered_at", F.col("rejected_at"))
+    writes = [partial(warehouse.write_per_run, *one, load_times) for one in contents.items()]
+    *staged, rejects = concurrently(warehouse.spark, writes)
+
+    gaps = (screening.warnings(read_back(drafts), feed) for feed, drafts in zip(parsed, staged))
+    warnings = warehouse.write_per_run(WARNINGS, union_all(gaps), load_times)
+    entries = alert_entries(read_back(rejects), read_back(warnings))
+    alerts = draft_alerts(entries, warehouse.alert_folder)
+    return [
+        PreparedBatch(load_time, *drafts, alerts.get(run_label(load_time)))
+        for load_time, *drafts in zip(load_times, *staged, rejects, warnings)
     ]
-    delivered_at = timestamp_literal(delivery.load_time)
-    return {
-        feed: lines.withColumn("delivered_at", delivered_at)
-        for feed, lines in zip(paths, concurrently(spark, scans))
-    }
 
 
-def stage_parsed(
-    warehouse: Warehouse, parsed: Mapping[Feed, DataFrame], load_time: datetime
-) -> StagingReport:
-    """Stage one delivery's parsed and materialized lines, patients first.
+def commit_staging(warehouse: Warehouse, batch: PreparedBatch) -> StagingReport:
+    """Replace both staging tables and the quarantine together, and then raise the alert.
 
-    The two staging tables and the quarantine are replaced together, and the run's warnings join
-    those of earlier runs. The alert follows only once all that is published.
+    The run's warnings are added to those of earlier runs.
     """
-    spark, store = warehouse.spark, warehouse.store
-    rejected = screening.quarantine(
-        screening.rejected_lines(screening.mark_duplicates(lines), feed)
-        for feed, lines in parsed.items()
-    )
-    _, rejects, *staged = concurrently(
-        spark,
-        [
-            partial(warehouse.initialise, load_time),
-            partial(warehouse.write, REJECTS, rejected),
-            *(
-                partial(warehouse.write, feed.staging, screening.staged_rows(lines, feed))
-                for feed, lines in parsed.items()
-            ),
-        ],
-    )
-    delivered_at = timestamp_literal(load_time)
-    gaps = (
-        screening.warnings(store.read_draft(draft).withColumn("delivered_at", delivered_at), feed)
-        for feed, draft in zip(parsed, staged)
-    )
-    warnings = warehouse.write(WARNINGS, union_all(gaps))
-    store.publish([*staged, rejects], append=[warnings], label=run_label(load_time))
+    warehouse.initialise(batch.load_time)
+    replaced, label = [batch.patients, batch.allergies, batch.rejects], run_label(batch.load_time)
+    warehouse.store.publish(replaced, append=[batch.warnings], label=label)
 
-    sizes = (draft.metrics["rows"] for draft in (*staged, rejects, warnings))
-    report = StagingReport(load_time, *sizes)
+    sizes = (draft.figures["rows"] for draft in (*replaced, batch.warnings))
+    report = StagingReport(batch.load_time, *sizes)
     log.info("staging committed: %s", report)
-    if report.alerted:
-        entries = alert_entries(store.read_draft(rejects), store.read_draft(warnings))
-        log.warning("alert written to %s", *write_alerts(entries, warehouse.alert_folder))
+    if batch.alert:
+        path = raise_alert(warehouse.store.files, batch.alert, warehouse.alert_folder, label)
+        log.warning("%d rejects and %d warnings; see %s", report.rejects, report.warnings, path)
     return report
+
+
+def _parse_files(spark: SparkSession, feed: Feed, paths: Mapping[datetime, str]) -> DataFrame:
+    scanned = _stamped({load_time: scan_files(spark, path) for load_time, path in paths.items()})
+    return number_lines(screening.parse(scanned, feed), scan_label=["delivered_at"])
+
+
+def _stamped(parts: Mapping[datetime, DataFrame]) -> DataFrame:
+    return union_all(
+        rows.withColumn("delivered_at", timestamp_literal(time)) for time, rows in parts.items()
+    )

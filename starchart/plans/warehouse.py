@@ -2,42 +2,50 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-
-from starchart.functions.temporal import as_utc, timestamp_literal
-from starchart.operators.numbering import highest_key
-from starchart.schema import AUDIT_TABLES, QUALITY_REPORTS, STAGING_TABLES, STAR_TABLES, Table
+from pyspark.sql.types import StructType
+
+from starchart.functions.temporal import as_utc
+from starchart.schema import (
+    AUDIT_TABLES,
+    DIMENSIONS,
+    QUALITY_REPORTS,
+    STAGING_TABLES,
+    STAR_TABLES,
+    Table,
+)
 from starchart.session import concurrently
+from starchart.sources.deliveries import run_label, run_label_of
 from starchart.sources.scratch import new_folder
 from starchart.sources.store import Draft, TableStore
-from starchart.sources.tables import Star, is_unknown_member, no_rows, read_tables, single_row
+from starchart.sources.tables import Star, read_tables, report_table
 
 ALL_TABLES = (*STAGING_TABLES, *STAR_TABLES, *AUDIT_TABLES)
 
 
-def run_label(load_time: datetime) -> str:
-    """The name under which the audit tables keep a run's rows; names sort in time order."""
-    return as_utc(load_time).isoformat(timespec="microseconds")
-
+def table_figures(table: Table) -> dict[str, str]:
+    """The aggregates noted whenever a table is written, which spare later steps a scan of it."""
+    figures = {"rows": "count(*)"}
+    if table.natural_key:
+        figures["last_key"] = f"coalesce(max({table.primary_key}), 0)"
+    if table.unknown_member:
+        figures["unknown_rows"] = f"count_if({table.is_unknown_member})"
+    return figures
 
-def has_unknown_member(table: Table, dimension: DataFrame) -> bool:
-    """Whether any row of the dimension, current or not, is its unknown member."""
-    return not dimension.where(is_unknown_member(table)).isEmpty()
 
-
-def with_unknown_member(table: Table, dimension: DataFrame, load_time: datetime) -> DataFrame:
+def with_unknown_member(
+    table: Table, dimension: DataFrame, last_key: int, load_time: datetime
+) -> DataFrame:
     """The dimension with its unknown member added under the next key."""
-    member = {
-        **table.unknown_member,
-        table.primary_key: highest_key(dimension, table.primary_key) + 1,
-        "effective_from": timestamp_literal(load_time),
-    }
-    return dimension.unionByName(single_row(dimension.sparkSession, table, member))
+    generated = {table.primary_key: last_key + 1, "effective_from": as_utc(load_time)}
+    member = [{**table.unknown_member, **generated}.get(name) for name in table.columns]
+    return dimension.unionByName(report_table(dimension.sparkSession, [member], table.ddl))
 
 
 class Warehouse:
@@ -58,19 +66,39 @@ class Warehouse:
         """The published dimensions and facts."""
         return Star(*map(self.read, STAR_TABLES))
 
+    def figure(self, table: Table, name: str) -> int:
+        """One of the ``table_figures`` of a published staging or star table."""
+        (figures,) = self.store.figures(table.qualified_name).values()
+        return figures[name]
+
     def has_finished(self, load_time: datetime) -> bool:
         """Whether a run with this load time has reached its gate, passing or not."""
-        return run_label(load_time) in self.store.labels(QUALITY_REPORTS.qualified_name)
+        reports = QUALITY_REPORTS.qualified_name
+        return reports in self.store and run_label(load_time) in self.store.figures(reports)
 
-    def write(self, table: Table, rows: DataFrame, **counts: Column) -> Draft:
+    def write(self, table: Table, rows: DataFrame, **conditions: str) -> Draft:
         """Write the next content of a table aside, in its declared schema.
 
-        The draft's metrics hold the number of ``rows``, and of rows that meet each named condition.
+        Besides the ``table_figures``, the draft counts the rows that meet each named SQL condition.
         The conditions may use columns that the table does not store.
         """
-        metrics = {"rows": F.count("*"), **{name: F.count_if(test) for name, test in counts.items()}}
-        declared = [f"CAST({name} AS {kind}) AS {name}" for name, kind in table.columns.items()]
-        return self.store.write(table.qualified_name, rows, metrics=metrics, columns=declared)
+        return self._write(table, rows, conditions)
+
+    def write_per_run(
+        self, table: Table, rows: DataFrame, load_times: Sequence[datetime]
+    ) -> list[Draft]:
+        """Write the rows of several runs in one pass, as one draft for each ``delivered_at``."""
+        if len(load_times) == 1:
+            return [self.write(table, rows)]
+        is_run = {run_label(time): f"run = '{run_label(time)}'" for time in load_times}
+        labelled = rows.withColumn("run", run_label_of("delivered_at"))
+        whole, empty = self._write(table, labelled, is_run, ["run"]), _empty_draft(table)
+        return [
+            replace(empty, folder=f"{whole.folder}/run={label}", figures={"rows": whole.figures[label]})
+            if whole.figures[label]
+            else empty
+            for label in is_run
+        ]
 
     def adopt(self, folder: str, tables: Sequence[Table]) -> None:
         """Copy tables in from a folder, keys and all, to continue an existing warehouse."""
@@ -83,24 +111,41 @@ class Warehouse:
 
         The unknown patient is valid from ``load_time``.
         """
-        published = self.store.tables()
+        absent = [table for table in ALL_TABLES if table.qualified_name not in self.store]
+        if absent:
+            for namespace in {table.namespace for table in absent}:
+                self.store.files.make_folder(f"{self.root}/{namespace}")
+            self.store.publish(map(_empty_draft, absent))
 
-        def complete(table: Table) -> Draft | None:
-            exists = table.qualified_name in published
-            if exists and (not table.unknown_member or has_unknown_member(table, self.read(table))):
-                return None
-            rows = self.read(table) if exists else no_rows(self.spark, table)
-            if table.unknown_member:
-                rows = with_unknown_member(table, rows, load_time)
-            return self.write(table, rows)
+        def seed(table: Table) -> Draft:
+            last_key = self.figure(table, "last_key")
+            return self.write(table, with_unknown_member(table, self.read(table), last_key, load_time))
 
-        drafts = concurrently(self.spark, [partial(complete, table) for table in ALL_TABLES])
-        if any(drafts):
-            self.store.publish(filter(None, drafts))
+        unseeded = [table for table in DIMENSIONS if not self.figure(table, "unknown_rows")]
+        if unseeded:
+            self.store.publish(concurrently(self.spark, [partial(seed, table) for table in unseeded]))
 
     def register_views(self, prefix: str = "") -> None:
         """Let SQL see the tables as they are now, as ``<prefix>dw.dim_patient`` and so on."""
-        published = self.store.tables()
         for table in ALL_TABLES:
-            if table.qualified_name in published:
-                self.store.register_view(table.qualified_name, prefix)
+            self.store.register_view(table.qualified_name, prefix)
+
+    def _write(
+        self,
+        table: Table,
+        rows: DataFrame,
+        conditions: Mapping[str, str],
+        partition_by: Sequence[str] = (),
+    ) -> Draft:
+        counts = {name: f"count_if({condition})" for name, condition in conditions.items()}
+        figures = (F.expr(f"{how} AS `{name}`") for name, how in (table_figures(table) | counts).items())
+        declared = (f"CAST({name} AS {kind}) AS {name}" for name, kind in table.columns.items())
+        observation = Observation()
+        stored = rows.observe(observation, *figures).selectExpr(*declared, *partition_by)
+        draft = self.store.write(table.qualified_name, stored, partition_by)
+        return replace(draft, figures=observation.get)
+
+
+def _empty_draft(table: Table) -> Draft:
+    figures = dict.fromkeys(table_figures(table), 0)
+    return Draft(table.qualified_name, StructType.fromDDL(table.ddl), figures=figures)

@@ -71,14 +71,19 @@ def orphan_list(facts: DataFrame, patients: DataFrame) -> DataFrame:
     return listed.withColumn("total", listed.agg(F.count("*")).scalar())
 
 
-def stale_list(facts: DataFrame, patients: DataFrame) -> DataFrame:
-    """The facts on a closed patient version, with the key of the version they should be on."""
+def closed_versions(patients: DataFrame) -> DataFrame:
+    """Each closed version, with the ``current_key`` of the same patient if there is one."""
     current = current_versions(patients, "patient_key", "patient_id")
-    closed = patients.where("NOT is_current").select(
-        "patient_key", "patient_id", F.col("effective_to").alias("closed_at")
+    closed = patients.where("NOT is_current").selectExpr(
+        "patient_key", "patient_id", "effective_to AS closed_at"
     )
-    moves = attach(closed, current.withColumnRenamed("patient_key", "current_key"), ["patient_id"])
-    return facts.join(moves, "patient_key").select("source_allergy_id", *moves.columns)
+    return attach(closed, current.withColumnRenamed("patient_key", "current_key"), ["patient_id"])
+
+
+def stale_list(facts: DataFrame, patients: DataFrame) -> DataFrame:
+    """The facts on a closed patient version, with the key of the version they should be on."""
+    closed = closed_versions(patients)
+    return facts.join(closed, "patient_key").select("source_allergy_id", *closed.columns)
 
 
 def duplicate_list(facts: DataFrame) -> DataFrame:
@@ -104,11 +109,12 @@ def without_violations(facts: DataFrame, patients: DataFrame) -> DataFrame:
 
 def publish_if_clean(store: TableStore, candidate: DataFrame, patients: DataFrame) -> Verdict:
     """Write a fact table aside, audit what was written, and publish it if the hard checks pass."""
-    draft = store.write(FACT.qualified_name, candidate, metrics={"rows": F.count("*")})
+    draft = store.write(FACT.qualified_name, candidate)
     written = store.read_draft(draft)
     stale = attach(written, _closed_keys(patients), ["patient_key"], "left_semi")
-    violations = concurrently(store.spark, [_repeated_ids(written).count, stale.count])
-    verdict = Verdict(draft.metrics["rows"], *violations, published=not any(violations))
+    counts = [written.count, _repeated_ids(written).count, stale.count]
+    rows, *violations = concurrently(store.spark, counts)
+    verdict = Verdict(rows, *violations, published=not any(violations))
     if verdict.published:
         store.publish([draft])
     else:

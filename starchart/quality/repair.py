@@ -9,7 +9,7 @@ from starchart.functions.compare import differs
 from starchart.operators.grouping import attach, last_per_key
 from starchart.operators.merge import current_versions
 from starchart.schema import CODE_DIMENSIONS, DIM_PATIENT, DIMENSIONS, FACT, Table
-from starchart.sources.tables import Star, is_unknown_member
+from starchart.sources.tables import Star
 
 
 def latest_copies(facts: DataFrame) -> DataFrame:
@@ -46,5 +46,5 @@ def _redirect(facts: DataFrame, table: Table, dimension: DataFrame) -> DataFrame
     """Replace a key by the ``target`` of its dimension row, or else by the unknown member's."""
     key = table.primary_key
     targets = dimension.groupBy(key).agg(F.max("target").alias("target"))
-    fallback = dimension.where(is_unknown_member(table)).agg(F.max("target")).scalar()
+    fallback = dimension.where(table.is_unknown_member).agg(F.max("target")).scalar()
     return attach(facts, targets, [key]).withColumn(key, F.coalesce("target", fallback)).drop("target")

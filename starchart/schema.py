@@ -46,6 +46,11 @@ class Table:
         """The name under which a warehouse stores the table."""
         return f"{self.namespace}.{self.name}" if self.namespace else self.name
 
+    @property
+    def is_unknown_member(self) -> str:
+        """The SQL condition that a row has the natural key of the unknown member."""
+        return " AND ".join(f"{name} = '{self.unknown_member[name]}'" for name in self.natural_key)
+
 
 _LINEAGE = {"source_file": "string", "source_line": "bigint"}
 
@@ -83,6 +88,7 @@ PATIENT_FEED = Table(
     "patient_feed", {**_LINEAGE, "delivered_at": "timestamp_ntz", "raw_line": "string"}
 )
 ALLERGY_FEED = replace(PATIENT_FEED, name="allergy_feed")
+LANDED_LINES = Table("landed_lines", {"feed": "string", **PATIENT_FEED.columns})
 
 STG_PATIENT = Table(
     "stg_patient",

@@ -5,7 +5,8 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 from starchart.functions.temporal import as_utc
 from starchart.sources.files import Files
@@ -26,11 +27,21 @@ class Delivery:
     allergies: str
 
 
+def run_label(load_time: datetime) -> str:
+    """The name of a run: its load time in ISO 8601 basic form, such as ``20250113T031100``."""
+    text = as_utc(load_time).isoformat(timespec="microseconds").rstrip("0").rstrip(".")
+    return text.replace("-", "").replace(":", "")
+
+
+def run_label_of(load_time: str) -> Column:
+    """``run_label`` of a timestamp column."""
+    return F.translate(F.col(load_time).cast("string"), " -:", "T")
+
+
 def find_deliveries(spark: SparkSession, drop_folder: str) -> list[Delivery]:
     """The deliveries of a drop folder, oldest first.
 
-    Each is a subfolder named by its time in ISO 8601 basic form, such as ``20250113T031100``,
-    that holds the folders ``patient`` and ``allergy``.
+    Each is a subfolder named by its ``run_label`` that holds the folders ``patient`` and ``allergy``.
     """
     files = Files(spark, drop_folder)
     if not files.exists(drop_folder):

@@ -11,7 +11,7 @@ that in ``first_line=<number of the piece's first line>``.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,41 +29,44 @@ def require_paths(spark: SparkSession, *paths: str) -> None:
         raise FileNotFoundError(f"no such feed: {', '.join(missing)}")
 
 
-def read_lines(
-    spark: SparkSession, path: str, parse: Callable[[DataFrame], DataFrame] | None = None
-) -> DataFrame:
-    """Every line of a UTF-8 file, or of all files below a folder, blank lines included.
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``source_file``, ``source_line`` and ``raw_line`` of every line, blank ones included.
 
-    Lines end at LF, CRLF or a lone CR, and a leading byte-order mark is dropped.
+    ``path`` is a UTF-8 file or a folder of them, at any depth. Lines end at LF, CRLF or a lone CR,
+    and a leading byte-order mark is dropped. An empty folder is an empty feed, but a missing path
+    is an error.
+    """
+    return number_lines(scan_files(spark, path))
 
-    Args:
-        spark: The session.
-        path: A file or a folder. An empty folder is an empty feed; a missing path is an error.
-        parse: Row-by-row work to do during the scan. Numbering has to store the scanned rows
-            once, and this way it stores them parsed. It must keep every row, and every column
-            but ``raw_line``.
 
-    Returns:
-        ``source_file``, ``source_line`` and either ``raw_line`` or the columns ``parse`` made.
-    """
+def scan_files(spark: SparkSession, path: str) -> DataFrame:
+    """Each ``raw_line``, with the bookkeeping columns from which ``number_lines`` numbers it."""
     require_paths(spark, path)
-    scanned = spark.read.text(path, recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("_path"),
-        F.col("_metadata.file_block_start").alias("_split"),
-        F.monotonically_increasing_id().alias(PLACE),
-        F.col("value").alias("raw_line"),
+    return spark.read.text(path, recursiveFileLookup=True).selectExpr(
+        "_metadata.file_path AS _path",
+        "_metadata.file_block_start AS _split",
+        f"monotonically_increasing_id() AS {PLACE}",
+        "value AS raw_line",
     )
-    scanned = materialize(parse(scanned) if parse else scanned)
+
+
+def number_lines(scanned: DataFrame, scan_label: Sequence[str] = ()) -> DataFrame:
+    """Replace the bookkeeping columns with ``source_file`` and ``source_line``.
+
+    This stores the scanned rows once. Parse them before, keeping every row, and it stores them
+    parsed. If they are a union of scans, ``scan_label`` names the columns that tell those apart.
+    """
+    scanned = materialize(scanned)
     first_line = F.coalesce(_folder_value("first_line").try_cast("bigint"), F.lit(1))
-    splits = slice_offsets(scanned, within=["_path"], slice_column="_split").withColumns(
+    splits = slice_offsets(scanned, ["_path", *scan_label], "_split").withColumns(
         {
             "source_file": F.coalesce(_unescape(_folder_value("source_file")), _unescape("_path")),
             "_offset": F.col("_offset") + first_line - 1,
         }
     )
-    return scanned.join(materialize(splits), ["_path", "_split"]).select(
+    return scanned.join(materialize(splits), ["_path", *scan_label, "_split"]).selectExpr(
         "source_file",
-        (F.col("_offset") + F.col(PLACE)).alias("source_line"),
+        f"_offset + {PLACE} AS source_line",
         *(name for name in scanned.columns if name not in ("_path", "_split", PLACE)),
     )
 

@@ -15,6 +15,8 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starchart.sources.files import write_parquet
+
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -27,7 +29,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and return them with their lineage cut."""
     spark, scope = rows.sparkSession, _scope.get()
     folder = f"{scope}/{uuid.uuid4().hex}" if scope else new_folder(spark, "scratch")
-    rows.write.parquet(folder)
+    write_parquet(rows, folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -12,13 +12,13 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from starchart.sources.files import Files
+from starchart.sources.files import Files, write_parquet
 from starchart.sources.scratch import new_folder
 
 MANIFESTS = "_manifests"
@@ -26,12 +26,19 @@ MANIFESTS = "_manifests"
 
 @dataclass(frozen=True)
 class Draft:
-    """Rows that are written, but that readers of the table do not see yet."""
+    """Rows that are written, but that readers of the table do not see yet.
+
+    Attributes:
+        table: The table that they are meant for.
+        schema: Their schema.
+        folder: Where they lie, relative to the store; none if there are no rows.
+        figures: JSON values that describe them, and that are published with them.
+    """
 
     table: str
-    folder: str
     schema: StructType
-    metrics: Mapping[str, object]
+    folder: str | None = None
+    figures: Mapping[str, object] = field(default_factory=dict)
 
 
 class TableStore:
@@ -45,56 +52,38 @@ class TableStore:
         self._manifest: dict = {"tables": {}, "progress": {}}
         if self.files.exists(f"{self.root}/{MANIFESTS}"):
             for name in self.files.names(f"{self.root}/{MANIFESTS}")[-1:]:
-                self._open(int(name.removesuffix(".json")))
+                self._number = int(name.removesuffix(".json"))
+                self._manifest = json.loads(self.files.read_text(f"{self.root}/{MANIFESTS}/{name}"))
+
+    def __contains__(self, table: str) -> bool:
+        return table in self._manifest["tables"]
 
-    def tables(self) -> list[str]:
-        """The names of the published tables."""
-        return sorted(self._latest()["tables"])
+    def read(self, table: str) -> DataFrame:
+        """The rows of a table.
+
+        A store shows what was published when it was opened, plus what it has published itself. So
+        all tables that a reader takes from one store belong together, even while a load runs.
+        """
+        schema = StructType.fromJson(self._entry(table)["schema"])
+        return self._scan(schema, self._folders(table))
+
+    def figures(self, table: str) -> dict[str, Mapping[str, object]]:
+        """The figures of each part of a table, by the part's label."""
+        return {label: part["figures"] for label, part in self._entry(table)["parts"].items()}
 
     def progress(self, name: str, default: object = None) -> object:
         """The value last published under this name, such as a stream's batch number."""
-        return self._latest()["progress"].get(name, default)
-
-    def labels(self, table: str) -> list[str]:
-        """The labels of the parts that make up a table; none if there is no such table."""
-        return list(self._latest()["tables"].get(table, {}).get("parts", ()))
+        return self._manifest["progress"].get(name, default)
 
-    def read(self, table: str) -> DataFrame:
-        """The rows of a table as they are published now; later publications do not change them."""
-        entry = self._latest()["tables"].get(table)
-        if entry is None:
-            raise LookupError(f"{self.root} has no table {table}")
-        return self._scan(StructType.fromJson(entry["schema"]), entry["parts"].values())
+    def write(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> Draft:
+        """Write rows aside, in subfolders by the values of ``partition_by``."""
+        folder = f"{table.replace('.', '/')}/{uuid.uuid4().hex}"
+        write_parquet(rows, f"{self.root}/{folder}", partition_by)
+        return Draft(table, rows.schema, folder)
 
     def read_draft(self, draft: Draft) -> DataFrame:
         """The rows of a draft, so that they can be audited before they are published."""
-        return self._scan(draft.schema, [draft.folder])
-
-    def write(
-        self,
-        table: str,
-        rows: DataFrame,
-        partition_by: Sequence[str] = (),
-        metrics: Mapping[str, Column] | None = None,
-        columns: Sequence[str] = (),
-    ) -> Draft:
-        """Write rows aside.
-
-        Args:
-            table: The table that they are meant for.
-            rows: The rows.
-            partition_by: Columns to lay the files out by.
-            metrics: Named aggregates over ``rows``, taken in the same pass as the write.
-            columns: SQL expressions for what to store, if not all of ``rows``.
-        """
-        folder = f"{table.replace('.', '/')}/{uuid.uuid4().hex}"
-        observation = Observation()
-        if metrics:
-            rows = rows.observe(observation, *(how.alias(name) for name, how in metrics.items()))
-        if columns:
-            rows = rows.selectExpr(*columns)
-        rows.write.partitionBy(*partition_by).parquet(f"{self.root}/{folder}")
-        return Draft(table, folder, rows.schema, observation.get if metrics else {})
+        return self._scan(draft.schema, [draft.folder] if draft.folder else [])
 
     def publish(
         self,
@@ -111,17 +100,20 @@ class TableStore:
                 the place of an earlier part of that name, so a repeated run doubles nothing.
             label: Names the run or batch.
             progress: JSON values to record with the tables.
+
+        Raises:
+            FileExistsError: Someone else has published since this store was opened.
         """
-        latest = self._latest()
-        tables = dict(latest["tables"])
+        tables = dict(self._manifest["tables"])
         for draft in replace:
-            tables[draft.table] = _entry(draft, label, {})
+            tables[draft.table] = _with_part({}, label, draft)
         for draft in append:
-            tables[draft.table] = _entry(draft, label, tables.get(draft.table, {}).get("parts", {}))
-        manifest = {"tables": tables, "progress": {**latest["progress"], **(progress or {})}}
+            tables[draft.table] = _with_part(tables.get(draft.table, {}), label, draft)
+        manifest = {"tables": tables, "progress": {**self._manifest["progress"], **(progress or {})}}
         pending = f"{self.root}/{MANIFESTS}/_{uuid.uuid4().hex}"
         self.files.write_text(pending, json.dumps(manifest))
-        self.files.rename(pending, self._manifest_path(self._number + 1))
+        self.files.rename(pending, f"{self.root}/{MANIFESTS}/{self._number + 1:012d}.json")
+        self._number, self._manifest = self._number + 1, manifest
 
     def save(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace a table and return its stored rows."""
@@ -131,29 +123,26 @@ class TableStore:
     def register_view(self, table: str, prefix: str = "") -> None:
         """Point the catalog view ``<prefix><namespace>.<name>`` at the table's present content."""
         namespace, name = table.split(".")
-        folders = self._latest()["tables"][table]["parts"].values()
-        scans = (f"SELECT * FROM parquet.`{self.root}/{folder}`" for folder in folders)
-        database = f"`{prefix}{namespace}`"
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{self.root}/{namespace}'")
-        self.spark.sql(f"CREATE OR REPLACE VIEW {database}.`{name}` AS {' UNION ALL '.join(scans)}")
-
-    def _scan(self, schema: StructType, folders: Iterable[str]) -> DataFrame:
-        paths = (f"{self.root}/{folder}" for folder in folders)
-        rows = self.spark.read.schema(schema).parquet(*paths)
-        # A scan puts partition columns last.
-        return rows if rows.columns == schema.names else rows.select(*schema.names)
-
-    def _latest(self) -> dict:
-        while self.files.exists(self._manifest_path(self._number + 1)):
-            self._open(self._number + 1)
-        return self._manifest
+        scans = [f"SELECT * FROM parquet.`{self.root}/{folder}`" for folder in self._folders(table)]
+        query = " UNION ALL ".join(scans) or _no_rows(self.read(table).schema)
+        database, location = f"`{prefix}{namespace}`", f"{self.root}/{namespace}"
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {database}.`{name}` AS {query}")
+
+    def _entry(self, table: str) -> dict:
+        if table not in self:
+            raise LookupError(f"{self.root} has no table {table}")
+        return self._manifest["tables"][table]
 
-    def _open(self, number: int) -> None:
-        self._manifest = json.loads(self.files.read_text(self._manifest_path(number)))
-        self._number = number
+    def _folders(self, table: str) -> list[str]:
+        return [part["folder"] for part in self._entry(table)["parts"].values() if part["folder"]]
 
-    def _manifest_path(self, number: int) -> str:
-        return f"{self.root}/{MANIFESTS}/{number:012d}.json"
+    def _scan(self, schema: StructType, folders: Collection[str]) -> DataFrame:
+        if not folders:
+            return self.spark.sql(_no_rows(schema))
+        rows = self.spark.read.schema(schema).parquet(*(f"{self.root}/{one}" for one in folders))
+        # A scan puts partition columns last.
+        return rows if rows.columns == schema.names else rows.select(*schema.names)
 
 
 def output_store(spark: SparkSession, output: str | None) -> TableStore:
@@ -161,5 +150,11 @@ def output_store(spark: SparkSession, output: str | None) -> TableStore:
     return TableStore(spark, output or new_folder(spark, "output"))
 
 
-def _entry(draft: Draft, label: str, earlier_parts: Mapping[str, str]) -> dict:
-    return {"schema": draft.schema.jsonValue(), "parts": {**earlier_parts, label: draft.folder}}
+def _with_part(entry: Mapping[str, dict], label: str, draft: Draft) -> dict:
+    part = {"folder": draft.folder, "figures": dict(draft.figures)}
+    return {"schema": draft.schema.jsonValue(), "parts": {**entry.get("parts", {}), label: part}}
+
+
+def _no_rows(schema: StructType) -> str:
+    nulls = (f"CAST(NULL AS {one.dataType.simpleString()}) AS `{one.name}`" for one in schema)
+    return f"SELECT {', '.join(nulls)} WHERE false"

@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-import operator
-from collections.abc import Mapping, Sequence
-from functools import reduce
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import pyarrow
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from starchart.schema import (
@@ -45,19 +42,12 @@ class Star(NamedTuple):
         return events
 
 
-def is_unknown_member(dimension: Table) -> Column:
-    """Whether a row has the natural key of the dimension's unknown member."""
-    parts = (F.col(name) == dimension.unknown_member[name] for name in dimension.natural_key)
-    return reduce(operator.and_, parts)
-
-
 def read_tables(spark: SparkSession, folder: str, *tables: Table) -> list[DataFrame]:
     """Each table as published in ``folder``, or else from ``<folder>/<name>.parquet``."""
     store = TableStore(spark, folder)
-    published = store.tables()
     return [
         store.read(table.qualified_name)
-        if table.qualified_name in published
+        if table.qualified_name in store
         else spark.read.schema(table.ddl).parquet(f"{folder}/{table.name}.parquet")
         for table in tables
     ]
@@ -78,18 +68,6 @@ def read_draft_star(spark: SparkSession, folder: str) -> Star:
     return Star(*read_tables(spark, folder, DRAFT_DIM_PATIENT, *CODE_DIMENSIONS, DRAFT_FACT))
 
 
-def single_row(spark: SparkSession, table: Table, values: Mapping[str, object]) -> DataFrame:
-    """One row of a table, from constants or columns; what ``values`` leaves out is null."""
-    return spark.range(1, numPartitions=1).select(
-        *(F.lit(values.get(name)).cast(kind).alias(name) for name, kind in table.columns.items())
-    )
-
-
-def no_rows(spark: SparkSession, table: Table) -> DataFrame:
-    """A table's columns without any row."""
-    return single_row(spark, table, {}).limit(0)
-
-
 def report_table(spark: SparkSession, rows: Sequence[Sequence[object]], ddl: str) -> DataFrame:
     """A few rows of figures as a DataFrame that needs no Python worker to be read."""
     schema = StructType.fromDDL(ddl)

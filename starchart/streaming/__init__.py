@@ -1 +1,5 @@
-"""Structured Streaming jobs over feed lines as they arrive."""
+"""Structured Streaming jobs over feed lines as they arrive.
+
+They take a streaming DataFrame with the columns of ``schema.LANDED_LINES``: a landing folder, or
+any other source of numbered lines, such as a message queue.
+"""

@@ -14,12 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starchart.feeds.resources import ALLERGIES, PATIENTS, referenced_id
-from starchart.feeds.screening import USABLE, has_verdict, screen
+from starchart.feeds.screening import USABLE, has_verdict, lines_of, screen, tagged
 from starchart.feeds.timelines import patient_arrivals
 from starchart.schema import LINEAGE
 from starchart.session import concurrently
 from starchart.sources.store import TableStore
-from starchart.streaming.landing import lines_of, tagged
 from starchart.streaming.sink import Changes, start, stored_or_empty
 
 PATIENT_ARRIVALS = "patient_arrivals"

@@ -13,13 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starchart.feeds.resources import ALLERGIES, PATIENTS
-from starchart.feeds.screening import USABLE, has_verdict, parse, staged_rows
+from starchart.feeds.screening import USABLE, has_verdict, lines_of, parse, staged_rows
 from starchart.feeds.timelines import patient_history
 from starchart.functions.temporal import latest_first
 from starchart.schema import ALLERGY_ATTRIBUTES, LINEAGE
 from starchart.sources.scratch import materialize
 from starchart.sources.store import TableStore
-from starchart.streaming.landing import lines_of
 from starchart.streaming.sink import Changes, start, stored_or_empty
 
 LATEST_ALLERGIES = "latest_allergies"

@@ -66,4 +66,4 @@ def start(
 
 def stored_or_empty(store: TableStore, table: str, like: DataFrame) -> DataFrame:
     """The published table, or before the first batch no rows in the shape of ``like``."""
-    return store.read(table) if table in store.tables() else like.limit(0)
+    return store.read(table) if table in store else like.limit(0)

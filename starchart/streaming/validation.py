@@ -10,13 +10,20 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starchart.feeds import screening
 from starchart.feeds.resources import FEEDS, Feed
-from starchart.feeds.screening import BLANK, DUPLICATE, ORIGIN, RECORD, USABLE, has_verdict
+from starchart.feeds.screening import (
+    BLANK,
+    DUPLICATE,
+    ORIGIN,
+    RECORD,
+    USABLE,
+    has_verdict,
+    lines_of,
+)
 from starchart.operators.grouping import flag_repeats, union_all
 from starchart.schema import LINEAGE
 from starchart.session import concurrently
 from starchart.sources.scratch import materialize
 from starchart.sources.store import TableStore
-from starchart.streaming.landing import lines_of
 from starchart.streaming.sink import Changes, start, stored_or_empty
 
 ACCEPTED_LINES = "accepted_lines"

@@ -5,19 +5,16 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starchart.feeds.resources import CATEGORIES, PATIENTS, allergy_feed
-from starchart.feeds.screening import parse
-from starchart.functions.temporal import timestamp_literal
+from starchart.feeds.screening import lines_of, parse
 from starchart.functions.vocabulary import Vocabulary
-from starchart.plans.load import run_steps
-from starchart.plans.staging import stage_parsed
+from starchart.plans.load import complete_run
+from starchart.plans.staging import prepare_parsed
 from starchart.plans.warehouse import Warehouse
 from starchart.session import concurrently
 from starchart.sources.scratch import materialize
-from starchart.streaming.landing import lines_of
 from starchart.streaming.sink import Changes, start
 
 
@@ -48,9 +45,7 @@ def load_batch(warehouse: Warehouse, categories: Vocabulary, batch: DataFrame) -
             *(partial(materialize, parse(lines_of(batch, feed), feed)) for feed in feeds),
         ],
     )
-    for (load_time,) in sorted(times):
-        if not warehouse.has_finished(load_time):
-            in_delivery = F.col("delivered_at") == timestamp_literal(load_time)
-            delivery = {feed: lines.where(in_delivery) for feed, lines in zip(feeds, parsed)}
-            run_steps(warehouse, partial(stage_parsed, warehouse, delivery, load_time), load_time)
+    for prepared in prepare_parsed(warehouse, dict(zip(feeds, parsed)), sorted(row[0] for row in times)):
+        if not warehouse.has_finished(prepared.load_time):
+            complete_run(warehouse, prepared)
     return Changes()
