@@ -69,7 +69,8 @@ def monthly_trend(star: Star) -> DataFrame:
         .count()
     )
     # Each counted month also brings the empty months that follow it.
-    next_month = F.lead("counted_month").over(Window.partitionBy("category").orderBy("counted_month"))
+    by_category = Window.partitionBy("category")
+    next_month = F.lead("counted_month").over(by_category.orderBy("counted_month"))
     months_covered = F.coalesce(
         12 * (F.year(next_month) - F.year("counted_month"))
         + (F.month(next_month) - F.month("counted_month")),
@@ -84,7 +85,7 @@ def monthly_trend(star: Star) -> DataFrame:
             F.when(F.col("step") == 0, F.col("count")).otherwise(0).alias("facts"),
         )
     )
-    timeline = Window.partitionBy("category").orderBy("month_start")
+    timeline = by_category.orderBy("month_start")
     return series.withColumns(
         {
             "running_facts": F.sum("facts").over(timeline),

@@ -35,7 +35,8 @@ def versions_at_recording(facts: DataFrame, patients: DataFrame) -> DataFrame:
         dated.select("patient_id", month)
         .distinct()
         .join(known_versions(patients), "patient_id")
-        .where((F.col("effective_from") < month_end) & _ends_after(F.col("effective_to"), month_start))
+        .where(F.col("effective_from") < month_end)
+        .where(_ends_after(F.col("effective_to"), month_start))
         .groupBy("patient_id", month)
         .agg(F.sort_array(F.collect_list(version), asc=False).alias("versions"))
     )
@@ -86,7 +87,10 @@ def attribute_changes(patients: DataFrame) -> DataFrame:
     """One row per attribute that a version changed, and whether the value had been there before."""
     values = F.array(*(F.col(name).cast("string") for name in PATIENT_ATTRIBUTES))
     versions = patients.select(
-        "patient_id", "patient_key", F.col("effective_from").alias("changed_at"), values.alias("values")
+        "patient_id",
+        "patient_key",
+        F.col("effective_from").alias("changed_at"),
+        values.alias("values"),
     )
     is_change = F.isnotnull("previous")
     # A value was there before exactly if a first version or an earlier change had brought it in.

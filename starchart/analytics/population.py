@@ -34,7 +34,8 @@ def patient_allergens(star: Star) -> DataFrame:
     """The distinct pairs of a known ``patient_id`` and a known ``allergen_code``."""
     # However many facts a placeholder patient has, this leaves at most one per allergen.
     keys = star.facts.select("patient_key", "allergen_key").distinct()
-    return identified_facts(star._replace(facts=keys)).select("patient_id", "allergen_code").distinct()
+    named = identified_facts(star._replace(facts=keys))
+    return named.select("patient_id", "allergen_code").distinct()
 
 
 def allergen_baskets(star: Star) -> DataFrame:

@@ -8,34 +8,39 @@ import logging
 import os
 from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
+from functools import partial
 
 from pyspark.sql import SparkSession
 
 from starchart.catalog import JOBS
+from starchart.errors import NotLoadedError
 from starchart.feeds.resources import CATEGORIES, FEEDS
 from starchart.feeds.screening import lines_of
 from starchart.functions.temporal import as_utc
 from starchart.functions.vocabulary import Vocabulary
 from starchart.plans.dimensions import load_dimensions
-from starchart.plans.export import export_star
+from starchart.plans.export import export_star, import_star
 from starchart.plans.facts import load_facts
-from starchart.plans.load import load_deliveries, star_status
+from starchart.plans.load import load_deliveries
 from starchart.plans.recovery import repoint_stale_facts
 from starchart.plans.staging import load_staging
+from starchart.plans.views import star_status
 from starchart.plans.warehouse import Warehouse
 from starchart.schema import QUALITY_REPORTS, STAR_TABLES
 from starchart.session import build_session
 from starchart.sources.deliveries import Delivery, find_deliveries
 from starchart.sources.jdbc import Database
 from starchart.sources.landing import land_delivery, stream_landing
+from starchart.sources.scratch import scratch_scope
 from starchart.sources.store import TableStore
 from starchart.streaming import orphans, records, validation
 from starchart.streaming.warehouse import start_warehouse_load
 
 log = logging.getLogger(__name__)
 
-GATE_FAILED = 1
+# Exit codes; any other failure gives 1.
 BAD_INPUT = 2
+GATE_FAILED = 3
 
 PASSWORD_VARIABLE = "STARCHART_DB_PASSWORD"
 
@@ -57,7 +62,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("starchart").setLevel(logging.INFO)
     try:
         return options.command(build_session(options.master), options) or 0
-    except (FileNotFoundError, LookupError, ValueError) as error:
+    except (FileNotFoundError, NotLoadedError) as error:
         log.error("%s", error)
         return BAD_INPUT
 
@@ -114,12 +119,20 @@ def sql(spark: SparkSession, options: argparse.Namespace) -> None:
     spark.sql(options.query).show(options.rows, truncate=False)
 
 
+def obsolete(spark: SparkSession, options: argparse.Namespace) -> None:
+    """List the folders of replaced versions and abandoned drafts, for your clean-up job."""
+    for folder in TableStore(spark, options.warehouse).obsolete_folders():
+        print(folder)
+
+
 def export(spark: SparkSession, options: argparse.Namespace) -> None:
     """Replace the star's tables in a relational database."""
-    account = {"user": options.user, "password": os.environ.get(PASSWORD_VARIABLE)}
-    properties = {name: value for name, value in account.items() if value}
-    database = Database(options.url, properties, options.namespace, options.connections)
-    export_star(Warehouse(spark, options.warehouse).star(), database)
+    export_star(Warehouse(spark, options.warehouse).star(), _database(options))
+
+
+def migrate(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Take over a star from a relational database, with its history and its keys."""
+    import_star(_database(options), Warehouse(spark, options.warehouse))
 
 
 def land(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -138,7 +151,8 @@ def stream(spark: SparkSession, options: argparse.Namespace) -> None:
         feeds = (lines_of(lines, feed) for feed in FEEDS)
         query = orphans.start_orphan_watch(*feeds, TableStore(spark, options.output), options.every)
     else:
-        query = _TABLE_STREAMS[options.name](lines, TableStore(spark, options.output), options.every)
+        start = _TABLE_STREAMS[options.name]
+        query = start(lines, TableStore(spark, options.output), options.every)
     query.awaitTermination()
 
 
@@ -146,10 +160,11 @@ def run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a report, audit or model job on a warehouse, a landing folder or plain tables."""
     job = JOBS[options.job]
     writes = {"output": options.output} if "output" in inspect.signature(job).parameters else {}
-    result = job(spark, options.tables, **writes)
-    if options.output:
-        result = TableStore(spark, options.output).save(f"result.{options.job}", result)
-    result.show(options.rows)
+    with scratch_scope(spark):
+        result = job(spark, options.tables, **writes)
+        if options.output:
+            result = TableStore(spark, options.output).save(f"result.{options.job}", result)
+        result.show(options.rows)
 
 
 def _deliveries(spark: SparkSession, options: argparse.Namespace) -> list[Delivery]:
@@ -162,44 +177,37 @@ def _categories(options: argparse.Namespace) -> Vocabulary:
     return CATEGORIES.extended(options.category, dict(options.synonym))
 
 
-def _parser() -> argparse.ArgumentParser:
-    def shared(*arguments: tuple[str, dict]) -> argparse.ArgumentParser:
-        group = argparse.ArgumentParser(add_help=False)
-        for flag, settings in arguments:
-            group.add_argument(flag, **settings)
-        return group
+def _database(options: argparse.Namespace) -> Database:
+    account = {"user": options.user, "password": os.environ.get(PASSWORD_VARIABLE)}
+    properties = {name: value for name, value in account.items() if value} | dict(options.option)
+    return Database(options.url, properties, options.namespace, options.connections)
 
-    now = datetime.now(timezone.utc)
-    warehouse = shared(("--warehouse", dict(required=True, help="folder of the warehouse")))
-    landing = shared(("--landing", dict(required=True, help="the landing folder")))
-    shown = shared(("--rows", dict(type=int, default=20, help="how many rows to print")))
-    timed = shared(
-        ("--load-time", dict(type=datetime.fromisoformat, default=now, help="ISO 8601; default now"))
-    )
-    conforming = shared(
-        ("--category", dict(action="append", default=[], help="a further allergy category")),
-        ("--synonym", dict(action="append", default=[], nargs=2, metavar=("SPELLING", "TERM"))),
+
+def _parser() -> argparse.ArgumentParser:
+    warehouse, landing, shown, timed, conforming, delivered, connected = (
+        argparse.ArgumentParser(add_help=False) for _ in range(7)
     )
-    delivered = shared()
+    pairs = {"action": "append", "default": [], "nargs": 2}
+    now = datetime.now(timezone.utc)
+    warehouse.add_argument("--warehouse", required=True, help="folder of the warehouse")
+    landing.add_argument("--landing", required=True, help="the landing folder")
+    shown.add_argument("--rows", type=int, default=20, help="how many rows to print")
+    timed.add_argument("--load-time", type=datetime.fromisoformat, default=now, help="default: now")
+    conforming.add_argument("--category", action="append", default=[], help="a further category")
+    conforming.add_argument("--synonym", **pairs, metavar=("SPELLING", "CATEGORY"))
     source = delivered.add_mutually_exclusive_group(required=True)
     source.add_argument("--feeds", nargs=2, metavar=("PATIENTS", "ALLERGIES"), help="NDJSON paths")
     source.add_argument("--drop", help="folder of deliveries, as <time>/patient and <time>/allergy")
+    connected.add_argument("--url", required=True, help="JDBC URL")
+    connected.add_argument("--user", help=f"the password is read from ${PASSWORD_VARIABLE}")
+    connected.add_argument("--namespace", help="database schema")
+    connected.add_argument("--connections", type=int, default=8, help="per table")
+    connected.add_argument("--option", **pairs, metavar=("NAME", "VALUE"), help="a JDBC option")
 
     parser = argparse.ArgumentParser("starchart", description=__doc__, fromfile_prefix_chars="@")
     parser.add_argument("--master", help="Spark master, unless spark-submit names it")
     parser.add_argument("--log-file", help="also append the log to this file")
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
-
-    def command(action: Callable, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        added = commands.add_parser(
-            action.__name__,
-            parents=parents,
-            help=action.__doc__,
-            description=action.__doc__,
-            formatter_class=argparse.RawDescriptionHelpFormatter,
-        )
-        added.set_defaults(command=action)
-        return added
+    command = partial(_add_command, parser.add_subparsers(required=True, metavar="COMMAND"))
 
     command(load, warehouse, delivered, timed, conforming)
     command(stage, warehouse, delivered, timed, conforming)
@@ -209,14 +217,11 @@ def _parser() -> argparse.ArgumentParser:
     command(repoint, warehouse)
     command(status, warehouse, shown)
     command(sql, warehouse, shown).add_argument("query")
+    command(obsolete, warehouse)
+    command(export, warehouse, connected)
+    command(migrate, warehouse, connected)
     command(land, landing, delivered, timed)
 
-    exporting = command(export, warehouse)
-    exporting.add_argument("--url", required=True, help="JDBC URL")
-    exporting.add_argument("--user", help=f"the password is read from ${PASSWORD_VARIABLE}")
-    exporting.add_argument("--namespace", help="database schema")
-    exporting.add_argument("--connections", type=int, default=8, help="per table")
-
     streaming = command(stream, landing, conforming)
     streaming.add_argument("name", choices=["load", "orphan-watch", *_TABLE_STREAMS])
     streaming.add_argument("--output", required=True, help="folder of its tables and progress")
@@ -228,3 +233,17 @@ def _parser() -> argparse.ArgumentParser:
     running.add_argument("--output", help="folder for the result and all that the job writes")
     running.epilog = "\n".join(f"{name}\n    {job.__doc__}" for name, job in JOBS.items())
     return parser
+
+
+def _add_command(
+    commands, action: Callable, *parents: argparse.ArgumentParser
+) -> argparse.ArgumentParser:
+    added = commands.add_parser(
+        action.__name__,
+        parents=parents,
+        help=action.__doc__,
+        description=action.__doc__,
+        formatter_class=argparse.RawDescriptionHelpFormatter,
+    )
+    added.set_defaults(command=action)
+    return added

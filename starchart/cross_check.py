@@ -14,7 +14,8 @@ _PACKAGE = Path(__file__).parent
 
 def statement_files(*other_roots: Path) -> dict[str, Path]:
     """The files of all statements, by name."""
-    return {path.stem: path for root in (_PACKAGE, *other_roots) for path in root.glob("*/sql/*.sql")}
+    roots = (_PACKAGE, *other_roots)
+    return {path.stem: path for root in roots for path in root.glob("*/sql/*.sql")}
 
 
 def statement(name: str, *other_roots: Path) -> str:

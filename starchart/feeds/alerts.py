@@ -73,7 +73,7 @@ def draft_alerts(entries: DataFrame, folder: str) -> dict[str, str]:
 
 
 def raise_alert(files: Files, draft: str, folder: str, label: str) -> str:
-    """Show a drafted alert as ``alert_<run label>``, with a suffix if the run has had one before."""
+    """Show a drafted alert as ``alert_<run label>``, with a suffix if that name is taken."""
     name = f"{folder}/alert_{label}"
     names = itertools.chain([name], (f"{name}_{attempt}" for attempt in itertools.count(2)))
     path = next(path for path in names if not files.exists(path))

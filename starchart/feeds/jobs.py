@@ -16,7 +16,7 @@ from starchart.feeds.screening import read_feed
 from starchart.functions.vocabulary import Vocabulary
 from starchart.operators.grouping import union_all
 from starchart.operators.numbering import number_in_order
-from starchart.session import concurrently
+from starchart.session import concurrently, map_concurrently
 from starchart.sources.scratch import materialize
 from starchart.sources.store import output_store
 
@@ -177,7 +177,7 @@ def _staged(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
 
 
 def _per_feed(spark: SparkSession, folder: str, work: Callable[[DataFrame, Feed], object]) -> list:
-    return concurrently(spark, [partial(work, read_feed(spark, folder, feed), feed) for feed in FEEDS])
+    return map_concurrently(spark, lambda feed: work(read_feed(spark, folder, feed), feed), FEEDS)
 
 
 def _issues(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:

@@ -23,7 +23,7 @@ from starchart.feeds.screening import (
     screen,
 )
 from starchart.functions.text import clean
-from starchart.operators.grouping import attach
+from starchart.operators.grouping import aggregate_rows, attach
 from starchart.schema import LINEAGE
 from starchart.sources.scratch import materialize
 
@@ -175,8 +175,7 @@ def dropped_entries(lines: DataFrame, feed: Feed) -> DataFrame:
         )
 
     lengths = (F.zeroifnull(F.array_size(items)).alias(name) for name, items in lists.items())
-    summary = accepted(screen(lines, feed), *lengths).agg(F.array(*map(figures, lists)).alias("all"))
-    return summary.select(F.inline("all"))
+    return aggregate_rows(accepted(screen(lines, feed), *lengths), map(figures, lists))
 
 
 def _label(feed: Feed) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starchart.feeds.resources import Feed
-from starchart.functions.text import clean
+from starchart.functions.text import clean, clean_line
 from starchart.operators.decoding import decode_json
 from starchart.operators.grouping import first_per_key, flag_repeats, union_all
 from starchart.operators.numbering import interleaved_number
@@ -65,10 +65,7 @@ def screen(lines: DataFrame, feed: Feed) -> DataFrame:
     Replaces ``raw_line`` with the trimmed ``line_text`` and adds the decoded ``doc``, the cleaned
     ``record_id`` and the ``verdict``. Repeated ids are still ``USABLE`` here.
     """
-    # Trimming walks the whole line, so it is skipped for those that plainly have nothing to trim.
-    is_bare = F.expr("startswith(raw_line, '{') AND endswith(raw_line, '}')")
-    line_text = F.when(is_bare, F.col("raw_line")).otherwise(clean("raw_line"))
-    trimmed = lines.withColumn("line_text", line_text).drop("raw_line")
+    trimmed = lines.withColumn("line_text", clean_line("raw_line")).drop("raw_line")
     decoded = decode_json(trimmed, "line_text", {**ENVELOPE, **feed.fields})
     record_id = clean("doc.id")
     verdict = (

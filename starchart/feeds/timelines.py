@@ -10,7 +10,7 @@ from starchart.feeds.screening import ORIGIN, USABLE, accepted, has_verdict, scr
 from starchart.functions.compare import changed_fields
 from starchart.functions.temporal import latest_first
 from starchart.functions.text import clean_lower
-from starchart.operators.grouping import attach, first_per_key
+from starchart.operators.grouping import first_per_key
 from starchart.operators.history import changes, fold_into_versions
 from starchart.schema import ALLERGY_ATTRIBUTES, LINEAGE, PATIENT_ATTRIBUTES
 
@@ -53,16 +53,20 @@ def late_patients(patient_lines: DataFrame, allergy_lines: DataFrame) -> DataFra
         references.where(F.isnotnull("patient_id"))
         .groupBy("patient_id", "record_id")
         .agg(F.min("delivered_at").alias("first_sent"), F.max("delivered_at").alias("last_sent"))
+        # This leaves a placeholder patient one row per pair of deliveries, not one per allergy.
+        .groupBy("patient_id", "first_sent", "last_sent")
+        .count()
     )
+    was_resent = F.col("last_sent") >= F.col("arrived_at")
     return (
-        attach(spans, patient_arrivals(patient_lines), ["patient_id"])
+        spans.join(patient_arrivals(patient_lines), "patient_id", "left")
         .where("arrived_at IS NULL OR first_sent < arrived_at")
         .groupBy("patient_id")
         .agg(
             F.min("first_sent").alias("first_referenced"),
             F.min("arrived_at").alias("arrived_at"),
-            F.count("*").alias("waiting"),
-            F.count_if(F.col("last_sent") >= F.col("arrived_at")).alias("resent"),
+            F.sum("count").alias("waiting"),
+            F.sum(F.when(was_resent, F.col("count")).otherwise(0)).alias("resent"),
         )
     )
 

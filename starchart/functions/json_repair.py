@@ -18,7 +18,8 @@ def requote(text: Column) -> Column:
 
 def drop_keys_without_value(text: Column) -> Column:
     """Remove each key that has a colon but no value."""
-    return F.regexp_replace(text, rf"{_STRING}\s*:\s*,|,?\s*{_STRING}\s*:\s*(?=\}})|({_STRING})", "$1")
+    bare_key = rf"{_STRING}\s*:\s*"
+    return F.regexp_replace(text, rf"{bare_key},|,?\s*{bare_key}(?=\}})|({_STRING})", "$1")
 
 
 def drop_trailing_commas(text: Column) -> Column:

@@ -24,6 +24,12 @@ def clean(text: Column | str) -> Column:
     return F.nullif(strip(text), F.lit(""))
 
 
+def clean_line(line: str) -> Column:
+    """``clean`` for a line of JSON. Trimming walks the whole line, so a bare object skips it."""
+    is_bare = F.startswith(line, F.lit("{")) & F.endswith(line, F.lit("}"))
+    return F.when(is_bare, F.col(line)).otherwise(clean(line))
+
+
 def clean_lower(text: Column | str) -> Column:
     """Clean the text and lower-case it."""
     return F.lower(clean(text))

@@ -13,18 +13,18 @@ def propose_categories(allergies: DataFrame) -> DataFrame:
 
     The code decides for well-known allergens; the words of the display carry over to new ones.
     """
-    words = F.regexp_extract_all(F.lower(F.coalesce("allergen_display", F.lit(""))), F.lit(r"\p{L}+"), 0)
+    display = F.lower(F.coalesce("allergen_display", F.lit("")))
+    words = F.regexp_extract_all(display, F.lit(r"\p{L}+"), 0)
     codes = value_tokens(["allergen_code", "allergen_system", "allergy_type"])
     described = allergies.withColumn("tokens", F.array_union(codes, words))
     is_training = F.isnotnull("category") & ~is_held_out()
+    training = described.where(is_training)
 
     # Staged categories are the few terms of the controlled vocabulary.
-    terms = sorted(row.category for row in allergies.where(is_training).select("category").distinct().collect())
+    terms = sorted(row.category for row in training.select("category").distinct().collect())
     vocabulary = F.lit(terms).cast("array<string>")
-    label = F.array_position(vocabulary, F.col("category")) - 1
-    scored = class_probabilities(
-        described.where(is_training).withColumn("label", label), described.where(~is_training), len(terms)
-    )
+    labelled = training.withColumn("label", F.array_position(vocabulary, F.col("category")) - 1)
+    scored = class_probabilities(labelled, described.where(~is_training), len(terms))
     best = F.array_position("probabilities", F.array_max("probabilities")).cast("int")
     return scored.select(
         "allergy_id",

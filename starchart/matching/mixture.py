@@ -65,7 +65,7 @@ def fit(patterns: Sequence[Row], all_pairs: int, iterations: int = 50) -> list[K
     kinds = [Kind(prior_odds(sum(one.pairs for one in patterns) / 3), guess) for guess in guesses]
     for _ in range(iterations):
         per_odds = [one.pairs / (1 + sum(kind.odds(one) for kind in kinds)) for one in patterns]
-        shares = [[kind.odds(one) * unit for one, unit in zip(patterns, per_odds)] for kind in kinds]
+        shares = [[kind.odds(one) * n for one, n in zip(patterns, per_odds)] for kind in kinds]
         kinds = [
             Kind(prior_odds(sum(pairs)), estimate_chances(zip(patterns, pairs), guess))
             for pairs, guess in zip(shares, guesses)

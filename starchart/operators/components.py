@@ -40,9 +40,8 @@ def star_edges(members: DataFrame, node: str, group: list[str]) -> DataFrame:
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    first_end = F.least(
-        *(F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("id")) for end in "ab")
-    )
+    ends = (F.expr(f"struct(xxhash64({seed}, {end}) AS rank, {end} AS id)") for end in "ab")
+    first_end = F.least(*ends)
     return (
         edges.select(F.explode(F.array("a", "b")).alias("node"), first_end.alias("candidate"))
         .groupBy("node")

@@ -9,6 +9,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starchart.operators.grouping import aggregate_rows
+
 
 def any_null(columns: Sequence[str]) -> Column:
     """Whether one of the columns is null."""
@@ -31,7 +33,7 @@ def null_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         )
         for name in columns
     )
-    return rows.agg(F.array(*figures).alias("columns")).select(F.inline("columns"))
+    return aggregate_rows(rows, figures)
 
 
 def dangling_keys(rows: DataFrame, parent: DataFrame, key: str, *figures: Column) -> DataFrame:

@@ -20,7 +20,8 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 def is_json(text: Column) -> Column:
     """Whether the text is exactly one strict JSON value; false for null."""
-    items = F.from_json(F.concat(F.lit("["), text, F.lit(f',"{_TOKEN}"]')), "array<string>", _STRICT)
+    listed = F.concat(F.lit("["), text, F.lit(f',"{_TOKEN}"]'))
+    items = F.from_json(listed, "array<string>", _STRICT)
     return F.get(items, 1).eqNullSafe(_TOKEN)
 
 

@@ -13,11 +13,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starchart.operators.grouping import attach, union_all
-from starchart.operators.pairing import tiled_join, with_group_size
+from starchart.operators.pairing import tiled_join
 from starchart.sources.scratch import materialize
 
 
@@ -44,82 +44,81 @@ def close_records(
     Returns:
         The block columns, ``id_a < id_b`` and their ``distance``.
     """
-    members = records.select(*block, F.col(text).alias("text"), F.col(identity).alias("id"))
-    members = materialize(with_group_size(members, [*block, "text"]))
-    texts = members.select(*block, "text").distinct()
-    repeated = members.where("size > 1").selectExpr(*block, "text", "text AS other").distinct()
-    links = _close_texts(texts, block, max_edits, bucket_limit).unionByName(
-        repeated.withColumn("distance", F.lit(0))
-    )
-    sizes = members.select(*block, "text", "size").distinct()
-    partners = attach(links, sizes, [*block, "text"], "inner").join(
-        members.selectExpr(*block, "text AS other", "id AS other_id"), [*block, "other"]
-    )
+    group = [*block, "text"]
+    members = materialize(records.selectExpr(*block, f"{text} AS text", f"{identity} AS id"))
+    texts = members.groupBy(*group).agg(F.count("*").alias("size"))
+    repeated = texts.where("size > 1").selectExpr("*", "text AS other", "0 AS distance")
+    links = _close_texts(texts, block, max_edits, bucket_limit).unionByName(repeated)
+    partners = links.join(members.toDF(*block, "other", "other_id"), [*block, "other"])
     return (
-        tiled_join(members, partners, [*block, "text"], "id")
+        tiled_join(attach(members, texts, group), partners, group, "id")
         .where("id < other_id OR (id > other_id AND distance > 0)")
-        .selectExpr(*block, "least(id, other_id) AS id_a", "greatest(id, other_id) AS id_b", "distance")
+        .selectExpr(*block, "least(id, other_id) id_a", "greatest(id, other_id) id_b", "distance")
     )
 
 
 def _close_texts(texts: DataFrame, block: Sequence[str], max_edits: int, limit: int) -> DataFrame:
-    """Each two different close texts of a block, once, as ``text``, ``other`` and ``distance``."""
-    # A text is filed under its own length, and looks for texts up to max_edits shorter.
+    """Add each ``other`` close text of the block and its ``distance``; every pair occurs once."""
+    # A text is filed under its own length, and looks for texts that are shorter by a surplus.
     roles = [(True, 0), *((False, surplus) for surplus in range(max_edits + 1))]
-    entries = texts.select("*", _each(roles, "is_filed", "surplus")).withColumns(
-        {"rest": F.col("text"), "bucket": F.xxhash64(*block, F.length("text") - F.col("surplus"))}
+    entries = (
+        texts.selectExpr("*", "text AS rest", _one_row_each(roles, "is_filed, surplus"))
+        .where("length(text) >= surplus")
+        .withColumn("bucket", F.xxhash64(*block, F.expr("length(text) - surplus")))
     )
-    entries = entries.where(F.length("text") >= F.col("surplus"))
     settled = []
-    while True:
-        entries = _cut(entries, max_edits)
-        # Texts that differ only in a rest of max_edits characters are all matches.
-        sizes = entries.where("is_filed").groupBy("bucket").agg(
-            (F.count_if(F.length("rest") > max_edits) > limit).alias("is_crowded")
-        )
-        entries = materialize(attach(entries, sizes, ["bucket"], "inner"))
+    while not settled or not entries.isEmpty():
+        entries = _cut(entries.distinct() if settled else entries, max_edits)
+        buckets = _shared_buckets(entries, max_edits, limit)
+        entries = materialize(attach(entries, buckets, ["bucket"], "inner"))
         settled.append(entries.where("NOT is_crowded"))
-        entries = entries.where("is_crowded").drop("is_crowded").distinct()
-        if entries.isEmpty():
-            break
+        entries = entries.where("is_crowded").drop("is_crowded")
 
     entries = union_all(settled)
-    filed = entries.where("is_filed").select(*block, "bucket", "text")
     looking = entries.where("NOT is_filed").selectExpr(*block, "bucket", "text AS other")
     return (
-        filed.join(looking, ["bucket", *block])
+        entries.where("is_filed")
+        .join(looking, ["bucket", *block])
         .where("(length(text), text) < (length(other), other)")
-        .select(*block, "text", "other", F.levenshtein("text", "other", max_edits).alias("distance"))
+        .selectExpr(*texts.columns, "other", f"levenshtein(text, other, {max_edits}) AS distance")
         .where("distance > 0")
         .distinct()
     )
 
 
+def _shared_buckets(entries: DataFrame, max_edits: int, limit: int) -> DataFrame:
+    """The buckets in which two different texts meet, and whether each ``is_crowded``."""
+    # Texts that differ only in a rest of max_edits characters all match, however many they are.
+    is_crowded = f"count_if(is_filed AND length(rest) > {max_edits}) > {limit} AS is_crowded"
+    # A filed text always looks itself up, so it takes a third entry to bring in another text.
+    is_shared = "bool_or(is_filed) AND count(*) > 2 AS is_shared"
+    buckets = entries.groupBy("bucket").agg(F.expr(is_crowded), F.expr(is_shared))
+    return buckets.where("is_shared").drop("is_shared")
+
+
 def _cut(entries: DataFrame, max_edits: int) -> DataFrame:
     """Move each entry to one bucket per segment of its ``rest``, and take that segment out."""
     segments = max_edits + 1
     choices = [(index, shift) for index in range(segments) for shift in range(-index, index + 1)]
-    segment, shift, surplus = F.col("segment"), F.col("shift"), F.col("surplus")
-    # Some intact segment has at most as many edits on each side as it has segments there.
-    is_possible = F.when(F.col("is_filed"), shift == 0).otherwise(
-        F.abs(surplus - shift) <= max_edits - segment
-    )
-    filed_length = F.length("rest") - surplus
-    start, end = (F.floor(filed_length * edge / segments) + shift for edge in (segment, segment + 1))
-    piece = F.substr("rest", start + 1, end - start)
     return (
-        entries.select("*", _each(choices, "segment", "shift"))
-        .where(is_possible & (start >= 0) & (end <= F.length("rest")))
+        entries.selectExpr("*", _one_row_each(choices, "segment, shift"))
+        # Some intact segment has at most as many edits on each side as it has segments there.
+        .where(f"if(is_filed, shift = 0, abs(surplus - shift) <= {max_edits} - segment)")
+        .selectExpr(
+            "*",
+            f"(length(rest) - surplus) * segment DIV {segments} + shift AS start",
+            f"(length(rest) - surplus) * (segment + 1) DIV {segments} + shift AS stop",
+        )
+        .where("start >= 0 AND stop <= length(rest)")
         .withColumns(
             {
-                "bucket": F.xxhash64("bucket", segment, piece),
-                "rest": F.concat(F.left("rest", start), F.substr("rest", end + 1)),
+                "bucket": F.expr("xxhash64(bucket, segment, substr(left(rest, stop), start + 1))"),
+                "rest": F.expr("left(rest, start) || substr(rest, stop + 1)"),
             }
         )
-        .drop("segment", "shift")
+        .select(*entries.columns)
     )
 
 
-def _each(rows: Sequence[tuple], *names: str) -> Column:
-    structs = (F.struct(*(F.lit(value).alias(name) for name, value in zip(names, row))) for row in rows)
-    return F.inline(F.array(*structs))
+def _one_row_each(tuples: Sequence[tuple], names: str) -> str:
+    return f"inline(array({', '.join(map(str, tuples))})) AS ({names})"

@@ -7,19 +7,23 @@ execution can split.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starchart.sources.scratch import materialize
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str]) -> DataFrame:
+SortKeys = Sequence[Column | str]
+
+
+def first_per_key(rows: DataFrame, keys: Sequence[str], order_by: SortKeys) -> DataFrame:
     """The row of each key that sorts first, nulls lowest."""
     return _one_per_key(rows, keys, F.min_by, order_by)
 
 
-def last_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str]) -> DataFrame:
+def last_per_key(rows: DataFrame, keys: Sequence[str], order_by: SortKeys) -> DataFrame:
     """The row of each key that sorts last, nulls lowest."""
     return _one_per_key(rows, keys, F.max_by, order_by)
 
@@ -42,10 +46,11 @@ def flag_repeats(
 ) -> DataFrame:
     """Add a flag that is true for every row of a key but the first; ``order_by`` has no ties.
 
-    Only keys that do repeat are joined back. ``rows`` is read twice.
+    Only the keys that do repeat are joined back. They are materialized first, so that the planner
+    sees their size and leaves wide rows unshuffled if it can. ``rows`` is read twice.
     """
     position = F.struct(*order_by)
-    repeated = (
+    repeated = materialize(
         rows.groupBy(*keys)
         .agg(F.min(position).alias("_first"), F.count("*").alias("_copies"))
         .where("_copies > 1")
@@ -55,6 +60,11 @@ def flag_repeats(
     return attach(rows, repeated, keys).withColumn(name, is_repeat).drop("_first")
 
 
+def aggregate_rows(rows: DataFrame, figures: Iterable[Column]) -> DataFrame:
+    """One row for each struct of aggregates, all of them taken in a single pass."""
+    return rows.agg(F.array(*figures).alias("figures")).select(F.inline("figures"))
+
+
 def with_all_labels(
     report: DataFrame, column: str, labels: Sequence[str], counts: list[str] | None = None
 ) -> DataFrame:
@@ -69,7 +79,9 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def _one_per_key(rows, keys, pick, order_by) -> DataFrame:
+def _one_per_key(
+    rows: DataFrame, keys: Sequence[str], pick: Callable[..., Column], order_by: SortKeys
+) -> DataFrame:
     others = [name for name in rows.columns if name not in keys]
     picked = rows.groupBy(*keys).agg(pick(F.struct(*others), F.struct(*order_by)).alias("_row"))
     return picked.select(*(name if name in keys else f"_row.{name}" for name in rows.columns))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starchart.operators.grouping import attach, union_all
+from starchart.operators.grouping import union_all
 from starchart.sources.scratch import materialize
 
 
@@ -23,33 +23,37 @@ def frequent_itemsets(baskets: DataFrame, column: str, min_baskets: int) -> Data
     projected = baskets.selectExpr(
         f"slice({column}, 1, 0) AS items", f"{column} AS rest", "1L AS weight"
     )
-    levels = []
-    while not levels or not projected.isEmpty():
-        levels.append(materialize(_grow(projected, min_baskets)))
-        projected = levels[-1].where("size(rest) > 0")
-    return union_all(levels).select("items", "baskets").distinct()
+    levels = [materialize(_frequent_extensions(projected, min_baskets))]
+    while not levels[-1].isEmpty():
+        projected = materialize(_project(projected, levels[-1]))
+        levels.append(materialize(_frequent_extensions(projected, min_baskets)))
+    extended = union_all(levels).selectExpr("items", "inline(extensions)")
+    return extended.selectExpr("array_append(items, item) AS items", "baskets")
 
 
-def _grow(projected: DataFrame, min_baskets: int) -> DataFrame:
-    # The threshold bounds how many items can extend one set, whatever the number of baskets.
-    extensions = (
-        projected.select("items", F.explode("rest").alias("item"), "weight")
+def _frequent_extensions(projected: DataFrame, min_baskets: int) -> DataFrame:
+    """Per set, the items that keep it frequent; the threshold bounds how many there can be."""
+    return (
+        projected.selectExpr("items", "explode(rest) AS item", "weight")
         .groupBy("items", "item")
         .agg(F.sum("weight").alias("baskets"))
-        .where(F.col("baskets") >= min_baskets)
+        .where(f"baskets >= {min_baskets}")
         .groupBy("items")
-        .agg(F.map_from_entries(F.collect_list(F.struct("item", "baskets"))).alias("counts"))
+        .agg(F.sort_array(F.collect_list(F.struct("item", "baskets"))).alias("extensions"))
     )
+
+
+def _project(projected: DataFrame, frequent: DataFrame) -> DataFrame:
     return (
-        attach(projected, extensions, ["items"], "inner")
-        .withColumn("viable", F.filter("rest", lambda item: F.map_contains_key("counts", item)))
-        .selectExpr("*", "posexplode(viable) AS (index, item)")
+        projected.join(frequent.selectExpr("items", "extensions.item AS allowed"), "items")
+        .selectExpr("items", "weight", "filter(rest, one -> array_contains(allowed, one)) viable")
+        .selectExpr("*", "posexplode_outer(viable) AS (index, item)")
         .selectExpr(
             "array_append(items, item) AS items",
-            "counts[item] AS baskets",
             "slice(viable, index + 2, size(viable)) AS rest",
             "weight",
         )
-        .groupBy("items", "baskets", "rest")
+        .where("size(rest) > 0")
+        .groupBy("items", "rest")
         .agg(F.sum("weight").alias("weight"))
     )

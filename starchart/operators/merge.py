@@ -6,7 +6,7 @@ does not name stay as they are, existing keys never change, and nothing is delet
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -23,6 +23,9 @@ INSERTED = "inserted"
 CLOSED = "closed"
 OPENED = "opened"
 
+# The most batch keys that are broadcast. They travel as 8-byte hashes, however long they are.
+MAX_BROADCAST_KEYS = 5_000_000
+
 
 def upsert(
     existing: DataFrame,
@@ -116,6 +119,29 @@ def merge_versions(
     return history.unionByName(reviewed.drop("_sent")).unionByName(opened)
 
 
+def merge_touched(
+    table: DataFrame,
+    batch_keys: DataFrame,
+    merge: Callable[[DataFrame], DataFrame],
+    table_rows: int,
+    batch_rows: int,
+) -> DataFrame:
+    """Apply a merge to a table, sparing it the shuffle where the batch is a small part of it.
+
+    If the batch is small enough, a broadcast of its keys picks out the rows that it may touch. Only
+    those are merged, and the others are copied through. The merge must then be given ``last_key``,
+    since it does not see the whole table. A larger batch is merged with all rows.
+    """
+    if batch_rows > min(MAX_BROADCAST_KEYS, table_rows // 10):
+        return merge(table)
+    key_hash = F.xxhash64(*batch_keys.columns)
+    named = F.broadcast(batch_keys.select(key_hash.alias("_named")))
+    touched, untouched = (
+        table.join(named, key_hash == F.col("_named"), how) for how in ("left_semi", "left_anti")
+    )
+    return merge(touched).unionByName(untouched.withColumn("action", F.lit(KEPT)))
+
+
 def current_versions(dimension: DataFrame, key: str, member: str, *attributes: str) -> DataFrame:
     """Key and attributes of each member's current version; of several, the greatest key."""
     current = dimension.where("is_current")

@@ -75,5 +75,6 @@ def extend_keys(
     """
     unseen = incoming.select(*natural_key).join(existing, list(natural_key), "left_anti")
     numbered = number_in_order(unseen, key, order_by=natural_key)
-    new = numbered.withColumns({key: F.col(key) + highest_key(existing, key), "is_new": F.lit(True)})
+    next_key = F.col(key) + highest_key(existing, key)
+    new = numbered.withColumns({key: next_key, "is_new": F.lit(True)})
     return existing.select(*natural_key, key, F.lit(False).alias("is_new")).unionByName(new)

@@ -5,13 +5,20 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping
 from datetime import datetime
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starchart.operators.merge import CLOSED, INSERTED, MATCHED, OPENED, merge_versions, upsert
+from starchart.operators.merge import (
+    CLOSED,
+    INSERTED,
+    MATCHED,
+    OPENED,
+    merge_touched,
+    merge_versions,
+    upsert,
+)
 from starchart.plans.warehouse import Warehouse
 from starchart.schema import (
     DIM_ALLERGEN,
@@ -26,7 +33,7 @@ from starchart.schema import (
     UNKNOWN_LABEL,
     Table,
 )
-from starchart.session import concurrently
+from starchart.session import map_concurrently
 from starchart.sources.store import Draft
 
 log = logging.getLogger(__name__)
@@ -91,8 +98,8 @@ def merge_codes(
     table: Table, dimension: DataFrame, allergies: DataFrame, last_key: int | None = None
 ) -> DataFrame:
     """Type 1: add the batch's new members, and overwrite the display of those already known."""
-    batch = members(allergies, table)
-    return upsert(dimension, batch, table.primary_key, table.natural_key, OVERWRITTEN[table], last_key)
+    batch, update = members(allergies, table), OVERWRITTEN[table]
+    return upsert(dimension, batch, table.primary_key, table.natural_key, update, last_key)
 
 
 def load_dimensions(warehouse: Warehouse, load_time: datetime) -> list[DimensionReport]:
@@ -103,7 +110,13 @@ def load_dimensions(warehouse: Warehouse, load_time: datetime) -> list[Dimension
     def write(table: Table) -> Draft:
         dimension, last_key = warehouse.read(table), warehouse.figure(table, "last_key")
         if table is DIM_PATIENT:
-            merged = merge_patients(dimension, patients, load_time, last_key)
+            merged = merge_touched(
+                dimension,
+                patients.select("patient_id"),
+                lambda versions: merge_patients(versions, patients, load_time, last_key),
+                table_rows=warehouse.figure(table, "rows"),
+                batch_rows=warehouse.figure(STG_PATIENT, "rows"),
+            )
         else:
             merged = merge_codes(table, dimension, allergies, last_key)
         return warehouse.write(
@@ -114,7 +127,7 @@ def load_dimensions(warehouse: Warehouse, load_time: datetime) -> list[Dimension
             matched=f"action = '{MATCHED}'",
         )
 
-    drafts = concurrently(warehouse.spark, [partial(write, table) for table in DIMENSIONS])
+    drafts = map_concurrently(warehouse.spark, write, DIMENSIONS)
     warehouse.store.publish(drafts)
 
     reports = [_report(table, draft.figures) for table, draft in zip(DIMENSIONS, drafts)]

@@ -1,13 +1,12 @@
 """Jobs that take a staged batch into an existing star, whole or one part at a time.
 
-Each takes the folder of the tables and leaves it untouched. Those that write work on a copy, in
-the optional ``output`` folder.
+Each takes a folder of plain tables and leaves it untouched. What they write goes to the optional
+``output`` folder.
 """
 
 from __future__ import annotations
 
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,8 +15,8 @@ from starchart.operators.grouping import union_all
 from starchart.operators.merge import KEPT, OPENED, detect_changes
 from starchart.operators.numbering import extend_keys
 from starchart.plans import dimensions, export, facts, recovery
-from starchart.plans.load import readable_facts
-from starchart.plans.warehouse import Warehouse, table_figures, with_unknown_member
+from starchart.plans.views import readable_facts
+from starchart.plans.warehouse import Warehouse, measure, with_unknown_member
 from starchart.schema import (
     DIM_ALLERGEN,
     DIM_PATIENT,
@@ -31,7 +30,7 @@ from starchart.schema import (
     STG_PATIENT,
     Table,
 )
-from starchart.session import concurrently
+from starchart.session import map_concurrently
 from starchart.sources.jdbc import Database, embedded_database
 from starchart.sources.store import output_store
 from starchart.sources.tables import read_star, read_table, read_tables, report_table
@@ -70,7 +69,7 @@ def warehouse_init(
         )
 
     starts = {"empty": (), "existing": DIMENSIONS}
-    return union_all(concurrently(spark, [partial(initialise_twice, *one) for one in starts.items()]))
+    return union_all(map_concurrently(spark, initialise_twice, starts, starts.values()))
 
 
 def patient_change_detection(spark: SparkSession, folder: str) -> DataFrame:
@@ -121,7 +120,7 @@ def dimension_load(
 ) -> DataFrame:
     """Run the dimension step, and report the rows that each of its four writes affected."""
     warehouse = Warehouse(spark, output)
-    warehouse.adopt(folder, [STG_PATIENT, STG_ALLERGY, *DIMENSIONS])
+    warehouse.adopt(folder, [STG_PATIENT, STG_ALLERGY, *DIMENSIONS], copy=False)
     return report_table(
         spark,
         dimensions.load_dimensions(warehouse, load_time),
@@ -156,8 +155,8 @@ def fact_load(
     warehouse = _after_dimensions(spark, folder, output, load_time)
     facts.load_facts(warehouse, load_time)
     stored = readable_facts(warehouse.star(), FACT.primary_key)
-    details = stored.drop(FACT.primary_key, "allergen_display", "allergen_system", "reaction_display")
-    return stored.select(FACT.primary_key, *details.columns)
+    left_out = (FACT.primary_key, "allergen_display", "allergen_system", "reaction_display")
+    return stored.select(FACT.primary_key, *stored.drop(*left_out).columns)
 
 
 def fact_load_metrics(
@@ -200,17 +199,16 @@ def _merge_codes(spark: SparkSession, folder: str, output: str | None, table: Ta
 
 def _seeded(table: Table, dimension: DataFrame, load_time: datetime) -> DataFrame:
     """The dimension itself if it has its unknown member, else with that member added."""
-    figures = dimension.selectExpr(*(f"{how} AS {name}" for name, how in table_figures(table).items()))
-    (found,) = figures.collect()
-    if found.unknown_rows:
+    figures = measure(table, dimension)
+    if figures["unknown_rows"]:
         return dimension
-    return with_unknown_member(table, dimension, found.last_key, load_time)
+    return with_unknown_member(table, dimension, figures["last_key"], load_time)
 
 
 def _after_dimensions(
     spark: SparkSession, folder: str, output: str | None, load_time: datetime
 ) -> Warehouse:
     warehouse = Warehouse(spark, output)
-    warehouse.adopt(folder, [STG_PATIENT, STG_ALLERGY, *STAR_TABLES])
+    warehouse.adopt(folder, [STG_PATIENT, STG_ALLERGY, *STAR_TABLES], copy=False)
     dimensions.load_dimensions(warehouse, load_time)
     return warehouse

@@ -10,20 +10,13 @@ import logging
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
 from starchart.feeds.resources import CATEGORIES
 from starchart.functions.vocabulary import Vocabulary
-from starchart.operators.grouping import union_all
 from starchart.plans.dimensions import DimensionReport, load_dimensions
 from starchart.plans.facts import QualityReport, load_facts
 from starchart.plans.staging import PreparedBatch, StagingReport, commit_staging, prepare_deliveries
 from starchart.plans.warehouse import Warehouse
-from starchart.quality.gate import STALE
-from starchart.schema import DIM_PATIENT, FACT, GATE_FINDINGS, STAR_TABLES
 from starchart.sources.deliveries import Delivery
-from starchart.sources.tables import Star
 
 log = logging.getLogger(__name__)
 
@@ -58,45 +51,5 @@ def complete_run(warehouse: Warehouse, batch: PreparedBatch) -> RunReport:
             load_facts(warehouse, batch.load_time),
         )
     except Exception as error:
-        log.error("the run of %s stopped in a step that changed nothing: %s", batch.load_time, error)
+        log.error("run %s stopped; its unfinished step changed nothing: %s", batch.load_time, error)
         raise
-
-
-def readable_facts(star: Star, *also: str) -> DataFrame:
-    """The facts with their surrogate keys spelled out as the members that they stand for."""
-    return star.events().select(
-        "source_allergy_id",
-        "patient_id",
-        F.col("effective_from").alias("version_from"),
-        "allergen_code",
-        "category",
-        "allergy_type",
-        "allergen_display",
-        "allergen_system",
-        "reaction_code",
-        "reaction_display",
-        "severity",
-        "criticality",
-        "recorded_date",
-        "source_file",
-        "loaded_at",
-        *also,
-    )
-
-
-def allergies_to_resend(warehouse: Warehouse) -> DataFrame:
-    """For each run that failed its gate, the facts left behind on a closed patient version."""
-    return warehouse.read(GATE_FINDINGS).where(F.col("finding") == STALE).drop("finding")
-
-
-def star_status(star: Star) -> DataFrame:
-    """The ``row_count`` of each table and, where it keeps one, its newest load time."""
-    stamps = {DIM_PATIENT: F.max("effective_from"), FACT: F.max("loaded_at")}
-    return union_all(
-        rows.agg(
-            F.lit(table.name).alias("table_name"),
-            F.count("*").alias("row_count"),
-            stamps.get(table, F.lit(None).cast("timestamp_ntz")).alias("last_stamp"),
-        )
-        for table, rows in zip(STAR_TABLES, star)
-    )

@@ -23,7 +23,7 @@ from starchart.functions.vocabulary import Vocabulary
 from starchart.operators.grouping import union_all
 from starchart.plans.warehouse import Warehouse
 from starchart.schema import REJECTS, WARNINGS
-from starchart.session import concurrently
+from starchart.session import concurrently, map_concurrently
 from starchart.sources.deliveries import Delivery, run_label
 from starchart.sources.ndjson import number_lines, require_paths, scan_files
 from starchart.sources.scratch import scratch_scope
@@ -81,14 +81,13 @@ def prepare_deliveries(
     for delivery in deliveries:
         require_paths(spark, delivery.patients, delivery.allergies)
 
-    for start in range(0, len(deliveries), DELIVERIES_PER_PASS):
-        backlog = deliveries[start : start + DELIVERIES_PER_PASS]
+    for backlog in in_passes(deliveries):
         paths = {
             PATIENTS: {one.load_time: one.patients for one in backlog},
             allergy_feed(categories): {one.load_time: one.allergies for one in backlog},
         }
         with scratch_scope(spark):
-            parsed = concurrently(spark, [partial(_parse_files, spark, *one) for one in paths.items()])
+            parsed = map_concurrently(spark, partial(_parse_files, spark), paths, paths.values())
             batches = prepare_parsed(warehouse, dict(zip(paths, parsed)), list(paths[PATIENTS]))
         yield from batches
 
@@ -103,14 +102,18 @@ def prepare_parsed(
     def read_back(drafts: Sequence[Draft]) -> DataFrame:
         return _stamped(dict(zip(load_times, map(warehouse.store.read_draft, drafts))))
 
-    contents = {feed.staging: screening.staged_rows(lines, feed) for feed, lines in parsed.items()}
-    contents[REJECTS] = screening.quarantine(
-        screening.rejected_lines(screening.mark_duplicates(lines), feed)
-        for feed, lines in parsed.items()
-    ).withColumn("delivered_at", F.col("rejected_at"))
-    writes = [partial(warehouse.write_per_run, *one, load_times) for one in contents.items()]
-    *staged, rejects = concurrently(warehouse.spark, writes)
+    def write_staged(feed: Feed) -> list[Draft]:
+        rows = screening.staged_rows(parsed[feed], feed)
+        return warehouse.write_per_run(feed.staging, rows, load_times)
 
+    def write_rejects() -> list[Draft]:
+        judged = map_concurrently(warehouse.spark, screening.mark_duplicates, parsed.values())
+        rows = screening.quarantine(map(screening.rejected_lines, judged, parsed))
+        dated = rows.withColumn("delivered_at", F.col("rejected_at"))
+        return warehouse.write_per_run(REJECTS, dated, load_times)
+
+    writes = [write_rejects, *(partial(write_staged, feed) for feed in parsed)]
+    rejects, *staged = concurrently(warehouse.spark, writes)
     gaps = (screening.warnings(read_back(drafts), feed) for feed, drafts in zip(parsed, staged))
     warnings = warehouse.write_per_run(WARNINGS, union_all(gaps), load_times)
     entries = alert_entries(read_back(rejects), read_back(warnings))
@@ -139,6 +142,12 @@ def commit_staging(warehouse: Warehouse, batch: PreparedBatch) -> StagingReport:
     return report
 
 
+def in_passes(backlog: Sequence) -> Iterator[Sequence]:
+    """A backlog of deliveries, cut into those that are prepared together."""
+    for start in range(0, len(backlog), DELIVERIES_PER_PASS):
+        yield backlog[start : start + DELIVERIES_PER_PASS]
+
+
 def _parse_files(spark: SparkSession, feed: Feed, paths: Mapping[datetime, str]) -> DataFrame:
     scanned = _stamped({load_time: scan_files(spark, path) for load_time, path in paths.items()})
     return number_lines(screening.parse(scanned, feed), scan_label=["delivered_at"])

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -20,11 +19,12 @@ from starchart.schema import (
     STAR_TABLES,
     Table,
 )
-from starchart.session import concurrently
+from starchart.session import map_concurrently
 from starchart.sources.deliveries import run_label, run_label_of
+from starchart.sources.files import Files
 from starchart.sources.scratch import new_folder
 from starchart.sources.store import Draft, TableStore
-from starchart.sources.tables import Star, read_tables, report_table
+from starchart.sources.tables import Star, plain_path, report_table
 
 ALL_TABLES = (*STAGING_TABLES, *STAR_TABLES, *AUDIT_TABLES)
 
@@ -39,6 +39,12 @@ def table_figures(table: Table) -> dict[str, str]:
     return figures
 
 
+def measure(table: Table, rows: DataFrame) -> dict[str, int]:
+    """The ``table_figures`` of rows that are not being written."""
+    figures = (f"{how} AS {name}" for name, how in table_figures(table).items())
+    return rows.selectExpr(*figures).first().asDict()
+
+
 def with_unknown_member(
     table: Table, dimension: DataFrame, last_key: int, load_time: datetime
 ) -> DataFrame:
@@ -93,18 +99,29 @@ class Warehouse:
         is_run = {run_label(time): f"run = '{run_label(time)}'" for time in load_times}
         labelled = rows.withColumn("run", run_label_of("delivered_at"))
         whole, empty = self._write(table, labelled, is_run, ["run"]), _empty_draft(table)
-        return [
-            replace(empty, folder=f"{whole.folder}/run={label}", figures={"rows": whole.figures[label]})
-            if whole.figures[label]
-            else empty
-            for label in is_run
-        ]
-
-    def adopt(self, folder: str, tables: Sequence[Table]) -> None:
-        """Copy tables in from a folder, keys and all, to continue an existing warehouse."""
-        sources = zip(tables, read_tables(self.spark, folder, *tables))
-        copies = [partial(self.write, table, rows) for table, rows in sources]
-        self.store.publish(concurrently(self.spark, copies))
+
+        def share(label: str) -> Draft:
+            size = whole.figures[label]
+            folder = f"{whole.folder}/run={label}" if size else None
+            return replace(empty, folder=folder, figures={"rows": size})
+
+        return list(map(share, is_run))
+
+    def adopt(self, folder: str, tables: Sequence[Table], copy: bool = True) -> None:
+        """Take plain Parquet tables over, keys and all, to continue an existing warehouse.
+
+        Without ``copy`` they are read where they lie until a step replaces them, so their files
+        must outlive that. Either way those files are never written to.
+        """
+
+        def take_over(table: Table) -> Draft:
+            path = Files(self.spark, folder).qualified(plain_path(folder, table))
+            rows = self.spark.read.schema(table.ddl).parquet(path)
+            if copy:
+                return self.write(table, rows)
+            return Draft(table.qualified_name, rows.schema, path, measure(table, rows))
+
+        self.store.publish(map_concurrently(self.spark, take_over, tables))
 
     def initialise(self, load_time: datetime) -> None:
         """Create the absent tables and add the absent unknown members; safe to repeat.
@@ -118,12 +135,12 @@ class Warehouse:
             self.store.publish(map(_empty_draft, absent))
 
         def seed(table: Table) -> Draft:
-            last_key = self.figure(table, "last_key")
-            return self.write(table, with_unknown_member(table, self.read(table), last_key, load_time))
+            rows, last_key = self.read(table), self.figure(table, "last_key")
+            return self.write(table, with_unknown_member(table, rows, last_key, load_time))
 
         unseeded = [table for table in DIMENSIONS if not self.figure(table, "unknown_rows")]
         if unseeded:
-            self.store.publish(concurrently(self.spark, [partial(seed, table) for table in unseeded]))
+            self.store.publish(map_concurrently(self.spark, seed, unseeded))
 
     def register_views(self, prefix: str = "") -> None:
         """Let SQL see the tables as they are now, as ``<prefix>dw.dim_patient`` and so on."""
@@ -138,7 +155,8 @@ class Warehouse:
         partition_by: Sequence[str] = (),
     ) -> Draft:
         counts = {name: f"count_if({condition})" for name, condition in conditions.items()}
-        figures = (F.expr(f"{how} AS `{name}`") for name, how in (table_figures(table) | counts).items())
+        named = table_figures(table) | counts
+        figures = (F.expr(f"{aggregate} AS `{name}`") for name, aggregate in named.items())
         declared = (f"CAST({name} AS {kind}) AS {name}" for name, kind in table.columns.items())
         observation = Observation()
         stored = rows.observe(observation, *figures).selectExpr(*declared, *partition_by)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starchart.functions.compare import differs
 from starchart.operators.constraints import any_null, dangling_keys, null_counts, repeated_keys
-from starchart.operators.grouping import union_all
+from starchart.operators.grouping import aggregate_rows, union_all
 from starchart.operators.history import with_previous
 from starchart.schema import DIMENSIONS, Table
 from starchart.sources.tables import Star
@@ -42,7 +42,7 @@ def key_summary(tables: Mapping[Table, DataFrame], violations: DataFrame) -> Dat
             F.struct(*_key_label(table, kind), F.count_if(~any_null(key)).alias("checked_rows"))
             for kind, key in unique_keys(table).items()
         )
-        return rows.agg(F.array(*counts).alias("keys")).select(F.inline("keys"))
+        return aggregate_rows(rows, counts)
 
     repeats = violations.groupBy("table_name", "key_kind").agg(
         F.count("*").alias("repeated_keys"), F.sum(F.col("copies") - 1).alias("surplus_rows")
@@ -91,7 +91,7 @@ def current_version_problems(patients: DataFrame) -> DataFrame:
 
 
 def timeline_problems(patients: DataFrame) -> DataFrame:
-    """The patients whose validity intervals are reversed, gapped, overlapping or wrongly flagged."""
+    """The patients whose intervals are reversed, gapped, overlapping or wrongly flagged."""
     start, end = F.col("effective_from"), F.col("effective_to")
     intervals = (
         patients.dropna(subset=["patient_id", "effective_from"])
@@ -118,7 +118,7 @@ def timeline_problems(patients: DataFrame) -> DataFrame:
 
 def date_problems(facts: DataFrame, patients: DataFrame) -> DataFrame:
     """The facts recorded before the patient's birth or after their own load, once per problem."""
-    recorded_day = F.col("recorded_date").cast("date")
+    recorded_day, loaded_day = (F.col(time).cast("date") for time in ("recorded_date", "loaded_at"))
 
     def problem(name: str, applies: Column, other_day: Column) -> Column:
         days_off = F.abs(F.datediff(recorded_day, other_day))
@@ -126,7 +126,7 @@ def date_problems(facts: DataFrame, patients: DataFrame) -> DataFrame:
 
     problems = F.array(
         problem("before_birth", recorded_day < F.col("birth_date"), F.col("birth_date")),
-        problem("after_load", F.col("recorded_date") > F.col("loaded_at"), F.col("loaded_at").cast("date")),
+        problem("after_load", F.col("recorded_date") > F.col("loaded_at"), loaded_day),
     )
     return (
         facts.where(F.isnotnull("recorded_date"))

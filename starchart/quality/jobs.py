@@ -5,8 +5,6 @@ Each takes the folder of the tables. Those that write take an optional ``output`
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +20,6 @@ from starchart.schema import (
     STG_PATIENT,
     Table,
 )
-from starchart.session import concurrently
 from starchart.sources.scratch import materialize, scratch_scope
 from starchart.sources.store import output_store
 from starchart.sources.tables import read_draft_star, read_table, read_tables, report_table
@@ -61,11 +58,11 @@ def not_null_audit(spark: SparkSession, folder: str, output: str | None = None)
     """Check the required columns of the unaudited tables, and write out the rows with nulls."""
     store = output_store(spark, output)
     tables = _by_table(spark, folder, DRAFT_DIM_PATIENT, DRAFT_FACT)
-    writes = [
-        partial(store.write, f"incomplete_{table.name}", audits.incomplete_rows(table, rows))
+    offending = {
+        f"incomplete_{table.name}": audits.incomplete_rows(table, rows)
         for table, rows in tables.items()
-    ]
-    store.publish(concurrently(spark, writes))
+    }
+    store.publish(store.write_all(offending))
     return audits.required_column_summary(tables)
 
 
@@ -107,11 +104,11 @@ def fact_repair(spark: SparkSession, folder: str, output: str | None = None) ->
     store, star = output_store(spark, output), read_draft_star(spark, folder)
     with scratch_scope(spark):
         kept = materialize(repair.latest_copies(star.facts))
-        writes = [
-            partial(store.write, "repaired_fact", repair.rekey(star._replace(facts=kept))),
-            partial(store.write, "quarantined_fact", repair.discarded_rows(star.facts, kept)),
-        ]
-        store.publish(concurrently(spark, writes))
+        contents = {
+            "repaired_fact": repair.rekey(star._replace(facts=kept)),
+            "quarantined_fact": repair.discarded_rows(star.facts, kept),
+        }
+        store.publish(store.write_all(contents))
     return store.read("repaired_fact")
 
 

@@ -32,7 +32,7 @@ def rekey(star: Star) -> DataFrame:
     keys = F.struct(*(table.primary_key for table in DIMENSIONS))
     versions = star.patients.dropna(subset=["patient_key", "patient_id"])
     current = current_versions(versions, "patient_key", "patient_id")
-    successors = attach(versions, current.withColumnRenamed("patient_key", "target"), ["patient_id"])
+    successors = attach(versions, current.toDF("patient_id", "target"), ["patient_id"])
 
     facts = star.facts.withColumn("old_keys", keys)
     facts = _redirect(facts, DIM_PATIENT, successors)
@@ -47,4 +47,5 @@ def _redirect(facts: DataFrame, table: Table, dimension: DataFrame) -> DataFrame
     key = table.primary_key
     targets = dimension.groupBy(key).agg(F.max("target").alias("target"))
     fallback = dimension.where(table.is_unknown_member).agg(F.max("target")).scalar()
-    return attach(facts, targets, [key]).withColumn(key, F.coalesce("target", fallback)).drop("target")
+    redirected = attach(facts, targets, [key]).withColumn(key, F.coalesce("target", fallback))
+    return redirected.drop("target")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -46,3 +47,8 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
             for action in actions
         ]
     return [future.result() for future in pending]
+
+
+def map_concurrently(spark: SparkSession, work: Callable[..., T], *inputs: Iterable) -> list[T]:
+    """Like ``map``, with the calls made ``concurrently``."""
+    return concurrently(spark, [partial(work, *arguments) for arguments in zip(*inputs)])

@@ -41,7 +41,7 @@ def run_label_of(load_time: str) -> Column:
 def find_deliveries(spark: SparkSession, drop_folder: str) -> list[Delivery]:
     """The deliveries of a drop folder, oldest first.
 
-    Each is a subfolder named by its ``run_label`` that holds the folders ``patient`` and ``allergy``.
+    Each is a subfolder named by its ``run_label``, with the folders ``patient`` and ``allergy``.
     """
     files = Files(spark, drop_folder)
     if not files.exists(drop_folder):

@@ -30,7 +30,7 @@ class Files:
 
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder, without those that Spark treats as hidden."""
-        entries = (entry.getPath().getName() for entry in self._system.listStatus(self._path(folder)))
+        entries = (one.getPath().getName() for one in self._system.listStatus(self._path(folder)))
         return sorted(name for name in entries if not name.startswith(("_", ".")))
 
     def make_folder(self, folder: str) -> None:

@@ -38,7 +38,7 @@ def land(lines: DataFrame, landing: str, name: str) -> None:
 def land_delivery(spark: SparkSession, delivery: Delivery, landing: str) -> None:
     """Number the lines of a delivery's NDJSON files and land both feeds together."""
     paths = {"patient": delivery.patients, "allergy": delivery.allergies}
-    scans = [scan_files(spark, path).withColumn("feed", F.lit(feed)) for feed, path in paths.items()]
+    scans = [scan_files(spark, paths[feed]).withColumn("feed", F.lit(feed)) for feed in paths]
     with scratch_scope(spark):
         lines = number_lines(union_all(scans), scan_label=["feed"])
         stamped = lines.withColumn("delivered_at", timestamp_literal(delivery.load_time))

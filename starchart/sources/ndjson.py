@@ -4,9 +4,9 @@ Spark reads a large file in many splits, and no split knows how many lines came
 scan first tags each line with its split and its place there; the line counts of the splits then
 turn places into line numbers. No file ever passes through a single task.
 
-A line is traced to the full path of its file. A sender can instead name the file itself, and ship
-it in pieces, by putting each piece in a folder ``source_file=<percent-encoded name>``, or below
-that in ``first_line=<number of the piece's first line>``.
+A line is traced to the full path of its file, unless a folder on that path is called
+``source_file=<percent-encoded name>``. A file named that way can also be shipped in pieces, each
+below a folder ``first_line=<number of the piece's first line>``.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starchart.functions.text import clean
+from starchart.functions.text import clean_line
 from starchart.operators.numbering import PLACE, slice_offsets
 from starchart.sources.files import Files
 from starchart.sources.scratch import materialize
@@ -29,18 +29,13 @@ def require_paths(spark: SparkSession, *paths: str) -> None:
         raise FileNotFoundError(f"no such feed: {', '.join(missing)}")
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``source_file``, ``source_line`` and ``raw_line`` of every line, blank ones included.
+def scan_files(spark: SparkSession, path: str) -> DataFrame:
+    """Each ``raw_line``, with the bookkeeping columns from which ``number_lines`` numbers it.
 
     ``path`` is a UTF-8 file or a folder of them, at any depth. Lines end at LF, CRLF or a lone CR,
     and a leading byte-order mark is dropped. An empty folder is an empty feed, but a missing path
     is an error.
     """
-    return number_lines(scan_files(spark, path))
-
-
-def scan_files(spark: SparkSession, path: str) -> DataFrame:
-    """Each ``raw_line``, with the bookkeeping columns from which ``number_lines`` numbers it."""
     require_paths(spark, path)
     return spark.read.text(path, recursiveFileLookup=True).selectExpr(
         "_metadata.file_path AS _path",
@@ -73,8 +68,8 @@ def number_lines(scanned: DataFrame, scan_label: Sequence[str] = ()) -> DataFram
 
 def non_blank_lines(spark: SparkSession, path: str) -> DataFrame:
     """The trimmed ``line_text`` of each line that has any, with its file and line number."""
-    lines = read_lines(spark, path).withColumn("line_text", clean("raw_line"))
-    return lines.where(F.isnotnull("line_text")).drop("raw_line")
+    trimmed = scan_files(spark, path).withColumn("line_text", clean_line("raw_line"))
+    return number_lines(trimmed.drop("raw_line")).where(F.isnotnull("line_text"))
 
 
 def _folder_value(name: str) -> Column:

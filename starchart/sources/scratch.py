@@ -21,16 +21,15 @@ _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder."""
-    return f"{_shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    """An unused path in the shared folder, or in the current ``scratch_scope``."""
+    return f"{_scope.get() or _shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and return them with their lineage cut."""
-    spark, scope = rows.sparkSession, _scope.get()
-    folder = f"{scope}/{uuid.uuid4().hex}" if scope else new_folder(spark, "scratch")
+    folder = new_folder(rows.sparkSession, "rows")
     write_parquet(rows, folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager

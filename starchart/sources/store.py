@@ -5,7 +5,7 @@ safe. So every write goes to a new folder, and a small numbered manifest says wh
 up each table. Publishing adds the next manifest with one rename: readers see all tables of a step
 change at once or not at all, and the leftovers of a stopped job are never listed anywhere.
 
-A store has one writer at a time. Nothing is ever removed from it.
+A store has one writer at a time. It never removes anything; see ``obsolete_folders``.
 """
 
 from __future__ import annotations
@@ -18,6 +18,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from starchart.errors import NotLoadedError
+from starchart.session import map_concurrently
 from starchart.sources.files import Files, write_parquet
 from starchart.sources.scratch import new_folder
 
@@ -31,7 +33,7 @@ class Draft:
     Attributes:
         table: The table that they are meant for.
         schema: Their schema.
-        folder: Where they lie, relative to the store; none if there are no rows.
+        folder: Where they lie, relative to the store or as a full URI; none if there are no rows.
         figures: JSON values that describe them, and that are published with them.
     """
 
@@ -78,9 +80,13 @@ class TableStore:
     def write(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> Draft:
         """Write rows aside, in subfolders by the values of ``partition_by``."""
         folder = f"{table.replace('.', '/')}/{uuid.uuid4().hex}"
-        write_parquet(rows, f"{self.root}/{folder}", partition_by)
+        write_parquet(rows, self._path(folder), partition_by)
         return Draft(table, rows.schema, folder)
 
+    def write_all(self, contents: Mapping[str, DataFrame]) -> list[Draft]:
+        """Write the rows of several tables aside, concurrently."""
+        return map_concurrently(self.spark, self.write, contents, contents.values())
+
     def read_draft(self, draft: Draft) -> DataFrame:
         """The rows of a draft, so that they can be audited before they are published."""
         return self._scan(draft.schema, [draft.folder] if draft.folder else [])
@@ -109,7 +115,7 @@ class TableStore:
             tables[draft.table] = _with_part({}, label, draft)
         for draft in append:
             tables[draft.table] = _with_part(tables.get(draft.table, {}), label, draft)
-        manifest = {"tables": tables, "progress": {**self._manifest["progress"], **(progress or {})}}
+        manifest = {"tables": tables, "progress": self._manifest["progress"] | dict(progress or {})}
         pending = f"{self.root}/{MANIFESTS}/_{uuid.uuid4().hex}"
         self.files.write_text(pending, json.dumps(manifest))
         self.files.rename(pending, f"{self.root}/{MANIFESTS}/{self._number + 1:012d}.json")
@@ -120,10 +126,21 @@ class TableStore:
         self.publish([self.write(table, rows, partition_by)])
         return self.read(table)
 
+    def obsolete_folders(self) -> list[str]:
+        """Replaced versions and unpublished drafts, which may go once no job uses the store."""
+        obsolete = []
+        for table in self._manifest["tables"]:
+            home = table.replace(".", "/")
+            if self.files.exists(self._path(home)):
+                versions = (f"{home}/{name}" for name in self.files.names(self._path(home)))
+                live = self._folders(table)
+                obsolete += [one for one in versions if not any(one in used for used in live)]
+        return sorted(map(self._path, obsolete))
+
     def register_view(self, table: str, prefix: str = "") -> None:
         """Point the catalog view ``<prefix><namespace>.<name>`` at the table's present content."""
         namespace, name = table.split(".")
-        scans = [f"SELECT * FROM parquet.`{self.root}/{folder}`" for folder in self._folders(table)]
+        scans = [f"SELECT * FROM parquet.`{self._path(one)}`" for one in self._folders(table)]
         query = " UNION ALL ".join(scans) or _no_rows(self.read(table).schema)
         database, location = f"`{prefix}{namespace}`", f"{self.root}/{namespace}"
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
@@ -131,16 +148,19 @@ class TableStore:
 
     def _entry(self, table: str) -> dict:
         if table not in self:
-            raise LookupError(f"{self.root} has no table {table}")
+            raise NotLoadedError(f"{self.root} has no table {table}")
         return self._manifest["tables"][table]
 
     def _folders(self, table: str) -> list[str]:
         return [part["folder"] for part in self._entry(table)["parts"].values() if part["folder"]]
 
+    def _path(self, folder: str) -> str:
+        return folder if ":/" in folder else f"{self.root}/{folder}"
+
     def _scan(self, schema: StructType, folders: Collection[str]) -> DataFrame:
         if not folders:
             return self.spark.sql(_no_rows(schema))
-        rows = self.spark.read.schema(schema).parquet(*(f"{self.root}/{one}" for one in folders))
+        rows = self.spark.read.schema(schema).parquet(*map(self._path, folders))
         # A scan puts partition columns last.
         return rows if rows.columns == schema.names else rows.select(*schema.names)
 

@@ -42,13 +42,18 @@ class Star(NamedTuple):
         return events
 
 
+def plain_path(folder: str, table: Table) -> str:
+    """Where a folder of plain tables keeps a table."""
+    return f"{folder}/{table.name}.parquet"
+
+
 def read_tables(spark: SparkSession, folder: str, *tables: Table) -> list[DataFrame]:
-    """Each table as published in ``folder``, or else from ``<folder>/<name>.parquet``."""
+    """Each table as published in ``folder``, or else from its ``plain_path``."""
     store = TableStore(spark, folder)
     return [
         store.read(table.qualified_name)
         if table.qualified_name in store
-        else spark.read.schema(table.ddl).parquet(f"{folder}/{table.name}.parquet")
+        else spark.read.schema(table.ddl).parquet(plain_path(folder, table))
         for table in tables
     ]
 

@@ -17,7 +17,6 @@ from starchart.feeds.resources import ALLERGIES, PATIENTS, referenced_id
 from starchart.feeds.screening import USABLE, has_verdict, lines_of, screen, tagged
 from starchart.feeds.timelines import patient_arrivals
 from starchart.schema import LINEAGE
-from starchart.session import concurrently
 from starchart.sources.store import TableStore
 from starchart.streaming.sink import Changes, start, stored_or_empty
 
@@ -49,11 +48,12 @@ def match_batch(store: TableStore, grace: timedelta, batch: DataFrame) -> Change
     everyone = stored_or_empty(store, PATIENT_ARRIVALS, newcomers).unionByName(newcomers)
     times = batch.select(F.col("delivered_at").alias("now"))
     all_times = stored_or_empty(store, FEED_CLOCK, times).unionByName(times)
+    first_arrival = F.min("arrived_at").alias("arrived_at")
     state = {
-        PATIENT_ARRIVALS: everyone.groupBy("patient_id").agg(F.min("arrived_at").alias("arrived_at")),
+        PATIENT_ARRIVALS: everyone.groupBy("patient_id").agg(first_arrival),
         FEED_CLOCK: all_times.agg(F.max("now").alias("now")),
     }
-    arrivals, clock = concurrently(store.spark, [partial(store.write, *one) for one in state.items()])
+    arrivals, clock = store.write_all(state)
 
     sent = (
         screen(lines_of(batch, ALLERGIES), ALLERGIES.reading("patient"))

@@ -80,8 +80,8 @@ def revise_history(store: TableStore, batch: DataFrame) -> Changes:
     staged = staged_rows(parse(lines_of(batch, PATIENTS), PATIENTS), PATIENTS).drop(*LINEAGE)
     observations = store.write(PATIENT_OBSERVATIONS, staged)
     sent = store.read_draft(observations)
-    earlier = stored_or_empty(store, PATIENT_OBSERVATIONS, sent).join(sent, "patient_id", "left_semi")
-    revised = patient_history(earlier.unionByName(sent))
-    untouched = stored_or_empty(store, PATIENT_HISTORY, revised).join(sent, "patient_id", "left_anti")
-    history = store.write(PATIENT_HISTORY, untouched.unionByName(revised))
-    return Changes(replace=[history], append=[observations])
+    earlier = stored_or_empty(store, PATIENT_OBSERVATIONS, sent)
+    revised = patient_history(earlier.join(sent, "patient_id", "left_semi").unionByName(sent))
+    stored = stored_or_empty(store, PATIENT_HISTORY, revised)
+    history = stored.join(sent, "patient_id", "left_anti").unionByName(revised)
+    return Changes(replace=[store.write(PATIENT_HISTORY, history)], append=[observations])

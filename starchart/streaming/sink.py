@@ -30,7 +30,9 @@ class Changes:
 BatchStep = Callable[[DataFrame], Changes]
 
 
-def apply_once(store: TableStore, name: str, step: BatchStep, batch: DataFrame, number: int) -> None:
+def apply_once(
+    store: TableStore, name: str, step: BatchStep, batch: DataFrame, number: int
+) -> None:
     """Run the step on a batch and publish its changes, unless that has been done before."""
     if number <= store.progress(name, -1):
         # Spark still expects the batch to be computed, to commit any state behind it.

@@ -10,18 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starchart.feeds import screening
 from starchart.feeds.resources import FEEDS, Feed
-from starchart.feeds.screening import (
-    BLANK,
-    DUPLICATE,
-    ORIGIN,
-    RECORD,
-    USABLE,
-    has_verdict,
-    lines_of,
-)
+from starchart.feeds.screening import BLANK, DUPLICATE, RECORD, USABLE, has_verdict, lines_of
 from starchart.operators.grouping import flag_repeats, union_all
 from starchart.schema import LINEAGE
-from starchart.session import concurrently
 from starchart.sources.scratch import materialize
 from starchart.sources.store import TableStore
 from starchart.streaming.sink import Changes, start, stored_or_empty
@@ -31,45 +22,48 @@ REJECTED_LINES = "rejected_lines"
 ALERT_COUNTS = "alert_counts"
 
 
-def start_quarantine(lines: DataFrame, store: TableStore, every: str | None = None) -> StreamingQuery:
+def start_quarantine(
+    lines: DataFrame, store: TableStore, every: str | None = None
+) -> StreamingQuery:
     """Append each non-blank line to either ``accepted_lines`` or ``rejected_lines``.
 
-    The lines of a delivery must arrive in file and line order, but may be cut into batches anywhere.
+    A delivery's lines must arrive in file and line order, but may be cut into batches anywhere.
     """
     return start(lines, store, "quarantine", partial(route_lines, store), every)
 
 
 def route_lines(store: TableStore, batch: DataFrame) -> Changes:
     """Judge a batch; an id repeats if this or an earlier batch had it in the same delivery."""
-    screened = materialize(
-        union_all(screening.screen(lines_of(batch, feed), feed.reading()).drop("doc") for feed in FEEDS)
+    parts = (screening.screen(lines_of(batch, feed), feed.reading()) for feed in FEEDS)
+    screened = materialize(union_all(parts).drop("doc"))
+    usable = screened.where(has_verdict(USABLE))
+    repeats = _repeats(usable, stored_or_empty(store, ACCEPTED_LINES, usable))
+    judged = screened.join(materialize(repeats), ["feed", *LINEAGE], "left").withColumn(
+        "verdict", F.when(F.col("is_repeat"), DUPLICATE).otherwise(F.col("verdict"))
     )
-    usable, key = screened.where(has_verdict(USABLE)), [*RECORD, "feed"]
+    accepted = judged.where(has_verdict(USABLE)).withColumnRenamed("line_text", "raw_line")
+    rejected = (screening.rejected_lines(lines_of(judged, feed), feed) for feed in FEEDS)
+    outputs = {ACCEPTED_LINES: accepted.drop("verdict"), REJECTED_LINES: union_all(rejected)}
+    return Changes(append=store.write_all(outputs))
+
+
+def _repeats(usable: DataFrame, accepted: DataFrame) -> DataFrame:
+    """Where the repeats among the usable lines stand; found without moving the lines' text."""
+    key = [*RECORD, "feed"]
     # File statistics let the scan skip the lines of deliveries that this batch has left behind.
     oldest = usable.agg(F.min("delivered_at")).scalar()
-    earlier = stored_or_empty(store, ACCEPTED_LINES, usable).where(F.col("delivered_at") >= oldest)
-    is_duplicate = F.col("repeats") | F.isnotnull("came_earlier")
-    checked = (
-        flag_repeats(usable, "repeats", key, LINEAGE)
-        .join(earlier.select(*key, F.lit(True).alias("came_earlier")), key, "left")
-        .withColumn("verdict", F.when(is_duplicate, DUPLICATE).otherwise(USABLE))
-    )
-    judged = screened.where(~has_verdict(USABLE)).unionByName(
-        materialize(checked.select(*screened.columns))
+    earlier = accepted.where(F.col("delivered_at") >= oldest).selectExpr(*key, "true AS was_taken")
+    return (
+        flag_repeats(usable, "is_later", key, LINEAGE)
+        .join(earlier, key, "left")
+        .where("is_later OR was_taken")
+        .selectExpr("feed", *LINEAGE, "true AS is_repeat")
     )
-    outputs = {
-        ACCEPTED_LINES: judged.where(has_verdict(USABLE)).select(
-            "feed", *ORIGIN, "record_id", F.col("line_text").alias("raw_line")
-        ),
-        REJECTED_LINES: union_all(
-            screening.rejected_lines(lines_of(judged, feed), feed) for feed in FEEDS
-        ),
-    }
-    writes = [partial(store.write, table, rows) for table, rows in outputs.items()]
-    return Changes(append=concurrently(store.spark, writes))
-
-
-def start_alert_counts(lines: DataFrame, store: TableStore, every: str | None = None) -> StreamingQuery:
+
+
+def start_alert_counts(
+    lines: DataFrame, store: TableStore, every: str | None = None
+) -> StreamingQuery:
     """Keep ``alert_counts`` up to date; lines may arrive in any order.
 
     The state is one row per feed and day, so it needs no watermark and late lines always count.

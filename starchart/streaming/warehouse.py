@@ -5,13 +5,15 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starchart.feeds.resources import CATEGORIES, PATIENTS, allergy_feed
 from starchart.feeds.screening import lines_of, parse
+from starchart.functions.temporal import timestamp_literal
 from starchart.functions.vocabulary import Vocabulary
 from starchart.plans.load import complete_run
-from starchart.plans.staging import prepare_parsed
+from starchart.plans.staging import in_passes, prepare_parsed
 from starchart.plans.warehouse import Warehouse
 from starchart.session import concurrently
 from starchart.sources.scratch import materialize
@@ -45,7 +47,10 @@ def load_batch(warehouse: Warehouse, categories: Vocabulary, batch: DataFrame) -
             *(partial(materialize, parse(lines_of(batch, feed), feed)) for feed in feeds),
         ],
     )
-    for prepared in prepare_parsed(warehouse, dict(zip(feeds, parsed)), sorted(row[0] for row in times)):
-        if not warehouse.has_finished(prepared.load_time):
+    pending = sorted(time for (time,) in times if not warehouse.has_finished(time))
+    for load_times in in_passes(pending):
+        in_pass = F.col("delivered_at").isin(*map(timestamp_literal, load_times))
+        lines = {feed: rows.where(in_pass) for feed, rows in zip(feeds, parsed)}
+        for prepared in prepare_parsed(warehouse, lines, load_times):
             complete_run(warehouse, prepared)
     return Changes()

@@ -8,9 +8,10 @@ from starchart.schema import PATIENT_ATTRIBUTES
 from tests.support.documents import day
 
 PADDING = ["", "", "", " ", "\t", "\x1f", "\N{NO-BREAK SPACE}", "\N{IDEOGRAPHIC SPACE}"]
+FACE = "\N{GRINNING FACE}"
 # The last two sort differently by code point and by UTF-16 unit.
-PATIENT_IDS = [*(f"p{n}" for n in range(14)), "P1", "UNKNOWN", "\N{GRINNING FACE}", "\N{FULLWIDTH TILDE}"]
-NAMES = ["Ada Quill", "ada quill", "Ada Quil", "Ad Qull", "Zo\xeb \N{GRINNING FACE}", "Zoe", "Al", "", None]
+PATIENT_IDS = [*(f"p{n}" for n in range(14)), "P1", "UNKNOWN", FACE, "\N{FULLWIDTH TILDE}"]
+NAMES = ["Ada Quill", "ada quill", "Ada Quil", "Ad Qull", f"Zo\xeb {FACE}", "Zoe", "Al", "", None]
 CODES = ["007", "7", "10", "20", "30", "UNKNOWN"]
 CATEGORIES = ["food", "environment", "unknown"]
 TIMES = [
@@ -54,7 +55,9 @@ class _Dice(random.Random):
 
     def text(self, *options):
         value = self.one(*options, *options, "", None)
-        return self.choice(PADDING) + value + self.choice(PADDING) if isinstance(value, str) else value
+        if not isinstance(value, str):
+            return value
+        return self.choice(PADDING) + value + self.choice(PADDING)
 
     def record(self, **fields):
         """An object with some keys missing, or now and then something that is no object."""
@@ -72,10 +75,12 @@ class _Dice(random.Random):
             return self.items(lambda: self.text("Ada", "D'Or", 12))
 
         def contact():
-            return self.record(system=self.one("phone", "phone", "Phone"), value=self.text("555", 555))
+            system = self.one("phone", "phone", "Phone")
+            return self.record(system=system, value=self.text("555", 555))
 
         def address():
-            parts = {key: self.text("Ost", 42) for key in ("city", "state", "postalCode", "country")}
+            keys = ("city", "state", "postalCode", "country")
+            parts = {key: self.text("Ost", 42) for key in keys}
             return self.record(line=words(), **parts)
 
         return self.record(
@@ -93,12 +98,14 @@ class _Dice(random.Random):
         def concept():
             def coding():
                 display = self.text("Birch", "birch", "\xc9rable")
-                return self.record(system=self.text("urn:a"), code=self.text(*CODES, 7), display=display)
+                system, code = self.text("urn:a"), self.text(*CODES, 7)
+                return self.record(system=system, code=code, display=display)
 
             return self.record(coding=self.items(coding), text=self.text("Free text"))
 
         def reaction():
-            return self.record(severity=self.text("mild", "SEVERE"), manifestation=self.items(concept))
+            severity = self.text("mild", "SEVERE")
+            return self.record(severity=severity, manifestation=self.items(concept))
 
         references = [f"Patient/{patient_id}" for patient_id in (*PATIENT_IDS, "", " p1", "never")]
         return self.record(
@@ -120,11 +127,13 @@ class _Dice(random.Random):
             text = json.dumps(make_document(), ensure_ascii=self.one(True, False), separators=",:")
             if self.random() < 0.15:
                 cut = text[: self.randrange(len(text))]
-                text = self.one(cut, text + text, text + "]", text[:-1] + ",}", text.replace('"', "'"), "")
+                requoted = text.replace('"', "'")
+                text = self.one(cut, text + text, text + "]", text[:-1] + ",}", requoted, "")
             delivered_at = self.one(day(1), day(2), day(9), day(20))
+            names = ["a b+c%20.ndjson", "Z/x=1.ndjson", f"{delivered_at:%d}/\xe9"]
             rows.append(
                 {
-                    "source_file": self.one("a b+c%20.ndjson", "Z/x=1.ndjson", f"{delivered_at:%d}/\xe9"),
+                    "source_file": self.choice(names),
                     "source_line": number,
                     "delivered_at": delivered_at,
                     "raw_line": self.choice(PADDING) + text + self.choice(PADDING),
@@ -147,7 +156,8 @@ class _Dice(random.Random):
         rows = []
         for patient_id in [*self.sample(PATIENT_IDS, 14), "new"]:
             source = self.one(known.get(patient_id, {}), self.person())
-            rows.append({"patient_id": patient_id, **{n: source.get(n) for n in PATIENT_ATTRIBUTES}})
+            attributes = {name: source.get(name) for name in PATIENT_ATTRIBUTES}
+            rows.append({"patient_id": patient_id, **attributes})
         return rows
 
     def staged_allergy(self, allergy_id: str) -> dict:
@@ -172,7 +182,8 @@ class _Dice(random.Random):
         """Versions overlap, unknown members may be absent, and some fact keys match nothing."""
         patients = [
             {"patient_id": patient_id, "effective_from": start, **self.person()}
-            | {"effective_to": self.one(None, self.choice(TIMES)), "is_current": self.random() < 0.4}
+            | {"effective_to": self.one(None, self.choice(TIMES))}
+            | {"is_current": self.random() < 0.4}
             for patient_id in self.sample(PATIENT_IDS, 16)
             for start in self.sample(TIMES[1:], self.randint(1, 7))
         ]
@@ -183,7 +194,9 @@ class _Dice(random.Random):
             for category in CATEGORIES
             for kind in ("allergy", "unknown")
         ]
-        reactions = [{"reaction_code": code, "reaction_display": "Old"} for code in ("r1", "r2", "UNKNOWN")]
+        reactions = [
+            {"reaction_code": code, "reaction_display": "Old"} for code in ("r1", "r2", "UNKNOWN")
+        ]
         severities = [
             {"severity": severity, "criticality": criticality}
             for severity in ("mild", "moderate", "severe", "Severe", "unknown")
@@ -212,10 +225,11 @@ class _Dice(random.Random):
             }
             for number in range(160)
         ]
-        return {**{f"dim_{name}": rows for name, rows in dimensions.items()}, "fact_allergy_event": facts}
+        tables = {f"dim_{name}": rows for name, rows in dimensions.items()}
+        return tables | {"fact_allergy_event": facts}
 
     def spoiled(self, rows: list[dict], key: str) -> list[dict]:
         """A copy with nulls anywhere, repeated keys and repeated rows."""
         holed = [{name: cell for name, cell in row.items() if self.random() > 0.08} for row in rows]
-        rekeyed = [self.choice(holed) | {key: self.choice(rows)[key]} for _ in range(len(rows) // 3)]
+        rekeyed = [self.choice(holed) | {key: self.choice(rows)[key]} for _ in rows[2::3]]
         return holed + rekeyed + self.choices(holed, k=len(rows) // 5)

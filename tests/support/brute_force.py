@@ -67,7 +67,9 @@ class PlainWarehouse:
             (row for row in versions if row["patient_id"] == "UNKNOWN"),
             key=lambda row: row["effective_from"],
         )
-        members = {(name, identity(name, row)): row for name in CODED for row in self.dimensions[name]}
+        members = {
+            (name, identity(name, row)): row for name in CODED for row in self.dimensions[name]
+        }
         facts = dict(self.facts)
         for row in allergies:
             first = {"source_allergy_id": row["allergy_id"], "source_file": row["source_file"]}
@@ -133,7 +135,7 @@ class PlainWarehouse:
             versions.append(person | validity | {"patient_key": None, "action": "opened"})
 
         if all(row["patient_id"] != "UNKNOWN" for row in versions):
-            open_version({"patient_id": "UNKNOWN", "full_name": "Unknown Patient", "gender": "unknown"})
+            open_version(dict(patient_id="UNKNOWN", full_name="Unknown Patient", gender="unknown"))
         for sent in patients:
             own = [row for row in versions if row["patient_id"] == sent["patient_id"]]
             for row in own:
@@ -152,7 +154,8 @@ class PlainWarehouse:
             greatest = {name: max(seen - {None}, default=None) for name, seen in found.items()}
             return greatest | {f"{dimension}_key": None, "action": action}
 
-        members.setdefault(identity(dimension, {}), member_from([{display: unknown_display}], "kept"))
+        unknown = member_from([{display: unknown_display}], "kept")
+        members.setdefault(identity(dimension, unknown), unknown)
         batch = defaultdict(list)
         for row in allergies:
             batch[identity(dimension, row)].append(row)
@@ -166,7 +169,8 @@ class PlainWarehouse:
 def staged_deliveries(folder: str) -> dict[datetime, dict[str, list[dict]]]:
     """What each delivery in the feed tables stages and rejects according to SQL, oldest first."""
     times = "SELECT delivered_at FROM patient_feed UNION SELECT delivered_at FROM allergy_feed"
-    deliveries = {time: defaultdict(list) for time in sorted(sql_table(folder, times)[0].to_pylist())}
+    load_times = sorted(sql_table(folder, times)[0].to_pylist())
+    deliveries = {load_time: defaultdict(list) for load_time in load_times}
     for name in ("stage_patients", "stage_allergies", "rejected_lines"):
         for row in sql_table(folder, statement(name)).to_pylist():
             deliveries[row.get("delivered_at") or row["rejected_at"]][name].append(row)
@@ -183,7 +187,7 @@ def after_all_deliveries(folder: str, from_given_star: bool = False) -> PlainWar
 
 @cache
 def edit_distance(a: str, b: str) -> int:
-    """The least number of insertions, deletions and replacements that turn one text into another."""
+    """The fewest insertions, deletions and replacements that turn one text into another."""
     if not a or not b:
         return len(a + b)
     replaced = edit_distance(a[1:], b[1:]) + (a[0] != b[0])

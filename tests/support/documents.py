@@ -21,7 +21,7 @@ def patient(patient_id, phone="555-0100", **fields) -> str:
         "telecom": [{"system": "phone", "value": phone}],
         "gender": "female",
         "birthDate": "1980-02-29",
-        "address": [{"line": ["1 Mill Row"], "city": "Ost", "state": "North", "postalCode": "0042"}],
+        "address": [{"line": ["1 Mill Row"], "city": "Ost", "state": "Fen", "postalCode": "0042"}],
     }
     return json.dumps(document | fields, separators=(",", ":"))
 

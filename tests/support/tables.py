@@ -45,7 +45,8 @@ def frame(spark, table: schema.Table, rows: list[dict]) -> DataFrame:
 def write_tables(folder: Path, **rows: list[dict]) -> str:
     """Write every input table into a folder; those not given are empty."""
     for table in TABLES:
-        pq.write_table(arrow_table(table, rows.get(table.name, [])), folder / f"{table.name}.parquet")
+        content = arrow_table(table, rows.get(table.name, []))
+        pq.write_table(content, folder / f"{table.name}.parquet")
     return str(folder)
 
 
@@ -61,8 +62,9 @@ def rows_of(result: DataFrame) -> list[dict]:
 
 def values(result: DataFrame, *columns: str) -> list:
     """The sorted values of one column, or tuples of several."""
-    found = [tuple(row) if len(columns) > 1 else row[0] for row in result.select(*columns).collect()]
-    return sorted(found, key=lambda value: [(part is not None, part) for part in _parts(value)])
+    rows = map(tuple, result.select(*columns).collect())
+    ordered = sorted(rows, key=lambda row: [(cell is not None, cell) for cell in row])
+    return ordered if len(columns) > 1 else [cell for (cell,) in ordered]
 
 
 @cache
@@ -100,10 +102,6 @@ def session_settings(spark, settings: dict[str, str]):
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
-def _parts(value) -> tuple:
-    return value if isinstance(value, tuple) else (value,)
-
-
 def _comparable(row: dict) -> str:
-    rounded = {name: f"{cell:.9g}" if isinstance(cell, float) else cell for name, cell in row.items()}
-    return repr(sorted(rounded.items()))
+    rounded = {name: f"{cell:.9g}" for name, cell in row.items() if isinstance(cell, float)}
+    return repr(sorted((row | rounded).items()))

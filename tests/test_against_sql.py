@@ -1,5 +1,7 @@
 """Each job that has a statement in SQL must return exactly its rows, on every kind of input."""
 
+import re
+
 import pytest
 
 from starchart.catalog import JOBS
@@ -8,8 +10,12 @@ from tests.support.tables import assert_same_rows, sql_table
 
 
 @pytest.mark.parametrize("name", sorted(JOBS.keys() & statement_files().keys()))
-def test_job_returns_the_rows_of_its_statement(spark, folder, name):
-    assert_same_rows(JOBS[name](spark, folder), sql_table(folder, statement(name)))
+def test_job_returns_the_rows_of_its_statement(spark, folder, name, capsys):
+    result = JOBS[name](spark, folder)
+    assert_same_rows(result, sql_table(folder, statement(name)))
+
+    result.explain()
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", capsys.readouterr().out)
 
 
 def test_quarantine_holds_the_rejected_lines_under_unique_ids(spark, folder):

@@ -19,7 +19,8 @@ def test_the_steps_run_one_by_one_with_settings_from_a_file(spark, tmp_path, cap
     settings.write_text("--synonym\ndrug\nmedication\n")
     where = ["--warehouse", tmp_path / "warehouse"]
 
-    assert run("stage", *where, "--feeds", delivery.patients, delivery.allergies, f"@{settings}") == 0
+    feeds = ["--feeds", delivery.patients, delivery.allergies]
+    assert run("stage", *where, *feeds, f"@{settings}") == 0
     assert run("facts", *where) == cli.BAD_INPUT
     assert run("dimensions", *where) == run("facts", *where) == run("status", *where) == 0
     assert "medication" in values(Warehouse(spark, str(where[1])).read(DIM_ALLERGEN), "category")
@@ -54,5 +55,6 @@ def test_landed_deliveries_feed_both_streams_and_reports(spark, tmp_path):
     assert run("run", "stage_patients", "--tables", landing, "--output", output) == 0
 
     store = TableStore(spark, str(output))
-    assert values(store.read(REJECTED_LINES), "source_line", "reason") == [(3, "duplicate patient id")]
+    rejected = values(store.read(REJECTED_LINES), "source_line", "reason")
+    assert rejected == [(3, "duplicate patient id")]
     assert values(store.read("result.stage_patients"), "patient_id") == ["p1"]

@@ -21,7 +21,7 @@ def test_patients_per_allergen(spark, folder):
     patients = defaultdict(list)
     for fact in joined_facts(folder):
         if fact["patient_id"] not in (None, "UNKNOWN") and fact["allergen_code"] is not None:
-            members = {"allergen": fact["allergen_code"], "category": fact["category"], "all": "all"}
+            members = dict(allergen=fact["allergen_code"], category=fact["category"], all="all")
             for member in members.items():
                 patients[member].append(fact["patient_id"])
     found = rows_of(analytics.approx_patients_per_allergen(spark, folder))
@@ -106,7 +106,7 @@ def test_frequent_sets(spark, folder):
 
 def test_frequent_sets_survive_a_patient_who_has_every_allergen(spark):
     codes = 3000
-    patients = spark.range(2 * codes + 1).selectExpr("id AS patient_key", "string(id) AS patient_id")
+    patients = spark.range(2 * codes + 1).selectExpr("id patient_key", "string(id) patient_id")
     members = spark.range(codes).selectExpr("id AS allergen_key", "string(id) AS allergen_code")
     facts = spark.range(3 * codes).selectExpr(
         f"least(id, {2 * codes}) AS patient_key", f"id % {codes} AS allergen_key"

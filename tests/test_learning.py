@@ -62,13 +62,15 @@ def test_categories_beat_the_commonest_one_of_the_code(spark, realistic, tmp_pat
 
 
 def test_criticality_is_calibrated_and_beats_the_mean_of_the_code(spark, realistic, tmp_path):
-    p_high = dict(values(jobs.criticality_model(spark, realistic, str(tmp_path)), "allergy_id", "p_high"))
+    scored = jobs.criticality_model(spark, realistic, str(tmp_path))
+    p_high = dict(values(scored, "allergy_id", "p_high"))
     by_code, held_out = split(realistic, label_of)
     means = {code: fmean(seen) for code, seen in by_code.items()}
     labels, scores = list(map(label_of, held_out)), [p_high[row["allergy_id"]] for row in held_out]
 
     area = area_under_roc(labels, scores)
-    assert area >= area_under_roc(labels, [means.get(row["allergen_code"], means[None]) for row in held_out])
+    baseline = [means.get(row["allergen_code"], means[None]) for row in held_out]
+    assert area >= area_under_roc(labels, baseline)
     assert fmean(scores) == pytest.approx(fmean(labels), abs=0.05)
     (reported,) = rows_of(TableStore(spark, str(tmp_path)).read("criticality_scores_quality"))
     assert reported["area_under_roc"] == pytest.approx(area, abs=0.001)
@@ -94,7 +96,8 @@ def test_held_out_answers_do_not_reach_the_models(spark, awkward, model, predict
 def test_models_answer_with_next_to_no_training(spark, training, category):
     rows = [{"allergy_id": "known", "category": one, "criticality": "low"} for one in training]
     staged = frame(spark, STG_ALLERGY, [*rows, {"allergy_id": "open"}])
-    assert values(propose_categories(staged), "row_role", "predicted_category") == [("impute", category)]
+    proposals = values(propose_categories(staged), "row_role", "predicted_category")
+    assert proposals == [("impute", category)]
     assert 0 < values(score_criticality(staged), "p_high")[0] <= 0.5
 
 

@@ -2,12 +2,15 @@
 
 from dataclasses import astuple, replace
 from datetime import timedelta
+from operator import itemgetter
 
 import pytest
 
+from starchart.errors import NotLoadedError
 from starchart.plans import dimensions, facts, jobs, staging
-from starchart.plans.load import allergies_to_resend, load_deliveries, readable_facts
+from starchart.plans.load import load_deliveries
 from starchart.plans.recovery import repoint_stale_facts
+from starchart.plans.views import allergies_to_resend, readable_facts
 from starchart.plans.warehouse import ALL_TABLES, Warehouse
 from starchart.schema import (
     DIM_ALLERGEN,
@@ -45,8 +48,9 @@ class TestFiveRuns:
     def loaded(cls, spark, tmp_path_factory) -> Warehouse:
         drop = tmp_path_factory.mktemp("drop")
         relabelled = allergy("a1", code={"coding": [{"system": "urn:other", "code": "100"}]})
+        first_allergies = [allergy("a1"), allergy("a2", "p2")]
         deliveries = [
-            deliver(drop, day(1), [patient("p1", None), "{"], map(allergy, ["a1", "a2"], ["p1", "p2"])),
+            deliver(drop, day(1), [patient("p1", None), "{"], first_allergies),
             deliver(drop, day(2), [patient("p1"), patient("p2")], [allergy("a3", "p2")]),
             deliver(drop, day(3)),
             deliver(drop, day(4), [patient("p1", None)], [allergy("a1")]),
@@ -108,7 +112,7 @@ class TestFiveRuns:
             assert (view.columns, view.count()) == (list(table.columns), loaded.read(table).count())
 
 
-def test_a_stopped_run_shows_nothing_half_done_and_can_be_repeated(warehouse, tmp_path, monkeypatch):
+def test_a_stopped_run_shows_nothing_half_done_and_can_be_rerun(warehouse, tmp_path, monkeypatch):
     def stop_at(module, name, delivery):
         def fail(*arguments):
             raise OSError("stopped by the test")
@@ -119,7 +123,8 @@ def test_a_stopped_run_shows_nothing_half_done_and_can_be_repeated(warehouse, tm
 
     load_deliveries(warehouse, [deliver(tmp_path, day(1), [patient("p1")], [allergy("a1")])])
     first = contents(warehouse)
-    second = deliver(tmp_path, day(2), [patient("p1", "new")], [allergy("a1"), allergy("a2", "p1", 2)])
+    resent = [allergy("a1"), allergy("a2", allergen="200")]
+    second = deliver(tmp_path, day(2), [patient("p1", "new")], resent)
 
     stop_at(dimensions, "merge_codes", second)
     assert contents(warehouse) == first
@@ -152,7 +157,7 @@ def test_staging_accounts_for_every_line_and_facts_need_their_dimensions(warehou
     (report,) = staging.load_staging(warehouse, [deliver(tmp_path, day(1), [" "], lines)])
     assert astuple(report) == (day(1), 0, 1, 3, 1) and report.alerted
 
-    with pytest.raises(LookupError, match="load them first"):
+    with pytest.raises(NotLoadedError, match="load them first"):
         facts.load_facts(warehouse, day(1))
     assert warehouse.read(FACT).isEmpty()
 
@@ -185,12 +190,12 @@ def test_initialising_creates_every_table_in_its_schema(spark, warehouse):
 
 
 def test_initialising_adds_only_the_unknown_members_that_are_missing(spark, folder):
-    found = {(row["warehouse"], row["table_name"]): row for row in rows_of(jobs.warehouse_init(spark, folder))}
+    report = rows_of(jobs.warehouse_init(spark, folder))
+    found = {(row["warehouse"], row["table_name"]): row for row in report}
     for table in DIMENSIONS:
         rows = stored_rows(folder, table.name)
-        unknown = sum(
-            all(row[name] == table.unknown_member[name] for name in table.natural_key) for row in rows
-        )
+        key_of = itemgetter(*table.natural_key)
+        unknown = sum(key_of(row) == key_of(table.unknown_member) for row in rows)
         fresh, existing = found["empty", table.name], found["existing", table.name]
         assert (fresh["row_count"], fresh["unknown_rows"]) == (1, 1)
         assert fresh["unknown_label"].lower().startswith("unknown")

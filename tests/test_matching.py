@@ -40,7 +40,8 @@ def test_similar_patients(spark, folder):
 def test_identity_clusters(spark, folder):
     def clues(person):
         name, phone = person["full_name"], re.sub("[^0-9]", "", person["phone"] or "")
-        return {name is not None and ("name", name.lower()), phone and ("phone", phone)} - {False, ""}
+        found = {("name", name and name.lower()), ("phone", phone or None)}
+        return {clue for clue in found if clue[1] is not None}
 
     people = current_people(folder)
     links = [(a, b) for a, b in born_together(people) if clues(a) & clues(b)]
@@ -52,14 +53,15 @@ def test_identity_clusters(spark, folder):
 
 @pytest.fixture(scope="module")
 def registry() -> list[dict]:
-    """Versions whose ids start with the number of their human: households, placeholders, doubles."""
+    """Households, placeholders and doubles; an id starts with the number of its human."""
     dice, versions = random.Random(13), []
 
     def word():
         return "".join(dice.choices("bdfgklmnprstaeiou", k=dice.randint(5, 8)))
 
     def home():
-        return {"address_line": f"{dice.randrange(99)} {word()}", "phone": str(dice.getrandbits(40))}
+        street = f"{dice.randrange(99)} {word()}"
+        return {"address_line": street, "phone": str(dice.getrandbits(40))}
 
     for human in range(900):
         if human % 3 == 0:
@@ -74,7 +76,8 @@ def registry() -> list[dict]:
             respelled = {"full_name": dice.choice([name.upper(), name[1:], f"{name}x"])}
             double = person | respelled | dice.choice([{}, home(), {"birth_date": None}])
             # The second id then moves house, so that only its history shows the shared details.
-            versions += [one | {"patient_id": f"{human}/second"} for one in (double, double | home())]
+            double |= {"patient_id": f"{human}/second"}
+            versions += [double, double | home()]
     return versions
 
 

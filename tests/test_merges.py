@@ -97,7 +97,8 @@ def test_upsert_outcomes(spark, folder, expected):
         if old["patient"] is not new["patient"]:
             return "repointed"
         same_members = all(old[name] is new[name] for name in ("allergen", "reaction", "severity"))
-        return "resent" if same_members and old["recorded_date"] == new["recorded_date"] else "changed"
+        same_time = old["recorded_date"] == new["recorded_date"]
+        return "resent" if same_members and same_time else "changed"
 
     candidate = expected.candidate_facts(stored_rows(folder, "stg_allergy"), DEFAULT_LOAD_TIME)
     counts = Counter(outcome(expected.facts.get(key), fact) for key, fact in candidate.items())

@@ -22,11 +22,11 @@ MANY_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 @pytest.mark.parametrize("within", [[], ["team"]])
 def test_numbering_in_order_equals_row_number(spark, within):
-    rows = spark.range(5000).selectExpr("if(id % 3 = 0, 0, id % 7) AS team", "hash(id) AS score", "id")
+    rows = spark.range(5000).selectExpr("if(id % 3 = 0, 0, id % 7) team", "hash(id) score", "id")
     with session_settings(spark, MANY_TASKS):
         numbered = number_in_order(rows, "number", ["score", "id"], within)
     partition = "PARTITION BY team" if within else ""
-    expected = rows.selectExpr("id", f"row_number() OVER ({partition} ORDER BY score, id) AS number")
+    expected = rows.selectExpr("id", f"row_number() OVER ({partition} ORDER BY score, id) number")
     assert values(numbered, "id", "number") == values(expected, "id", "number")
 
 
@@ -79,12 +79,14 @@ def test_close_records_are_exactly_those_within_the_distance(spark, max_edits, b
 @pytest.mark.parametrize("wide_holders", [0, 1, 3])
 def test_shared_pairs_count_wide_holders_exactly(spark, wide_holders):
     dice, items = random.Random(7), range(4 * TILE_SIZE)
-    sizes = [2 * TILE_SIZE + 9] * wide_holders + [TILE_SIZE] + [dice.randrange(9) for _ in range(150)]
+    sizes = [2 * TILE_SIZE + 9] * wide_holders + [TILE_SIZE]
+    sizes += [dice.randrange(9) for _ in range(150)]
     baskets = [sorted(dice.sample(items, size)) for size in sizes]
     counts = Counter(pair for basket in baskets for pair in itertools.combinations(basket, 2))
     holdings = [(owner, item) for owner, basket in enumerate(baskets) for item in basket]
 
-    found = shared_pairs(report_table(spark, holdings, "owner bigint, code bigint"), "owner", "code")
+    rows = report_table(spark, holdings, "owner bigint, code bigint")
+    found = shared_pairs(rows, "owner", "code")
     expected = sorted((*pair, count) for pair, count in counts.items() if count > 1)
     assert values(found, "item_a", "item_b", "holders") == expected
 

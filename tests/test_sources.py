@@ -8,10 +8,11 @@ from urllib.parse import urlparse
 import pytest
 
 from starchart.plans import jobs
-from starchart.plans.export import export_star, read_exported_star
+from starchart.plans.export import export_star, import_star, read_exported_star
+from starchart.plans.warehouse import Warehouse
 from starchart.schema import STAR_TABLES
 from starchart.sources.jdbc import Database, embedded_database
-from starchart.sources.ndjson import non_blank_lines, read_lines
+from starchart.sources.ndjson import non_blank_lines, number_lines, scan_files
 from starchart.sources.scratch import materialize, scratch_scope
 from starchart.sources.store import TableStore
 from starchart.sources.tables import read_star
@@ -24,9 +25,13 @@ from tests.support.tables import (
 )
 
 
+def read_lines(spark, path):
+    return number_lines(scan_files(spark, path))
+
+
 @pytest.mark.parametrize("split_bytes", ["37", "1000", "128m"])
 def test_line_numbers_do_not_depend_on_splits_or_line_ends(spark, tmp_path, split_bytes):
-    lines = [" " if n % 7 == 3 else f"\xe9{n}\N{LINE SEPARATOR}" + "x" * (n % 50) for n in range(40)]
+    lines = [" " if n % 7 == 3 else f"\xe9{n}\N{LINE SEPARATOR}" + "x" * n for n in range(40)]
     expected = []
     for name, end in {"lf": "\n", "crlf": "\r\n", "deeper/c r+%41": "\r"}.items():
         path = tmp_path / name
@@ -81,6 +86,15 @@ def test_appending_under_the_same_label_doubles_nothing(spark, tmp_path):
     assert values(store.read("log"), "id") == [0, 7]
 
 
+def test_obsolete_folders_are_those_that_no_table_needs(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    replaced, current, abandoned = (store.write("space.a", spark.range(1)) for _ in range(3))
+    store.publish([replaced])
+    store.publish([current])
+    expected = sorted(f"{store.root}/{draft.folder}" for draft in (replaced, abandoned))
+    assert store.obsolete_folders() == expected
+
+
 def test_a_second_writer_is_refused(spark, tmp_path):
     first, second = TableStore(spark, str(tmp_path)), TableStore(spark, str(tmp_path))
     first.save("a", spark.range(1))
@@ -143,3 +157,11 @@ def test_the_export_job_profiles_what_was_read_back(spark, folder):
                 }
             )
     assert_same_rows(jobs.database_export(spark, folder), expected)
+
+
+def test_a_star_can_be_taken_over_from_a_database(spark, awkward):
+    database, warehouse = embedded_database(spark), Warehouse(spark)
+    export_star(read_star(spark, awkward), database)
+    import_star(database, warehouse)
+    for table in STAR_TABLES:
+        assert_same_rows(warehouse.read(table), stored_rows(awkward, table.name))

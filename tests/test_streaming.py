@@ -1,6 +1,7 @@
 """The streams must end where the batch jobs do, however lines arrive and whatever is replayed."""
 
 from datetime import timedelta
+from operator import itemgetter
 from pathlib import Path
 
 import pytest
@@ -10,7 +11,7 @@ from starchart.cross_check import statement
 from starchart.feeds.resources import FEEDS
 from starchart.feeds.screening import lines_of
 from starchart.plans import facts
-from starchart.plans.load import readable_facts
+from starchart.plans.views import readable_facts
 from starchart.plans.warehouse import Warehouse
 from starchart.schema import LANDED_LINES, QUALITY_REPORTS, WARNINGS
 from starchart.sources.landing import land, stream_landing
@@ -55,7 +56,7 @@ def labelled(feed: str, rows: list[dict]) -> list[dict]:
 @pytest.fixture
 def lines(awkward) -> list[dict]:
     rows = [row for f in FEEDS for row in labelled(f.name, stored_rows(awkward, f.lines.name))]
-    return sorted(rows, key=lambda row: (row["delivered_at"], row["source_file"], row["source_line"]))
+    return sorted(rows, key=itemgetter("delivered_at", "source_file", "source_line"))
 
 
 def of_days(lines: list[dict], *days: int) -> list[dict]:
@@ -71,7 +72,8 @@ def test_every_line_reaches_exactly_one_output(spark, tmp_path, awkward, lines):
     rejected = feeder.tables.read(validation.REJECTED_LINES)
     assert_same_rows(rejected, sql_table(awkward, statement("rejected_lines")))
     place = ["feed", "source_file", "source_line"]
-    routed = feeder.tables.read(validation.ACCEPTED_LINES).select(*place).union(rejected.select(*place))
+    accepted = feeder.tables.read(validation.ACCEPTED_LINES)
+    routed = accepted.select(*place).union(rejected.select(*place))
     non_blank = (tuple(row[name] for name in place) for row in lines if row["raw_line"].strip())
     assert values(routed, *place) == sorted(non_blank)
 
