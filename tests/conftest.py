@@ -14,8 +14,6 @@ from tests.support.tables import write_tables
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "6g",
-        # No test runs long enough to repay the optimising compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
