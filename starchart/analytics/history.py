@@ -9,9 +9,13 @@ from pyspark.sql import functions as F
 
 from starchart.analytics.population import known_versions
 from starchart.functions.compare import differs
-from starchart.operators.grouping import attach, flag_repeats
+from starchart.operators.grouping import attach
 from starchart.operators.history import with_previous
 from starchart.schema import PATIENT_ATTRIBUTES, UNKNOWN_CODE
+from starchart.sources.scratch import materialize
+
+# The months that one word of the census holds; it must stay clear of a bigint's sign.
+_WORD_BITS = 60
 
 
 def versions_at_recording(facts: DataFrame, patients: DataFrame) -> DataFrame:
@@ -65,21 +69,39 @@ def versions_at_recording(facts: DataFrame, patients: DataFrame) -> DataFrame:
 
 
 def monthly_census(patients: DataFrame, first: date, last: date) -> DataFrame:
-    """The known patients of each state at midnight on the first of each month in a period."""
-    months = range(first.year * 12 + first.month - 1, last.year * 12 + last.month)
-    days = [date(month // 12, month % 12 + 1, 1) for month in months]
-    moment = F.col("census_date").cast("timestamp_ntz")
-    present = (
+    """The known patients of each state at the start of each month from ``first``'s to ``last``'s.
+
+    A version does not fan out into its months. They are the bits of a word, a patient's words are
+    merged, and only the distinct merged words are then read month by month.
+    """
+    months = 12 * (last.year - first.year) + last.month - first.month + 1
+    word_start, one = F.col("word_start"), F.lit(1).cast("bigint")
+
+    def censuses_before(time: str) -> Column:
+        day = F.expr(f"date({time} - INTERVAL 1 MICROSECOND)")
+        count = 12 * (F.year(day) - first.year) + F.month(day) - first.month + 1
+        # An open end is null, which ``least`` passes over.
+        bits = F.least(F.least(count, F.lit(months)) - word_start, F.lit(_WORD_BITS))
+        return F.call_function("shiftleft", one, F.greatest(bits, F.lit(0))) - 1
+
+    valid = censuses_before("effective_to").bitwiseAND(
+        F.bitwise_not(censuses_before("effective_from"))
+    )
+    words = (
         known_versions(patients)
-        # Versions are shuffled before they fan out into months; a patient has one per load at most.
-        .repartition("patient_id")
-        .withColumn("census_date", F.explode(F.lit([day for day in days if day >= first])))
-        .where((F.col("effective_from") <= moment) & _ends_after(F.col("effective_to"), moment))
-        .groupBy("patient_id", "census_date", "state")
-        .agg(F.bool_or(F.isnotnull("phone")).alias("has_phone"))
+        .withColumn("word_start", F.explode(F.lit(list(range(0, months, _WORD_BITS)))))
+        .withColumn("valid", valid)
+        .groupBy("patient_id", "state", word_start)
+        .agg(F.expr("bit_or(valid) AS present"), F.expr("bit_or(nvl2(phone, valid, 0)) AS phoned"))
+        .groupBy("state", word_start, "present", "phoned")
+        .count()
     )
-    return present.groupBy("census_date", "state").agg(
-        F.count("*").alias("patients"), F.count_if("has_phone").alias("reachable")
+    census_date = F.add_months(F.lit(first.replace(day=1)), word_start + F.col("bit"))
+    return (
+        words.selectExpr("*", f"explode(sequence(0, {_WORD_BITS - 1})) AS bit")
+        .where("getbit(present, bit) = 1")
+        .groupBy(census_date.alias("census_date"), "state")
+        .agg(F.expr("sum(count) AS patients"), F.expr("sum(count * getbit(phoned, bit)) reachable"))
     )
 
 
@@ -87,29 +109,26 @@ def attribute_changes(patients: DataFrame) -> DataFrame:
     """One row per attribute that a version changed, and whether the value had been there before."""
     values = F.array(*(F.col(name).cast("string") for name in PATIENT_ATTRIBUTES))
     versions = patients.select(
-        "patient_id",
-        "patient_key",
-        F.col("effective_from").alias("changed_at"),
-        values.alias("values"),
-    )
-    is_change = F.isnotnull("previous")
-    # A value was there before exactly if a first version or an earlier change had brought it in.
-    arrivals = (
-        with_previous(versions, "patient_id", "changed_at", F.col("values"), [F.col("patient_key")])
-        .select("*", F.posexplode("values").alias("index", "new_value"))
-        .withColumns({"old_value": F.get("previous", F.col("index")), "is_change": is_change})
-        .where(~F.col("is_change") | differs("old_value", "new_value"))
+        "patient_id", F.col("effective_from").alias("changed_at"), values.alias("values")
     )
-    flagged = flag_repeats(
-        arrivals, "reverted", ["patient_id", "index", "new_value"], ["changed_at", "patient_key"]
+    changes = materialize(
+        with_previous(versions, "patient_id", "changed_at", F.col("values"))
+        .where(F.isnotnull("previous"))
+        .select("*", F.posexplode(F.lit(list(PATIENT_ATTRIBUTES))).alias("index", "field_name"))
+        .selectExpr(
+            "patient_id",
+            "changed_at",
+            "field_name",
+            "previous[index] AS old_value",
+            "values[index] AS new_value",
+        )
+        .where(differs("old_value", "new_value"))
     )
-    return flagged.where("is_change").select(
-        "patient_id",
-        "changed_at",
-        F.get(F.lit(list(PATIENT_ATTRIBUTES)), F.col("index")).alias("field_name"),
-        "old_value",
-        "new_value",
-        "reverted",
+    # A value was there before exactly if an earlier change had left it.
+    departures = changes.groupBy("patient_id", "field_name", F.col("old_value").alias("new_value"))
+    first_left = departures.agg(F.min("changed_at").alias("first_left"))
+    return attach(changes, first_left, ["patient_id", "field_name", "new_value"]).selectExpr(
+        *changes.columns, "(first_left < changed_at) IS TRUE AS reverted"
     )
 
 

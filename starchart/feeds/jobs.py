@@ -35,8 +35,8 @@ def stage_rejects(spark: SparkSession, folder: str, output: str | None = None) -
     """Quarantine the bad and the repeated lines of both feeds, each with one reason."""
 
     def rejected(lines: DataFrame, feed: Feed) -> DataFrame:
-        screened = materialize(screening.screen(lines, feed.reading()).drop("doc"))
-        return screening.rejected_lines(screening.mark_duplicates(screened), feed)
+        screened = materialize(screening.screen(lines, feed.reading()).drop("doc", "line_text"))
+        return screening.rejected_among(lines, screened, feed)
 
     rejects = screening.quarantine(_per_feed(spark, folder, rejected))
     return output_store(spark, output).save("rejects", rejects)
@@ -182,9 +182,9 @@ def _per_feed(spark: SparkSession, folder: str, work: Callable[[DataFrame, Feed]
 
 def _issues(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     def rejects_and_warnings(lines: DataFrame, feed: Feed) -> tuple[DataFrame, DataFrame]:
-        parsed = materialize(screening.parse(lines, feed))
+        parsed = materialize(screening.parse(lines, feed).drop("line_text"))
         return (
-            screening.rejected_lines(screening.mark_duplicates(parsed), feed),
+            screening.rejected_among(lines, parsed, feed),
             screening.warnings(screening.staged_rows(parsed, feed), feed),
         )
 

@@ -18,6 +18,7 @@ from starchart.operators.grouping import first_per_key, flag_repeats, union_all
 from starchart.operators.numbering import interleaved_number
 from starchart.schema import LINEAGE, REJECTS
 from starchart.sources.landing import is_landing, read_landing
+from starchart.sources.scratch import materialize
 from starchart.sources.tables import read_table, spread
 
 # The verdicts on a line. The first that applies counts.
@@ -138,6 +139,16 @@ def rejected_lines(judged: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
+def rejected_among(lines: DataFrame, screened: DataFrame, feed: Feed) -> DataFrame:
+    """The ``rejected_lines`` of stored lines, given their materialized screening without the text.
+
+    Reading the text of the few rejects again is cheaper than storing that of all lines.
+    """
+    verdicts = mark_duplicates(screened).where(~has_verdict(BLANK, USABLE))
+    found = lines.join(materialize(verdicts.select(*ORIGIN, "verdict")), list(ORIGIN))
+    return rejected_lines(found.withColumn("line_text", clean_line("raw_line")), feed)
+
+
 def quarantine(rejected: Iterable[DataFrame]) -> DataFrame:
     """The rejected lines of all feeds as one table, each under a ``reject_id``."""
     reject_id = interleaved_number(["source_line", "source_file", "feed"])

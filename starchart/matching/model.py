@@ -166,8 +166,10 @@ def _stranger_chances(profiles: DataFrame) -> Chances:
 
 def _log_coincidence(strangers: Chances, population: int) -> Column:
     """The log of the chance that two strangers compare as this pair does."""
-    total = F.lit(0.0)
+    total, one_other = F.lit(0.0), 1 / max(population - 1, 1)
     for comparison in COMPARISONS:
-        same_value = (F.col(f"{comparison}_holders") - 1) / max(population - 1, 1)
-        total += F.log(F.coalesce(same_value, mixture.chance_of(comparison, strangers), F.lit(1.0)))
+        same_value = (F.col(f"{comparison}_holders") - 1) * one_other
+        chance = F.coalesce(same_value, mixture.chance_of(comparison, strangers), F.lit(1.0))
+        # No outcome may count for more than the rarest equal value does.
+        total += F.log(F.greatest(chance, F.lit(one_other)))
     return total.alias("log_coincidence")

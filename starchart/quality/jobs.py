@@ -20,7 +20,7 @@ from starchart.schema import (
     STG_PATIENT,
     Table,
 )
-from starchart.sources.scratch import materialize, scratch_scope
+from starchart.sources.scratch import scratch_scope
 from starchart.sources.store import output_store
 from starchart.sources.tables import read_draft_star, read_table, read_tables, report_table
 
@@ -103,12 +103,9 @@ def fact_repair(spark: SparkSession, folder: str, output: str | None = None) ->
     """Repair the unaudited facts: one row per allergy, on current versions, with sound keys."""
     store, star = output_store(spark, output), read_draft_star(spark, folder)
     with scratch_scope(spark):
-        kept = materialize(repair.latest_copies(star.facts))
-        contents = {
-            "repaired_fact": repair.rekey(star._replace(facts=kept)),
-            "quarantined_fact": repair.discarded_rows(star.facts, kept),
-        }
-        store.publish(store.write_all(contents))
+        kept, discarded = repair.split_copies(star.facts)
+        repaired = repair.rekey(star._replace(facts=kept))
+        store.publish(store.write_all({"repaired_fact": repaired, "quarantined_fact": discarded}))
     return store.read("repaired_fact")
 
 

@@ -9,19 +9,23 @@ from starchart.functions.compare import differs
 from starchart.operators.grouping import attach, last_per_key
 from starchart.operators.merge import current_versions
 from starchart.schema import CODE_DIMENSIONS, DIM_PATIENT, DIMENSIONS, FACT, Table
+from starchart.sources.scratch import materialize
 from starchart.sources.tables import Star
 
 
-def latest_copies(facts: DataFrame) -> DataFrame:
-    """The last loaded row of each allergy id; the other columns, in order, break ties."""
-    order = ["loaded_at", *(name for name in FACT.columns if name != "loaded_at")]
-    return last_per_key(facts.where(F.isnotnull("source_allergy_id")), FACT.natural_key, order)
+def split_copies(facts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The last loaded row of each allergy id, and all other rows with the reason for leaving them.
 
-
-def discarded_rows(facts: DataFrame, kept: DataFrame) -> DataFrame:
-    """The rows that ``latest_copies`` did not keep, each copy counted, with the reason."""
-    reason = F.when(F.isnull("source_allergy_id"), "missing id").otherwise("surplus copy")
-    return facts.exceptAll(kept).withColumn("reason", reason)
+    The other columns, in order, break ties. Rows are first stored under a number of their own, so
+    that identical copies can be told apart without meeting in one task.
+    """
+    numbered = materialize(facts.withColumn("row_id", F.monotonically_increasing_id()))
+    order = ["loaded_at", *(name for name in numbered.columns if name != "loaded_at")]
+    has_id = F.isnotnull("source_allergy_id")
+    kept = materialize(last_per_key(numbered.where(has_id), FACT.natural_key, order))
+    reason = F.when(has_id, "surplus copy").otherwise("missing id")
+    discarded = numbered.join(kept, "row_id", "left_anti").withColumn("reason", reason)
+    return kept.drop("row_id"), discarded.drop("row_id")
 
 
 def rekey(star: Star) -> DataFrame:

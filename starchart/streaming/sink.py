@@ -34,7 +34,10 @@ def apply_once(
     store: TableStore, name: str, step: BatchStep, batch: DataFrame, number: int
 ) -> None:
     """Run the step on a batch and publish its changes, unless that has been done before."""
-    if number <= store.progress(name, -1):
+    applied = store.progress(name, -1)
+    if number < applied:
+        raise RuntimeError(f"the saved progress of stream {name} is older than its tables")
+    if number == applied:
         # Spark still expects the batch to be computed, to commit any state behind it.
         batch.write.format("noop").mode("append").save()
         return

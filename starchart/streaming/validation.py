@@ -13,6 +13,7 @@ from starchart.feeds.resources import FEEDS, Feed
 from starchart.feeds.screening import BLANK, DUPLICATE, RECORD, USABLE, has_verdict, lines_of
 from starchart.operators.grouping import flag_repeats, union_all
 from starchart.schema import LINEAGE
+from starchart.session import session_settings
 from starchart.sources.scratch import materialize
 from starchart.sources.store import TableStore
 from starchart.streaming.sink import Changes, start, stored_or_empty
@@ -72,7 +73,10 @@ def start_alert_counts(
     def replace_counts(counts: DataFrame) -> Changes:
         return Changes(replace=[store.write(ALERT_COUNTS, counts)])
 
-    return start(daily_issue_counts(lines), store, ALERT_COUNTS, replace_counts, every, "complete")
+    counts = daily_issue_counts(lines)
+    # A query keeps as many state stores as there are shuffle partitions when it first starts.
+    with session_settings(lines.sparkSession, {"spark.sql.shuffle.partitions": "2"}):
+        return start(counts, store, ALERT_COUNTS, replace_counts, every, "complete")
 
 
 def daily_issue_counts(lines: DataFrame) -> DataFrame:

@@ -1,7 +1,6 @@
 """Writing small tables, and comparing results row for row."""
 
 from collections import Counter
-from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
 
@@ -89,19 +88,6 @@ def assert_same_rows(result: DataFrame, expected: list[dict] | pa.Table) -> None
     )
 
 
-@contextmanager
-def session_settings(spark, settings: dict[str, str]):
-    """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
-
-
 def _comparable(row: dict) -> str:
     rounded = {name: f"{cell:.9g}" for name, cell in row.items() if isinstance(cell, float)}
     return repr(sorted((row | rounded).items()))

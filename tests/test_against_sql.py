@@ -1,6 +1,7 @@
 """Each job that has a statement in SQL must return exactly its rows, on every kind of input."""
 
 import re
+from datetime import date
 
 import pytest
 
@@ -22,3 +23,9 @@ def test_quarantine_holds_the_rejected_lines_under_unique_ids(spark, folder):
     rejects = JOBS["stage_rejects"](spark, folder)
     assert_same_rows(rejects.drop("reject_id"), sql_table(folder, statement("rejected_lines")))
     assert rejects.select("reject_id").dropna().distinct().count() == rejects.count()
+
+
+def test_the_census_also_covers_a_period_of_decades(spark, awkward):
+    query = statement("patient_census_by_month").replace("2022-01-01", "1999-11-01")
+    census = JOBS["patient_census_by_month"](spark, awkward, first=date(1999, 11, 1))
+    assert_same_rows(census, sql_table(awkward, query))

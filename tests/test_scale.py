@@ -14,7 +14,8 @@ from starchart.feeds.resources import ALLERGIES
 from starchart.operators.grouping import attach, flag_repeats
 from starchart.operators.merge import merge_touched, merge_versions, upsert
 from starchart.operators.pairing import tiled_join, with_group_size
-from tests.support.tables import session_settings, values
+from starchart.session import session_settings
+from tests.support.tables import values
 
 # Thresholds scaled down so far that small test data counts as large.
 AS_IF_LARGE = {

@@ -11,18 +11,13 @@ from starchart.plans import jobs
 from starchart.plans.export import export_star, import_star, read_exported_star
 from starchart.plans.warehouse import Warehouse
 from starchart.schema import STAR_TABLES
+from starchart.session import session_settings
 from starchart.sources.jdbc import Database, embedded_database
 from starchart.sources.ndjson import non_blank_lines, number_lines, scan_files
 from starchart.sources.scratch import materialize, scratch_scope
 from starchart.sources.store import TableStore
 from starchart.sources.tables import read_star
-from tests.support.tables import (
-    assert_same_rows,
-    session_settings,
-    stored_rows,
-    values,
-    write_tables,
-)
+from tests.support.tables import assert_same_rows, stored_rows, values, write_tables
 
 
 def read_lines(spark, path):
