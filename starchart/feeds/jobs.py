@@ -44,7 +44,8 @@ def stage_rejects(spark: SparkSession, folder: str, output: str | None = None) -
 
 def stage_warnings(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Flag the watched fields that are missing or invalid in records that still load."""
-    found = (screening.warnings(_staged(spark, folder, feed), feed) for feed in FEEDS)
+    watched = (feed.reading_watched() for feed in FEEDS)
+    found = (screening.warnings(_staged(spark, folder, feed), feed) for feed in watched)
     return output_store(spark, output).save("warnings", union_all(found))
 
 
@@ -182,6 +183,7 @@ def _per_feed(spark: SparkSession, folder: str, work: Callable[[DataFrame, Feed]
 
 def _issues(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     def rejects_and_warnings(lines: DataFrame, feed: Feed) -> tuple[DataFrame, DataFrame]:
+        feed = feed.reading_watched()
         parsed = materialize(screening.parse(lines, feed).drop("line_text"))
         return (
             screening.rejected_among(lines, parsed, feed),

@@ -31,7 +31,7 @@ from starchart.sources.scratch import materialize
 def reconciliation(lines: DataFrame, feed: Feed) -> DataFrame:
     """For each delivered file, how many of its lines met each fate."""
     judged = materialize(
-        parse(lines, feed).select(
+        parse(lines, feed.reading_watched()).select(
             *ORIGIN, "record_id", "verdict", (F.size(missing_fields(feed)) > 0).alias("has_gaps")
         )
     )
@@ -68,7 +68,7 @@ def duplicate_conflicts(lines: DataFrame, feed: Feed) -> DataFrame:
     variants = (
         parse(lines, feed)
         .where(has_verdict(USABLE))
-        .groupBy(*RECORD, *feed.attribute_names)
+        .groupBy(*RECORD, *feed.attributes)
         .agg(F.count("*").alias("lines"), F.min(F.struct(*LINEAGE)).alias("first"))
     )
     records = variants.groupBy(*RECORD).agg(

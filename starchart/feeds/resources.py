@@ -1,10 +1,13 @@
-"""The FHIR resources ``Patient`` and ``AllergyIntolerance``, and how each becomes a flat row."""
+"""The FHIR resources ``Patient`` and ``AllergyIntolerance``, and how each becomes a flat row.
+
+Of every list, staging keeps the first item, even where a later one would say more.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
-from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,7 +17,6 @@ from starchart.functions.text import clean, clean_joined, clean_lower, first_non
 from starchart.functions.vocabulary import Vocabulary
 from starchart.schema import (
     ALLERGY_FEED,
-    LINEAGE,
     PATIENT_FEED,
     STG_ALLERGY,
     STG_PATIENT,
@@ -29,6 +31,13 @@ CATEGORIES = Vocabulary(
 )
 
 
+class Attribute(NamedTuple):
+    """A staging column: the top-level field that it comes from, and how it is made of that."""
+
+    field: str
+    derive: Callable[[Column], Column]
+
+
 @dataclass(frozen=True, eq=False)
 class Feed:
     """One kind of feed.
@@ -38,7 +47,7 @@ class Feed:
         resource_type: The ``resourceType`` that its documents must have.
         fields: The top-level fields read besides ``resourceType`` and ``id``, with their types.
             Dates are text here, so that a bad date is a warning and not a reject.
-        attributes: Builds the cleansed staging columns from a decoded document.
+        attributes: The staging columns that describe a record, by name.
         watched: The attributes whose absence is worth a warning, in the order they are reported.
         lines: The table that retains the delivered lines.
         staging: The table that accepted records are staged in.
@@ -47,69 +56,60 @@ class Feed:
     name: str
     resource_type: str
     fields: Mapping[str, str]
-    attributes: Callable[[Column], dict[str, Column]]
+    attributes: Mapping[str, Attribute]
     watched: tuple[str, ...]
     lines: Table
     staging: Table
 
-    @property
-    def attribute_names(self) -> list[str]:
-        """The staging columns that describe the record, which excludes its id and its lineage."""
-        others = (self.staging.primary_key, *LINEAGE)
-        return [name for name in self.staging.columns if name not in others]
-
     def reading(self, *fields: str) -> Feed:
-        """This feed with only some fields decoded, which saves the parser work."""
-        return replace(self, fields={name: self.fields[name] for name in fields})
-
-
-def patient_attributes(doc: Column) -> dict[str, Column]:
-    """A patient's first name, first address and first phone, even where those are blank."""
-    name, address = F.get(doc["name"], 0), F.get(doc["address"], 0)
-    phones = F.filter(doc["telecom"], lambda contact: contact["system"] == "phone")
-    name_parts = F.concat_ws(" ", clean_joined(name["given"]), clean(name["family"]))
-    return {
-        "full_name": F.nullif(name_parts, F.lit("")),
-        "gender": F.coalesce(clean_lower(doc["gender"]), F.lit(UNKNOWN_LABEL)),
-        "birth_date": parse_date(doc["birthDate"]),
-        "address_line": clean_joined(address["line"]),
-        "city": clean(address["city"]),
-        "state": clean(address["state"]),
-        "postal_code": clean(address["postalCode"]),
-        "country": clean(address["country"]),
-        "phone": clean(F.get(phones, 0)["value"]),
-    }
-
-
-def allergy_attributes(doc: Column, categories: Vocabulary) -> dict[str, Column]:
-    """An allergy's first category, first coding and first reaction."""
-    allergen, reaction = F.get(doc["code"]["coding"], 0), F.get(doc["reaction"], 0)
-    return {
-        "patient_id": referenced_id(doc["patient"]),
-        "allergy_type": clean(doc["type"]),
-        "category": categories.conform(first_non_blank(doc["category"])),
-        "criticality": clean(doc["criticality"]),
-        "allergen_system": clean(allergen["system"]),
-        "allergen_code": clean(allergen["code"]),
-        "allergen_display": F.coalesce(clean(allergen["display"]), clean(doc["code"]["text"])),
-        **manifestation_attributes(F.get(reaction["manifestation"], 0)),
-        "severity": clean_lower(reaction["severity"]),
-        "recorded_date": parse_timestamp(doc["recordedDate"]),
-    }
-
-
-def manifestation_attributes(manifestation: Column) -> dict[str, Column]:
-    """Code and display of a manifestation's first coding; its free text is not a substitute."""
-    coding = F.get(manifestation["coding"], 0)
-    return {"reaction_code": clean(coding["code"]), "reaction_display": clean(coding["display"])}
-
-
-def referenced_id(reference: Column) -> Column:
-    """What follows the last slash of a FHIR reference, possibly nothing; null without a slash."""
-    target = reference["reference"]
+        """This feed with only some fields and their attributes, which saves the parser work."""
+        attributes = {name: one for name, one in self.attributes.items() if one.field in fields}
+        types = {name: self.fields[name] for name in fields}
+        return replace(self, fields=types, attributes=attributes)
+
+    def reading_watched(self) -> Feed:
+        """This feed with just enough fields to find its warnings."""
+        return self.reading(*(self.attributes[name].field for name in self.watched))
+
+
+def first(items: Column) -> Column:
+    """The first item of a list, null if it is empty."""
+    return F.get(items, 0)
+
+
+def coded(concept: Column, part: str) -> Column:
+    """The cleaned system, code or display of a concept's first coding."""
+    return clean(first(concept["coding"])[part])
+
+
+def _full_name(names: Column) -> Column:
+    given, family = clean_joined(first(names)["given"]), clean(first(names)["family"])
+    return F.nullif(F.concat_ws(" ", given, family), F.lit(""))
+
+
+def _gender(gender: Column) -> Column:
+    return F.coalesce(clean_lower(gender), F.lit(UNKNOWN_LABEL))
+
+
+def _phone(contacts: Column) -> Column:
+    phones = F.filter(contacts, lambda contact: contact["system"] == "phone")
+    return clean(first(phones)["value"])
+
+
+def _referenced_id(patient: Column) -> Column:
+    """What follows the last slash, possibly nothing; null without a slash."""
+    target = patient["reference"]
     return F.when(target.contains("/"), F.substring_index(strip(target), "/", -1))
 
 
+def _allergen_display(concept: Column) -> Column:
+    return F.coalesce(coded(concept, "display"), clean(concept["text"]))
+
+
+def _symptom(reactions: Column) -> Column:
+    return first(first(reactions)["manifestation"])
+
+
 PATIENTS = Feed(
     name="patient",
     resource_type="Patient",
@@ -121,7 +121,17 @@ PATIENTS = Feed(
         "address": """array<struct<
             line array<string>, city string, state string, postalCode string, country string>>""",
     },
-    attributes=patient_attributes,
+    attributes={
+        "full_name": Attribute("name", _full_name),
+        "gender": Attribute("gender", _gender),
+        "birth_date": Attribute("birthDate", parse_date),
+        "address_line": Attribute("address", lambda places: clean_joined(first(places)["line"])),
+        "city": Attribute("address", lambda places: clean(first(places)["city"])),
+        "state": Attribute("address", lambda places: clean(first(places)["state"])),
+        "postal_code": Attribute("address", lambda places: clean(first(places)["postalCode"])),
+        "country": Attribute("address", lambda places: clean(first(places)["country"])),
+        "phone": Attribute("telecom", _phone),
+    },
     watched=("postal_code", "birth_date", "city", "phone"),
     lines=PATIENT_FEED,
     staging=STG_PATIENT,
@@ -145,7 +155,19 @@ def allergy_feed(categories: Vocabulary = CATEGORIES) -> Feed:
                 severity string,
                 manifestation array<struct<coding array<struct<code string, display string>>>>>>""",
         },
-        attributes=partial(allergy_attributes, categories=categories),
+        attributes={
+            "patient_id": Attribute("patient", _referenced_id),
+            "allergy_type": Attribute("type", clean),
+            "category": Attribute("category", lambda raw: categories.conform(first_non_blank(raw))),
+            "criticality": Attribute("criticality", clean),
+            "allergen_system": Attribute("code", lambda concept: coded(concept, "system")),
+            "allergen_code": Attribute("code", lambda concept: coded(concept, "code")),
+            "allergen_display": Attribute("code", _allergen_display),
+            "reaction_code": Attribute("reaction", lambda raw: coded(_symptom(raw), "code")),
+            "reaction_display": Attribute("reaction", lambda raw: coded(_symptom(raw), "display")),
+            "severity": Attribute("reaction", lambda raw: clean_lower(first(raw)["severity"])),
+            "recorded_date": Attribute("recordedDate", parse_timestamp),
+        },
         watched=("category", "recorded_date", "criticality", "allergen_code"),
         lines=ALLERGY_FEED,
         staging=STG_ALLERGY,

@@ -81,7 +81,8 @@ def screen(lines: DataFrame, feed: Feed) -> DataFrame:
 
 def flatten(screened: DataFrame, feed: Feed) -> DataFrame:
     """Replace ``doc`` with the feed's cleansed attributes."""
-    return screened.withColumns(feed.attributes(F.col("doc"))).drop("doc")
+    derived = {name: one.derive(F.col(f"doc.{one.field}")) for name, one in feed.attributes.items()}
+    return screened.withColumns(derived).drop("doc")
 
 
 def parse(lines: DataFrame, feed: Feed) -> DataFrame:
@@ -100,9 +101,8 @@ def accepted(screened: DataFrame, *columns: Column | str) -> DataFrame:
 
 def staged_rows(parsed: DataFrame, feed: Feed) -> DataFrame:
     """The accepted records in the shape of the feed's staging table, plus ``delivered_at``."""
-    records = accepted(parsed, *feed.attribute_names)
-    named = records.withColumnRenamed("record_id", feed.staging.primary_key)
-    return named.select(*feed.staging.columns, "delivered_at")
+    records = accepted(parsed, *feed.attributes)
+    return records.selectExpr(f"record_id AS {feed.staging.primary_key}", *feed.attributes, *ORIGIN)
 
 
 def mark_duplicates(screened: DataFrame) -> DataFrame:

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starchart.feeds.resources import ALLERGIES, PATIENTS, manifestation_attributes, referenced_id
-from starchart.feeds.screening import ORIGIN, USABLE, accepted, has_verdict, screen
+from starchart.feeds.resources import ALLERGIES, PATIENTS, coded
+from starchart.feeds.screening import ORIGIN, USABLE, accepted, has_verdict, parse, screen
 from starchart.functions.compare import changed_fields
 from starchart.functions.temporal import latest_first
 from starchart.functions.text import clean_lower
@@ -45,10 +45,7 @@ def patient_arrivals(patient_lines: DataFrame) -> DataFrame:
 
 def late_patients(patient_lines: DataFrame, allergy_lines: DataFrame) -> DataFrame:
     """The patients who came after their allergies or never, and how many of those were resent."""
-    references = accepted(
-        screen(allergy_lines, ALLERGIES.reading("patient")),
-        referenced_id(F.col("doc.patient")).alias("patient_id"),
-    )
+    references = accepted(parse(allergy_lines, ALLERGIES.reading("patient")), "patient_id")
     spans = (
         references.where(F.isnotnull("patient_id"))
         .groupBy("patient_id", "record_id")
@@ -83,11 +80,11 @@ def all_reactions(allergy_lines: DataFrame) -> DataFrame:
         .select("allergy_id", F.posexplode("reaction").alias("reaction_index", "entry"))
         .select("*", F.posexplode_outer("entry.manifestation").alias("index", "manifestation"))
     )
-    coding = manifestation_attributes(F.col("manifestation"))
     return manifestations.select(
         "allergy_id",
         (F.col("reaction_index") + 1).alias("reaction_no"),
         F.zeroifnull(F.col("index") + 1).alias("manifestation_no"),
         clean_lower("entry.severity").alias("severity"),
-        *(value.alias(name) for name, value in coding.items()),
+        coded(F.col("manifestation"), "code").alias("reaction_code"),
+        coded(F.col("manifestation"), "display").alias("reaction_display"),
     )

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starchart.feeds.resources import ALLERGIES, PATIENTS, referenced_id
-from starchart.feeds.screening import USABLE, has_verdict, lines_of, screen, tagged
+from starchart.feeds.resources import ALLERGIES, PATIENTS
+from starchart.feeds.screening import USABLE, has_verdict, lines_of, parse, tagged
 from starchart.feeds.timelines import patient_arrivals
 from starchart.schema import LINEAGE
 from starchart.sources.store import TableStore
@@ -56,12 +56,12 @@ def match_batch(store: TableStore, grace: timedelta, batch: DataFrame) -> Change
     arrivals, clock = store.write_all(state)
 
     sent = (
-        screen(lines_of(batch, ALLERGIES), ALLERGIES.reading("patient"))
+        parse(lines_of(batch, ALLERGIES), ALLERGIES.reading("patient"))
         .where(has_verdict(USABLE))
         .select(
             *LINEAGE,
             F.col("record_id").alias("allergy_id"),
-            referenced_id(F.col("doc.patient")).alias("patient_id"),
+            "patient_id",
             (F.col("delivered_at") + F.lit(grace)).alias("deadline"),
         )
         .where(F.isnotnull("patient_id"))

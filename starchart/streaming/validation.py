@@ -93,7 +93,7 @@ def daily_issue_counts(lines: DataFrame) -> DataFrame:
         )
 
     return (
-        union_all(map(issues, FEEDS))
+        union_all(issues(feed.reading_watched()) for feed in FEEDS)
         .groupBy("feed", "window_start")
         .agg(
             F.count("*").alias("line_count"),

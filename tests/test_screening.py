@@ -178,7 +178,7 @@ def test_slightly_broken_lines_are_restaged_as_they_were_meant(spark, tmp_path):
         ("p6", "restaged", "several documents"),
         ("p7", "restaged", "single quotes"),
     ]
-    columns = PATIENTS.attribute_names
+    columns = PATIENTS.attributes
     restaged = TableStore(spark, str(tmp_path / "out")).read("repaired_stg_patient")
     assert values(restaged, *columns) == values(parsed(spark, PATIENTS, meant), *columns)
 
