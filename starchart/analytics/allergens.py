@@ -17,7 +17,7 @@ from starchart.functions.sketches import distinct_sketch
 from starchart.operators.grouping import attach
 from starchart.operators.itemsets import frequent_itemsets
 from starchart.operators.pairing import shared_pairs
-from starchart.sources.scratch import materialize
+from starchart.scratch import materialize
 from starchart.sources.tables import Star
 
 

@@ -12,7 +12,7 @@ from starchart.functions.compare import differs
 from starchart.operators.grouping import attach
 from starchart.operators.history import with_previous
 from starchart.schema import PATIENT_ATTRIBUTES, UNKNOWN_CODE
-from starchart.sources.scratch import materialize
+from starchart.scratch import materialize
 
 # The months that one word of the census holds; it must stay clear of a bigint's sign.
 _WORD_BITS = 60

@@ -16,7 +16,6 @@ from starchart.catalog import JOBS
 from starchart.errors import NotLoadedError
 from starchart.feeds.resources import CATEGORIES, FEEDS
 from starchart.feeds.screening import lines_of
-from starchart.functions.temporal import as_utc
 from starchart.functions.vocabulary import Vocabulary
 from starchart.plans.dimensions import load_dimensions
 from starchart.plans.export import export_star, import_star
@@ -27,11 +26,11 @@ from starchart.plans.staging import load_staging
 from starchart.plans.views import star_status
 from starchart.plans.warehouse import Warehouse
 from starchart.schema import QUALITY_REPORTS, STAR_TABLES
+from starchart.scratch import scratch_scope
 from starchart.session import build_session
 from starchart.sources.deliveries import Delivery, find_deliveries
 from starchart.sources.jdbc import Database
 from starchart.sources.landing import land_delivery, stream_landing
-from starchart.sources.scratch import scratch_scope
 from starchart.sources.store import TableStore
 from starchart.streaming import orphans, records, validation
 from starchart.streaming.warehouse import start_warehouse_load
@@ -170,7 +169,7 @@ def run(spark: SparkSession, options: argparse.Namespace) -> None:
 def _deliveries(spark: SparkSession, options: argparse.Namespace) -> list[Delivery]:
     if options.drop:
         return find_deliveries(spark, options.drop)
-    return [Delivery(as_utc(options.load_time), *options.feeds)]
+    return [Delivery(options.load_time, *options.feeds)]
 
 
 def _categories(options: argparse.Namespace) -> Vocabulary:

@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starchart.feeds.resources import FEEDS
+from starchart.files import Files
 from starchart.schema import LINEAGE
 from starchart.sources.deliveries import run_label_of
-from starchart.sources.files import Files
 
 SUMMARY, CRITICAL, NON_CRITICAL = LEVELS = ("summary", "critical", "non-critical")
 

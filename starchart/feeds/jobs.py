@@ -16,8 +16,8 @@ from starchart.feeds.screening import read_feed
 from starchart.functions.vocabulary import Vocabulary
 from starchart.operators.grouping import union_all
 from starchart.operators.numbering import number_in_order
+from starchart.scratch import materialize
 from starchart.session import concurrently, map_concurrently
-from starchart.sources.scratch import materialize
 from starchart.sources.store import output_store
 
 

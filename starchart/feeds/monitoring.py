@@ -25,7 +25,7 @@ from starchart.feeds.screening import (
 from starchart.functions.text import clean
 from starchart.operators.grouping import aggregate_rows, attach
 from starchart.schema import LINEAGE
-from starchart.sources.scratch import materialize
+from starchart.scratch import materialize
 
 
 def reconciliation(lines: DataFrame, feed: Feed) -> DataFrame:

@@ -26,7 +26,7 @@ from starchart.functions.json_repair import MENDS, split_documents
 from starchart.operators.decoding import evaluate_once, is_json
 from starchart.operators.grouping import attach, first_per_key
 from starchart.schema import LINEAGE
-from starchart.sources.scratch import materialize
+from starchart.scratch import materialize
 
 # A document that has these is taken to be complete even though its last brace is missing.
 ESSENTIAL_FIELDS = {

@@ -17,8 +17,8 @@ from starchart.operators.decoding import decode_json
 from starchart.operators.grouping import first_per_key, flag_repeats, union_all
 from starchart.operators.numbering import interleaved_number
 from starchart.schema import LINEAGE, REJECTS
+from starchart.scratch import materialize
 from starchart.sources.landing import is_landing, read_landing
-from starchart.sources.scratch import materialize
 from starchart.sources.tables import read_table, spread
 
 # The verdicts on a line. The first that applies counts.
@@ -108,13 +108,16 @@ def staged_rows(parsed: DataFrame, feed: Feed) -> DataFrame:
 def mark_duplicates(screened: DataFrame) -> DataFrame:
     """Give the verdict ``DUPLICATE`` to the usable lines that are not accepted.
 
-    ``screened`` is read three times, so pass a materialized frame.
+    ``screened`` is read twice, so pass a materialized frame.
     """
-    usable = flag_repeats(screened.where(has_verdict(USABLE)), "_repeat", RECORD, LINEAGE)
-    verdict = F.when(F.col("_repeat"), DUPLICATE).otherwise(USABLE)
-    return screened.where(~has_verdict(USABLE)).unionByName(
-        usable.withColumn("verdict", verdict).drop("_repeat")
-    )
+    flagged = flag_repeats(screened, "is_repeat", RECORD, LINEAGE, among=has_verdict(USABLE))
+    return reject_repeats(flagged)
+
+
+def reject_repeats(flagged: DataFrame) -> DataFrame:
+    """Turn the flag ``is_repeat`` into the verdict ``DUPLICATE``."""
+    verdict = F.when(F.col("is_repeat"), DUPLICATE).otherwise(F.col("verdict"))
+    return flagged.withColumn("verdict", verdict).drop("is_repeat")
 
 
 def reason(feed: Feed) -> Column:

@@ -10,7 +10,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starchart.sources.scratch import materialize, new_folder
+from starchart.scratch import materialize, new_folder
 
 # The precision of the normal prior on each weight: a value seen once moves a score only a little.
 _PRIOR_PRECISION = 0.5

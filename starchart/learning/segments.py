@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starchart.analytics.population import allergen_baskets
-from starchart.sources.scratch import materialize
+from starchart.scratch import materialize
 from starchart.sources.tables import Star
 
 

@@ -27,8 +27,8 @@ from starchart.operators.components import star_edges
 from starchart.operators.edit_distance import close_records
 from starchart.operators.grouping import union_all
 from starchart.operators.pairing import with_group_size
+from starchart.scratch import materialize
 from starchart.session import concurrently
-from starchart.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 

@@ -10,7 +10,7 @@ from starchart.functions.text import digits
 from starchart.operators.components import connected_components, star_edges
 from starchart.operators.edit_distance import close_records
 from starchart.operators.grouping import attach
-from starchart.sources.scratch import materialize
+from starchart.scratch import materialize
 
 
 def similar_names(patients: DataFrame, max_edits: int = 2) -> DataFrame:

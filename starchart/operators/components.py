@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starchart.operators.grouping import attach
-from starchart.sources.scratch import materialize
+from starchart.scratch import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -42,6 +42,4 @@ def dangling_keys(rows: DataFrame, parent: DataFrame, key: str, *figures: Column
     The rows are reduced to one per value before the join, so a popular value is no hot spot.
     """
     used = rows.where(F.isnotnull(key)).groupBy(key).agg(*figures)
-    present = parent.select(key, F.lit(True).alias("_present")).distinct()
-    # Spark would move an anti join below the aggregate; an outer join stays above it.
-    return used.join(present, key, "left").where(F.isnull("_present")).drop("_present")
+    return used.join(parent.select(key).distinct(), key, "left_anti")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from starchart.operators.grouping import attach, union_all
 from starchart.operators.pairing import tiled_join
-from starchart.sources.scratch import materialize
+from starchart.scratch import materialize
 
 
 def close_records(

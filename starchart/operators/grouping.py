@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starchart.sources.scratch import materialize
+from starchart.scratch import materialize
 
 SortKeys = Sequence[Column | str]
 
@@ -42,21 +42,27 @@ def attach(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "
 
 
 def flag_repeats(
-    rows: DataFrame, name: str, keys: Sequence[str], order_by: Sequence[str]
+    rows: DataFrame,
+    name: str,
+    keys: Sequence[str],
+    order_by: Sequence[str],
+    among: Column | None = None,
 ) -> DataFrame:
     """Add a flag that is true for every row of a key but the first; ``order_by`` has no ties.
 
-    Only the keys that do repeat are joined back. They are materialized first, so that the planner
-    sees their size and leaves wide rows unshuffled if it can. ``rows`` is read twice.
+    Rows that fail the condition ``among`` neither repeat nor come first. Only the keys that do
+    repeat are joined back. They are materialized, so that the planner sees their size and leaves
+    wide rows unshuffled if it can. ``rows`` is read twice.
     """
-    position = F.struct(*order_by)
+    position, counts = F.struct(*order_by), F.lit(True) if among is None else among
     repeated = materialize(
-        rows.groupBy(*keys)
+        rows.where(counts)
+        .groupBy(*keys)
         .agg(F.min(position).alias("_first"), F.count("*").alias("_copies"))
         .where("_copies > 1")
         .drop("_copies")
     )
-    is_repeat = F.coalesce(position != F.col("_first"), F.lit(False))
+    is_repeat = F.coalesce(counts & (position != F.col("_first")), F.lit(False))
     return attach(rows, repeated, keys).withColumn(name, is_repeat).drop("_first")
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starchart.operators.grouping import union_all
-from starchart.sources.scratch import materialize
+from starchart.scratch import materialize
 
 
 def frequent_itemsets(baskets: DataFrame, column: str, min_baskets: int) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starchart.sources.scratch import materialize
+from starchart.scratch import materialize
 
 PLACE = "_place"
 

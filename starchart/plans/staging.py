@@ -23,10 +23,10 @@ from starchart.functions.vocabulary import Vocabulary
 from starchart.operators.grouping import union_all
 from starchart.plans.warehouse import Warehouse
 from starchart.schema import REJECTS, WARNINGS
+from starchart.scratch import scratch_scope
 from starchart.session import concurrently, map_concurrently
 from starchart.sources.deliveries import Delivery, run_label
 from starchart.sources.ndjson import number_lines, require_paths, scan_files
-from starchart.sources.scratch import scratch_scope
 from starchart.sources.store import Draft
 
 log = logging.getLogger(__name__)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starchart.files import Files
 from starchart.functions.temporal import as_utc
 from starchart.schema import (
     AUDIT_TABLES,
@@ -19,10 +20,9 @@ from starchart.schema import (
     STAR_TABLES,
     Table,
 )
+from starchart.scratch import new_folder
 from starchart.session import map_concurrently
 from starchart.sources.deliveries import run_label, run_label_of
-from starchart.sources.files import Files
-from starchart.sources.scratch import new_folder
 from starchart.sources.store import Draft, TableStore
 from starchart.sources.tables import Star, plain_path, report_table
 

@@ -20,7 +20,7 @@ from starchart.schema import (
     STG_PATIENT,
     Table,
 )
-from starchart.sources.scratch import scratch_scope
+from starchart.scratch import scratch_scope
 from starchart.sources.store import output_store
 from starchart.sources.tables import read_draft_star, read_table, read_tables, report_table
 

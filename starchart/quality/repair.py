@@ -9,7 +9,7 @@ from starchart.functions.compare import differs
 from starchart.operators.grouping import attach, last_per_key
 from starchart.operators.merge import current_versions
 from starchart.schema import CODE_DIMENSIONS, DIM_PATIENT, DIMENSIONS, FACT, Table
-from starchart.sources.scratch import materialize
+from starchart.scratch import materialize
 from starchart.sources.tables import Star
 
 

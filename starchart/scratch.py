@@ -15,7 +15,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starchart.sources.files import write_parquet
+from starchart.files import write_parquet
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 

@@ -8,8 +8,8 @@ from datetime import datetime
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from starchart.files import Files
 from starchart.functions.temporal import as_utc
-from starchart.sources.files import Files
 
 
 @dataclass(frozen=True, order=True)
@@ -26,6 +26,9 @@ class Delivery:
     patients: str
     allergies: str
 
+    def __post_init__(self) -> None:
+        object.__setattr__(self, "load_time", as_utc(self.load_time))
+
 
 def run_label(load_time: datetime) -> str:
     """The name of a run: its load time in ISO 8601 basic form, such as ``20250113T031100``."""
@@ -48,7 +51,7 @@ def find_deliveries(spark: SparkSession, drop_folder: str) -> list[Delivery]:
         raise FileNotFoundError(f"no such drop folder: {drop_folder}")
     return sorted(
         Delivery(
-            as_utc(datetime.fromisoformat(name)),
+            datetime.fromisoformat(name),
             f"{drop_folder}/{name}/patient",
             f"{drop_folder}/{name}/allergy",
         )

@@ -11,13 +11,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starchart.files import Files, write_parquet
 from starchart.functions.temporal import timestamp_literal
 from starchart.operators.grouping import union_all
 from starchart.schema import LANDED_LINES
+from starchart.scratch import scratch_scope
 from starchart.sources.deliveries import Delivery, run_label
-from starchart.sources.files import Files, write_parquet
 from starchart.sources.ndjson import number_lines, scan_files
-from starchart.sources.scratch import scratch_scope
 
 
 def is_landing(spark: SparkSession, folder: str) -> bool:

@@ -16,10 +16,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starchart.files import Files
 from starchart.functions.text import clean_line
 from starchart.operators.numbering import PLACE, slice_offsets
-from starchart.sources.files import Files
-from starchart.sources.scratch import materialize
+from starchart.scratch import materialize
 
 
 def require_paths(spark: SparkSession, *paths: str) -> None:

@@ -19,9 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from starchart.errors import NotLoadedError
+from starchart.files import Files, write_parquet
+from starchart.scratch import new_folder
 from starchart.session import map_concurrently
-from starchart.sources.files import Files, write_parquet
-from starchart.sources.scratch import new_folder
 
 MANIFESTS = "_manifests"
 

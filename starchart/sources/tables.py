@@ -35,7 +35,11 @@ class Star(NamedTuple):
         return self.allergens, self.reactions, self.severities
 
     def events(self) -> DataFrame:
-        """Each fact beside the dimension rows it points at, with nulls where there is none."""
+        """Each fact beside the dimension rows it points at, with nulls where there is none.
+
+        The facts stay on the left of plain equi-joins and nothing is hinted. So the planner
+        broadcasts the dimensions that it finds small, and splits a hot key in the others.
+        """
         events = self.facts
         for table, dimension in zip(DIMENSIONS, self):
             events = events.join(dimension, table.primary_key, "left")

@@ -17,7 +17,7 @@ from starchart.feeds.screening import USABLE, has_verdict, lines_of, parse, stag
 from starchart.feeds.timelines import patient_history
 from starchart.functions.temporal import latest_first
 from starchart.schema import ALLERGY_ATTRIBUTES, LINEAGE
-from starchart.sources.scratch import materialize
+from starchart.scratch import materialize
 from starchart.sources.store import TableStore
 from starchart.streaming.sink import Changes, start, stored_or_empty
 

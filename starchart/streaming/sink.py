@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from starchart.sources.scratch import scratch_scope
+from starchart.scratch import scratch_scope
 from starchart.sources.store import Draft, TableStore
 
 

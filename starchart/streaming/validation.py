@@ -10,11 +10,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starchart.feeds import screening
 from starchart.feeds.resources import FEEDS, Feed
-from starchart.feeds.screening import BLANK, DUPLICATE, RECORD, USABLE, has_verdict, lines_of
+from starchart.feeds.screening import BLANK, RECORD, USABLE, has_verdict, lines_of
 from starchart.operators.grouping import flag_repeats, union_all
 from starchart.schema import LINEAGE
+from starchart.scratch import materialize
 from starchart.session import session_settings
-from starchart.sources.scratch import materialize
 from starchart.sources.store import TableStore
 from starchart.streaming.sink import Changes, start, stored_or_empty
 
@@ -38,10 +38,8 @@ def route_lines(store: TableStore, batch: DataFrame) -> Changes:
     parts = (screening.screen(lines_of(batch, feed), feed.reading()) for feed in FEEDS)
     screened = materialize(union_all(parts).drop("doc"))
     usable = screened.where(has_verdict(USABLE))
-    repeats = _repeats(usable, stored_or_empty(store, ACCEPTED_LINES, usable))
-    judged = screened.join(materialize(repeats), ["feed", *LINEAGE], "left").withColumn(
-        "verdict", F.when(F.col("is_repeat"), DUPLICATE).otherwise(F.col("verdict"))
-    )
+    repeats = materialize(_repeats(usable, stored_or_empty(store, ACCEPTED_LINES, usable)))
+    judged = screening.reject_repeats(screened.join(repeats, ["feed", *LINEAGE], "left"))
     accepted = judged.where(has_verdict(USABLE)).withColumnRenamed("line_text", "raw_line")
     rejected = (screening.rejected_lines(lines_of(judged, feed), feed) for feed in FEEDS)
     outputs = {ACCEPTED_LINES: accepted.drop("verdict"), REJECTED_LINES: union_all(rejected)}

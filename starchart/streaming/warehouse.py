@@ -15,8 +15,8 @@ from starchart.functions.vocabulary import Vocabulary
 from starchart.plans.load import complete_run
 from starchart.plans.staging import in_passes, prepare_parsed
 from starchart.plans.warehouse import Warehouse
+from starchart.scratch import materialize
 from starchart.session import concurrently
-from starchart.sources.scratch import materialize
 from starchart.streaming.sink import Changes, start
 
 

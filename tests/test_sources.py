@@ -3,6 +3,7 @@
 import gzip
 from datetime import date, datetime
 from pathlib import Path
+from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
@@ -11,10 +12,10 @@ from starchart.plans import jobs
 from starchart.plans.export import export_star, import_star, read_exported_star
 from starchart.plans.warehouse import Warehouse
 from starchart.schema import STAR_TABLES
+from starchart.scratch import materialize, new_folder, scratch_scope
 from starchart.session import session_settings
 from starchart.sources.jdbc import Database, embedded_database
 from starchart.sources.ndjson import non_blank_lines, number_lines, scan_files
-from starchart.sources.scratch import materialize, scratch_scope
 from starchart.sources.store import TableStore
 from starchart.sources.tables import read_star
 from tests.support.tables import assert_same_rows, stored_rows, values, write_tables
@@ -109,6 +110,17 @@ def test_a_scratch_scope_removes_only_what_was_materialized_in_it(spark):
     assert outside.exists() and not inside.exists()
 
 
+def test_a_cluster_gets_scratch_space_only_from_its_settings():
+    def cluster_session(settings):
+        context = SimpleNamespace(master="yarn", applicationId="app", getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf=settings, sparkContext=context)
+
+    shared = cluster_session({"spark.checkpoint.dir": "hdfs:///shared/"})
+    assert new_folder(shared, "rows").startswith("hdfs:///shared/app/rows-")
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        new_folder(cluster_session({}), "rows")
+
+
 def test_the_export_is_an_exact_round_trip_and_replaces(spark, awkward, tmp_path):
     extremes = {
         "patient_key": 2**62,
