@@ -129,8 +129,8 @@ def merge_touched(
     """Apply a merge to a table, sparing it the shuffle where the batch is a small part of it.
 
     If the batch is small enough, a broadcast of its keys picks out the rows that it may touch. Only
-    those are merged, and the others are copied through. The merge must then be given ``last_key``,
-    since it does not see the whole table. A larger batch is merged with all rows.
+    those are merged, and the others are copied through. A merge that hands out keys must be given
+    ``last_key``, since it may not see the whole table. A larger batch is merged with all rows.
     """
     if batch_rows > min(MAX_BROADCAST_KEYS, table_rows // 10):
         return merge(table)
@@ -139,7 +139,8 @@ def merge_touched(
     touched, untouched = (
         table.join(named, key_hash == F.col("_named"), how) for how in ("left_semi", "left_anti")
     )
-    return merge(touched).unionByName(untouched.withColumn("action", F.lit(KEPT)))
+    merged = merge(touched)
+    return merged.union(untouched.withColumn("action", F.lit(KEPT)).select(*merged.columns))
 
 
 def current_versions(dimension: DataFrame, key: str, member: str, *attributes: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Jobs that take a staged batch into an existing star, whole or one part at a time.
 
 Each takes a folder of plain tables and leaves it untouched. What they write goes to the optional
-``output`` folder.
+``output`` folder, which must not be a warehouse in use.
 """
 
 from __future__ import annotations

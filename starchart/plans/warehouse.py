@@ -121,8 +121,16 @@ class Warehouse:
                 return self.write(table, rows)
             return Draft(table.qualified_name, rows.schema, path, measure(table, rows))
 
+        self.require_unfilled(tables)
         self.store.publish(map_concurrently(self.spark, take_over, tables))
 
+    def require_unfilled(self, tables: Sequence[Table]) -> None:
+        """Raise ``FileExistsError`` if any of the tables holds more than its unknown member."""
+        for name in (table.qualified_name for table in tables):
+            parts = self.store.figures(name).values() if name in self.store else ()
+            if any(part["rows"] > part.get("unknown_rows", 0) for part in parts):
+                raise FileExistsError(f"{self.root} already has rows in {name}")
+
     def initialise(self, load_time: datetime) -> None:
         """Create the absent tables and add the absent unknown members; safe to repeat.
 

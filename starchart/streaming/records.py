@@ -1,7 +1,7 @@
 """The latest state of each allergy and the history of each patient, whatever the arrival order.
 
 Only the records that a batch names are merged. The others are copied through without a shuffle
-whenever the batch's ids are few enough for the planner to broadcast.
+whenever the batch's ids are few enough to broadcast.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from starchart.feeds.resources import ALLERGIES, PATIENTS
 from starchart.feeds.screening import USABLE, has_verdict, lines_of, parse, staged_rows
 from starchart.feeds.timelines import patient_history
 from starchart.functions.temporal import latest_first
+from starchart.operators.merge import merge_touched
 from starchart.schema import ALLERGY_ATTRIBUTES, LINEAGE
 from starchart.scratch import materialize
 from starchart.sources.store import TableStore
@@ -36,32 +37,36 @@ def start_allergy_upsert(
 def upsert_allergies(store: TableStore, batch: DataFrame) -> Changes:
     """Merge a batch in. The merge is commutative, so a late older line replaces nothing."""
     usable = parse(lines_of(batch, ALLERGIES), ALLERGIES).where(has_verdict(USABLE))
-    sent = usable.select(
-        F.col("record_id").alias("allergy_id"),
-        *ALLERGY_ATTRIBUTES,
-        F.col("delivered_at").alias("loaded_at"),
-        *LINEAGE,
-        F.col("delivered_at").alias("first_delivered"),
-        F.col("source_file").alias("first_file"),
+    sent = materialize(
+        usable.selectExpr(
+            "record_id AS allergy_id",
+            *ALLERGY_ATTRIBUTES,
+            "delivered_at AS loaded_at",
+            *LINEAGE,
+            "delivered_at AS first_delivered",
+            "source_file AS first_file",
+        )
     )
+    stored = stored_or_empty(store, LATEST_ALLERGIES, sent)
+    merged = merge_touched(
+        stored,
+        sent.select("allergy_id"),
+        lambda states: _latest_states(states.unionByName(sent)),
+        table_rows=stored.count(),
+        batch_rows=sent.count(),
+    )
+    return Changes(replace=[store.write(LATEST_ALLERGIES, merged)])
+
+
+def _latest_states(states: DataFrame) -> DataFrame:
+    """Per allergy, the first line of its latest delivery and the first file of its earliest."""
     latest = F.min_by(
         F.struct(*ALLERGY_ATTRIBUTES, "loaded_at", *LINEAGE),
         F.struct(latest_first("loaded_at"), *LINEAGE),
     )
     first = F.min(F.struct("first_delivered", "first_file"))
-
-    sent = materialize(sent)
-    named = sent.select("allergy_id").distinct()
-    stored = stored_or_empty(store, LATEST_ALLERGIES, sent)
-    merged = (
-        stored.join(named, "allergy_id", "left_semi")
-        .unionByName(sent)
-        .groupBy("allergy_id")
-        .agg(latest.alias("latest"), first.alias("first"))
-        .select("allergy_id", "latest.*", "first.*")
-    )
-    untouched = stored.join(named, "allergy_id", "left_anti")
-    return Changes(replace=[store.write(LATEST_ALLERGIES, untouched.unionByName(merged))])
+    folded = states.groupBy("allergy_id").agg(latest.alias("latest"), first.alias("first"))
+    return folded.select("allergy_id", "latest.*", "first.*")
 
 
 def start_patient_history(

@@ -189,6 +189,14 @@ def test_initialising_creates_every_table_in_its_schema(spark, warehouse):
         assert warehouse.read(table).dtypes == list(table.columns.items())
 
 
+def test_a_star_is_adopted_into_a_new_warehouse_but_not_over_a_filled_one(warehouse, awkward):
+    warehouse.initialise(day(1))
+    warehouse.adopt(awkward, STAR_TABLES)
+    assert warehouse.read(FACT).count() == len(stored_rows(awkward, FACT.name))
+    with pytest.raises(FileExistsError, match="already has rows"):
+        warehouse.adopt(awkward, STAR_TABLES)
+
+
 def test_initialising_adds_only_the_unknown_members_that_are_missing(spark, folder):
     report = rows_of(jobs.warehouse_init(spark, folder))
     found = {(row["warehouse"], row["table_name"]): row for row in report}
