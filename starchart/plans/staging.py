@@ -82,13 +82,15 @@ def prepare_deliveries(
         require_paths(spark, delivery.patients, delivery.allergies)
 
     for backlog in in_passes(deliveries):
+        load_times = [delivery.load_time for delivery in backlog]
         paths = {
-            PATIENTS: {one.load_time: one.patients for one in backlog},
-            allergy_feed(categories): {one.load_time: one.allergies for one in backlog},
+            PATIENTS: [delivery.patients for delivery in backlog],
+            allergy_feed(categories): [delivery.allergies for delivery in backlog],
         }
         with scratch_scope(spark):
-            parsed = map_concurrently(spark, partial(_parse_files, spark), paths, paths.values())
-            batches = prepare_parsed(warehouse, dict(zip(paths, parsed)), list(paths[PATIENTS]))
+            parse_files = partial(_parse_files, spark, load_times)
+            parsed = map_concurrently(spark, parse_files, paths, paths.values())
+            batches = prepare_parsed(warehouse, dict(zip(paths, parsed)), load_times)
         yield from batches
 
 
@@ -96,28 +98,12 @@ def prepare_parsed(
     warehouse: Warehouse, parsed: Mapping[Feed, DataFrame], load_times: Sequence[datetime]
 ) -> list[PreparedBatch]:
     """Prepare deliveries from the parsed and materialized lines of each feed, patients first."""
-    if not load_times:
-        return []
-
-    def read_back(drafts: Sequence[Draft]) -> DataFrame:
-        return _stamped(dict(zip(load_times, map(warehouse.store.read_draft, drafts))))
-
-    def write_staged(feed: Feed) -> list[Draft]:
-        rows = screening.staged_rows(parsed[feed], feed)
-        return warehouse.write_per_run(feed.staging, rows, load_times)
-
-    def write_rejects() -> list[Draft]:
-        judged = map_concurrently(warehouse.spark, screening.mark_duplicates, parsed.values())
-        rows = screening.quarantine(map(screening.rejected_lines, judged, parsed))
-        dated = rows.withColumn("delivered_at", F.col("rejected_at"))
-        return warehouse.write_per_run(REJECTS, dated, load_times)
-
-    writes = [write_rejects, *(partial(write_staged, feed) for feed in parsed)]
-    rejects, *staged = concurrently(warehouse.spark, writes)
-    gaps = (screening.warnings(read_back(drafts), feed) for feed, drafts in zip(parsed, staged))
-    warnings = warehouse.write_per_run(WARNINGS, union_all(gaps), load_times)
-    entries = alert_entries(read_back(rejects), read_back(warnings))
-    alerts = draft_alerts(entries, warehouse.alert_folder)
+    branches = (_write_accepted, _write_rejected)
+    (*staged, warnings), rejects = concurrently(
+        warehouse.spark, [partial(write, warehouse, parsed, load_times) for write in branches]
+    )
+    issues = (_read_back(warehouse, drafts, load_times) for drafts in (rejects, warnings))
+    alerts = draft_alerts(alert_entries(*issues), warehouse.alert_folder)
     return [
         PreparedBatch(load_time, *drafts, alerts.get(run_label(load_time)))
         for load_time, *drafts in zip(load_times, *staged, rejects, warnings)
@@ -148,12 +134,46 @@ def in_passes(backlog: Sequence) -> Iterator[Sequence]:
         yield backlog[start : start + DELIVERIES_PER_PASS]
 
 
-def _parse_files(spark: SparkSession, feed: Feed, paths: Mapping[datetime, str]) -> DataFrame:
-    scanned = _stamped({load_time: scan_files(spark, path) for load_time, path in paths.items()})
-    return number_lines(screening.parse(scanned, feed), scan_label=["delivered_at"])
+def _parse_files(
+    spark: SparkSession, load_times: Sequence[datetime], feed: Feed, paths: Sequence[str]
+) -> DataFrame:
+    scans = map_concurrently(spark, partial(scan_files, spark), paths)
+    parsed = screening.parse(_stamped(scans, load_times), feed)
+    return number_lines(parsed, scan_label=["delivered_at"])
+
+
+def _write_accepted(
+    warehouse: Warehouse, parsed: Mapping[Feed, DataFrame], load_times: Sequence[datetime]
+) -> list[list[Draft]]:
+    """Each run's drafts of every feed's staging table, and then of the warnings."""
+
+    def stage(feed: Feed) -> tuple[list[Draft], DataFrame]:
+        rows = screening.staged_rows(parsed[feed], feed)
+        drafts = warehouse.write_per_run(feed.staging, rows, load_times)
+        return drafts, screening.warnings(_read_back(warehouse, drafts, load_times), feed)
+
+    staged, warnings = zip(*map_concurrently(warehouse.spark, stage, parsed))
+    return [*staged, warehouse.write_per_run(WARNINGS, union_all(warnings), load_times)]
+
+
+def _write_rejected(
+    warehouse: Warehouse, parsed: Mapping[Feed, DataFrame], load_times: Sequence[datetime]
+) -> list[Draft]:
+    """Each run's draft of the quarantine."""
+    judged = map_concurrently(warehouse.spark, screening.mark_duplicates, parsed.values())
+    rejects = screening.quarantine(map(screening.rejected_lines, judged, parsed))
+    dated = rejects.withColumn("delivered_at", F.col("rejected_at"))
+    return warehouse.write_per_run(REJECTS, dated, load_times)
+
+
+def _read_back(
+    warehouse: Warehouse, drafts: Sequence[Draft], load_times: Sequence[datetime]
+) -> DataFrame:
+    return _stamped(map(warehouse.store.read_draft, drafts), load_times)
 
 
-def _stamped(parts: Mapping[datetime, DataFrame]) -> DataFrame:
+def _stamped(parts: Iterable[DataFrame], load_times: Sequence[datetime]) -> DataFrame:
     return union_all(
-        rows.withColumn("delivered_at", timestamp_literal(time)) for time, rows in parts.items()
+        rows.withColumn("delivered_at", timestamp_literal(load_time))
+        for rows, load_time in zip(parts, load_times)
     )
