@@ -31,7 +31,7 @@ def class_probabilities(training: DataFrame, rows: DataFrame, classes: int) -> D
 
     ``training`` has ``tokens`` and a ``label`` from 0 to below ``classes``. Equal examples are
     folded into one weighted example first, so the iterations run over the distinct ones only.
-    Tokens that training did not see are ignored.
+    The model weighs the 2^18 commonest tokens of training, and ignores any others.
     """
     examples = materialize(training.groupBy("tokens", "label").agg(F.count("*").alias("weight")))
     sizes = dict(examples.groupBy("label").sum("weight").collect())

@@ -168,7 +168,7 @@ def fact_load_metrics(
 
 
 def gate_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    """Name the facts that would fail the gate, before the staged batch changes any dimension."""
+    """Before a staged batch is loaded, list the facts it must resend and those it does not."""
     batch = read_tables(spark, folder, STG_PATIENT, STG_ALLERGY)
     return recovery.forecast_stale_facts(read_star(spark, folder), *batch)
 

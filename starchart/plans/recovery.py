@@ -21,10 +21,10 @@ log = logging.getLogger(__name__)
 
 
 def forecast_stale_facts(star: Star, patients: DataFrame, allergies: DataFrame) -> DataFrame:
-    """The facts that would fail the gate if this staged batch were loaded; nothing is changed.
+    """The facts whose patient version would be closed after this staged batch; changes nothing.
 
-    ``changed_fields`` names what the batch changes in the fact's patient version. It is null if
-    that version is closed already.
+    Such a fact ``blocks_gate`` unless the batch resends it. ``changed_fields`` names what the batch
+    changes in that version, and is null if the version is closed already.
     """
     state = F.struct(*PATIENT_ATTRIBUTES)
     sent = patients.select("patient_id", state.alias("sent"))
@@ -34,11 +34,12 @@ def forecast_stale_facts(star: Star, patients: DataFrame, allergies: DataFrame)
         .withColumn("changed_fields", F.when(F.expr("is_current AND sent IS NOT NULL"), changes))
         .where("NOT is_current OR changed_fields IS NOT NULL")
     )
-    resent = allergies.selectExpr("allergy_id AS source_allergy_id")
+    resent = allergies.selectExpr("allergy_id AS source_allergy_id", "true AS is_resent")
     return (
         star.facts.join(doomed, "patient_key")
-        .join(resent, "source_allergy_id", "left_anti")
-        .select("source_allergy_id", "source_file", "patient_id", "patient_key", "changed_fields")
+        .join(resent, "source_allergy_id", "left")
+        .withColumn("blocks_gate", F.isnull("is_resent"))
+        .select("source_allergy_id", "source_file", "patient_id", "changed_fields", "blocks_gate")
     )
 
 

@@ -112,7 +112,7 @@ def test_upsert_outcomes(spark, folder, expected):
 def test_the_forecast_names_the_facts_that_the_gate_then_finds(spark, folder, expected):
     expected.load_facts(stored_rows(folder, "stg_allergy"), DEFAULT_LOAD_TIME)
     left_behind = [row for row in expected.stale if row["last_loaded"] != DEFAULT_LOAD_TIME]
-    forecast = values(jobs.gate_forecast(spark, folder), "source_allergy_id")
+    forecast = values(jobs.gate_forecast(spark, folder).where("blocks_gate"), "source_allergy_id")
     assert forecast == sorted(row["source_allergy_id"] for row in left_behind)
 
 
