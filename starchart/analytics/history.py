@@ -35,10 +35,9 @@ def versions_at_recording(facts: DataFrame, patients: DataFrame) -> DataFrame:
     details = ["city", "state", "postal_code"]
     version = F.struct("effective_from", "patient_key", "effective_to", *details)
     month_start, month_end = (day.cast("timestamp_ntz") for day in (month, F.add_months(month, 1)))
+    wanted = dated.select("patient_id", month).distinct()
     shortlists = (
-        dated.select("patient_id", month)
-        .distinct()
-        .join(known_versions(patients), "patient_id")
+        attach(known_versions(patients), wanted, ["patient_id"], "inner")
         .where(F.col("effective_from") < month_end)
         .where(_ends_after(F.col("effective_to"), month_start))
         .groupBy("patient_id", month)

@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import logging
 import math
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,7 +27,7 @@ from starchart.operators.edit_distance import close_records
 from starchart.operators.grouping import union_all
 from starchart.operators.pairing import with_group_size
 from starchart.scratch import materialize
-from starchart.session import concurrently
+from starchart.session import concurrently, map_concurrently
 
 log = logging.getLogger(__name__)
 
@@ -37,17 +36,28 @@ COMMONPLACE = 16
 
 TYPO_EDITS = 2
 
+KINDS = ["name", "birth_date", "address", "phone"]
+DETAIL = ["value", "kind"]
+
 
 def match_probabilities(patients: DataFrame) -> DataFrame:
     """Score every candidate pair of ids; see ``candidate_pairs`` for which those are."""
-    details = materialize(with_group_size(_details(patients), ["value", "kind"], "holders"))
-    profiles = materialize(_profiles(details))
-    candidates, strangers, population = concurrently(
+    sightings = materialize(_sightings(patients))
+    details = sightings.select("patient_id", *DETAIL).distinct()
+    shared, people = map_concurrently(
+        patients.sparkSession,
+        materialize,
+        [with_group_size(details, DETAIL, "holders").where("holders > 1"), _people(sightings)],
+    )
+    compared, strangers, population = concurrently(
         patients.sparkSession,
-        [partial(candidate_pairs, details), partial(_stranger_chances, profiles), profiles.count],
+        [
+            lambda: materialize(_compare(candidate_pairs(sightings, shared), people, shared)),
+            lambda: _stranger_chances(people, shared),
+            people.count,
+        ],
     )
-    coincidence = _log_coincidence(strangers, population)
-    compared = materialize(_compare(candidates, profiles).select("*", coincidence))
+    compared = compared.select("*", _log_coincidence(strangers, population))
 
     # A few thousand rows at most: the outcomes, times a logarithm rounded to one decimal.
     rounded = F.round("log_coincidence", 1).alias("log_coincidence")
@@ -62,34 +72,40 @@ def match_probabilities(patients: DataFrame) -> DataFrame:
     )
 
 
-def candidate_pairs(details: DataFrame) -> DataFrame:
+def candidate_pairs(sightings: DataFrame, shared: DataFrame) -> DataFrame:
     """The ids ``a < b`` that share a rare name, address or phone, or any detail and nearly a name.
 
     Commonplace details thus still bring ids together, through the exact join on edit distance. A
     crowd with the very same name and detail is tied to its least id instead of pair by pair.
+    ``edits`` is the least distance between the names under which the two shared a detail.
     """
+    sightings = sightings.join(shared, ["patient_id", *DETAIL])
     is_telling = F.expr(f"holders <= {COMMONPLACE} AND kind != 'birth_date'")
-    shared = details.where("holders > 1")
-    a, b = (shared.where(is_telling).withColumnRenamed("patient_id", side) for side in "ab")
-    by_rare_detail = a.join(b, ["value", "kind"]).select("a", "b")
-
-    key = ["value", "name", "kind"]
-    names = details.where("kind = 'name'").selectExpr("patient_id", "value AS name")
-    named = shared.where(~is_telling).where("kind != 'name'").join(names, "patient_id")
-    named = materialize(with_group_size(named.select(*key, "patient_id"), key))
+    a, b = (
+        sightings.where(is_telling).selectExpr(*DETAIL, f"patient_id {side}", f"name name_{side}")
+        for side in "ab"
+    )
+    by_rare_detail = (
+        a.join(b, DETAIL).where("a < b").selectExpr("a", "b", "levenshtein(name_a, name_b) edits")
+    )
+
+    key = [*DETAIL, "name"]
+    named = sightings.where(~is_telling).where("kind != 'name'").select(*key, "patient_id").dropna()
+    named = materialize(with_group_size(named, key))
     in_crowd = F.col("size") > COMMONPLACE
-    by_crowd = star_edges(named.where(in_crowd), "patient_id", key)
+    by_crowd = star_edges(named.where(in_crowd), "patient_id", key).toDF("b", "a")
 
     delegates = named.where(in_crowd).groupBy(*key).agg(F.min("patient_id").alias("patient_id"))
     entrants = named.where(~in_crowd).drop("size").unionByName(delegates)
-    by_close_name = close_records(entrants, "patient_id", ["value", "kind"], "name", TYPO_EDITS)
+    close = close_records(entrants, "patient_id", DETAIL, "name", TYPO_EDITS)
+    by_close_name = close.selectExpr("id_a AS a", "id_b AS b", "distance AS edits")
 
-    pairs = union_all([by_rare_detail, by_crowd, by_close_name.selectExpr("id_a a", "id_b b")])
-    return pairs.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+    pairs = union_all([by_rare_detail, by_crowd.withColumn("edits", F.lit(0)), by_close_name])
+    return pairs.groupBy("a", "b").agg(F.min("edits").alias("edits"))
 
 
-def _details(patients: DataFrame) -> DataFrame:
-    """Each distinct ``kind`` and ``value`` that an id ever had, without case and punctuation."""
+def _sightings(patients: DataFrame) -> DataFrame:
+    """Each detail that an id ever had and its ``name`` then, without case and punctuation."""
 
     def plain(text: Column) -> Column:
         return clean(F.regexp_replace(F.lower(text), r"[^\p{L}\p{M}\p{N}]+", " "))
@@ -102,65 +118,78 @@ def _details(patients: DataFrame) -> DataFrame:
         plain(address).alias("address"),
         digits("phone").alias("phone"),
     )
-    return versions.unpivot("patient_id", None, "kind", "value").dropna().distinct()
+    details = versions.unpivot(["patient_id", "name"], KINDS, "kind", "value")
+    return details.where(F.isnotnull("value")).distinct()
 
 
-def _profiles(details: DataFrame) -> DataFrame:
-    """Per id and kind, the values that it ever had: at most one for each load that changed it."""
-    held = F.struct("holders", "value")
-    kinds = ("name", "birth_date", "address", "phone")
-    lists = (F.collect_list(F.when(F.col("kind") == kind, held)).alias(kind) for kind in kinds)
-    return details.groupBy("patient_id").agg(F.struct(*lists).alias("profile"))
+def _people(sightings: DataFrame) -> DataFrame:
+    """Per id, the size of its history and one value of each kind that it has any of."""
+    examples = (F.expr(f"max(value) FILTER (WHERE kind = '{kind}') AS {kind}") for kind in KINDS)
+    return sightings.groupBy("patient_id").agg(
+        F.struct(F.count("*").alias("history"), *examples).alias("person")
+    )
 
 
-def _compare(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
+def _compare(pairs: DataFrame, people: DataFrame, shared: DataFrame) -> DataFrame:
     """The outcome of each comparison, and how many ids hold the rarest value that agrees."""
     for side in "ab":
-        pairs = pairs.join(profiles.toDF(side, f"of_{side}"), side)
-
-    def rarest_shared(kind: str) -> Column:
-        return F.array_min(F.array_intersect(f"of_a.{kind}", f"of_b.{kind}"))["holders"]
+        pairs = pairs.join(people.toDF(side, f"of_{side}"), side)
 
     def both_have(kind: str) -> Column:
-        return F.least(F.size(f"of_a.{kind}"), F.size(f"of_b.{kind}")) > 0
+        return F.isnotnull(f"of_a.{kind}") & F.isnotnull(f"of_b.{kind}")
 
-    def least_edits(name: Column) -> Column:
-        return F.array_min(F.transform("of_b.name.value", lambda other: F.levenshtein(name, other)))
-
-    pairs = pairs.withColumn("edits", F.array_min(F.transform("of_a.name.value", least_edits)))
-    shortest = F.array_min(F.transform(F.concat("of_a.name.value", "of_b.name.value"), F.length))
-    edits = F.col("edits")
+    same_name, same_birth, same_address, same_phone = (F.isnotnull(f"{k}_holders") for k in KINDS)
+    edits = F.least("edits", F.levenshtein("of_a.name", "of_b.name"))
     name = (
-        F.when(edits == 0, "equal")
+        F.when(same_name, "equal")
         .when(edits <= TYPO_EDITS, "typo")
-        .when(2 * edits <= shortest, "similar")
-        .when(edits.isNotNull(), "different")
+        .when(2 * edits <= F.least(F.length("of_a.name"), F.length("of_b.name")), "similar")
+        .when(both_have("name"), "different")
     )
-    birth, address, phone = map(rarest_shared, ("birth_date", "address", "phone"))
-    birth_date = F.when(birth.isNotNull(), "equal").when(both_have("birth_date"), "different")
+    birth_date = F.when(same_birth, "equal").when(both_have("birth_date"), "different")
     contact = (
-        F.when(address.isNotNull() & phone.isNotNull(), "both")
-        .when(address.isNotNull() | phone.isNotNull(), "one")
+        F.when(same_address & same_phone, "both")
+        .when(same_address | same_phone, "one")
         .when(both_have("address") | both_have("phone"), "different")
     )
-    return pairs.select(
+    return _with_rarest_shared(pairs, shared).select(
         "a",
         "b",
         name.alias("name"),
         birth_date.alias("birth_date"),
         contact.alias("contact"),
-        rarest_shared("name").alias("name_holders"),
-        birth.alias("birth_date_holders"),
-        F.least(address, phone).alias("contact_holders"),
+        "name_holders",
+        "birth_date_holders",
+        F.least("address_holders", "phone_holders").alias("contact_holders"),
+    )
+
+
+def _with_rarest_shared(pairs: DataFrame, shared: DataFrame) -> DataFrame:
+    """Add ``<kind>_holders``, null unless the two ids ever had the same value of that kind.
+
+    The shorter history is looked up in the longer, so an id with endless versions costs its many
+    partners nothing.
+    """
+    directed = pairs.selectExpr(
+        "*",
+        "if(of_a.history < of_b.history, a, b) AS patient_id",
+        "if(of_a.history < of_b.history, b, a) AS other",
+    )
+    rarest = (F.expr(f"min(if(kind = '{kind}', holders, NULL)) {kind}_holders") for kind in KINDS)
+    return (
+        directed.join(shared.drop("holders"), "patient_id", "left")
+        .join(shared.withColumnRenamed("patient_id", "other"), ["other", *DETAIL], "left")
+        .groupBy(*pairs.columns)
+        .agg(*rarest)
     )
 
 
-def _stranger_chances(profiles: DataFrame) -> Chances:
+def _stranger_chances(people: DataFrame, shared: DataFrame) -> Chances:
     """How often each outcome occurs when every id is compared with the next in hash order."""
     rank = F.xxhash64("patient_id")
-    lane = Window.partitionBy(F.pmod(rank, F.lit(1024))).orderBy(rank)
-    strangers = profiles.select("patient_id", F.lead("patient_id").over(lane)).toDF("a", "b")
-    patterns = _compare(strangers, profiles).groupBy(*COMPARISONS).count().collect()
+    neighbour = F.lead("patient_id").over(Window.partitionBy(rank % 512).orderBy(rank))
+    strangers = people.select("patient_id", neighbour, F.lit(None)).toDF("a", "b", "edits")
+    patterns = _compare(strangers, people, shared).groupBy(*COMPARISONS).count().collect()
     return mixture.estimate_chances(((one, one["count"]) for one in patterns), mixture.STRANGERS)
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starchart.operators.grouping import attach
+from starchart.operators.grouping import with_first_of_group
 from starchart.scratch import materialize
 
 
@@ -33,10 +33,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def star_edges(members: DataFrame, node: str, group: list[str]) -> DataFrame:
-    """Edges that connect each group: one from every member to its least, instead of all pairs."""
-    centres = members.groupBy(*group).agg(F.min(node).alias("b"), F.count("*").alias("size"))
-    linked = attach(members, centres.where("size > 1"), group, "inner")
-    return linked.select(F.col(node).alias("a"), "b")
+    """Edges that connect each group: from every other member to its least, not between all."""
+    linked = with_first_of_group(members, group, F.col(node))
+    return linked.select(node, "first").toDF("a", "b").where("a != b")
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:

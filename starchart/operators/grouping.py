@@ -17,6 +17,9 @@ from starchart.scratch import materialize
 
 SortKeys = Sequence[Column | str]
 
+# As many as a bigint has bits.
+_SALTS = 64
+
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order_by: SortKeys) -> DataFrame:
     """The row of each key that sorts first, nulls lowest."""
@@ -41,6 +44,33 @@ def attach(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "
     return rows.join(groups.withColumnsRenamed(renamed), same_group, how).drop(*renamed.values())
 
 
+def with_first_of_group(
+    rows: DataFrame, keys: Sequence[str], position: Column, among: Column | str = "true"
+) -> DataFrame:
+    """Add ``first``, the least ``position`` of the row's key; null if the key does not repeat.
+
+    Only the rows that meet ``among`` count. Rows are salted, and a repeated key is joined back once
+    for each salt that its rows have. So a hot key is split however well its copies compress, which
+    can hide it from adaptive execution. The repeated keys are materialized, so that the planner
+    sees their size and leaves wide rows unshuffled if it can. ``rows`` is read twice.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.hash(position), F.lit(_SALTS)))
+    repeated = materialize(
+        salted.where(among)
+        .groupBy(*keys)
+        .agg(
+            F.min(position).alias("first"),
+            F.count("*").alias("copies"),
+            F.expr("bit_or(shiftleft(1L, _salt)) AS salts"),
+        )
+        .where("copies > 1")
+        .selectExpr("*", f"explode(sequence(0, {_SALTS - 1})) AS _salt")
+        .where("getbit(salts, _salt) = 1")
+        .drop("copies", "salts")
+    )
+    return attach(salted, repeated, [*keys, "_salt"]).drop("_salt")
+
+
 def flag_repeats(
     rows: DataFrame,
     name: str,
@@ -50,20 +80,12 @@ def flag_repeats(
 ) -> DataFrame:
     """Add a flag that is true for every row of a key but the first; ``order_by`` has no ties.
 
-    Rows that fail the condition ``among`` neither repeat nor come first. Only the keys that do
-    repeat are joined back. They are materialized, so that the planner sees their size and leaves
-    wide rows unshuffled if it can. ``rows`` is read twice.
+    Rows that fail the condition ``among`` neither repeat nor come first.
     """
     position, counts = F.struct(*order_by), F.lit(True) if among is None else among
-    repeated = materialize(
-        rows.where(counts)
-        .groupBy(*keys)
-        .agg(F.min(position).alias("_first"), F.count("*").alias("_copies"))
-        .where("_copies > 1")
-        .drop("_copies")
-    )
-    is_repeat = F.coalesce(counts & (position != F.col("_first")), F.lit(False))
-    return attach(rows, repeated, keys).withColumn(name, is_repeat).drop("_first")
+    is_repeat = F.coalesce(counts & (position != F.col("first")), F.lit(False))
+    flagged = with_first_of_group(rows, keys, position, counts).withColumn(name, is_repeat)
+    return flagged.drop("first")
 
 
 def aggregate_rows(rows: DataFrame, figures: Iterable[Column]) -> DataFrame:

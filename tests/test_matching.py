@@ -101,6 +101,14 @@ def test_a_crowd_of_copies_is_linked_without_pairing_all_of_it(spark, registry):
     assert all(len(partners[copy["patient_id"]]) == 1 for copy in copies)
 
 
+def test_an_id_that_was_used_for_everyone_is_compared_with_each_of_them(spark, registry):
+    reused = [version | {"patient_id": "reused"} for version in registry]
+    reused += [{"patient_id": "reused", "full_name": f"walk in {n}"} for n in range(20_000)]
+    scores = model.match_probabilities(frame(spark, DIM_PATIENT, registry + reused))
+    partners = values(scores.where("patient_b = 'reused'"), "patient_a", "name_agreement")
+    assert partners == sorted({(version["patient_id"], "equal") for version in registry})
+
+
 def test_match_scores_are_probabilities_of_distinct_ordered_pairs(spark, folder):
     scores = values(jobs.patient_match_model(spark, folder), "patient_a", "patient_b", "p_match")
     assert len({(a, b) for a, b, _ in scores}) == len(scores)

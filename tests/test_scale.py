@@ -53,8 +53,9 @@ def test_a_hot_key_is_split_when_an_aggregate_is_joined_back(skewed):
     assert largest_task_share(attach(skewed, sizes, ["key"])) < 0.1
 
 
-def test_the_copies_of_a_hot_id_are_flagged_by_many_tasks(skewed):
-    assert largest_task_share(flag_repeats(skewed, "is_repeat", ["key"], ["id"])) < 0.1
+def test_the_copies_of_a_hot_id_are_flagged_by_many_tasks_unaided(spark, skewed):
+    with session_settings(spark, {"spark.sql.adaptive.skewJoin.enabled": "false"}):
+        assert largest_task_share(flag_repeats(skewed, "is_repeat", ["key"], ["id"])) < 0.1
 
 
 def test_the_pairs_of_one_large_group_are_made_by_many_tasks(skewed):
