@@ -24,6 +24,10 @@ class Files:
         """The path in absolute form, with its scheme."""
         return self._system.makeQualified(self._path(path)).toString()
 
+    def uri(self, path: str) -> str:
+        """The ``qualified`` path with its special characters escaped."""
+        return self._system.makeQualified(self._path(path)).toUri().toASCIIString()
+
     def exists(self, path: str) -> bool:
         """Whether a file or folder is there."""
         return self._system.exists(self._path(path))
@@ -47,9 +51,13 @@ class Files:
 
     def write_text(self, path: str, text: str) -> None:
         """Create a small UTF-8 file; fails if it exists."""
+        self.write_bytes(path, text.encode())
+
+    def write_bytes(self, path: str, content: bytes) -> None:
+        """Create a small file; fails if it exists."""
         stream = self._system.create(self._path(path), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 

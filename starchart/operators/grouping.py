@@ -44,6 +44,20 @@ def attach(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "
     return rows.join(groups.withColumnsRenamed(renamed), same_group, how).drop(*renamed.values())
 
 
+def attach_salted(
+    rows: DataFrame, groups: DataFrame, keys: Sequence[str], identity: Column, how: str = "left"
+) -> DataFrame:
+    """Like ``attach``, but a hot key is split whatever adaptive execution makes of it.
+
+    Rows are salted by their ``identity``, and a group is repeated for each salt that its rows have.
+    ``rows`` is read twice.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.hash(identity), F.lit(_SALTS)))
+    in_use = salted.select(*keys, "_salt").distinct()
+    repeated = attach(in_use, groups, keys, "inner")
+    return attach(salted, repeated, [*keys, "_salt"], how).drop("_salt")
+
+
 def with_first_of_group(
     rows: DataFrame, keys: Sequence[str], position: Column, among: Column | str = "true"
 ) -> DataFrame:

@@ -22,7 +22,7 @@ _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder, or in the current ``scratch_scope``."""
-    return f"{_scope.get() or _shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    return f"{_scope.get() or shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -49,7 +49,8 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         made_here.getFileSystem(spark._jsc.hadoopConfiguration()).delete(made_here, True)
 
 
-def _shared_folder(spark: SparkSession) -> str:
+def shared_folder(spark: SparkSession) -> str:
+    """The folder of this application that all its machines can reach."""
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
