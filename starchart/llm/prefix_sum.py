@@ -1,0 +1,35 @@
+"""Running totals over sequences of any length."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from starchart.operators.grouping import attach
+from starchart.scratch import materialize
+
+
+def with_start(
+    rows: DataFrame, size: str, order_by: Sequence[str], within: Sequence[str] = ()
+) -> DataFrame:
+    """Add ``start``, the total ``size`` of the earlier rows with the same values of ``within``.
+
+    The rows are sorted into ranges in parallel, and only one total per range meets in a window, so
+    a group may hold any share of the rows. Tied rows get consecutive stretches.
+    """
+    ranged = materialize(
+        rows.repartitionByRange(*within, *order_by).withColumn("_range", F.spark_partition_id())
+    )
+    keys = [*within, "_range"]
+    totals = ranged.groupBy(*keys).agg(F.sum(size).alias("_total"))
+    earlier = F.sum("_total").over(Window.partitionBy(*within).orderBy("_range")) - F.col("_total")
+    offsets = materialize(totals.select(*keys, earlier.alias("_offset")))
+    in_range = (
+        Window.partitionBy(*keys)
+        .orderBy(*order_by, size)
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    start = F.col("_offset") + F.sum(size).over(in_range) - F.col(size)
+    return attach(ranged, offsets, keys, "inner").select(*rows.columns, start.alias("start"))
