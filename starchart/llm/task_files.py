@@ -51,10 +51,10 @@ def open_file(uri: str) -> pa.NativeFile:
 
 
 def list_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """``uri``, ``name`` and ``bytes`` of the files of a folder that match, unless they are empty."""
+    """``uri``, ``name`` and ``bytes`` of a folder's matching files, unless they are empty."""
     listed = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder)
     return listed.selectExpr(
-        "_metadata.file_path AS uri", "url_decode(_metadata.file_name) AS name", "length AS bytes"
+        "_metadata.file_path AS uri", "substring_index(path, '/', -1) AS name", "length AS bytes"
     )
 
 
