@@ -32,10 +32,10 @@ from starchart.llm.batches import (
     span_lists,
 )
 from starchart.llm.documents import KEY, keyed_texts, utf8, without
-from starchart.llm.prefix_sum import with_start
 from starchart.llm.suffix_array import suffix_array
 from starchart.llm.words import ALPHANUMERIC, split_words
 from starchart.operators.grouping import attach, union_all
+from starchart.operators.running import with_start
 from starchart.scratch import materialize
 
 _SHARD_BYTES = 4 << 20

@@ -190,7 +190,7 @@ def _add_stripes(batches: Batches) -> Iterator[Columns]:
 
 
 def _mean_change(texts: DataFrame, learn: partial, weights: np.ndarray) -> np.ndarray:
-    """The changes of all partitions, added up in a tree and weighted by their visits to each row."""
+    """The changes of all partitions, added in a tree and weighted by their visits to each row."""
     schema, keys = "team int, first int, cells binary", ["team", "first"]
     stripes = map_batches(texts, learn, schema)
     for _ in range(2):
@@ -204,7 +204,7 @@ def _mean_change(texts: DataFrame, learn: partial, weights: np.ndarray) -> np.nd
 
 
 def _score_chunk(lexicon: Broadcast, weights: Broadcast, chunk: pa.RecordBatch) -> Columns:
-    """All of each text's score but the counts of its ``rare`` tokens, which are outside the head."""
+    """All of each text's score but the counts of its ``rare`` tokens, those outside the head."""
     head: _Lexicon = lexicon.value
     codes, tokens, bounds = _tokens(chunk)
     symbols = head.symbols(tokens)[codes]

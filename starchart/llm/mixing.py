@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 from starchart.llm.arrays import expand, scramble
 from starchart.llm.batches import Columns, group_bounds, map_groups, map_texts
 from starchart.llm.documents import KEY, distinct_documents, document_key, utf8
-from starchart.llm.prefix_sum import with_start
 from starchart.llm.words import NON_SPACE, split_words
 from starchart.operators.grouping import attach, attach_salted
 from starchart.operators.numbering import number_in_order
+from starchart.operators.running import with_start
 from starchart.scratch import materialize
 
 _WORD = r"[^\x20\x09-\x0D]+"
@@ -154,7 +154,7 @@ def mix_sources(
 
 
 def cyclic_weights(docs: DataFrame, pattern: Sequence[float]) -> DataFrame:
-    """A ``weight`` for each ``source``: the pattern, repeated in code-point order with null last."""
+    """A ``weight`` per ``source``: the pattern, repeated in code-point order with null last."""
     sources = docs.select("source").distinct().withColumn("is_null", F.col("source").isNull())
     turn = (F.col("place") - 1) % len(pattern)
     weight = F.lit([float(one) for one in pattern])[turn.cast("int")]
