@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import logging
 import math
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,9 +32,6 @@ from starchart.session import concurrently, map_concurrently
 
 log = logging.getLogger(__name__)
 
-# A detail that more ids hold is commonplace, and by itself no reason to compare them.
-COMMONPLACE = 16
-
 TYPO_EDITS = 2
 
 KINDS = ["name", "birth_date", "address", "phone"]
@@ -42,18 +40,20 @@ DETAIL = ["value", "kind"]
 
 def match_probabilities(patients: DataFrame) -> DataFrame:
     """Score every candidate pair of ids; see ``candidate_pairs`` for which those are."""
-    sightings = materialize(_sightings(patients))
+    versions = materialize(_plain_versions(patients))
+    sightings = _sightings(versions)
     details = sightings.select("patient_id", *DETAIL).distinct()
     shared, people = map_concurrently(
         patients.sparkSession,
         materialize,
         [with_group_size(details, DETAIL, "holders").where("holders > 1"), _people(sightings)],
     )
+    names = details.where("kind = 'name'").select("patient_id", "value")
     compared, strangers, population = concurrently(
         patients.sparkSession,
         [
-            lambda: materialize(_compare(candidate_pairs(sightings, shared), people, shared)),
-            lambda: _stranger_chances(people, shared),
+            lambda: materialize(_compare(candidate_pairs(versions, shared), people, shared, names)),
+            lambda: _stranger_chances(people, shared, names),
             people.count,
         ],
     )
@@ -72,40 +72,30 @@ def match_probabilities(patients: DataFrame) -> DataFrame:
     )
 
 
-def candidate_pairs(sightings: DataFrame, shared: DataFrame) -> DataFrame:
-    """The ids ``a < b`` that share a rare name, address or phone, or any detail and nearly a name.
+def candidate_pairs(versions: DataFrame, shared: DataFrame) -> DataFrame:
+    """The ids ``a < b`` that share two details of a version, or one detail and nearly a name.
 
-    Commonplace details thus still bring ids together, through the exact join on edit distance. A
-    crowd with the very same name and detail is tied to its least id instead of pair by pair.
-    ``edits`` is the least distance between the names under which the two shared a detail.
+    One rule holds however many ids have a value: those with equal details are folded onto the least
+    of them. Each is paired with that representative, and only representatives are compared for
+    close names. So the pairs connect all that belong together, and grow only in step with a crowd.
     """
-    sightings = sightings.join(shared, ["patient_id", *DETAIL])
-    is_telling = F.expr(f"holders <= {COMMONPLACE} AND kind != 'birth_date'")
-    a, b = (
-        sightings.where(is_telling).selectExpr(*DETAIL, f"patient_id {side}", f"name name_{side}")
-        for side in "ab"
-    )
-    by_rare_detail = (
-        a.join(b, DETAIL).where("a < b").selectExpr("a", "b", "levenshtein(name_a, name_b) edits")
-    )
-
     key = [*DETAIL, "name"]
-    named = sightings.where(~is_telling).where("kind != 'name'").select(*key, "patient_id").dropna()
-    named = materialize(with_group_size(named, key))
-    in_crowd = F.col("size") > COMMONPLACE
-    by_crowd = star_edges(named.where(in_crowd), "patient_id", key).toDF("b", "a")
-
-    delegates = named.where(in_crowd).groupBy(*key).agg(F.min("patient_id").alias("patient_id"))
-    entrants = named.where(~in_crowd).drop("size").unionByName(delegates)
-    close = close_records(entrants, "patient_id", DETAIL, "name", TYPO_EDITS)
-    by_close_name = close.selectExpr("id_a AS a", "id_b AS b", "distance AS edits")
+    named = _sightings(versions).join(shared, ["patient_id", *DETAIL], "left_semi").dropna()
+    representatives = named.groupBy(*key).agg(F.min("patient_id").alias("patient_id"))
+    close = close_records(
+        representatives.where("kind != 'name'"), "patient_id", DETAIL, "name", TYPO_EDITS
+    )
 
-    pairs = union_all([by_rare_detail, by_crowd.withColumn("edits", F.lit(0)), by_close_name])
-    return pairs.groupBy("a", "b").agg(F.min("edits").alias("edits"))
+    # A name alone is both a shared detail and as close as a name can be.
+    doubles = [F.array(*kinds) for kinds in (("name", "name"), *combinations(KINDS, 2))]
+    clues = versions.select("patient_id", F.posexplode(F.array(*doubles)).alias("kinds", "values"))
+    clues = clues.where("forall(values, value -> value IS NOT NULL)").distinct()
+    folded = star_edges(clues, "patient_id", ["values", "kinds"]).toDF("b", "a")
+    return union_all([folded, close.selectExpr("id_a AS a", "id_b AS b")]).distinct()
 
 
-def _sightings(patients: DataFrame) -> DataFrame:
-    """Each detail that an id ever had and its ``name`` then, without case and punctuation."""
+def _plain_versions(patients: DataFrame) -> DataFrame:
+    """The details of each version that an id ever had, without case and punctuation."""
 
     def plain(text: Column) -> Column:
         return clean(F.regexp_replace(F.lower(text), r"[^\p{L}\p{M}\p{N}]+", " "))
@@ -118,32 +108,48 @@ def _sightings(patients: DataFrame) -> DataFrame:
         plain(address).alias("address"),
         digits("phone").alias("phone"),
     )
+    return versions.distinct()
+
+
+def _sightings(versions: DataFrame) -> DataFrame:
+    """Each detail of each version, with the ``name`` that it came with."""
     details = versions.unpivot(["patient_id", "name"], KINDS, "kind", "value")
-    return details.where(F.isnotnull("value")).distinct()
+    return details.where(F.isnotnull("value"))
 
 
 def _people(sightings: DataFrame) -> DataFrame:
-    """Per id, the size of its history and one value of each kind that it has any of."""
-    examples = (F.expr(f"max(value) FILTER (WHERE kind = '{kind}') AS {kind}") for kind in KINDS)
+    """Per id, the size of its history and whether it has any value of each kind."""
+    has_kind = (F.expr(f"bool_or(kind = '{kind}') AS {kind}") for kind in KINDS)
     return sightings.groupBy("patient_id").agg(
-        F.struct(F.count("*").alias("history"), *examples).alias("person")
+        F.struct(F.count("*").alias("history"), *has_kind).alias("person")
+    )
+
+
+def _closest_names(pairs: DataFrame, names: DataFrame) -> DataFrame:
+    """Whether any name that one id of a pair ever had comes near any name of the other."""
+    for side in "ab":
+        pairs = pairs.join(names.toDF(side, f"name_{side}"), side)
+    edits = F.levenshtein("name_a", "name_b")
+    return pairs.groupBy("a", "b").agg(
+        F.bool_or(edits <= TYPO_EDITS).alias("is_typo"),
+        F.bool_or(2 * edits <= F.least(F.length("name_a"), F.length("name_b"))).alias("is_similar"),
     )
 
 
-def _compare(pairs: DataFrame, people: DataFrame, shared: DataFrame) -> DataFrame:
+def _compare(pairs: DataFrame, people: DataFrame, shared: DataFrame, names: DataFrame) -> DataFrame:
     """The outcome of each comparison, and how many ids hold the rarest value that agrees."""
     for side in "ab":
         pairs = pairs.join(people.toDF(side, f"of_{side}"), side)
+    pairs = materialize(_with_rarest_shared(pairs, shared))
 
     def both_have(kind: str) -> Column:
-        return F.isnotnull(f"of_a.{kind}") & F.isnotnull(f"of_b.{kind}")
+        return F.col(f"of_a.{kind}") & F.col(f"of_b.{kind}")
 
     same_name, same_birth, same_address, same_phone = (F.isnotnull(f"{k}_holders") for k in KINDS)
-    edits = F.least("edits", F.levenshtein("of_a.name", "of_b.name"))
     name = (
         F.when(same_name, "equal")
-        .when(edits <= TYPO_EDITS, "typo")
-        .when(2 * edits <= F.least(F.length("of_a.name"), F.length("of_b.name")), "similar")
+        .when(F.col("is_typo"), "typo")
+        .when(F.col("is_similar"), "similar")
         .when(both_have("name"), "different")
     )
     birth_date = F.when(same_birth, "equal").when(both_have("birth_date"), "different")
@@ -152,7 +158,7 @@ def _compare(pairs: DataFrame, people: DataFrame, shared: DataFrame) -> DataFram
         .when(same_address | same_phone, "one")
         .when(both_have("address") | both_have("phone"), "different")
     )
-    return _with_rarest_shared(pairs, shared).select(
+    return pairs.join(_closest_names(pairs.where(~same_name), names), ["a", "b"], "left").select(
         "a",
         "b",
         name.alias("name"),
@@ -184,12 +190,12 @@ def _with_rarest_shared(pairs: DataFrame, shared: DataFrame) -> DataFrame:
     )
 
 
-def _stranger_chances(people: DataFrame, shared: DataFrame) -> Chances:
+def _stranger_chances(people: DataFrame, shared: DataFrame, names: DataFrame) -> Chances:
     """How often each outcome occurs when every id is compared with the next in hash order."""
     rank = F.xxhash64("patient_id")
     neighbour = F.lead("patient_id").over(Window.partitionBy(rank % 512).orderBy(rank))
-    strangers = people.select("patient_id", neighbour, F.lit(None)).toDF("a", "b", "edits")
-    patterns = _compare(strangers, people, shared).groupBy(*COMPARISONS).count().collect()
+    strangers = people.select("patient_id", neighbour).toDF("a", "b")
+    patterns = _compare(strangers, people, shared, names).groupBy(*COMPARISONS).count().collect()
     return mixture.estimate_chances(((one, one["count"]) for one in patterns), mixture.STRANGERS)
 
 

@@ -101,6 +101,31 @@ def test_a_crowd_of_copies_is_linked_without_pairing_all_of_it(spark, registry):
     assert all(len(partners[copy["patient_id"]]) == 1 for copy in copies)
 
 
+def test_crowds_of_every_size_are_tied_to_their_least_id(spark):
+    dice, versions, expected = random.Random(14), [], []
+    for size, has_one_name in itertools.product((2, 16, 17, 500), (False, True)):
+        crowd = f"{size}-{has_one_name}"
+        home = {"address_line": crowd, "phone": f"{size}0{has_one_name:d}"}
+        for member in range(size):
+            name = crowd if has_one_name else dice.randbytes(8).hex()
+            versions.append({"patient_id": f"{crowd}/{member:03d}", "full_name": name, **home})
+        expected += [(f"{crowd}/000", f"{crowd}/{member:03d}") for member in range(1, size)]
+    scores = model.match_probabilities(frame(spark, DIM_PATIENT, versions))
+    assert values(scores, "patient_a", "patient_b") == sorted(expected)
+
+
+def test_names_are_compared_across_the_whole_history(spark):
+    home = {"address_line": "1 Mill Row", "phone": "555"}
+    versions = [
+        {"patient_id": "a", "full_name": "Ada Quill"},
+        {"patient_id": "a", "full_name": "Zed Moor", **home},
+        {"patient_id": "b", "full_name": "Ada Quil"},
+        {"patient_id": "b", "full_name": "Yvonne Fenwick", **home},
+    ]
+    scores = model.match_probabilities(frame(spark, DIM_PATIENT, versions))
+    assert values(scores, "name_agreement") == ["typo"]
+
+
 def test_an_id_that_was_used_for_everyone_is_compared_with_each_of_them(spark, registry):
     reused = [version | {"patient_id": "reused"} for version in registry]
     reused += [{"patient_id": "reused", "full_name": f"walk in {n}"} for n in range(20_000)]
