@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +13,11 @@ from pyspark.sql import functions as F
 from starchart.scratch import materialize, new_folder
 
 # The precision of the normal prior on each weight: a value seen once moves a score only a little.
-_PRIOR_PRECISION = 0.5
+_PRIOR_PRECISION = 1.0
+
+# Every token is hashed to two weights, so that sharing one does not make two tokens alike.
+_WEIGHTS_PER_TOKEN = 8
+_MOST_WEIGHTS = 1 << 22
 
 
 def is_held_out() -> Column:
@@ -31,7 +35,7 @@ def class_probabilities(training: DataFrame, rows: DataFrame, classes: int) -> D
 
     ``training`` has ``tokens`` and a ``label`` from 0 to below ``classes``. Equal examples are
     folded into one weighted example first, so the iterations run over the distinct ones only.
-    The model weighs the 2^18 commonest tokens of training, and ignores any others.
+    Tokens are hashed, so each counts however many there are.
     """
     examples = materialize(training.groupBy("tokens", "label").agg(F.count("*").alias("weight")))
     sizes = dict(examples.groupBy("label").sum("weight").collect())
@@ -40,7 +44,14 @@ def class_probabilities(training: DataFrame, rows: DataFrame, classes: int) -> D
         shares = [(sizes.get(label, 0) + 1) / (total + classes) for label in range(classes)]
         return rows.withColumn("probabilities", F.lit(shares).cast("array<double>"))
 
-    encoder = CountVectorizer(inputCol="tokens", outputCol="features").fit(examples)
+    tokens = examples.select(F.explode("tokens")).distinct().count()
+    width = min(_WEIGHTS_PER_TOKEN * (tokens + 16), _MOST_WEIGHTS)
+    hashing = HashingTF(inputCol="twice", outputCol="features", numFeatures=width)
+
+    def encoded(table: DataFrame) -> DataFrame:
+        twice = F.expr("concat(tokens, transform(tokens, token -> '#' || token))")
+        return hashing.transform(table.withColumn("twice", twice))
+
     regression = LogisticRegression(
         weightCol="weight",
         regParam=_PRIOR_PRECISION / total,
@@ -49,6 +60,6 @@ def class_probabilities(training: DataFrame, rows: DataFrame, classes: int) -> D
     )
     # A fresh model's training summary holds the session, which cannot always be sent to executors.
     folder = new_folder(rows.sparkSession, "model")
-    regression.fit(encoder.transform(examples)).save(folder)
-    scored = LogisticRegressionModel.load(folder).transform(encoder.transform(rows))
+    regression.fit(encoded(examples)).save(folder)
+    scored = LogisticRegressionModel.load(folder).transform(encoded(rows))
     return scored.select(*rows.columns, vector_to_array("probability").alias("probabilities"))

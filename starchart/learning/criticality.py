@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starchart.learning.classifier import class_probabilities, is_held_out, value_tokens
+from starchart.operators.running import with_start
 
 PREDICTORS = ("allergen_code", "category", "allergy_type", "reaction_code", "severity")
 
@@ -30,20 +31,17 @@ def score_criticality(allergies: DataFrame) -> DataFrame:
 
 
 def held_out_quality(scores: DataFrame) -> DataFrame:
-    """One row: the held-out rows' number, mean label, mean score and area under the ROC curve.
-
-    Scores are rounded to four decimals, so the curve has at most 10,001 points.
-    """
+    """One row: the held-out rows' number, mean label, mean score and area under the ROC curve."""
     points = (
         scores.where("row_role = 'holdout'")
-        .groupBy(F.round("p_high", 4).alias("score"))
+        .groupBy("p_high")
         .agg(F.count("*").alias("rows"), F.sum("label").cast("double").alias("high"))
         .withColumn("low", F.col("rows") - F.col("high"))
     )
-    low_beaten = F.sum("low").over(Window.orderBy("score")) - F.col("low") / 2
-    return points.withColumn("beaten", low_beaten).selectExpr(
+    # A high row beats the low rows before it, and half of those that tie with it.
+    return with_start(points, "low", ["p_high"]).selectExpr(
         "coalesce(sum(rows), 0) AS held_out",
         "sum(high) / sum(rows) AS mean_label",
-        "sum(score * rows) / sum(rows) AS mean_score",
-        "try_divide(sum(high * beaten), sum(high) * sum(low)) AS area_under_roc",
+        "sum(p_high * rows) / sum(rows) AS mean_score",
+        "try_divide(sum(high * (start + low / 2)), sum(high) * sum(low)) AS area_under_roc",
     )

@@ -10,7 +10,8 @@ import pytest
 from starchart.cross_check import statement
 from starchart.learning import jobs
 from starchart.learning.categories import propose_categories
-from starchart.learning.criticality import score_criticality
+from starchart.learning.classifier import class_probabilities
+from starchart.learning.criticality import held_out_quality, score_criticality
 from starchart.schema import STG_ALLERGY
 from starchart.sources.store import TableStore
 from tests.support.tables import frame, rows_of, sql_table, stored_rows, values
@@ -73,7 +74,7 @@ def test_criticality_is_calibrated_and_beats_the_mean_of_the_code(spark, realist
     assert area >= area_under_roc(labels, baseline)
     assert fmean(scores) == pytest.approx(fmean(labels), abs=0.05)
     (reported,) = rows_of(TableStore(spark, str(tmp_path)).read("criticality_scores_quality"))
-    assert reported["area_under_roc"] == pytest.approx(area, abs=0.001)
+    assert reported["area_under_roc"] == pytest.approx(area)
 
 
 @pytest.mark.parametrize(
@@ -101,6 +102,21 @@ def test_models_answer_with_next_to_no_training(spark, training, category):
     assert 0 < values(score_criticality(staged), "p_high")[0] <= 0.5
 
 
+def test_the_rarest_of_very_many_tokens_still_decides(spark):
+    common = spark.range(540).selectExpr(
+        "transform(sequence(1, 1000), n -> string(id DIV 2 * 1000 + n)) AS tokens",
+        "id % 2 AS label",
+    )
+    rare = spark.range(2).selectExpr("array('rare' || id) AS tokens", "id AS label")
+    scored = class_probabilities(common.union(rare), rare, classes=2)
+    assert all(own[label] > 0.6 for label, own in values(scored, "label", "probabilities"))
+
+
+def test_the_area_under_the_curve_ranks_exact_scores(spark):
+    scores = spark.range(10).selectExpr("'holdout' row_role", "id DIV 5 label", "id * 1e-9 p_high")
+    assert values(held_out_quality(scores), "area_under_roc") == [1]
+
+
 def baskets_of(folder: str) -> dict[str, list[str]]:
     baskets = defaultdict(list)
     for row in sql_table(folder, statement("patient_allergens")).to_pylist():
