@@ -2,7 +2,8 @@
 
 A mend counts only if the result is strict JSON and then passes the usual screening. A line that
 was cut off is left to the sender, since staging half a record would blank the rest of it in the
-warehouse. The exception is a line that lacks just its last brace and has every essential field.
+warehouse. The exception is a line that lacks just its last brace and has every field that staging
+reads, so that whatever else it has lost cannot matter.
 """
 
 from __future__ import annotations
@@ -23,17 +24,12 @@ from starchart.feeds.screening import (
     screen,
 )
 from starchart.functions.json_repair import MENDS, split_documents
-from starchart.operators.decoding import evaluate_once, is_json
+from starchart.functions.json_syntax import is_json
+from starchart.operators.decoding import evaluate_once
 from starchart.operators.grouping import attach, first_per_key
 from starchart.schema import LINEAGE
 from starchart.scratch import materialize
 
-# A document that has these is taken to be complete even though its last brace is missing.
-ESSENTIAL_FIELDS = {
-    "patient": ["name", "telecom", "gender", "birthDate", "address"],
-    "allergy": ["category", "criticality", "code", "patient", "recordedDate"],
-}
-
 
 def mend_quarantined(lines: DataFrame, feed: Feed) -> DataFrame:
     """Mend the invalid lines of a feed and judge them again.
@@ -89,7 +85,7 @@ def repair_outcomes(mended: DataFrame, feed: Feed) -> DataFrame:
 def _mend(broken: DataFrame, feed: Feed) -> DataFrame:
     def close_brace(text: Column) -> Column:
         closed = F.concat(text, F.lit("}"))
-        lacking = F.array_except(F.lit(ESSENTIAL_FIELDS[feed.name]), F.json_object_keys(closed))
+        lacking = F.array_except(F.lit(list(feed.fields)), F.json_object_keys(closed))
         # A number at the very end may have lost digits.
         is_whole = ~text.rlike(r"\d\z") & is_json(closed) & (F.array_size(lacking) == 0)
         return F.when(is_whole, closed).otherwise(text)

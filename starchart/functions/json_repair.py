@@ -1,12 +1,14 @@
-"""Textual mends for JSON that is only slightly broken. None of them invents or alters a value."""
+"""Textual mends for JSON that is only slightly broken. None of them invents or alters a value.
+
+Patterns match whole strings first and put them back, so that they never act inside one.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Patterns match whole strings first and put them back, so that they never act inside one.
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
+from starchart.functions.json_syntax import STRING, is_json
 
 
 def requote(text: Column) -> Column:
@@ -18,24 +20,28 @@ def requote(text: Column) -> Column:
 
 def drop_keys_without_value(text: Column) -> Column:
     """Remove each key that has a colon but no value."""
-    bare_key = rf"{_STRING}\s*:\s*"
-    return F.regexp_replace(text, rf"{bare_key},|,?\s*{bare_key}(?=\}})|({_STRING})", "$1")
+    bare_key = rf"{STRING}\s*:\s*"
+    return F.regexp_replace(text, rf"{bare_key},|,?\s*{bare_key}(?=\}})|({STRING})", "$1")
 
 
 def drop_trailing_commas(text: Column) -> Column:
     """Remove each comma that stands right before a closing bracket."""
-    return F.regexp_replace(text, rf"({_STRING})|,\s*(?=[}}\]])", "$1")
+    return F.regexp_replace(text, rf"({STRING})|,\s*(?=[}}\]])", "$1")
 
 
 def drop_trailing_text(text: Column) -> Column:
-    """Remove what follows the last closing brace, unless it could be part of a document."""
-    return F.regexp_replace(text, r'\}[^{}\[\]"]++\z', "}")
+    """Remove what follows a complete document, unless it could be part of another.
+
+    What follows the brace of an inner object, such as a comma, shows that the line was cut off.
+    """
+    document = F.regexp_replace(text, r'\}[^{}\[\]"]++\z', "}")
+    return F.when(is_json(document), document).otherwise(text)
 
 
 def split_documents(text: Column) -> Column:
     """The objects that follow each other on a line; a line of anything else stays whole."""
     documents = F.regexp_extract_all(
-        text, F.lit(rf'(?s)\{{(?:{_STRING}|[^}}]|\}}(?!\s*\{{))*+\}}?'), 0
+        text, F.lit(rf'(?s)\{{(?:{STRING}|[^}}]|\}}(?!\s*\{{))*+\}}?'), 0
     )
     return F.when(text.startswith("{"), documents).otherwise(F.array(text))
 

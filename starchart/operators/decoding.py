@@ -1,28 +1,19 @@
 """Strict JSON decoding against a declared schema.
 
-``from_json`` alone cannot judge a line: it ignores whatever follows the first value, and reports
-a field of the wrong type just as it reports broken syntax. So the line is decoded as the first
-item of a list whose second item is a random token. It is exactly one JSON value if, and only if,
-the parser finds the token in second place.
+``from_json`` reports a field of the wrong type just as it reports broken syntax, and gives up a
+whole list for one bad item. So a line that it faults is judged by ``is_json``, and if it is valid,
+decoded again one list at a time.
 """
 
 from __future__ import annotations
 
-import secrets
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType
 
-_TOKEN = secrets.token_hex(8)
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-
-
-def is_json(text: Column) -> Column:
-    """Whether the text is exactly one strict JSON value; false for null."""
-    listed = F.concat(F.lit("["), text, F.lit(f',"{_TOKEN}"]'))
-    items = F.from_json(listed, "array<string>", _STRICT)
-    return F.get(items, 1).eqNullSafe(_TOKEN)
+from starchart.functions.json_syntax import CHARACTERS, STRICT, STRING, TOKEN, is_json
 
 
 def decode_json(rows: DataFrame, text_column: str, fields: Mapping[str, str]) -> DataFrame:
@@ -36,19 +27,13 @@ def decode_json(rows: DataFrame, text_column: str, fields: Mapping[str, str]) ->
     document = "struct<{}>".format(", ".join(f"`{name}` {kind}" for name, kind in fields.items()))
     carrier = next(name for name, kind in fields.items() if kind == "string")
     attempt = F.from_json(
-        F.concat(F.lit('{"items":['), text, F.lit(f',{{"{carrier}":"{_TOKEN}"}}]}}')),
+        F.concat(F.lit('{"items":['), text, F.lit(f',{{"{carrier}":"{TOKEN}"}}]}}')),
         f"items array<{document}>, fault string",
-        {**_STRICT, "columnNameOfCorruptRecord": "fault"},
+        {**STRICT, "columnNameOfCorruptRecord": "fault"},
     )
     first, second = (F.get("_attempt.items", index) for index in (0, 1))
-    faultless = F.isnull("_attempt.fault") & first.isNotNull() & (second[carrier] == _TOKEN)
-    # A variant cast drops just the misshapen parts, but refuses an object that repeats a key.
-    salvaged = F.coalesce(
-        F.try_variant_get(F.try_parse_json(text), "$", document),
-        first,
-        F.from_json(F.lit("{}"), document),
-    )
-    doc = F.when(faultless, first).when(is_json(text), salvaged)
+    faultless = F.isnull("_attempt.fault") & first.isNotNull() & (second[carrier] == TOKEN)
+    doc = F.when(faultless, first).when(is_json(text), _salvage(text_column, document))
     return evaluate_once(rows.withColumn("_attempt", attempt), "doc", doc).drop("_attempt")
 
 
@@ -59,3 +44,43 @@ def evaluate_once(rows: DataFrame, name: str, expression: Column) -> DataFrame:
     filter names the column. It does not push filters through a generator.
     """
     return rows.withColumn(name, F.explode(F.array(expression)))
+
+
+def _salvage(text_column: str, document: str) -> Column:
+    """A valid JSON text as a ``document`` struct, without its misshapen parts.
+
+    As a list item, an object and a string that spells one decode to the same text. The text's
+    *outline*, in which every string but the keys is empty, is decoded alongside to tell them apart.
+    """
+    text = f"if(regexp_like(`{text_column}`, r'\\A\\s*[{{]'), `{text_column}`, '{{}}')"
+    outline = f"""regexp_replace({text}, r'({STRING}\\s*:)|("){CHARACTERS}(")', '$1$2$3')"""
+    decoded = _objects(f"array({text})", f"array({outline})", StructType.fromDDL(document))
+    return F.expr(f"{decoded}[0]")
+
+
+def _objects(texts: str, outlines: str, kind: StructType) -> str:
+    """SQL that decodes a list of JSON texts as structs, with null for any that is no object."""
+    shallow = _lists_as_texts(kind)
+    parsed = f"""zip_with({texts}, {outlines}, (text, outline) -> if(startswith(outline, '{{'),
+        array(from_json(text, '{shallow}'), from_json(outline, '{shallow}')), NULL))"""
+    whole = _with_lists_decoded("parts[0]", "parts[1]", kind)
+    return f"transform({parsed}, parts -> {whole})"
+
+
+def _lists_as_texts(kind: DataType) -> str:
+    if isinstance(kind, StructType):
+        fields = (f"{field.name}:{_lists_as_texts(field.dataType)}" for field in kind)
+        return f"struct<{','.join(fields)}>"
+    return "array<string>" if isinstance(kind, ArrayType) else "string"
+
+
+def _with_lists_decoded(value: str, outline: str, kind: DataType) -> str:
+    if _lists_as_texts(kind) == kind.simpleString():
+        return value
+    if isinstance(kind, ArrayType):
+        return _objects(value, outline, kind.elementType)
+    fields = (
+        f"'{name}', {_with_lists_decoded(f'{value}.{name}', f'{outline}.{name}', field.dataType)}"
+        for name, field in zip(kind.names, kind)
+    )
+    return f"if({value} IS NULL, NULL, named_struct({', '.join(fields)}))"

@@ -94,6 +94,22 @@ def test_the_first_line_of_an_id_is_by_file_then_line_and_per_delivery(spark):
         (PATIENTS, patient(1, name=[{"family": " Q ", "given": "A"}]), "full_name", "Q"),
         (PATIENTS, patient(1, name=[{"family": "Q"}, "mistyped"]), "full_name", "Q"),
         (PATIENTS, patient(1, name=[]), "full_name", None),
+        (PATIENTS, patient(1, name=['{"family":"Q"}']), "full_name", None),
+        (PATIENTS, patient(1, name='[{"family":"Q"}]'), "full_name", None),
+        (PATIENTS, patient(10**42 + 1, name="mistyped"), "record_id", str(10**42 + 1)),
+        (
+            PATIENTS,
+            patient(1, telecom=["x", {"system": "phone", "value": "5"}])[:-1] + ',"x":1,"x":2}',
+            "phone",
+            "5",
+        ),
+        (ALLERGIES, allergy(1, code={"coding": {}, "text": "Cats"}), "allergen_display", "Cats"),
+        (
+            ALLERGIES,
+            allergy(1, reaction=[{"manifestation": [{"coding": [{"code": 7}, []]}, 1]}, "x"]),
+            "reaction_code",
+            "7",
+        ),
         (PATIENTS, patient(1, gender=" "), "gender", "unknown"),
         (PATIENTS, patient(1, birthDate="1980-02-29?"), "birth_date", date(1980, 2, 29)),
         (PATIENTS, patient(1), "postal_code", "0042"),
@@ -203,6 +219,22 @@ def test_mending_neither_guesses_at_lost_text_nor_displaces_a_good_line(spark, t
     ]
 
 
+def test_a_line_cut_anywhere_is_restaged_only_if_nothing_is_lost(spark, tmp_path):
+    reaction = [{"severity": "severe", "manifestation": [{"coding": [{"code": "39"}]}]}]
+    whole = allergy("#", reaction=reaction, note={"text": "a}"})
+    fields, cuts = list(json.loads(whole).items()), []
+    for turn in range(len(fields)):
+        text = json.dumps(dict(fields[turn:] + fields[:turn]), separators=(",", ":"))
+        cuts += [text[:cut] for cut in range(1, len(text))]
+    lines = [line.replace("#", str(number)) for number, line in enumerate(cuts)]
+    folder = write_tables(tmp_path, allergy_feed=feed_rows(lines))
+    jobs.quarantine_repair(spark, folder, str(tmp_path / "out"))
+
+    restaged = TableStore(spark, str(tmp_path / "out")).read("repaired_stg_allergy")
+    columns = ALLERGIES.attributes
+    assert set(values(restaged, *columns)) == {*values(parsed(spark, ALLERGIES, [whole]), *columns)}
+
+
 def test_repair_accounts_for_every_invalid_line(spark, folder):
     outcomes = rows_of(jobs.quarantine_repair(spark, folder))
     invalid = {
