@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starchart.analytics.population import known_versions
 from starchart.functions.compare import differs
+from starchart.operators.as_of import as_of_join
 from starchart.operators.grouping import attach
 from starchart.operators.history import with_previous
 from starchart.schema import PATIENT_ATTRIBUTES, UNKNOWN_CODE
@@ -19,52 +20,20 @@ _WORD_BITS = 60
 
 
 def versions_at_recording(facts: DataFrame, patients: DataFrame) -> DataFrame:
-    """Each fact with the version of its patient that was valid when the allergy was recorded.
-
-    A fact is not compared with all versions of its patient. The versions are filed by month, for
-    the months in which the patient has facts, and each fact picks from its month's short list. That
-    also spreads the facts of a placeholder patient over many join keys.
-    """
-    recorded, month = F.col("recorded_date"), F.col("month")
+    """Each fact with the version of its patient that was valid when the allergy was recorded."""
     dated = facts.join(patients, "patient_key", "left").select(
-        "source_allergy_id",
-        "patient_id",
-        recorded,
-        F.trunc(recorded.cast("date"), "month").alias("month"),
-    )
-    details = ["city", "state", "postal_code"]
-    version = F.struct("effective_from", "patient_key", "effective_to", *details)
-    month_start, month_end = (day.cast("timestamp_ntz") for day in (month, F.add_months(month, 1)))
-    wanted = dated.select("patient_id", month).distinct()
-    shortlists = (
-        attach(known_versions(patients), wanted, ["patient_id"], "inner")
-        .where(F.col("effective_from") < month_end)
-        .where(_ends_after(F.col("effective_to"), month_start))
-        .groupBy("patient_id", month)
-        .agg(F.sort_array(F.collect_list(version), asc=False).alias("versions"))
+        "source_allergy_id", "patient_id", "recorded_date"
     )
-
-    def was_valid(candidate: Column) -> Column:
-        has_begun = candidate["effective_from"] <= recorded
-        return has_begun & _ends_after(candidate["effective_to"], recorded)
-
+    version = F.struct(F.col("patient_key").alias("as_of_key"), "city", "state", "postal_code")
+    versions = known_versions(patients).withColumn("version", version)
     status = (
         F.when(F.isnull("patient_id") | (F.col("patient_id") == UNKNOWN_CODE), "no_patient")
-        .when(recorded.isNull(), "no_time")
-        .when(F.isnull("valid"), "no_version")
+        .when(F.isnull("recorded_date"), "no_time")
+        .when(F.isnull("version"), "no_version")
         .otherwise("matched")
     )
-    return (
-        attach(dated, shortlists, ["patient_id", "month"])
-        .withColumn("valid", F.get(F.filter("versions", was_valid), 0))
-        .select(
-            "source_allergy_id",
-            "patient_id",
-            status.alias("status"),
-            F.col("valid.patient_key").alias("as_of_key"),
-            *(f"valid.{name}" for name in details),
-        )
-    )
+    matched = as_of_join(dated, versions, "patient_id", "recorded_date", "source_allergy_id")
+    return matched.select("source_allergy_id", "patient_id", status.alias("status"), "version.*")
 
 
 def monthly_census(patients: DataFrame, first: date, last: date) -> DataFrame:
@@ -129,7 +98,3 @@ def attribute_changes(patients: DataFrame) -> DataFrame:
     return attach(changes, first_left, ["patient_id", "field_name", "new_value"]).selectExpr(
         *changes.columns, "(first_left < changed_at) IS TRUE AS reverted"
     )
-
-
-def _ends_after(end: Column, moment: Column) -> Column:
-    return end.isNull() | (end > moment)

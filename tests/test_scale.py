@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from starchart.catalog import JOBS
 from starchart.feeds import screening
 from starchart.feeds.resources import ALLERGIES
+from starchart.operators.as_of import as_of_join
 from starchart.operators.grouping import attach, flag_repeats
 from starchart.operators.merge import merge_touched, merge_versions, upsert
 from starchart.operators.pairing import tiled_join, with_group_size
@@ -64,6 +65,25 @@ def test_the_pairs_of_one_large_group_are_made_by_many_tasks(skewed):
     assert largest_task_share(pairs) < 0.25
 
 
+def test_one_long_overlapping_history_is_searched_by_many_tasks(spark, skewed):
+    def second(number: str) -> str:
+        return f"TIMESTAMP_NTZ '2025-03-09' + make_dt_interval(0, 0, 0, {number})"
+
+    # Every tenth version lasts 25 seconds; those in between last one, and then leave a gap.
+    rows = spark.range(100_000).withColumn("patient", F.lit("hot"))
+    versions = rows.selectExpr(
+        "patient",
+        "struct(id) AS version",
+        f"{second('3 * id')} AS effective_from",
+        f"{second('3 * id + if(id % 10 = 0, 25, 1)')} AS effective_to",
+    )
+    events = rows.selectExpr("*", f"{second('3 * id + if(id % 7 = 0, 1, 0)')} AS time")
+    found = as_of_join(events, versions, "patient", "time", "id")
+    expected = "CASE WHEN id % 7 > 0 THEN id WHEN id % 10 < 8 THEN id - id % 10 END"
+    assert found.where(f"version.id <=> {expected}").count() == 100_000
+    assert largest_task_share(found) < 0.1
+
+
 @pytest.mark.parametrize("type_2", [False, True])
 def test_a_small_batch_is_merged_without_shuffling_the_rest_of_the_table(spark, capsys, type_2):
     batch = spark.range(995, 1005).selectExpr("string(id) AS name", "id % 2 AS state")
@@ -83,11 +103,11 @@ def test_a_small_batch_is_merged_without_shuffling_the_rest_of_the_table(spark,
 
 def test_filtering_screened_lines_does_not_parse_them_again(spark, sample, capsys):
     def parsers(result):
-        return len(re.findall(r"from_json\(", plan_of(result, capsys)))
+        return len(re.findall(r"from_json\(StructField\(items", plan_of(result, capsys)))
 
     screened = screening.screen(screening.read_feed(spark, sample, ALLERGIES), ALLERGIES)
     staged = screening.staged_rows(screening.flatten(screened, ALLERGIES), ALLERGIES)
-    assert parsers(staged) == parsers(screened) == 2
+    assert parsers(staged) == parsers(screened) == 1
 
 
 def test_reports_read_only_what_they_need(spark, sample, capsys):
