@@ -168,9 +168,9 @@ def fact_load_metrics(
 
 
 def gate_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    """Before a staged batch is loaded, list the facts it must resend and those it does not."""
+    """Before a staged batch is loaded, list the facts at risk and those that will fail its gate."""
     batch = read_tables(spark, folder, STG_PATIENT, STG_ALLERGY)
-    return recovery.forecast_stale_facts(read_star(spark, folder), *batch)
+    return recovery.forecast_gate(read_star(spark, folder), *batch)
 
 
 def stale_fact_repoint(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

@@ -12,19 +12,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starchart.functions.compare import changed_fields
+from starchart.operators.constraints import repeated_keys
+from starchart.operators.grouping import attach
 from starchart.plans.warehouse import Warehouse
-from starchart.quality.gate import closed_versions
-from starchart.schema import DIM_PATIENT, FACT, PATIENT_ATTRIBUTES
+from starchart.quality.gate import DUPLICATE, STALE, closed_versions
+from starchart.schema import DIM_PATIENT, FACT, PATIENT_ATTRIBUTES, UNKNOWN_CODE
 from starchart.sources.tables import Star
 
 log = logging.getLogger(__name__)
 
 
-def forecast_stale_facts(star: Star, patients: DataFrame, allergies: DataFrame) -> DataFrame:
-    """The facts whose patient version would be closed after this staged batch; changes nothing.
+def forecast_gate(star: Star, patients: DataFrame, allergies: DataFrame) -> DataFrame:
+    """What puts the gate at risk if this staged batch is loaded, as a ``finding``; changes nothing.
 
-    Such a fact ``blocks_gate`` unless the batch resends it. ``changed_fields`` names what the batch
-    changes in that version, and is null if the version is closed already.
+    A fact whose patient version would then be closed ``blocks_gate`` unless the batch resends it to
+    a current one. ``changed_fields`` names what the batch changes in that version, and is null if
+    the version is closed already. An id that would occur twice always blocks.
     """
     state = F.struct(*PATIENT_ATTRIBUTES)
     sent = patients.select("patient_id", state.alias("sent"))
@@ -33,13 +36,42 @@ def forecast_stale_facts(star: Star, patients: DataFrame, allergies: DataFrame)
         star.patients.join(sent, "patient_id", "left")
         .withColumn("changed_fields", F.when(F.expr("is_current AND sent IS NOT NULL"), changes))
         .where("NOT is_current OR changed_fields IS NOT NULL")
+        .selectExpr("patient_key", "patient_id", "changed_fields", "true AS is_doomed")
     )
-    resent = allergies.selectExpr("allergy_id AS source_allergy_id", "true AS is_resent")
-    return (
-        star.facts.join(doomed, "patient_key")
-        .join(resent, "source_allergy_id", "left")
-        .withColumn("blocks_gate", F.isnull("is_resent"))
-        .select("source_allergy_id", "source_file", "patient_id", "changed_fields", "blocks_gate")
+    candidate = star.facts.join(
+        _landings(star.patients, patients, allergies), "source_allergy_id", "full"
+    )
+    stale = (
+        candidate.join(doomed, "patient_key", "left")
+        .where("is_doomed OR is_stranded")
+        .selectExpr(
+            f"'{STALE}' AS finding",
+            "source_allergy_id",
+            f"nvl2({FACT.primary_key}, source_file, sent_file) AS source_file",
+            f"if(is_stranded, '{UNKNOWN_CODE}', patient_id) AS patient_id",
+            "if(is_stranded, NULL, changed_fields) AS changed_fields",
+            "is_stranded IS NOT FALSE AS blocks_gate",
+        )
+    )
+    repeated = repeated_keys(candidate, FACT.natural_key).selectExpr(
+        f"'{DUPLICATE}' AS finding", "source_allergy_id", "true AS blocks_gate"
+    )
+    return stale.unionByName(repeated, allowMissingColumns=True)
+
+
+def _landings(versions: DataFrame, patients: DataFrame, allergies: DataFrame) -> DataFrame:
+    """Whether each staged allergy ``is_stranded``: it falls back on a closed unknown patient."""
+    present = versions.where("is_current").select("patient_id").union(patients.select("patient_id"))
+    present = present.distinct().withColumn("is_present", F.lit(True))
+    # An unknown patient that has no version at all is added by the load, as a current one.
+    has_unknown, has_current_unknown = (
+        rows.where(DIM_PATIENT.is_unknown_member).agg(F.count("*") > 0).scalar()
+        for rows in (versions, present)
+    )
+    return attach(allergies, present, ["patient_id"]).select(
+        F.col("allergy_id").alias("source_allergy_id"),
+        F.col("source_file").alias("sent_file"),
+        (F.isnull("is_present") & has_unknown & ~has_current_unknown).alias("is_stranded"),
     )
 
 

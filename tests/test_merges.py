@@ -109,11 +109,38 @@ def test_upsert_outcomes(spark, folder, expected):
     )
 
 
-def test_the_forecast_names_the_facts_that_the_gate_then_finds(spark, folder, expected):
-    expected.load_facts(stored_rows(folder, "stg_allergy"), DEFAULT_LOAD_TIME)
-    left_behind = [row for row in expected.stale if row["last_loaded"] != DEFAULT_LOAD_TIME]
+def assert_forecast_agrees_with_the_gate(spark, folder: str) -> list[str]:
+    warehouse, allergies = PlainWarehouse(folder), stored_rows(folder, "stg_allergy")
+    warehouse.merge_dimensions(stored_rows(folder, "stg_patient"), allergies, DEFAULT_LOAD_TIME)
+    warehouse.load_facts(allergies, DEFAULT_LOAD_TIME)
     forecast = values(jobs.gate_forecast(spark, folder).where("blocks_gate"), "source_allergy_id")
-    assert forecast == sorted(row["source_allergy_id"] for row in left_behind)
+    assert forecast == sorted(row["source_allergy_id"] for row in warehouse.stale)
+    return forecast
+
+
+def test_the_forecast_names_the_facts_that_the_gate_then_finds(spark, folder):
+    assert_forecast_agrees_with_the_gate(spark, folder)
+
+
+@pytest.mark.parametrize(("sent", "blockers"), [("p1", ["a2", "a3"]), ("UNKNOWN", [])])
+def test_orphans_on_a_closed_unknown_patient_are_forecast(spark, tmp_path, sent, blockers):
+    closed = {"patient_key": 1, "patient_id": "UNKNOWN", "is_current": False}
+    references = {"a1": "p1", "a2": "nobody", "a3": None}
+    folder = write_tables(
+        tmp_path,
+        dim_patient=[closed | {"effective_from": day(-900), "effective_to": day(-800)}],
+        fact_allergy_event=[{"allergy_event_key": 1, "patient_key": 1, "source_allergy_id": "a2"}],
+        stg_patient=[{"patient_id": sent}],
+        stg_allergy=[{"allergy_id": one, "patient_id": whose} for one, whose in references.items()],
+    )
+    assert assert_forecast_agrees_with_the_gate(spark, folder) == blockers
+
+
+def test_a_repeated_id_is_forecast(spark, tmp_path):
+    facts = [{"allergy_event_key": key, "source_allergy_id": one} for key, one in enumerate("aab")]
+    forecast = jobs.gate_forecast(spark, write_tables(tmp_path, fact_allergy_event=facts))
+    found = values(forecast, "finding", "source_allergy_id", "blocks_gate")
+    assert found == [("duplicate", "a", True)]
 
 
 def test_merging_the_same_batch_again_changes_nothing(spark, awkward, tmp_path):
