@@ -1,12 +1,13 @@
-"""Record linkage jobs. Each takes the folder that holds the patient dimension."""
+"""Record linkage jobs. Each takes the folder of the star: a warehouse, or plain tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starchart.matching import model, rules
+from starchart.matching import master, model, rules
 from starchart.schema import DIM_PATIENT
-from starchart.sources.tables import read_table
+from starchart.sources.store import output_store
+from starchart.sources.tables import read_star, read_table
 
 
 def similar_patients(spark: SparkSession, folder: str) -> DataFrame:
@@ -22,3 +23,13 @@ def patient_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
 def patient_match_model(spark: SparkSession, folder: str) -> DataFrame:
     """Learn, without labels, how likely two patient ids are one human."""
     return model.match_probabilities(read_table(spark, folder, DIM_PATIENT))
+
+
+def patient_master_record(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Consolidate the ids of one human into a master record, with the allergies they split."""
+    star, store = read_star(spark, folder), output_store(spark, output)
+    clusters = rules.identity_clusters(star.patients).withColumnRenamed("cluster_id", "master_id")
+    members = store.write("master_members", clusters.select("patient_id", "master_id"))
+    masters = store.write("master_patients", master.master_records(star, store.read_draft(members)))
+    store.publish([members, masters])
+    return store.read_draft(masters)

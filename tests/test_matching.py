@@ -5,13 +5,15 @@ import random
 import re
 from collections import defaultdict
 from datetime import date, timedelta
+from operator import itemgetter
 
 import pytest
 
 from starchart.matching import jobs, model
 from starchart.schema import DIM_PATIENT
-from tests.support.brute_force import components_of, edit_distance
-from tests.support.tables import frame, rows_of, stored_rows, values
+from starchart.sources.store import TableStore
+from tests.support.brute_force import PERSON, PlainWarehouse, components_of, edit_distance
+from tests.support.tables import assert_same_rows, frame, rows_of, stored_rows, values
 
 
 def current_people(folder: str) -> list[dict]:
@@ -138,3 +140,36 @@ def test_match_scores_are_probabilities_of_distinct_ordered_pairs(spark, folder)
     scores = values(jobs.patient_match_model(spark, folder), "patient_a", "patient_b", "p_match")
     assert len({(a, b) for a, b, _ in scores}) == len(scores)
     assert all(a < b and "UNKNOWN" not in (a, b) and 0 <= p <= 1 for a, b, p in scores)
+
+
+def test_master_records(spark, folder, tmp_path):
+    found = jobs.patient_master_record(spark, folder, str(tmp_path))
+    membership = TableStore(spark, str(tmp_path)).read("master_members")
+    master_of = dict(values(membership, "patient_id", "master_id"))
+    clusters = jobs.patient_identity_clusters(spark, folder)
+    assert master_of == dict(values(clusters, "patient_id", "cluster_id"))
+
+    codes, groups = defaultdict(list), defaultdict(list)
+    for fact in PlainWarehouse(folder).readable(["patient_id", "allergen_code"]):
+        codes[fact["patient_id"]].append(fact["allergen_code"])
+    for person in sorted(current_people(folder), key=itemgetter("effective_from", "patient_key")):
+        groups[master_of[person["patient_id"]]].append(person)
+
+    expected, address = [], ["address_line", "city", "state", "postal_code", "country"]
+    for master_id, members in groups.items():
+        record = dict.fromkeys(PERSON) | {"gender": "unknown"}
+        for person in members:
+            known = {name for name in PERSON if person[name] is not None}
+            known -= {"gender"} if person["gender"] == "unknown" else set()
+            known |= set(address) if known.intersection(address) else set()
+            record |= {name: person[name] for name in known}
+        facts = [codes[person["patient_id"]] for person in members]
+        held = [set(own) - {"UNKNOWN", None} for own in facts]
+        counts = {
+            "members": len(members),
+            "allergies": sum(map(len, facts)),
+            "allergens": len(set.union(*held)),
+            "split_allergens": len(set.union(*held) - set.intersection(*held)),
+        }
+        expected.append({"master_id": master_id} | record | counts)
+    assert_same_rows(found, expected)
