@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starchart.analytics import allergens, events, history, patients
+from starchart.analytics import allergens, events, history, patients, research
 from starchart.schema import DIM_PATIENT, FACT
 from starchart.sources.store import output_store
 from starchart.sources.tables import read_star, read_table, read_tables
@@ -19,6 +19,18 @@ def allergy_event_mart(spark: SparkSession, folder: str, output: str | None = No
     return output_store(spark, output).save("allergy_event_mart", mart, ["recorded_year"])
 
 
+def research_extract(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    least_group: int = 5,
+    secret: str | None = None,
+) -> DataFrame:
+    """Release allergy events under pseudonyms, with demographics that enough patients share."""
+    store = output_store(spark, output)
+    return research.publish_extract(store, read_star(spark, folder), least_group, secret)
+
+
 def severity_cube(spark: SparkSession, folder: str) -> DataFrame:
     """Count facts and patients by category, severity and criticality, with every subtotal."""
     return events.severity_totals(read_star(spark, folder))
