@@ -13,25 +13,26 @@ from functools import partial
 from pyspark.sql import SparkSession
 
 from starchart.catalog import JOBS
-from starchart.errors import NotLoadedError
-from starchart.feeds.resources import CATEGORIES, FEEDS
-from starchart.feeds.screening import lines_of
+from starchart.errors import NotLoadedError, OutOfOrderError
+from starchart.feeds.resources import ALLERGIES, CATEGORIES, FEEDS
+from starchart.feeds.screening import lines_of, read_feed
 from starchart.functions.vocabulary import Vocabulary
 from starchart.plans.dimensions import load_dimensions
-from starchart.plans.export import export_star, import_star
+from starchart.plans.export import export_star, import_star, load_into_database
 from starchart.plans.facts import load_facts
-from starchart.plans.load import load_deliveries
-from starchart.plans.recovery import repoint_stale_facts
+from starchart.plans.load import load_deliveries, still_to_run
+from starchart.plans.recovery import catch_up, repoint_stale_facts
 from starchart.plans.staging import load_staging
 from starchart.plans.views import star_status
 from starchart.plans.warehouse import Warehouse
-from starchart.schema import QUALITY_REPORTS, STAR_TABLES
+from starchart.schema import QUALITY_REPORTS, STAR_TABLES, STG_ALLERGY, STG_PATIENT
 from starchart.scratch import scratch_scope
 from starchart.session import build_session
 from starchart.sources.deliveries import Delivery, find_deliveries
 from starchart.sources.jdbc import Database
 from starchart.sources.landing import land_delivery, stream_landing
 from starchart.sources.store import TableStore
+from starchart.sources.tables import read_tables
 from starchart.streaming import orphans, records, validation
 from starchart.streaming.warehouse import start_warehouse_load
 
@@ -61,7 +62,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("starchart").setLevel(logging.INFO)
     try:
         return options.command(build_session(options.master), options) or 0
-    except (FileNotFoundError, NotLoadedError) as error:
+    except (FileNotFoundError, NotLoadedError, OutOfOrderError) as error:
         log.error("%s", error)
         return BAD_INPUT
 
@@ -69,10 +70,14 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def load(spark: SparkSession, options: argparse.Namespace) -> int:
     """Run staging, dimensions and facts, for one delivery or for the new ones of a drop folder."""
     warehouse, deliveries = Warehouse(spark, options.warehouse), _deliveries(spark, options)
+    overtaken = []
     if options.drop:
-        deliveries = [one for one in deliveries if not warehouse.has_finished(one.load_time)]
+        pending, overtaken = still_to_run(warehouse, (one.load_time for one in deliveries))
+        deliveries = [one for one in deliveries if one.load_time in pending]
     runs = load_deliveries(warehouse, deliveries, _categories(options))
-    return 0 if all(run.quality.passed for run in runs) else GATE_FAILED
+    if not all(run.quality.passed for run in runs):
+        return GATE_FAILED
+    return BAD_INPUT if overtaken else 0
 
 
 def stage(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -105,6 +110,14 @@ def repoint(spark: SparkSession, options: argparse.Namespace) -> None:
     repoint_stale_facts(Warehouse(spark, options.warehouse))
 
 
+def recover(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Without a resend, load what failed runs lost and orphans whose patient has since come."""
+    lines = read_feed(spark, options.retained, ALLERGIES)
+    warehouse = Warehouse(spark, options.warehouse)
+    report = catch_up(warehouse, lines, options.load_time, _categories(options))
+    return 0 if report.passed else GATE_FAILED
+
+
 def status(spark: SparkSession, options: argparse.Namespace) -> None:
     """Show the size of the star and the quality reports of the latest runs."""
     warehouse = Warehouse(spark, options.warehouse)
@@ -118,6 +131,11 @@ def sql(spark: SparkSession, options: argparse.Namespace) -> None:
     spark.sql(options.query).show(options.rows, truncate=False)
 
 
+def compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Fold the revisions of small batches into their tables, while no load or stream runs."""
+    log.info("compacted: %s", TableStore(spark, options.warehouse).compact())
+
+
 def obsolete(spark: SparkSession, options: argparse.Namespace) -> None:
     """List the folders of replaced versions and abandoned drafts, for your clean-up job."""
     for folder in TableStore(spark, options.warehouse).obsolete_folders():
@@ -129,6 +147,13 @@ def export(spark: SparkSession, options: argparse.Namespace) -> None:
     export_star(Warehouse(spark, options.warehouse).star(), _database(options))
 
 
+def apply(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Run the dimension and fact steps of the staged batch on a star in a relational database."""
+    batch = read_tables(spark, options.warehouse, STG_PATIENT, STG_ALLERGY)
+    report = load_into_database(_database(options), *batch, options.load_time)
+    return 0 if report.passed else GATE_FAILED
+
+
 def migrate(spark: SparkSession, options: argparse.Namespace) -> None:
     """Take over a star from a relational database, with its history and its keys."""
     import_star(_database(options), Warehouse(spark, options.warehouse))
@@ -214,10 +239,15 @@ def _parser() -> argparse.ArgumentParser:
     command(facts, warehouse, timed)
     command(init, warehouse, timed).add_argument("--adopt", help="folder of the star's tables")
     command(repoint, warehouse)
+    command(recover, warehouse, timed, conforming).add_argument(
+        "--retained", required=True, help="landing folder, or folder of the feed tables"
+    )
     command(status, warehouse, shown)
     command(sql, warehouse, shown).add_argument("query")
+    command(compact, warehouse)
     command(obsolete, warehouse)
     command(export, warehouse, connected)
+    command(apply, warehouse, connected, timed)
     command(migrate, warehouse, connected)
     command(land, landing, delivered, timed)
 

@@ -3,3 +3,7 @@
 
 class NotLoadedError(LookupError):
     """A table, or rows that a step builds on, are not there because an earlier step has not run."""
+
+
+class OutOfOrderError(ValueError):
+    """A run's load time lies before that of a run which the warehouse already holds."""

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import itertools
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starchart.feeds.resources import FEEDS
+from starchart.feeds import screening
+from starchart.feeds.resources import FEEDS, Feed
 from starchart.files import Files
+from starchart.operators.grouping import union_all
 from starchart.schema import LINEAGE
 from starchart.sources.deliveries import run_label_of
 
@@ -21,15 +24,27 @@ EXCERPT_LENGTH = 200
 READING_ORDER = ("level_no", "feed_no", *LINEAGE, "field_no")
 
 
-def alert_summaries(rejects: DataFrame, warnings: DataFrame) -> DataFrame:
-    """The numbers of ``critical`` and ``non_critical`` issues of each delivery that has any."""
+def issue_counts(feeds: Mapping[Feed, DataFrame]) -> DataFrame:
+    """The numbers of ``critical`` and ``non_critical`` issues of each delivery that has any.
+
+    They follow from the verdicts alone: all lines of an id but its first usable one are critical.
+    """
+
+    def per_record(feed: Feed, lines: DataFrame) -> DataFrame:
+        is_usable = screening.has_verdict(screening.USABLE)
+        gaps = F.when(is_usable, F.size(screening.missing_fields(feed))).otherwise(0)
+        return (
+            screening.parse(lines, feed.reading_watched())
+            .where(~screening.has_verdict(screening.BLANK))
+            .groupBy("delivered_at", F.when(is_usable, F.col("record_id")).alias("usable_id"))
+            .agg(F.count("*").alias("lines"), F.min_by(gaps, F.struct(*LINEAGE)).alias("gaps"))
+        )
+
     return (
-        _issues(rejects, warnings)
+        union_all(itertools.starmap(per_record, feeds.items()))
         .groupBy("delivered_at")
-        .agg(
-            F.count_if(F.col("level") == CRITICAL).alias("critical"),
-            F.count_if(F.col("level") == NON_CRITICAL).alias("non_critical"),
-        )
+        .agg(F.expr("sum(lines) - count(usable_id) AS critical"), F.expr("sum(gaps) non_critical"))
+        .where("critical + non_critical > 0")
     )
 
 
@@ -38,13 +53,15 @@ def alert_entries(rejects: DataFrame, warnings: DataFrame) -> DataFrame:
 
     Returns ``delivered_at``, ``level``, ``message``, ``excerpt`` and the ``READING_ORDER`` columns.
     """
+    issues = _issues(rejects, warnings)
     headline = F.format_string(
-        "%d critical record(s) rejected, %d non-critical warning(s)", "critical", "non_critical"
+        "%d critical record(s) rejected, %d non-critical warning(s)",
+        *(F.count_if(F.col("level") == level) for level in (CRITICAL, NON_CRITICAL)),
     )
-    summaries = alert_summaries(rejects, warnings).select(
-        "delivered_at", F.lit(SUMMARY).alias("level"), headline.alias("message")
+    summaries = issues.groupBy("delivered_at").agg(
+        F.lit(SUMMARY).alias("level"), headline.alias("message")
     )
-    entries = summaries.unionByName(_issues(rejects, warnings), allowMissingColumns=True)
+    entries = summaries.unionByName(issues, allowMissingColumns=True)
     return entries.withColumns(
         {
             "level_no": _position("level", LEVELS),

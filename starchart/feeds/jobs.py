@@ -16,6 +16,7 @@ from starchart.feeds.screening import read_feed
 from starchart.functions.vocabulary import Vocabulary
 from starchart.operators.grouping import union_all
 from starchart.operators.numbering import number_in_order
+from starchart.schema import LINEAGE
 from starchart.scratch import materialize
 from starchart.session import concurrently, map_concurrently
 from starchart.sources.store import output_store
@@ -33,13 +34,13 @@ def stage_allergies(spark: SparkSession, folder: str, output: str | None = None)
 
 def stage_rejects(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Quarantine the bad and the repeated lines of both feeds, each with one reason."""
+    return _quarantine(spark, folder, output).drop("fault")
 
-    def rejected(lines: DataFrame, feed: Feed) -> DataFrame:
-        screened = materialize(screening.screen(lines, feed.reading()).drop("doc", "line_text"))
-        return screening.rejected_among(lines, screened, feed)
 
-    rejects = screening.quarantine(_per_feed(spark, folder, rejected))
-    return output_store(spark, output).save("rejects", rejects)
+def json_fault_report(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Tell the sender why each line that is quarantined as invalid JSON could not be read."""
+    unreadable = _quarantine(spark, folder, output).where("fault IS NOT NULL")
+    return unreadable.select("feed", *LINEAGE, "rejected_at", "fault")
 
 
 def stage_warnings(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -70,7 +71,7 @@ def alert_report(spark: SparkSession, folder: str, output: str | None = None) ->
 
 def alert_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Count the critical and non-critical issues of each delivery that raises an alert."""
-    return alerts.alert_summaries(*_issues(spark, folder))
+    return alerts.issue_counts({feed: read_feed(spark, folder, feed) for feed in FEEDS})
 
 
 def decode_patient_resources(
@@ -181,12 +182,25 @@ def _per_feed(spark: SparkSession, folder: str, work: Callable[[DataFrame, Feed]
     return map_concurrently(spark, lambda feed: work(read_feed(spark, folder, feed), feed), FEEDS)
 
 
+def _screened(lines: DataFrame, feed: Feed) -> DataFrame:
+    return materialize(screening.without_good_text(screening.parse(lines, feed)))
+
+
+def _quarantine(spark: SparkSession, folder: str, output: str | None) -> DataFrame:
+    def rejected(lines: DataFrame, feed: Feed) -> DataFrame:
+        screened = _screened(lines, feed.reading())
+        return screening.rejected_lines(screened, feed, screening.repeat_origins(screened), lines)
+
+    rejects = screening.quarantine(_per_feed(spark, folder, rejected))
+    return output_store(spark, output).save("rejects", rejects)
+
+
 def _issues(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     def rejects_and_warnings(lines: DataFrame, feed: Feed) -> tuple[DataFrame, DataFrame]:
         feed = feed.reading_watched()
-        parsed = materialize(screening.parse(lines, feed).drop("line_text"))
+        parsed = _screened(lines, feed)
         return (
-            screening.rejected_among(lines, parsed, feed),
+            screening.rejected_lines(parsed, feed, screening.repeat_origins(parsed), lines),
             screening.warnings(screening.staged_rows(parsed, feed), feed),
         )
 

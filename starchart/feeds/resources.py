@@ -174,5 +174,16 @@ def allergy_feed(categories: Vocabulary = CATEGORIES) -> Feed:
     )
 
 
+def load_feeds(categories: Vocabulary = CATEGORIES) -> tuple[Feed, Feed]:
+    """Both feeds as a load reads them: it also notes any raw category that it cannot map."""
+
+    def unmapped(raw: Column) -> Column:
+        return F.when(categories.conform(first_non_blank(raw)).isNull(), first_non_blank(raw))
+
+    allergies = allergy_feed(categories)
+    noted = {**allergies.attributes, "unmapped_category": Attribute("category", unmapped)}
+    return PATIENTS, replace(allergies, attributes=noted)
+
+
 ALLERGIES = allergy_feed()
 FEEDS = (PATIENTS, ALLERGIES)

@@ -12,7 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starchart.feeds.resources import Feed
+from starchart.functions.json_syntax import json_fault
 from starchart.functions.text import clean, clean_line
+from starchart.operators.bloom import among
 from starchart.operators.decoding import decode_json
 from starchart.operators.grouping import first_per_key, flag_repeats, union_all
 from starchart.operators.numbering import interleaved_number
@@ -29,6 +31,8 @@ MISSING_ID = "missing_id"
 DUPLICATE = "duplicate"
 USABLE = "usable"
 
+_UNREADABLE = "invalid JSON"
+
 # The fields that every resource has.
 ENVELOPE = {"resourceType": "string", "id": "string"}
 
@@ -105,35 +109,49 @@ def staged_rows(parsed: DataFrame, feed: Feed) -> DataFrame:
     return records.selectExpr(f"record_id AS {feed.staging.primary_key}", *feed.attributes, *ORIGIN)
 
 
-def mark_duplicates(screened: DataFrame) -> DataFrame:
-    """Give the verdict ``DUPLICATE`` to the usable lines that are not accepted.
+def repeat_origins(screened: DataFrame) -> DataFrame:
+    """Where the usable lines stand that are not accepted; no other line and no text is shuffled.
 
     ``screened`` is read twice, so pass a materialized frame.
     """
-    flagged = flag_repeats(screened, "is_repeat", RECORD, LINEAGE, among=has_verdict(USABLE))
-    return reject_repeats(flagged)
-
-
-def reject_repeats(flagged: DataFrame) -> DataFrame:
-    """Turn the flag ``is_repeat`` into the verdict ``DUPLICATE``."""
-    verdict = F.when(F.col("is_repeat"), DUPLICATE).otherwise(F.col("verdict"))
-    return flagged.withColumn("verdict", verdict).drop("is_repeat")
+    usable = screened.where(has_verdict(USABLE)).select("record_id", *ORIGIN)
+    repeats = flag_repeats(usable, "is_repeat", RECORD, LINEAGE).where("is_repeat")
+    return materialize(repeats.select(*ORIGIN))
 
 
 def reason(feed: Feed) -> Column:
     """Why a line is rejected, in words; null for blank and usable lines."""
     article = "an" if feed.resource_type[0] in "AEIOU" else "a"
     return (
-        F.when(has_verdict(INVALID_JSON), "invalid JSON")
+        F.when(has_verdict(INVALID_JSON), _UNREADABLE)
         .when(has_verdict(WRONG_TYPE), f"not {article} {feed.resource_type} record")
         .when(has_verdict(MISSING_ID), "missing id")
         .when(has_verdict(DUPLICATE), f"duplicate {feed.name} id")
     )
 
 
-def rejected_lines(judged: DataFrame, feed: Feed) -> DataFrame:
-    """The lines of one feed that go to quarantine, each with its reason and its whole text."""
-    return judged.where(~has_verdict(BLANK, USABLE)).select(
+def is_faulty() -> Column:
+    """Whether a screened line is rejected for what it is, whatever the other lines are."""
+    return has_verdict(INVALID_JSON, WRONG_TYPE, MISSING_ID)
+
+
+def without_good_text(screened: DataFrame) -> DataFrame:
+    """Keep ``line_text`` only for faulty lines; reading the few repeats again is cheaper."""
+    return screened.withColumn("line_text", F.when(is_faulty(), F.col("line_text")))
+
+
+def rejected_lines(
+    screened: DataFrame, feed: Feed, repeats: DataFrame, lines: DataFrame | None = None
+) -> DataFrame:
+    """The lines of one feed that go to quarantine, each with its reason and its whole text.
+
+    Faulty lines are simply filtered out. The text of ``repeats`` is picked from ``screened``, or
+    from the raw ``lines`` if those are given, without shuffling the lines around them.
+    """
+    texts = screened if lines is None else lines.withColumn("line_text", clean_line("raw_line"))
+    repeated = among(texts.select(*ORIGIN, "line_text"), repeats)
+    judged = repeated.withColumn("verdict", F.lit(DUPLICATE))
+    return judged.unionByName(screened.where(is_faulty()).select(*judged.columns)).select(
         F.lit(feed.name).alias("feed"),
         *LINEAGE,
         reason(feed).alias("reason"),
@@ -142,20 +160,13 @@ def rejected_lines(judged: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
-def rejected_among(lines: DataFrame, screened: DataFrame, feed: Feed) -> DataFrame:
-    """The ``rejected_lines`` of stored lines, given their materialized screening without the text.
-
-    Reading the text of the few rejects again is cheaper than storing that of all lines.
-    """
-    verdicts = mark_duplicates(screened).where(~has_verdict(BLANK, USABLE))
-    found = lines.join(materialize(verdicts.select(*ORIGIN, "verdict")), list(ORIGIN))
-    return rejected_lines(found.withColumn("line_text", clean_line("raw_line")), feed)
-
-
 def quarantine(rejected: Iterable[DataFrame]) -> DataFrame:
-    """The rejected lines of all feeds as one table, each under a ``reject_id``."""
-    reject_id = interleaved_number(["source_line", "source_file", "feed"])
-    return union_all(rejected).withColumn("reject_id", reject_id).select(*REJECTS.columns)
+    """The rejected lines of all feeds, each with a ``reject_id`` and any ``fault`` of its JSON."""
+    added = {
+        "reject_id": interleaved_number(["source_line", "source_file", "feed"]),
+        "fault": F.when(F.col("reason") == _UNREADABLE, json_fault(F.col("raw_line"))),
+    }
+    return union_all(rejected).withColumns(added).select(*REJECTS.columns)
 
 
 def missing_fields(feed: Feed) -> Column:

@@ -86,20 +86,12 @@ def with_first_of_group(
 
 
 def flag_repeats(
-    rows: DataFrame,
-    name: str,
-    keys: Sequence[str],
-    order_by: Sequence[str],
-    among: Column | None = None,
+    rows: DataFrame, name: str, keys: Sequence[str], order_by: Sequence[str]
 ) -> DataFrame:
-    """Add a flag that is true for every row of a key but the first; ``order_by`` has no ties.
-
-    Rows that fail the condition ``among`` neither repeat nor come first.
-    """
-    position, counts = F.struct(*order_by), F.lit(True) if among is None else among
-    is_repeat = F.coalesce(counts & (position != F.col("first")), F.lit(False))
-    flagged = with_first_of_group(rows, keys, position, counts).withColumn(name, is_repeat)
-    return flagged.drop("first")
+    """Add a flag that is true for every row of a key but the first; ``order_by`` has no ties."""
+    position = F.struct(*order_by)
+    is_repeat = F.coalesce(position != F.col("first"), F.lit(False))
+    return with_first_of_group(rows, keys, position).withColumn(name, is_repeat).drop("first")
 
 
 def aggregate_rows(rows: DataFrame, figures: Iterable[Column]) -> DataFrame:

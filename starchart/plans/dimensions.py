@@ -10,15 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starchart.operators.merge import (
-    CLOSED,
-    INSERTED,
-    MATCHED,
-    OPENED,
-    merge_touched,
-    merge_versions,
-    upsert,
-)
+from starchart.operators.merge import CLOSED, INSERTED, MATCHED, merge_versions, upsert
 from starchart.plans.warehouse import Warehouse
 from starchart.schema import (
     DIM_ALLERGEN,
@@ -38,6 +30,8 @@ from starchart.sources.store import Draft
 
 log = logging.getLogger(__name__)
 
+_STEP = "dimensions"
+
 # What stands in for a missing value of a staged allergy. Displays have no stand-in.
 STAND_INS = {
     "allergen_code": UNKNOWN_CODE,
@@ -104,37 +98,45 @@ def merge_codes(
 
 def load_dimensions(warehouse: Warehouse, load_time: datetime) -> list[DimensionReport]:
     """Merge the staging tables into all four dimensions, and publish all of them or none."""
+    warehouse.require_in_order(load_time)
     warehouse.initialise(load_time)
     patients, allergies = warehouse.read(STG_PATIENT), warehouse.read(STG_ALLERGY)
+    counts = {"closed": f"action = '{CLOSED}'", "matched": f"action = '{MATCHED}'"}
 
     def write(table: Table) -> Draft:
-        dimension, last_key = warehouse.read(table), warehouse.figure(table, "last_key")
-        if table is DIM_PATIENT:
-            merged = merge_touched(
-                dimension,
-                patients.select("patient_id"),
-                lambda versions: merge_patients(versions, patients, load_time, last_key),
-                table_rows=warehouse.figure(table, "rows"),
-                batch_rows=warehouse.figure(STG_PATIENT, "rows"),
-            )
-        else:
-            merged = merge_codes(table, dimension, allergies, last_key)
-        return warehouse.write(
+        last_key = warehouse.figure(table, "last_key")
+        if table is not DIM_PATIENT:
+            merged = merge_codes(table, warehouse.read(table), allergies, last_key)
+            return warehouse.write(table, merged, inserted=f"action = '{INSERTED}'", **counts)
+        return warehouse.write_merge(
             table,
-            merged,
-            inserted=f"action IN ('{INSERTED}', '{OPENED}')",
-            closed=f"action = '{CLOSED}'",
-            matched=f"action = '{MATCHED}'",
+            patients.select("patient_id"),
+            warehouse.figure(STG_PATIENT, "rows"),
+            lambda versions: merge_patients(versions, patients, load_time, last_key),
+            **counts,
         )
 
     drafts = map_concurrently(warehouse.spark, write, DIMENSIONS)
-    warehouse.store.publish(drafts)
-
     reports = [_report(table, draft.figures) for table, draft in zip(DIMENSIONS, drafts)]
+    # A repeat finds nothing left to do, which must not erase the record of what was done.
+    is_repeat = warehouse.has_journal(load_time, _STEP)
+    entries = [] if is_repeat else [warehouse.write_journal(load_time, _STEP, _events(*reports))]
+    warehouse.commit(load_time, drafts, entries)
     log.info("dimensions committed: %s", reports)
     return reports
 
 
+def _events(*reports: DimensionReport) -> dict[str, int]:
+    patients, allergens, reactions, severities = reports
+    return {
+        "versions closed": patients.closed,
+        "versions opened": patients.inserted,
+        "allergens upserted": allergens.inserted + allergens.matched,
+        "reactions upserted": reactions.inserted + reactions.matched,
+        "severities inserted": severities.inserted,
+    }
+
+
 def _report(table: Table, figures: Mapping[str, int]) -> DimensionReport:
     rows, inserted = figures["rows"], figures["inserted"]
     return DimensionReport(

@@ -9,6 +9,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterable
 from dataclasses import dataclass
+from datetime import datetime
 
 from starchart.feeds.resources import CATEGORIES
 from starchart.functions.vocabulary import Vocabulary
@@ -33,7 +34,7 @@ class RunReport:
 def load_deliveries(
     warehouse: Warehouse, deliveries: Iterable[Delivery], categories: Vocabulary = CATEGORIES
 ) -> list[RunReport]:
-    """Run each delivery in time order. Nothing starts unless all their paths exist.
+    """Run each delivery in time order. Nothing starts if any is missing or has been overtaken.
 
     A failed gate ends only its own run. Any other failure is raised, because a later delivery
     must not be loaded ahead of one that is still incomplete.
@@ -42,6 +43,21 @@ def load_deliveries(
     return [complete_run(warehouse, batch) for batch in batches]
 
 
+def still_to_run(
+    warehouse: Warehouse, load_times: Iterable[datetime]
+) -> tuple[list[datetime], list[datetime]]:
+    """The unfinished runs in time order, and apart from them those that came too late to run.
+
+    A late one is reported and skipped, so that it does not hold up all deliveries after it. To load
+    it anyway, deliver it again under a new time.
+    """
+    unfinished = sorted(time for time in load_times if not warehouse.has_finished(time))
+    overtaken = list(filter(warehouse.is_overtaken, unfinished))
+    for time in overtaken:
+        log.error("the delivery of %s is older than the latest run, and is not loaded", time)
+    return unfinished[len(overtaken) :], overtaken
+
+
 def complete_run(warehouse: Warehouse, batch: PreparedBatch) -> RunReport:
     """One run: commit its staging tables, merge the dimensions, then upsert and gate the facts."""
     try:

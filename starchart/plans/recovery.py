@@ -1,4 +1,4 @@
-"""Seeing a failed gate coming, and getting past one.
+"""Seeing a failed gate coming, getting past one, and recovering what it held back.
 
 When a patient changes, the gate fails until all their allergies are sent again. By then the
 dimensions are committed, so every later run fails too.
@@ -7,16 +7,23 @@ dimensions are committed, so every later run fails too.
 from __future__ import annotations
 
 import logging
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starchart.feeds.resources import CATEGORIES, allergy_feed
+from starchart.feeds.screening import parse, staged_rows
 from starchart.functions.compare import changed_fields
+from starchart.functions.temporal import timestamp_literal
+from starchart.functions.vocabulary import Vocabulary
 from starchart.operators.constraints import repeated_keys
-from starchart.operators.grouping import attach
+from starchart.operators.grouping import attach, last_per_key
+from starchart.plans.facts import QualityReport, gated_upsert, outcome_per_fact
 from starchart.plans.warehouse import Warehouse
 from starchart.quality.gate import DUPLICATE, STALE, closed_versions
-from starchart.schema import DIM_PATIENT, FACT, PATIENT_ATTRIBUTES, UNKNOWN_CODE
+from starchart.schema import CATCH_UP_GAPS, DIM_PATIENT, FACT, PATIENT_ATTRIBUTES, UNKNOWN_CODE
+from starchart.scratch import materialize, scratch_scope
 from starchart.sources.tables import Star
 
 log = logging.getLogger(__name__)
@@ -88,3 +95,36 @@ def repoint_stale_facts(warehouse: Warehouse) -> int:
     warehouse.store.publish([draft])
     log.info("%d stale facts moved to current patient versions", draft.figures["moved"])
     return draft.figures["moved"]
+
+
+def catch_up(
+    warehouse: Warehouse,
+    allergy_lines: DataFrame,
+    load_time: datetime,
+    categories: Vocabulary = CATEGORIES,
+) -> QualityReport:
+    """Bring the facts in line with the latest delivery of each allergy, from the retained lines.
+
+    Only allergies with a ``gap`` are upserted, through the usual gate: ``missing`` ones, which a
+    failed run lost; an ``orphan`` whose patient has since arrived; and ``outdated`` ones, whose
+    keys or recorded time differ. The gaps are kept in an audit table, and dimensions do not change.
+    """
+    feed = allergy_feed(categories)
+    with scratch_scope(warehouse.spark):
+        staged = staged_rows(parse(allergy_lines, feed), feed)
+        latest = last_per_key(staged, ["allergy_id"], ["delivered_at"])
+        behind = materialize(_with_gap(latest, warehouse.star()).where("gap IS NOT NULL"))
+        noted = {"source_allergy_id": F.col("allergy_id"), "found_at": timestamp_literal(load_time)}
+        gaps = warehouse.write(CATCH_UP_GAPS, behind.withColumns(noted))
+        return gated_upsert(warehouse, load_time, behind, gaps.figures["rows"], notes=[gaps])
+
+
+def _with_gap(allergies: DataFrame, star: Star) -> DataFrame:
+    outcome = F.col("outcome")
+    gap = (
+        F.when(outcome == "inserted", "missing")
+        .when(outcome == "repaired", "orphan")
+        .when(outcome.isin("repointed", "changed"), "outdated")
+    )
+    gaps = outcome_per_fact(star, allergies).select("source_allergy_id", gap)
+    return allergies.join(gaps.toDF("allergy_id", "gap"), "allergy_id")

@@ -17,17 +17,18 @@ from pyspark.sql import functions as F
 
 from starchart.feeds import screening
 from starchart.feeds.alerts import alert_entries, draft_alerts, raise_alert
-from starchart.feeds.resources import CATEGORIES, PATIENTS, Feed, allergy_feed
+from starchart.feeds.resources import CATEGORIES, Feed, load_feeds
 from starchart.functions.temporal import timestamp_literal
 from starchart.functions.vocabulary import Vocabulary
 from starchart.operators.grouping import union_all
 from starchart.plans.warehouse import Warehouse
-from starchart.schema import REJECTS, WARNINGS
+from starchart.schema import JOURNAL, REJECTS, WARNINGS
 from starchart.scratch import scratch_scope
 from starchart.session import concurrently, map_concurrently
 from starchart.sources.deliveries import Delivery, run_label
 from starchart.sources.ndjson import number_lines, require_paths, scan_files
 from starchart.sources.store import Draft
+from starchart.sources.tables import report_table
 
 log = logging.getLogger(__name__)
 
@@ -44,6 +45,7 @@ class PreparedBatch:
     allergies: Draft
     rejects: Draft
     warnings: Draft
+    journal: Draft
     alert: str | None
 
 
@@ -74,18 +76,20 @@ def load_staging(
 def prepare_deliveries(
     warehouse: Warehouse, deliveries: Iterable[Delivery], categories: Vocabulary = CATEGORIES
 ) -> Iterator[PreparedBatch]:
-    """Prepare deliveries from their NDJSON files; nothing starts unless all their paths exist."""
+    """Prepare deliveries from their NDJSON files, unless any is missing or has been overtaken."""
     spark, deliveries = warehouse.spark, sorted(deliveries)
     if len({delivery.load_time for delivery in deliveries}) < len(deliveries):
         raise ValueError("every delivery needs a load time of its own")
     for delivery in deliveries:
+        warehouse.require_in_order(delivery.load_time)
         require_paths(spark, delivery.patients, delivery.allergies)
 
     for backlog in in_passes(deliveries):
         load_times = [delivery.load_time for delivery in backlog]
+        patients, allergies = load_feeds(categories)
         paths = {
-            PATIENTS: [delivery.patients for delivery in backlog],
-            allergy_feed(categories): [delivery.allergies for delivery in backlog],
+            patients: [delivery.patients for delivery in backlog],
+            allergies: [delivery.allergies for delivery in backlog],
         }
         with scratch_scope(spark):
             parse_files = partial(_parse_files, spark, load_times)
@@ -97,27 +101,34 @@ def prepare_deliveries(
 def prepare_parsed(
     warehouse: Warehouse, parsed: Mapping[Feed, DataFrame], load_times: Sequence[datetime]
 ) -> list[PreparedBatch]:
-    """Prepare deliveries from the parsed and materialized lines of each feed, patients first."""
+    """Prepare deliveries from the parsed and materialized lines of each of the ``load_feeds``."""
     branches = (_write_accepted, _write_rejected)
-    (*staged, warnings), rejects = concurrently(
+    (*staged, warnings), (rejects, unmapped) = concurrently(
         warehouse.spark, [partial(write, warehouse, parsed, load_times) for write in branches]
     )
+    tables = [*staged, rejects, warnings]
     issues = (_read_back(warehouse, drafts, load_times) for drafts in (rejects, warnings))
-    alerts = draft_alerts(alert_entries(*issues), warehouse.alert_folder)
+    alerts, journal = concurrently(
+        warehouse.spark,
+        [
+            partial(draft_alerts, alert_entries(*issues), warehouse.alert_folder),
+            partial(_write_journal, warehouse, tables, unmapped, load_times),
+        ],
+    )
     return [
         PreparedBatch(load_time, *drafts, alerts.get(run_label(load_time)))
-        for load_time, *drafts in zip(load_times, *staged, rejects, warnings)
+        for load_time, *drafts in zip(load_times, *tables, journal)
     ]
 
 
 def commit_staging(warehouse: Warehouse, batch: PreparedBatch) -> StagingReport:
     """Replace both staging tables and the quarantine together, and then raise the alert.
 
-    The run's warnings are added to those of earlier runs.
+    The run's warnings and journal entries are added to those of earlier runs.
     """
     warehouse.initialise(batch.load_time)
     replaced, label = [batch.patients, batch.allergies, batch.rejects], run_label(batch.load_time)
-    warehouse.store.publish(replaced, append=[batch.warnings], label=label)
+    warehouse.store.publish(replaced, append=[batch.warnings, batch.journal], label=label)
 
     sizes = (draft.figures["rows"] for draft in (*replaced, batch.warnings))
     report = StagingReport(batch.load_time, *sizes)
@@ -139,7 +150,7 @@ def _parse_files(
 ) -> DataFrame:
     scans = map_concurrently(spark, partial(scan_files, spark), paths)
     parsed = screening.parse(_stamped(scans, load_times), feed)
-    return number_lines(parsed, scan_label=["delivered_at"])
+    return number_lines(parsed, paths, scan_label=["delivered_at"])
 
 
 def _write_accepted(
@@ -158,12 +169,32 @@ def _write_accepted(
 
 def _write_rejected(
     warehouse: Warehouse, parsed: Mapping[Feed, DataFrame], load_times: Sequence[datetime]
-) -> list[Draft]:
-    """Each run's draft of the quarantine."""
-    judged = map_concurrently(warehouse.spark, screening.mark_duplicates, parsed.values())
-    rejects = screening.quarantine(map(screening.rejected_lines, judged, parsed))
+) -> tuple[list[Draft], DataFrame]:
+    """Each run's draft of the quarantine, and the accepted allergies with an unmapped category."""
+    repeats = map_concurrently(warehouse.spark, screening.repeat_origins, parsed.values())
+    rejects = screening.quarantine(map(screening.rejected_lines, parsed.values(), parsed, repeats))
     dated = rejects.withColumn("delivered_at", F.col("rejected_at"))
-    return warehouse.write_per_run(REJECTS, dated, load_times)
+    _, (allergies, repeated) = zip(parsed.values(), repeats)
+    is_unmapped = screening.has_verdict(screening.USABLE) & F.isnotnull("unmapped_category")
+    unmapped = allergies.where(is_unmapped).join(repeated, repeated.columns, "left_anti")
+    return warehouse.write_per_run(REJECTS, dated, load_times), unmapped
+
+
+def _write_journal(
+    warehouse: Warehouse,
+    tables: Sequence[Sequence[Draft]],
+    unmapped: DataFrame,
+    load_times: Sequence[datetime],
+) -> list[Draft]:
+    """Each run's entries: the sizes of its tables, and the raw categories it could not map."""
+    sizes = [
+        (load_time, event, None, draft.figures["rows"])
+        for event, drafts in zip(("patients", "allergies", "rejects", "warnings"), tables)
+        for load_time, draft in zip(load_times, drafts)
+    ]
+    spellings = unmapped.groupBy("delivered_at", F.lit("unmapped category"), "unmapped_category")
+    entries = report_table(warehouse.spark, sizes, JOURNAL.ddl).coalesce(1).union(spellings.count())
+    return warehouse.write_per_run(JOURNAL, entries, load_times)
 
 
 def _read_back(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 from datetime import datetime
 
@@ -10,11 +10,15 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starchart.errors import OutOfOrderError
 from starchart.files import Files
 from starchart.functions.temporal import as_utc
+from starchart.operators.bloom import among
+from starchart.operators.merge import INSERTED, OPENED
 from starchart.schema import (
     AUDIT_TABLES,
     DIMENSIONS,
+    JOURNAL,
     QUALITY_REPORTS,
     STAGING_TABLES,
     STAR_TABLES,
@@ -28,6 +32,10 @@ from starchart.sources.tables import Star, plain_path, report_table
 
 ALL_TABLES = (*STAGING_TABLES, *STAR_TABLES, *AUDIT_TABLES)
 
+_LATEST_RUN = "latest_run"
+# A batch is small if the table has over this many times its rows.
+_SMALL_BATCH = 10
+
 
 def table_figures(table: Table) -> dict[str, str]:
     """The aggregates noted whenever a table is written, which spare later steps a scan of it."""
@@ -73,9 +81,25 @@ class Warehouse:
         return Star(*map(self.read, STAR_TABLES))
 
     def figure(self, table: Table, name: str) -> int:
-        """One of the ``table_figures`` of a published staging or star table."""
-        (figures,) = self.store.figures(table.qualified_name).values()
-        return figures[name]
+        """A figure of a published staging or star table; 0 if it was not noted."""
+        *_, latest = self.store.figures(table.qualified_name).values()
+        return latest.get(name, 0)
+
+    def is_overtaken(self, load_time: datetime) -> bool:
+        """Whether a run with a later load time has changed the star."""
+        latest = self.store.progress(_LATEST_RUN)
+        return latest is not None and as_utc(load_time) < datetime.fromisoformat(latest)
+
+    def require_in_order(self, load_time: datetime) -> None:
+        """Refuse an overtaken load time, which would close versions before they began."""
+        if self.is_overtaken(load_time):
+            latest = self.store.progress(_LATEST_RUN)
+            raise OutOfOrderError(f"run {run_label(load_time)} is older than the run {latest}")
+
+    def commit(self, load_time: datetime, changed: Sequence[Draft], noted: Sequence[Draft]) -> None:
+        """Publish a step's changes to the star together with its entries in the audit tables."""
+        label = run_label(load_time)
+        self.store.publish(changed, noted, label, progress={_LATEST_RUN: label})
 
     def has_finished(self, load_time: datetime) -> bool:
         """Whether a run with this load time has reached its gate, passing or not."""
@@ -90,6 +114,44 @@ class Warehouse:
         """
         return self._write(table, rows, conditions)
 
+    def write_merge(
+        self,
+        table: Table,
+        batch_keys: DataFrame,
+        batch_rows: int,
+        merge: Callable[[DataFrame], DataFrame],
+        **conditions: str,
+    ) -> Draft:
+        """Like ``write``, for what a merge makes of the table; it costs in proportion to the batch.
+
+        A batch that is a small part of the table is merged with just the rows that have its natural
+        keys, and written as a revision. So a merge that hands out keys must be given the last one.
+        The draft also counts the ``inserted`` rows, and its figures describe the whole table.
+        """
+        conditions["inserted"] = f"action IN ('{INSERTED}', '{OPENED}')"
+        before = {name: self.figure(table, name) for name in table_figures(table)}
+        if batch_rows * _SMALL_BATCH >= before["rows"]:
+            return self._write(table, merge(self.read(table)), conditions)
+        if table.unknown_member:
+            conditions["new_unknown"] = f"{conditions['inserted']} AND {table.is_unknown_member}"
+        draft = self._write(table, merge(among(self.read(table), batch_keys)), conditions)
+        whole = {
+            "rows": before["rows"] + draft.figures["inserted"],
+            "last_key": max(before["last_key"], draft.figures["last_key"]),
+            "unknown_rows": before.get("unknown_rows", 0) + draft.figures.get("new_unknown", 0),
+        }
+        return replace(draft, figures={**draft.figures, **whole}, revises=table.natural_key)
+
+    def write_journal(self, load_time: datetime, step: str, amounts: Mapping[str, int]) -> Draft:
+        """Write aside the journal entries of one step of a run: an amount for each event."""
+        entries = [(as_utc(load_time), event, None, amount) for event, amount in amounts.items()]
+        rows = report_table(self.spark, entries, JOURNAL.ddl).coalesce(1)
+        return replace(self.store.write(JOURNAL.qualified_name, rows), step=f"/{step}")
+
+    def has_journal(self, load_time: datetime, step: str) -> bool:
+        """Whether this step of this run has made its entries before."""
+        return f"{run_label(load_time)}/{step}" in self.store.figures(JOURNAL.qualified_name)
+
     def write_per_run(
         self, table: Table, rows: DataFrame, load_times: Sequence[datetime]
     ) -> list[Draft]:

@@ -7,11 +7,14 @@ version. Orphans, the facts on the unknown patient, only draw a warning.
 from __future__ import annotations
 
 import logging
+from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starchart.functions.temporal import timestamp_literal
+from starchart.operators.bloom import probably_among
 from starchart.operators.constraints import repeated_keys
 from starchart.operators.grouping import attach
 from starchart.operators.merge import current_versions
@@ -36,8 +39,22 @@ class Verdict(NamedTuple):
     published: bool
 
 
-def gate_findings(facts: DataFrame, patients: DataFrame) -> DataFrame:
-    """One row per orphan fact, stale fact and repeated id, labelled in ``finding``."""
+def gate_findings(
+    facts: DataFrame,
+    patients: DataFrame,
+    changed: DataFrame | None = None,
+    clean_since: datetime | None = None,
+) -> DataFrame:
+    """One row per orphan fact, stale fact and repeated id, labelled in ``finding``.
+
+    If all facts but the ``changed`` ones have been ``clean_since`` an earlier gate, only those can
+    repeat an id, and only versions closed since can have stale facts. The table is then scanned
+    for these few versions, but not shuffled.
+    """
+    if clean_since:
+        is_recent = F.col("effective_to") >= timestamp_literal(clean_since)
+        patients = patients.where((F.col("patient_id") == UNKNOWN_CODE) | is_recent)
+        facts = probably_among(facts, patients.select("patient_key"))
     problems = F.array(
         F.when(F.col("patient_id") == UNKNOWN_CODE, ORPHAN), F.when(~F.col("is_current"), STALE)
     )
@@ -55,7 +72,8 @@ def gate_findings(facts: DataFrame, patients: DataFrame) -> DataFrame:
         "patient_id",
         "closed_at",
     )
-    repeated = _repeated_ids(facts).withColumn("finding", F.lit(DUPLICATE))
+    repeated = _repeated_ids(changed if clean_since else facts)
+    repeated = repeated.withColumn("finding", F.lit(DUPLICATE))
     return misplaced.unionByName(repeated, allowMissingColumns=True)
 
 

@@ -115,6 +115,7 @@ REJECTS = Table(
         "reason": "string",
         "raw_line": "string",
         "rejected_at": "timestamp_ntz",
+        "fault": "string",
     },
     namespace=STAGING,
     primary_key="reject_id",
@@ -255,6 +256,18 @@ GATE_FINDINGS = Table(
     namespace=AUDIT,
 )
 
+JOURNAL = Table(
+    "journal",
+    {"delivered_at": "timestamp_ntz", "event": "string", "detail": "string", "amount": "bigint"},
+    namespace=AUDIT,
+)
+
+CATCH_UP_GAPS = Table(
+    "catch_up_gaps",
+    {"found_at": "timestamp_ntz", "source_allergy_id": "string", "gap": "string"},
+    namespace=AUDIT,
+)
+
 # Tables of the same shape that were written without constraints and still await their audit.
 DRAFT_DIM_PATIENT = replace(DIM_PATIENT, name="draft_dim_patient")
 DRAFT_FACT = replace(FACT, name="draft_fact")
@@ -263,4 +276,4 @@ CODE_DIMENSIONS = (DIM_ALLERGEN, DIM_REACTION, DIM_SEVERITY)
 DIMENSIONS = (DIM_PATIENT, *CODE_DIMENSIONS)
 STAR_TABLES = (*DIMENSIONS, FACT)
 STAGING_TABLES = (STG_PATIENT, STG_ALLERGY, REJECTS)
-AUDIT_TABLES = (WARNINGS, QUALITY_REPORTS, GATE_FINDINGS)
+AUDIT_TABLES = (WARNINGS, QUALITY_REPORTS, GATE_FINDINGS, JOURNAL, CATCH_UP_GAPS)

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+import uuid
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from contextvars import copy_context
 from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
@@ -36,17 +36,16 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-@contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change SQL settings of the session for the length of a block."""
-    before = {name: spark.conf.get(name) for name in settings}
+def in_own_session(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """The same rows in a new session, whose SQL settings no other job sees."""
+    session, view = rows.sparkSession.newSession(), f"handover_{uuid.uuid4().hex}"
+    for name, value in settings.items():
+        session.conf.set(name, value)
+    rows.createGlobalTempView(view)
     try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
+        return session.table(f"{session.conf.get('spark.sql.globalTempDatabase')}.{view}")
     finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
+        session.catalog.dropGlobalTempView(view)
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

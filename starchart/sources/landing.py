@@ -40,7 +40,7 @@ def land_delivery(spark: SparkSession, delivery: Delivery, landing: str) -> None
     paths = {"patient": delivery.patients, "allergy": delivery.allergies}
     scans = [scan_files(spark, paths[feed]).withColumn("feed", F.lit(feed)) for feed in paths]
     with scratch_scope(spark):
-        lines = number_lines(union_all(scans), scan_label=["feed"])
+        lines = number_lines(union_all(scans), paths.values(), scan_label=["feed"])
         stamped = lines.withColumn("delivered_at", timestamp_literal(delivery.load_time))
         land(stamped, landing, run_label(delivery.load_time))
 

@@ -6,12 +6,14 @@ turn places into line numbers. No file ever passes through a single task.
 
 A line is traced to the full path of its file, unless a folder on that path is called
 ``source_file=<percent-encoded name>``. A file named that way can also be shipped in pieces, each
-below a folder ``first_line=<number of the piece's first line>``.
+below a folder ``first_line=<number of the piece's first line>``. A name that no folder can have,
+such as a very long one, is given as an ``alias``, which a Parquet table ``_names`` at the top of
+the feed maps to the ``source_file``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +23,8 @@ from starchart.functions.text import clean_line
 from starchart.operators.numbering import PLACE, slice_offsets
 from starchart.scratch import materialize
 
+NAMES = "_names"
+
 
 def require_paths(spark: SparkSession, *paths: str) -> None:
     """Raise ``FileNotFoundError`` unless every path exists."""
@@ -45,8 +49,10 @@ def scan_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def number_lines(scanned: DataFrame, scan_label: Sequence[str] = ()) -> DataFrame:
-    """Replace the bookkeeping columns with ``source_file`` and ``source_line``.
+def number_lines(
+    scanned: DataFrame, paths: Iterable[str], scan_label: Sequence[str] = ()
+) -> DataFrame:
+    """Replace the bookkeeping of the scans of ``paths`` with ``source_file`` and ``source_line``.
 
     This stores the scanned rows once. Parse them before, keeping every row, and it stores them
     parsed. If they are a union of scans, ``scan_label`` names the columns that tell those apart.
@@ -59,7 +65,8 @@ def number_lines(scanned: DataFrame, scan_label: Sequence[str] = ()) -> DataFram
             "_offset": F.col("_offset") + first_line - 1,
         }
     )
-    return scanned.join(materialize(splits), ["_path", *scan_label, "_split"]).selectExpr(
+    splits = materialize(_resolve_aliases(splits, paths))
+    return scanned.join(splits, ["_path", *scan_label, "_split"]).selectExpr(
         "source_file",
         f"_offset + {PLACE} AS source_line",
         *(name for name in scanned.columns if name not in ("_path", "_split", PLACE)),
@@ -69,7 +76,18 @@ def number_lines(scanned: DataFrame, scan_label: Sequence[str] = ()) -> DataFram
 def non_blank_lines(spark: SparkSession, path: str) -> DataFrame:
     """The trimmed ``line_text`` of each line that has any, with its file and line number."""
     trimmed = scan_files(spark, path).withColumn("line_text", clean_line("raw_line"))
-    return number_lines(trimmed.drop("raw_line")).where(F.isnotnull("line_text"))
+    return number_lines(trimmed.drop("raw_line"), [path]).where(F.isnotnull("line_text"))
+
+
+def _resolve_aliases(splits: DataFrame, paths: Iterable[str]) -> DataFrame:
+    spark = splits.sparkSession
+    tables = [f"{path}/{NAMES}" for path in paths if Files(spark, path).exists(f"{path}/{NAMES}")]
+    if not tables:
+        return splits
+    reader = spark.read.schema("alias string, source_file string")
+    names = reader.parquet(*(f"{table}/*.parquet" for table in tables)).distinct()
+    named = splits.withColumnRenamed("source_file", "alias").join(names, "alias", "left")
+    return named.withColumn("source_file", F.coalesce("source_file", "alias")).drop("alias")
 
 
 def _folder_value(name: str) -> Column:

@@ -5,28 +5,33 @@ safe. So every write goes to a new folder, and a small numbered manifest says wh
 up each table. Publishing adds the next manifest with one rename: readers see all tables of a step
 change at once or not at all, and the leftovers of a stopped job are never listed anywhere.
 
+A small change to a large table is published as a *revision*: a part whose rows stand in for all
+earlier rows with their key. Reading gets slower as revisions pile up, until ``compact`` is run.
+
 A store has one writer at a time. It never removes anything; see ``obsolete_folders``.
 """
 
 from __future__ import annotations
 
+import dataclasses
 import json
 import uuid
 from collections.abc import Collection, Iterable, Mapping, Sequence
-from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starchart.errors import NotLoadedError
 from starchart.files import Files, write_parquet
+from starchart.operators.bloom import not_among
 from starchart.scratch import new_folder
 from starchart.session import map_concurrently
 
 MANIFESTS = "_manifests"
 
 
-@dataclass(frozen=True)
+@dataclasses.dataclass(frozen=True)
 class Draft:
     """Rows that are written, but that readers of the table do not see yet.
 
@@ -35,12 +40,16 @@ class Draft:
         schema: Their schema.
         folder: Where they lie, relative to the store or as a full URI; none if there are no rows.
         figures: JSON values that describe them, and that are published with them.
+        revises: The key by which they replace rows of the table; without, they are all of it.
+        step: Tells the parts apart that one run appends to the table.
     """
 
     table: str
     schema: StructType
     folder: str | None = None
-    figures: Mapping[str, object] = field(default_factory=dict)
+    figures: Mapping[str, object] = dataclasses.field(default_factory=dict)
+    revises: Sequence[str] = ()
+    step: str = ""
 
 
 class TableStore:
@@ -66,8 +75,14 @@ class TableStore:
         A store shows what was published when it was opened, plus what it has published itself. So
         all tables that a reader takes from one store belong together, even while a load runs.
         """
-        schema = StructType.fromJson(self._entry(table)["schema"])
-        return self._scan(schema, self._folders(table))
+        entry = self._entry(table)
+        schema = StructType.fromJson(entry["schema"])
+        return self._scan_revised(schema, self._folders(table), entry.get("key"))
+
+    def read_after(self, draft: Draft) -> DataFrame:
+        """The rows that a table would have once this draft has replaced or revised it."""
+        earlier = self._folders(draft.table) if draft.revises and draft.table in self else []
+        return self._scan_revised(draft.schema, [*earlier, draft.folder], draft.revises)
 
     def figures(self, table: str) -> dict[str, Mapping[str, object]]:
         """The figures of each part of a table, by the part's label."""
@@ -83,6 +98,10 @@ class TableStore:
         write_parquet(rows, self._path(folder), partition_by)
         return Draft(table, rows.schema, folder)
 
+    def write_revision(self, table: str, rows: DataFrame, key: Sequence[str]) -> Draft:
+        """Write aside all rows that some keys are to have; the table keeps those of other keys."""
+        return dataclasses.replace(self.write(table, rows), revises=key)
+
     def write_all(self, contents: Mapping[str, DataFrame]) -> list[Draft]:
         """Write the rows of several tables aside, concurrently."""
         return map_concurrently(self.spark, self.write, contents, contents.values())
@@ -101,7 +120,8 @@ class TableStore:
         """Make drafts visible, all in one step.
 
         Args:
-            replace: Drafts that become the whole content of their tables.
+            replace: Drafts that become the whole content of their tables, or of the keys that
+                they revise.
             append: Drafts that are added to their tables as the part called ``label``. They take
                 the place of an earlier part of that name, so a repeated run doubles nothing.
             label: Names the run or batch.
@@ -112,9 +132,11 @@ class TableStore:
         """
         tables = dict(self._manifest["tables"])
         for draft in replace:
-            tables[draft.table] = _with_part({}, label, draft)
+            kept = tables.get(draft.table, {}) if draft.revises else {}
+            entry = _with_part(kept, f"{self._number + 1:012d}", draft)
+            tables[draft.table] = entry | {"key": list(draft.revises)}
         for draft in append:
-            tables[draft.table] = _with_part(tables.get(draft.table, {}), label, draft)
+            tables[draft.table] = _with_part(tables.get(draft.table, {}), label + draft.step, draft)
         manifest = {"tables": tables, "progress": self._manifest["progress"] | dict(progress or {})}
         pending = f"{self.root}/{MANIFESTS}/_{uuid.uuid4().hex}"
         self.files.write_text(pending, json.dumps(manifest))
@@ -126,6 +148,18 @@ class TableStore:
         self.publish([self.write(table, rows, partition_by)])
         return self.read(table)
 
+    def compact(self) -> list[str]:
+        """Write each table that has revisions as one part again, and return their names."""
+        tables = self._manifest["tables"].items()
+        revised = [name for name, entry in tables if entry.get("key") and len(entry["parts"]) > 1]
+        drafts = self.write_all({name: self.read(name) for name in revised})
+        # The figures of a revision describe the whole table.
+        self.publish(
+            dataclasses.replace(draft, figures=[*self.figures(draft.table).values()][-1])
+            for draft in drafts
+        )
+        return revised
+
     def obsolete_folders(self) -> list[str]:
         """Replaced versions and unpublished drafts, which may go once no job uses the store."""
         obsolete = []
@@ -142,6 +176,9 @@ class TableStore:
         namespace, name = table.split(".")
         scans = [f"SELECT * FROM parquet.`{self._path(one)}`" for one in self._folders(table)]
         query = " UNION ALL ".join(scans) or _no_rows(self.read(table).schema)
+        key = ", ".join(self._entry(table).get("key", ()))
+        if key and len(scans) > 1:
+            query = _revised_query(scans, key, ", ".join(self.read(table).columns))
         database, location = f"`{prefix}{namespace}`", f"{self.root}/{namespace}"
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
         self.spark.sql(f"CREATE OR REPLACE VIEW {database}.`{name}` AS {query}")
@@ -157,6 +194,22 @@ class TableStore:
     def _path(self, folder: str) -> str:
         return folder if ":/" in folder else f"{self.root}/{folder}"
 
+    def _scan_revised(
+        self, schema: StructType, folders: Sequence[str], key: Sequence[str] | None
+    ) -> DataFrame:
+        if not key or len(folders) < 2:
+            return self._scan(schema, folders)
+        base, revisions = self._scan(schema, folders[:1]), self._scan(schema, folders[1:])
+        names = F.lit(",".join(folder.rpartition("/")[2] for folder in folders[1:]))
+        age = F.find_in_set(F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2)), names)
+        newest = (
+            revisions.withColumn("_part", age)
+            .withColumn("_last", F.max("_part").over(Window.partitionBy(*key)))
+            .where("_part = _last")
+        )
+        unrevised = not_among(base, revisions.select(*key))
+        return unrevised.unionByName(newest.drop("_part", "_last"))
+
     def _scan(self, schema: StructType, folders: Collection[str]) -> DataFrame:
         if not folders:
             return self.spark.sql(_no_rows(schema))
@@ -175,6 +228,17 @@ def _with_part(entry: Mapping[str, dict], label: str, draft: Draft) -> dict:
     return {"schema": draft.schema.jsonValue(), "parts": {**entry.get("parts", {}), label: part}}
 
 
+def _revised_query(scans: Sequence[str], key: str, columns: str) -> str:
+    parts = (f"SELECT *, {number} AS _part FROM ({scan})" for number, scan in enumerate(scans[1:]))
+    return f"""
+        WITH revisions AS ({" UNION ALL ".join(parts)})
+        SELECT {columns} FROM ({scans[0]}) LEFT ANTI JOIN revisions USING ({key})
+        UNION ALL
+        SELECT {columns}
+        FROM (SELECT *, max(_part) OVER (PARTITION BY {key}) AS _last FROM revisions)
+        WHERE _part = _last"""
+
+
 def _no_rows(schema: StructType) -> str:
     nulls = (f"CAST(NULL AS {one.dataType.simpleString()}) AS `{one.name}`" for one in schema)
     return f"SELECT {', '.join(nulls)} WHERE false"

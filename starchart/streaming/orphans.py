@@ -1,7 +1,8 @@
 """A watch for allergies whose patient does not arrive within a grace period.
 
 A patient who came any time before satisfies an allergy, so a stream-stream join could never expire
-its state. Two tables hold it instead: each patient's first arrival, and the unsatisfied lines.
+its state. Two tables hold it instead: each patient's first arrival, and the lines that have had to
+wait. A batch writes only the rows of those that it changes.
 """
 
 from __future__ import annotations
@@ -16,12 +17,16 @@ from pyspark.sql.streaming import StreamingQuery
 from starchart.feeds.resources import ALLERGIES, PATIENTS
 from starchart.feeds.screening import USABLE, has_verdict, lines_of, parse, tagged
 from starchart.feeds.timelines import patient_arrivals
+from starchart.operators.bloom import probably_among
+from starchart.operators.grouping import attach
 from starchart.schema import LINEAGE
+from starchart.scratch import materialize
+from starchart.session import concurrently, map_concurrently
 from starchart.sources.store import TableStore
 from starchart.streaming.sink import Changes, start, stored_or_empty
 
 PATIENT_ARRIVALS = "patient_arrivals"
-UNSATISFIED_ALLERGIES = "unsatisfied_allergies"
+WATCHED_ALLERGIES = "watched_allergies"
 FEED_CLOCK = "feed_clock"
 
 GRACE_PERIOD = timedelta(days=8)
@@ -34,45 +39,48 @@ def start_orphan_watch(
     every: str | None = None,
     grace: timedelta = GRACE_PERIOD,
 ) -> StreamingQuery:
-    """Keep ``unsatisfied_allergies`` up to date; either stream may run ahead of the other."""
+    """Keep the ``unsatisfied_allergies`` up to date; either stream may run ahead of the other."""
     lines = tagged(patient_lines, PATIENTS).unionByName(tagged(allergy_lines, ALLERGIES))
     return start(lines, store, "orphan_watch", partial(match_batch, store, grace), every)
 
 
-def match_batch(store: TableStore, grace: timedelta, batch: DataFrame) -> Changes:
-    """Note the batch's patients, and keep the old and new allergy lines that still lack theirs.
+def unsatisfied_allergies(store: TableStore) -> DataFrame:
+    """The allergy lines whose patient has not arrived in time, or not yet.
 
     A line is ``overdue`` once any feed has passed its deadline, and ``waiting`` until then.
     """
-    newcomers = patient_arrivals(lines_of(batch, PATIENTS))
-    everyone = stored_or_empty(store, PATIENT_ARRIVALS, newcomers).unionByName(newcomers)
-    times = batch.select(F.col("delivered_at").alias("now"))
-    all_times = stored_or_empty(store, FEED_CLOCK, times).unionByName(times)
-    first_arrival = F.min("arrived_at").alias("arrived_at")
-    state = {
-        PATIENT_ARRIVALS: everyone.groupBy("patient_id").agg(first_arrival),
-        FEED_CLOCK: all_times.agg(F.max("now").alias("now")),
-    }
-    arrivals, clock = store.write_all(state)
-
-    sent = (
-        parse(lines_of(batch, ALLERGIES), ALLERGIES.reading("patient"))
-        .where(has_verdict(USABLE))
-        .select(
-            *LINEAGE,
-            F.col("record_id").alias("allergy_id"),
-            "patient_id",
-            (F.col("delivered_at") + F.lit(grace)).alias("deadline"),
-        )
-        .where(F.isnotnull("patient_id"))
+    is_overdue = F.col("deadline") < store.read(FEED_CLOCK).scalar()
+    lines = store.read(WATCHED_ALLERGIES).where("NOT is_satisfied").drop("is_satisfied")
+    return lines.withColumn("status", F.when(is_overdue, "overdue").otherwise("waiting"))
+
+
+def match_batch(store: TableStore, grace: timedelta, batch: DataFrame) -> Changes:
+    """Note the batch's new patients, the old lines they satisfy, and the new lines that wait."""
+    usable = parse(lines_of(batch, ALLERGIES), ALLERGIES.reading("patient")).where(
+        has_verdict(USABLE) & F.isnotnull("patient_id")
     )
-    is_overdue = F.col("deadline") < store.read_draft(clock).scalar()
-    unsatisfied = (
-        stored_or_empty(store, UNSATISFIED_ALLERGIES, sent)
-        .select(*sent.columns)
-        .unionByName(sent)
-        .join(store.read_draft(arrivals), "patient_id", "left")
-        .where("arrived_at IS NULL OR arrived_at > deadline")
-        .select(*sent.columns, F.when(is_overdue, "overdue").otherwise("waiting").alias("status"))
+    deadline = (F.col("delivered_at") + F.lit(grace)).alias("deadline")
+    lines = usable.select(*LINEAGE, F.col("record_id").alias("allergy_id"), "patient_id", deadline)
+    sent, arrived = map_concurrently(
+        store.spark, materialize, [lines, patient_arrivals(lines_of(batch, PATIENTS))]
     )
-    return Changes(replace=[arrivals, clock, store.write(UNSATISFIED_ALLERGIES, unsatisfied)])
+    named = sent.select("patient_id").union(arrived.select("patient_id"))
+    known = materialize(probably_among(stored_or_empty(store, PATIENT_ARRIVALS, arrived), named))
+    firsts = known.union(arrived).groupBy("patient_id").agg(F.min("arrived_at").alias("arrived_at"))
+
+    def judged(lines: DataFrame, arrivals: DataFrame) -> DataFrame:
+        in_time = "(arrived_at <= deadline) IS TRUE AS is_satisfied"
+        return attach(lines, arrivals, ["patient_id"]).selectExpr(*sent.columns, in_time)
+
+    unmet = judged(sent, firsts).where("NOT is_satisfied")
+    waiting = stored_or_empty(store, WATCHED_ALLERGIES, unmet).where("NOT is_satisfied")
+    met = judged(probably_among(waiting, arrived.select("patient_id")), arrived)
+    changed = unmet.unionByName(met.where("is_satisfied"))
+    times = batch.select(F.col("delivered_at").alias("now"))
+    clock = stored_or_empty(store, FEED_CLOCK, times).union(times).agg(F.max("now").alias("now"))
+    writes = [
+        partial(store.write_revision, PATIENT_ARRIVALS, firsts.subtract(known), ["patient_id"]),
+        partial(store.write_revision, WATCHED_ALLERGIES, changed, [*LINEAGE, "deadline"]),
+        partial(store.write, FEED_CLOCK, clock),
+    ]
+    return Changes(replace=concurrently(store.spark, writes))

@@ -1,7 +1,7 @@
 """The latest state of each allergy and the history of each patient, whatever the arrival order.
 
-Only the records that a batch names are merged. The others are copied through without a shuffle
-whenever the batch's ids are few enough to broadcast.
+Only the records that a batch names are picked from the stored tables, merged, and written back as a
+revision. The others are neither shuffled nor copied.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from starchart.feeds.resources import ALLERGIES, PATIENTS
 from starchart.feeds.screening import USABLE, has_verdict, lines_of, parse, staged_rows
 from starchart.feeds.timelines import patient_history
 from starchart.functions.temporal import latest_first
-from starchart.operators.merge import merge_touched
+from starchart.operators.bloom import among
 from starchart.schema import ALLERGY_ATTRIBUTES, LINEAGE
 from starchart.scratch import materialize
 from starchart.sources.store import TableStore
@@ -47,15 +47,9 @@ def upsert_allergies(store: TableStore, batch: DataFrame) -> Changes:
             "source_file AS first_file",
         )
     )
-    stored = stored_or_empty(store, LATEST_ALLERGIES, sent)
-    merged = merge_touched(
-        stored,
-        sent.select("allergy_id"),
-        lambda states: _latest_states(states.unionByName(sent)),
-        table_rows=stored.count(),
-        batch_rows=sent.count(),
-    )
-    return Changes(replace=[store.write(LATEST_ALLERGIES, merged)])
+    known = among(stored_or_empty(store, LATEST_ALLERGIES, sent), sent.select("allergy_id"))
+    merged = _latest_states(known.unionByName(sent))
+    return Changes(replace=[store.write_revision(LATEST_ALLERGIES, merged, ["allergy_id"])])
 
 
 def _latest_states(states: DataFrame) -> DataFrame:
@@ -85,8 +79,7 @@ def revise_history(store: TableStore, batch: DataFrame) -> Changes:
     staged = staged_rows(parse(lines_of(batch, PATIENTS), PATIENTS), PATIENTS).drop(*LINEAGE)
     observations = store.write(PATIENT_OBSERVATIONS, staged)
     sent = store.read_draft(observations)
-    earlier = stored_or_empty(store, PATIENT_OBSERVATIONS, sent)
-    revised = patient_history(earlier.join(sent, "patient_id", "left_semi").unionByName(sent))
-    stored = stored_or_empty(store, PATIENT_HISTORY, revised)
-    history = stored.join(sent, "patient_id", "left_anti").unionByName(revised)
-    return Changes(replace=[store.write(PATIENT_HISTORY, history)], append=[observations])
+    earlier = among(stored_or_empty(store, PATIENT_OBSERVATIONS, sent), sent.select("patient_id"))
+    revised = patient_history(earlier.unionByName(sent))
+    history = store.write_revision(PATIENT_HISTORY, revised, ["patient_id"])
+    return Changes(replace=[history], append=[observations])

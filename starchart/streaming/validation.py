@@ -10,11 +10,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starchart.feeds import screening
 from starchart.feeds.resources import FEEDS, Feed
-from starchart.feeds.screening import BLANK, RECORD, USABLE, has_verdict, lines_of
+from starchart.feeds.screening import BLANK, ORIGIN, RECORD, USABLE, has_verdict, lines_of
+from starchart.operators.bloom import not_among
 from starchart.operators.grouping import flag_repeats, union_all
 from starchart.schema import LINEAGE
 from starchart.scratch import materialize
-from starchart.session import session_settings
+from starchart.session import in_own_session, map_concurrently
 from starchart.sources.store import TableStore
 from starchart.streaming.sink import Changes, start, stored_or_empty
 
@@ -35,28 +36,29 @@ def start_quarantine(
 
 def route_lines(store: TableStore, batch: DataFrame) -> Changes:
     """Judge a batch; an id repeats if this or an earlier batch had it in the same delivery."""
-    parts = (screening.screen(lines_of(batch, feed), feed.reading()) for feed in FEEDS)
-    screened = materialize(union_all(parts).drop("doc"))
-    usable = screened.where(has_verdict(USABLE))
-    repeats = materialize(_repeats(usable, stored_or_empty(store, ACCEPTED_LINES, usable)))
-    judged = screening.reject_repeats(screened.join(repeats, ["feed", *LINEAGE], "left"))
-    accepted = judged.where(has_verdict(USABLE)).withColumnRenamed("line_text", "raw_line")
-    rejected = (screening.rejected_lines(lines_of(judged, feed), feed) for feed in FEEDS)
-    outputs = {ACCEPTED_LINES: accepted.drop("verdict"), REJECTED_LINES: union_all(rejected)}
-    return Changes(append=store.write_all(outputs))
+
+    def route(feed: Feed) -> tuple[DataFrame, DataFrame]:
+        screened = materialize(screening.screen(lines_of(batch, feed), feed.reading()).drop("doc"))
+        usable = screened.where(has_verdict(USABLE)).drop("verdict")
+        earlier = lines_of(stored_or_empty(store, ACCEPTED_LINES, usable), feed)
+        repeats = materialize(_repeats(usable.select("record_id", *ORIGIN), earlier))
+        accepted = not_among(usable, repeats).withColumnRenamed("line_text", "raw_line")
+        return accepted, screening.rejected_lines(screened, feed, repeats)
+
+    outputs = map(union_all, zip(*map_concurrently(store.spark, route, FEEDS)))
+    return Changes(append=store.write_all(dict(zip((ACCEPTED_LINES, REJECTED_LINES), outputs))))
 
 
 def _repeats(usable: DataFrame, accepted: DataFrame) -> DataFrame:
     """Where the repeats among the usable lines stand; found without moving the lines' text."""
-    key = [*RECORD, "feed"]
     # File statistics let the scan skip the lines of deliveries that this batch has left behind.
     oldest = usable.agg(F.min("delivered_at")).scalar()
-    earlier = accepted.where(F.col("delivered_at") >= oldest).selectExpr(*key, "true AS was_taken")
+    recent = accepted.where(F.col("delivered_at") >= oldest)
     return (
-        flag_repeats(usable, "is_later", key, LINEAGE)
-        .join(earlier, key, "left")
+        flag_repeats(usable, "is_later", RECORD, LINEAGE)
+        .join(recent.selectExpr(*RECORD, "true AS was_taken"), list(RECORD), "left")
         .where("is_later OR was_taken")
-        .selectExpr("feed", *LINEAGE, "true AS is_repeat")
+        .select(*ORIGIN)
     )
 
 
@@ -71,10 +73,9 @@ def start_alert_counts(
     def replace_counts(counts: DataFrame) -> Changes:
         return Changes(replace=[store.write(ALERT_COUNTS, counts)])
 
-    counts = daily_issue_counts(lines)
     # A query keeps as many state stores as there are shuffle partitions when it first starts.
-    with session_settings(lines.sparkSession, {"spark.sql.shuffle.partitions": "2"}):
-        return start(counts, store, ALERT_COUNTS, replace_counts, every, "complete")
+    counts = in_own_session(daily_issue_counts(lines), {"spark.sql.shuffle.partitions": "2"})
+    return start(counts, store, ALERT_COUNTS, replace_counts, every, "complete")
 
 
 def daily_issue_counts(lines: DataFrame) -> DataFrame:

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starchart.feeds.resources import CATEGORIES, PATIENTS, allergy_feed
+from starchart.feeds.resources import CATEGORIES, load_feeds
 from starchart.feeds.screening import lines_of, parse
 from starchart.functions.temporal import timestamp_literal
 from starchart.functions.vocabulary import Vocabulary
-from starchart.plans.load import complete_run
+from starchart.plans.load import complete_run, still_to_run
 from starchart.plans.staging import in_passes, prepare_parsed
 from starchart.plans.warehouse import Warehouse
 from starchart.scratch import materialize
@@ -28,7 +28,8 @@ def start_warehouse_load(
 ) -> StreamingQuery:
     """Load each delivery as a run of its own. They must arrive whole and in time order.
 
-    A failed gate is recorded with the run and does not end the stream.
+    A failed gate is recorded with the run and does not end the stream. Neither does a delivery
+    that is older than the latest run: it is logged as an error and skipped.
     """
     return start(lines, warehouse.store, "load", partial(load_batch, warehouse, categories), every)
 
@@ -39,7 +40,7 @@ def load_batch(warehouse: Warehouse, categories: Vocabulary, batch: DataFrame) -
     The report is the last thing that a run publishes. A batch that is offered again therefore
     skips its finished runs and repeats the one that was interrupted.
     """
-    feeds = (PATIENTS, allergy_feed(categories))
+    feeds = load_feeds(categories)
     times, *parsed = concurrently(
         warehouse.spark,
         [
@@ -47,7 +48,7 @@ def load_batch(warehouse: Warehouse, categories: Vocabulary, batch: DataFrame) -
             *(partial(materialize, parse(lines_of(batch, feed), feed)) for feed in feeds),
         ],
     )
-    pending = sorted(time for (time,) in times if not warehouse.has_finished(time))
+    pending, _ = still_to_run(warehouse, (time for (time,) in times))
     for load_times in in_passes(pending):
         in_pass = F.col("delivered_at").isin(*map(timestamp_literal, load_times))
         lines = {feed: rows.where(in_pass) for feed, rows in zip(feeds, parsed)}

@@ -54,6 +54,11 @@ def stored_rows(folder: str, name: str) -> list[dict]:
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
 
 
+def rows_written(folder: Path) -> int:
+    """The number of rows in all Parquet files below a folder."""
+    return sum(pq.read_metadata(file).num_rows for file in folder.rglob("part-*.parquet"))
+
+
 def rows_of(result: DataFrame) -> list[dict]:
     """The rows of a result."""
     return result.toArrow().to_pylist()

@@ -41,7 +41,9 @@ def test_a_drop_folder_is_loaded_once_and_a_failed_gate_shows_in_the_exit_code(s
     assert run(*command) == 0
     deliver(drop, day(2), [patient("p1", "new")])
     assert run(*command) == cli.GATE_FAILED
-    assert run(*command) == 0
+    assert run(*command) == run("compact", "--warehouse", root) == 0
+    deliver(drop, day(0), [patient("p1", "too late")])
+    assert run(*command) == cli.BAD_INPUT
     reports = Warehouse(spark, str(root)).read(QUALITY_REPORTS)
     assert values(reports, "delivered_at", "passed") == [(day(1), True), (day(2), False)]
 

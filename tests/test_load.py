@@ -5,27 +5,31 @@ from datetime import timedelta
 from operator import itemgetter
 
 import pytest
+from pyspark.sql import functions as F
 
-from starchart.errors import NotLoadedError
+from starchart.errors import NotLoadedError, OutOfOrderError
 from starchart.plans import dimensions, facts, jobs, staging
 from starchart.plans.load import load_deliveries
-from starchart.plans.recovery import repoint_stale_facts
+from starchart.plans.recovery import catch_up, repoint_stale_facts
 from starchart.plans.views import allergies_to_resend, readable_facts
-from starchart.plans.warehouse import ALL_TABLES, Warehouse
+from starchart.plans.warehouse import ALL_TABLES, Warehouse, measure
 from starchart.schema import (
+    ALLERGY_FEED,
+    CATCH_UP_GAPS,
     DIM_ALLERGEN,
     DIM_PATIENT,
     DIMENSIONS,
     FACT,
     GATE_FINDINGS,
+    JOURNAL,
     QUALITY_REPORTS,
     REJECTS,
     STAR_TABLES,
     STG_PATIENT,
     WARNINGS,
 )
-from tests.support.documents import allergy, day, deliver, patient
-from tests.support.tables import rows_of, stored_rows, values
+from tests.support.documents import allergy, day, deliver, feed_rows, patient
+from tests.support.tables import frame, rows_of, rows_written, stored_rows, values
 
 
 @pytest.fixture
@@ -81,10 +85,22 @@ class TestFiveRuns:
         owed = values(allergies_to_resend(loaded), "delivered_at", "source_allergy_id", "closed_at")
         assert owed == [(day(2), "a1", day(2)), (day(3), "a1", day(2))]
 
-    def test_an_orphan_is_listed_until_it_is_resent(self, loaded):
+    def test_an_orphan_is_listed_by_the_run_that_loads_it(self, loaded):
         orphans = loaded.read(GATE_FINDINGS).where("finding = 'orphan'")
-        listed = values(orphans, "source_allergy_id", "delivered_at")
-        assert listed == [("a2", day(number)) for number in (1, 2, 3, 4)]
+        assert values(orphans, "source_allergy_id", "delivered_at") == [("a2", day(1))]
+
+    def test_the_journal_keeps_what_a_failed_run_did(self, loaded):
+        entries = values(loaded.read(JOURNAL), "delivered_at", "event", "amount")
+        assert {event: amount for time, event, amount in entries if time == day(2) and amount} == {
+            "patients": 2,
+            "allergies": 1,
+            "versions closed": 1,
+            "versions opened": 2,
+            "allergens upserted": 1,
+            "reactions upserted": 1,
+            "facts rolled back": 1,
+        }
+        assert len(entries) == 5 * 10
 
     def test_resent_facts_move_on_but_keep_their_first_file(self, loaded):
         final = readable_facts(loaded.star())
@@ -152,6 +168,81 @@ def test_nothing_starts_if_a_feed_is_missing(warehouse, tmp_path):
     assert not (tmp_path / "warehouse").exists()
 
 
+def test_an_older_delivery_is_refused_but_a_rerun_is_not(warehouse, tmp_path):
+    older, newer = (deliver(tmp_path, day(n), [patient("p1", str(n))]) for n in (1, 2))
+    load_deliveries(warehouse, [newer])
+    files, before = sorted(tmp_path.rglob("*")), contents(warehouse, ALL_TABLES)
+    reopened = Warehouse(warehouse.spark, warehouse.root)
+    with pytest.raises(OutOfOrderError, match="20250308T023000 is older"):
+        load_deliveries(reopened, [older])
+    for step in (dimensions.load_dimensions, facts.load_facts):
+        with pytest.raises(OutOfOrderError):
+            step(reopened, day(1))
+    assert sorted(tmp_path.rglob("*")) == files
+
+    load_deliveries(reopened, [newer])
+    assert contents(warehouse, ALL_TABLES) == before
+
+
+def test_a_load_stores_json_faults_and_unmapped_categories(warehouse, tmp_path):
+    sent = [("a1", " Drug"), ("a2", " Drug"), ("a3", "drug"), ("a4", "Food"), ("a4", "rejected")]
+    lines = [*(allergy(one, category=["", category]) for one, category in sent), '{"id":']
+    staging.load_staging(warehouse, [deliver(tmp_path, day(1), [], lines)])
+    assert values(warehouse.read(REJECTS), "fault") == [None, "cut off"]
+    unmapped = warehouse.read(JOURNAL).where("event = 'unmapped category'")
+    assert values(unmapped, "detail", "amount") == [(" Drug", 2), ("drug", 1)]
+
+
+def test_small_batches_on_a_million_facts_write_only_their_own_rows(spark, warehouse, tmp_path):
+    def run(number, patients, allergies):
+        before = rows_written(tmp_path)
+        delivery = deliver(tmp_path, day(number), patients, allergies)
+        (report,) = load_deliveries(warehouse, [delivery])
+        assert number == 1 or rows_written(tmp_path) - before < 60
+        return astuple(report.quality)[3:]
+
+    run(1, [patient(f"p{n}") for n in range(100)], [allergy("a1"), allergy("a2", "nobody")])
+    stored = warehouse.read(FACT)
+    copy = F.explode(F.sequence(F.lit(1), F.lit(1_000_000)))
+    orphans = stored.where("source_allergy_id = 'a2'").withColumn("copy", copy)
+    copied = {"source_allergy_id": F.expr("string(copy)"), FACT.primary_key: F.col("copy") + 10**6}
+    grown = stored.union(orphans.withColumns(copied).drop("copy"))
+    warehouse.store.publish([warehouse.write(FACT, grown)])
+
+    ten = [allergy(one, "p2") for one in (*"12345", *"vwxyz")]
+    assert run(2, [], ten) == (10, 999_996, 0, 0)
+    assert run(3, [patient("p1", "new")], [allergy("6", "p2")]) == (1, 999_995, 0, 1)
+    assert run(4, [patient("p2", "new")], []) == (0, 999_996, 0, 11)
+    assert run(5, [], [*ten, allergy("a1")]) == (11, 999_996, 0, 0)
+    for _ in range(2):
+        figures = measure(FACT, warehouse.read(FACT))
+        assert figures == {name: warehouse.figure(FACT, name) for name in figures}
+        assert (figures["rows"], warehouse.figure(DIM_PATIENT, "rows")) == (1_000_007, 103)
+        resent = warehouse.read(FACT).where("source_allergy_id IN ('5', '6')")
+        found = values(resent, FACT.primary_key, "loaded_at")
+        assert found == [(1_000_005, day(5)), (1_000_006, day(1))]
+        warehouse.store.compact()
+
+
+def test_catching_up_recovers_what_was_lost_and_then_finds_nothing(spark, warehouse, tmp_path):
+    first = [allergy("a1"), allergy("a2", "p2"), allergy("a4", "p3")]
+    sent = {
+        1: ([patient("p1"), patient("p3")], first),
+        2: ([patient("p1", "new"), patient("p2")], [allergy("a3")]),
+    }
+    load_deliveries(warehouse, [deliver(tmp_path, day(n), *feeds) for n, feeds in sent.items()])
+    retained = [row for n, (_, lines) in sent.items() for row in feed_rows(lines, day(n))]
+    keys = values(warehouse.read(FACT), "source_allergy_id", FACT.primary_key)
+    for number in (3, 4):
+        assert catch_up(warehouse, frame(spark, ALLERGY_FEED, retained), day(number)).passed
+    assert values(warehouse.read(CATCH_UP_GAPS), *CATCH_UP_GAPS.columns) == [
+        (day(3), "a1", "outdated"),
+        (day(3), "a2", "orphan"),
+        (day(3), "a3", "missing"),
+    ]
+    assert set(keys) < set(values(warehouse.read(FACT), "source_allergy_id", FACT.primary_key))
+
+
 def test_staging_accounts_for_every_line_and_facts_need_their_dimensions(warehouse, tmp_path):
     lines = [allergy("a1", criticality=None), "", allergy("a1"), "[]", patient("p1")]
     (report,) = staging.load_staging(warehouse, [deliver(tmp_path, day(1), [" "], lines)])

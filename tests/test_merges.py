@@ -5,11 +5,14 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from starchart.plans import jobs
+from starchart.plans import export, jobs
 from starchart.plans.dimensions import load_dimensions
 from starchart.plans.jobs import DEFAULT_LOAD_TIME
+from starchart.plans.views import readable_facts
 from starchart.plans.warehouse import Warehouse
-from starchart.schema import DIMENSIONS
+from starchart.schema import DIMENSIONS, STG_ALLERGY, STG_PATIENT
+from starchart.sources.jdbc import embedded_database
+from starchart.sources.tables import read_star, read_tables
 from tests.support.awkward import awkward_tables
 from tests.support.brute_force import PlainWarehouse
 from tests.support.documents import day
@@ -80,7 +83,10 @@ def test_dimension_step_reports_what_it_did(spark, folder, expected):
         }
 
 
-def test_fact_step(spark, folder, snapshot, expected):
+@pytest.mark.parametrize("as_revisions", [False, True])
+def test_fact_step(spark, folder, snapshot, expected, as_revisions, monkeypatch):
+    if as_revisions:
+        monkeypatch.setattr("starchart.plans.warehouse._SMALL_BATCH", 0)
     expected.load_facts(stored_rows(folder, "stg_allergy"), DEFAULT_LOAD_TIME)
     assert expected.reports[0]["passed"] or folder != snapshot
     given = stored_rows(folder, "fact_allergy_event")
@@ -88,6 +94,16 @@ def test_fact_step(spark, folder, snapshot, expected):
     assert_same_rows(facts, expected.readable(facts.columns))
 
 
+def test_a_star_in_a_database_takes_the_same_batch(spark, snapshot):
+    database = embedded_database(spark)
+    export.export_star(read_star(spark, snapshot), database)
+    batch = read_tables(spark, snapshot, STG_PATIENT, STG_ALLERGY)
+    assert export.load_into_database(database, *batch, DEFAULT_LOAD_TIME).passed
+    expected = jobs.fact_load(spark, snapshot)
+    found = readable_facts(export.read_exported_star(spark, database), "allergy_event_key")
+    assert_same_rows(found.select(*expected.columns), rows_of(expected))
+
+
 def test_upsert_outcomes(spark, folder, expected):
     def outcome(old, new):
         if old is None or old is new:

@@ -13,9 +13,9 @@ from starchart.operators.edit_distance import close_records
 from starchart.operators.history import with_previous
 from starchart.operators.numbering import interleaved_number, number_in_order
 from starchart.operators.pairing import TILE_SIZE, shared_pairs
-from starchart.session import session_settings
 from starchart.sources.tables import report_table
 from tests.support.brute_force import components_of, edit_distance
+from tests.support.settings import session_settings
 from tests.support.tables import values
 
 MANY_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}

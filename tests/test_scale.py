@@ -2,8 +2,6 @@
 
 import re
 from collections import Counter
-from datetime import datetime
-from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,10 +10,12 @@ from starchart.catalog import JOBS
 from starchart.feeds import screening
 from starchart.feeds.resources import ALLERGIES
 from starchart.operators.as_of import as_of_join
+from starchart.operators.bloom import among, not_among, probably_among
 from starchart.operators.grouping import attach, flag_repeats
-from starchart.operators.merge import merge_touched, merge_versions, upsert
 from starchart.operators.pairing import tiled_join, with_group_size
-from starchart.session import session_settings
+from starchart.scratch import materialize
+from starchart.sources.tables import read_table
+from tests.support.settings import session_settings
 from tests.support.tables import values
 
 # Thresholds scaled down so far that small test data counts as large.
@@ -84,21 +84,39 @@ def test_one_long_overlapping_history_is_searched_by_many_tasks(spark, skewed):
     assert largest_task_share(found) < 0.1
 
 
-@pytest.mark.parametrize("type_2", [False, True])
-def test_a_small_batch_is_merged_without_shuffling_the_rest_of_the_table(spark, capsys, type_2):
-    batch = spark.range(995, 1005).selectExpr("string(id) AS name", "id % 2 AS state")
-    table = spark.range(1000).selectExpr("id AS key", "string(id) AS name", "0L AS state")
-    merge = partial(upsert, batch=batch, key="key", natural_key=["name"], update=["state"])
-    if type_2:
-        never = F.lit(None).cast("timestamp_ntz")
-        validity = {"effective_from": never, "effective_to": never, "is_current": F.lit(True)}
-        table = table.withColumns(validity)
-        versioned = {"member": "name", "attributes": ["state"], "load_time": datetime(2025, 1, 1)}
-        merge = partial(merge_versions, batch=batch, key="key", **versioned)
-
-    narrowed = merge_touched(table, batch.select("name"), partial(merge, last_key=999), 1000, 10)
-    assert "BroadcastHashJoin LeftSemi" in plan_of(narrowed, capsys)
-    assert values(narrowed, *narrowed.columns) == values(merge(table), *narrowed.columns)
+def unfiltered_shuffles(result, column: str) -> int:
+    """How many scans send a column to a shuffle without first passing a Bloom filter or verdict."""
+
+    def count(node, is_shuffled: bool) -> int:
+        name, text = node.nodeName(), node.simpleString(100)
+        if "_bits" in text or (name == "Filter" and "invalid_json" in text):
+            return 0
+        children = [node.children().apply(place) for place in range(node.children().size())]
+        sources = [child for child in children if re.search(column, child.output().toString())]
+        below = (count(child, is_shuffled or name == "Exchange") for child in sources)
+        return sum(below) if sources else int(is_shuffled)
+
+    return count(result._jdf.queryExecution().executedPlan().initialPlan(), False)
+
+
+def test_a_few_keys_are_picked_out_without_shuffling_the_other_rows(spark, skewed):
+    keys = spark.range(1, 3000, 3).toDF("key")
+    exact = skewed.join(keys, "key", "left_semi")
+    picked, others = among(skewed, keys), not_among(skewed, keys)
+    assert [unfiltered_shuffles(rows, "text") for rows in (exact, picked, others)] == [1, 0, 0]
+    assert values(picked, "id") == values(exact, "id")
+    assert values(picked.union(others), "id") == list(range(120_000))
+    assert probably_among(skewed, keys).count() < 1.01 * exact.count()
+
+
+@pytest.mark.parametrize("keeps_text", [False, True])
+def test_only_the_text_of_rejects_is_shuffled(spark, sample, skewed, keeps_text):
+    lines = read_table(spark, sample, ALLERGIES.lines)
+    screened = screening.parse(lines, ALLERGIES.reading())
+    screened = materialize(screened if keeps_text else screening.without_good_text(screened))
+    repeats = screening.repeat_origins(screened)
+    rejected = screening.rejected_lines(screened, ALLERGIES, repeats, None if keeps_text else lines)
+    assert unfiltered_shuffles(screening.quarantine([rejected]), "raw_line|line_text") == 0
 
 
 def test_filtering_screened_lines_does_not_parse_them_again(spark, sample, capsys):

@@ -54,9 +54,28 @@ def test_the_first_rule_that_applies_gives_the_reason(spark):
         (patient("12"), "duplicate patient id"),
         ('{"resourceType":"Group","id":"a","resourceType":"Patient","id":"b"}', None),
     ]
-    judged = screening.mark_duplicates(parsed(spark, PATIENTS, [line for line, _ in cases]))
-    reasons = judged.withColumn("reason", screening.reason(PATIENTS))
-    assert by_line(reasons, "reason") == [reason for _, reason in cases]
+    judged = parsed(spark, PATIENTS, [line for line, _ in cases])
+    rejected = screening.rejected_lines(judged, PATIENTS, screening.repeat_origins(judged))
+    expected = [(number, reason) for number, (_, reason) in enumerate(cases, start=1) if reason]
+    assert values(rejected, "source_line", "reason") == expected
+
+
+def test_each_unreadable_line_is_stored_with_its_fault(spark, tmp_path):
+    cases = {
+        "no document": ["export interrupted", '"text" x', "'a'", "}"],
+        "trailing text": ['{"a":"\'"} x', "{}{}", '[1,{"a":[]}]]', "[] '", '{"fault":1},'],
+        "single quotes": ["{'a':1}", '{"a":\'b', "['a']"],
+        "cut off": ['{"a":"it\'s', '{"a":"}"', '[{"a":1}', '{"a":1,}"\\', '{"a":"' + '\\"' * 10**5],
+        "missing value": ['{"a": }', '{"a":,"b":1,}'],
+        "trailing comma": ['{"a":":,", }', "[1,]", '{"a":[1 ,\t]} x'],
+        "other": ['{"a" 1}', '{"a":NaN}', "[01]", '{"a":"\\x"}', '{"a":[1}]', '{"a":"\t"} x'],
+    }
+    lines = [line for own in cases.values() for line in own]
+    folder = write_tables(tmp_path, patient_feed=feed_rows([*lines, "[]", patient("p1"), ""]))
+    report = jobs.json_fault_report(spark, folder, str(tmp_path / "out"))
+    assert by_line(report, "fault") == [fault for fault, own in cases.items() for _ in own]
+    stored = TableStore(spark, str(tmp_path / "out")).read("rejects").where("fault IS NOT NULL")
+    assert set(values(stored, "reason")) == {"invalid JSON"}
 
 
 def test_syntax_is_judged_like_a_strict_parser_after_any_single_slip(spark):

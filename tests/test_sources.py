@@ -7,22 +7,23 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from starchart.plans import jobs
 from starchart.plans.export import export_star, import_star, read_exported_star
 from starchart.plans.warehouse import Warehouse
 from starchart.schema import STAR_TABLES
 from starchart.scratch import materialize, new_folder, scratch_scope
-from starchart.session import session_settings
 from starchart.sources.jdbc import Database, embedded_database
 from starchart.sources.ndjson import non_blank_lines, number_lines, scan_files
 from starchart.sources.store import TableStore
 from starchart.sources.tables import read_star
+from tests.support.settings import session_settings
 from tests.support.tables import assert_same_rows, stored_rows, values, write_tables
 
 
 def read_lines(spark, path):
-    return number_lines(scan_files(spark, path))
+    return number_lines(scan_files(spark, path), [path])
 
 
 @pytest.mark.parametrize("split_bytes", ["37", "1000", "128m"])
@@ -57,6 +58,17 @@ def test_a_file_may_come_in_named_pieces(spark, tmp_path):
     assert found == [("site/all.ndjson", number, line) for number, line in enumerate("abc", 1)]
 
 
+def test_a_name_that_no_folder_can_have_is_looked_up(spark, tmp_path):
+    names = {"1": "", "2": "long/" * 200}
+    for alias in (*names, "plain"):
+        (tmp_path / f"source_file={alias}").mkdir()
+        (tmp_path / f"source_file={alias}" / "piece").write_text(alias)
+    table = spark.createDataFrame(names.items(), "alias string, source_file string")
+    table.write.parquet(str(tmp_path / "_names"))
+    found = values(read_lines(spark, str(tmp_path)), "raw_line", "source_file")
+    assert found == [*names.items(), ("plain", "plain")]
+
+
 def test_a_missing_path_is_an_error_and_an_empty_folder_is_not(spark, tmp_path):
     assert read_lines(spark, str(tmp_path)).isEmpty()
     with pytest.raises(FileNotFoundError):
@@ -82,6 +94,23 @@ def test_appending_under_the_same_label_doubles_nothing(spark, tmp_path):
     assert values(store.read("log"), "id") == [0, 7]
 
 
+def test_revisions_replace_all_rows_of_their_keys_until_they_are_compacted(spark, tmp_path):
+    def rows(*pairs):
+        return spark.createDataFrame(pairs, "value int, name string")
+
+    store = TableStore(spark, str(tmp_path))
+    store.save("space.a", rows((1, "kept"), (1, "kept"), (1, "x"), (2, "x"), (1, "y")))
+    for change in ([(3, "x"), (3, "y")], [], [(4, "y"), (5, "y"), (4, "new")]):
+        store.publish([store.write_revision("space.a", rows(*change), ["name"])])
+    store.register_view("space.a", prefix="revised_")
+    seen = [store.read("space.a"), spark.table("revised_space.a")]
+    assert (store.compact(), store.compact()) == (["space.a"], [])
+
+    expected = [(1, "kept"), (1, "kept"), (3, "x"), (4, "new"), (4, "y"), (5, "y")]
+    assert all(values(one, *one.columns) == expected for one in [*seen, store.read("space.a")])
+    assert len(store.obsolete_folders()) == 4
+
+
 def test_obsolete_folders_are_those_that_no_table_needs(spark, tmp_path):
     store = TableStore(spark, str(tmp_path))
     replaced, current, abandoned = (store.write("space.a", spark.range(1)) for _ in range(3))
@@ -147,6 +176,28 @@ def test_an_export_that_arrives_doubled_is_not_accepted(spark, awkward):
         export_star(read_star(spark, awkward), Doubling(**vars(embedded_database(spark))), 1)
 
 
+@pytest.mark.parametrize("failing", ["replace", "execute"])
+def test_a_failed_export_leaves_the_old_rows(spark, awkward, sample, failing):
+    class Failing(Database):
+        def replace(self, table, rows):
+            super().replace(table, rows)
+            if failing == "replace" and table.name.startswith("fact"):
+                self.execute(spark, ["BROKEN BY THE TEST"])
+
+        def execute(self, spark, statements):
+            is_swap = failing == "execute" and len(statements) > 1
+            super().execute(spark, [*statements, *["BROKEN BY THE TEST"] * is_swap])
+
+    database = embedded_database(spark)
+    export_star(read_star(spark, awkward), database)
+    with pytest.raises(Py4JJavaError, match="BROKEN"):
+        export_star(read_star(spark, sample), Failing(**vars(database)))
+    for table, exported in zip(STAR_TABLES, read_exported_star(spark, database)):
+        assert_same_rows(exported, stored_rows(awkward, table.name))
+    catalog = spark.read.jdbc(database.url, "(SELECT tabletype FROM sys.systables) AS listed")
+    assert values(catalog, "tabletype").count("T") == len(STAR_TABLES)
+
+
 def test_the_export_job_profiles_what_was_read_back(spark, folder):
     expected = []
     for table in STAR_TABLES:

@@ -20,7 +20,14 @@ from starchart.streaming import orphans, records, validation
 from starchart.streaming.warehouse import start_warehouse_load
 from tests.support.brute_force import after_all_deliveries
 from tests.support.documents import allergy, day, feed_rows, patient
-from tests.support.tables import assert_same_rows, frame, sql_table, stored_rows, values
+from tests.support.tables import (
+    assert_same_rows,
+    frame,
+    rows_written,
+    sql_table,
+    stored_rows,
+    values,
+)
 
 
 class Feeder:
@@ -132,14 +139,43 @@ def test_late_lines_still_count_towards_their_day(spark, tmp_path):
     ]
 
 
-def test_allergies_wait_for_their_patient_until_the_deadline(spark, tmp_path):
-    def start(stream, store):
-        return orphans.start_orphan_watch(*(lines_of(stream, feed) for feed in FEEDS), store)
+def start_orphan_watch(stream, store):
+    return orphans.start_orphan_watch(*(lines_of(stream, feed) for feed in FEEDS), store)
 
-    def watched():
-        return values(feeder.tables.read(orphans.UNSATISFIED_ALLERGIES), "patient_id", "status")
+
+@pytest.mark.parametrize(
+    "start", [records.start_allergy_upsert, records.start_patient_history, start_orphan_watch]
+)
+def test_a_small_batch_writes_little_however_large_the_state(spark, tmp_path, start):
+    def delivered(number, ids):
+        patients = [patient(f"p{one}", phone=str(number)) for one in ids]
+        allergies = [allergy(f"a{one}", f"p{one + 500}") for one in ids]
+        return [
+            *labelled("patient", feed_rows(patients, day(number))),
+            *labelled("allergy", feed_rows(allergies, day(number))),
+        ]
 
     feeder = Feeder(spark, tmp_path, start)
+    feeder.arrive(delivered(1, range(500)))
+    before = rows_written(tmp_path / "tables")
+    feeder.arrive(delivered(2, [499, 500]))
+    assert 0 < rows_written(tmp_path / "tables") - before <= 5
+
+
+def test_starting_the_alert_counts_leaves_the_shared_session_alone(spark, tmp_path, monkeypatch):
+    def partitions(counts, *arguments):
+        sessions = (spark, counts.sparkSession)
+        return [session.conf.get("spark.sql.shuffle.partitions") for session in sessions]
+
+    monkeypatch.setattr(validation, "start", partitions)
+    assert validation.start_alert_counts(stream_landing(spark, str(tmp_path)), None) == ["8", "2"]
+
+
+def test_allergies_wait_for_their_patient_until_the_deadline(spark, tmp_path):
+    def watched():
+        return values(orphans.unsatisfied_allergies(feeder.tables), "patient_id", "status")
+
+    feeder = Feeder(spark, tmp_path, start_orphan_watch)
     sent = [allergy("a1", patient_id) for patient_id in ("early", "just", "late", "")]
     feeder.arrive(
         labelled("patient", feed_rows([patient("early")], day(-900)))
@@ -172,3 +208,11 @@ def test_the_load_resumes_in_the_middle_of_a_batch(spark, tmp_path, awkward, lin
     assert_same_rows(final, expected.readable(final.columns))
     assert_same_rows(feeder.tables.read(QUALITY_REPORTS), expected.reports)
     assert_same_rows(feeder.tables.read(WARNINGS), sql_table(awkward, statement("stage_warnings")))
+
+
+def test_the_load_skips_a_delivery_that_comes_too_late(spark, tmp_path, caplog):
+    feeder = Feeder(spark, tmp_path, start_warehouse_load, Warehouse)
+    for number in (2, 1):
+        feeder.arrive(labelled("patient", feed_rows([patient("p1", str(number))], day(number))))
+    assert values(feeder.tables.star().patients.dropna(subset="phone"), "phone") == ["2"]
+    assert "older than the latest run" in caplog.text
