@@ -7,7 +7,7 @@ execution can split.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -52,7 +52,7 @@ def attach_salted(
     Rows are salted by their ``identity``, and a group is repeated for each salt that its rows have.
     ``rows`` is read twice.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.hash(identity), F.lit(_SALTS)))
+    salted = _salted(rows, identity)
     in_use = salted.select(*keys, "_salt").distinct()
     repeated = attach(in_use, groups, keys, "inner")
     return attach(salted, repeated, [*keys, "_salt"], how).drop("_salt")
@@ -68,23 +68,22 @@ def with_first_of_group(
     can hide it from adaptive execution. The repeated keys are materialized, so that the planner
     sees their size and leaves wide rows unshuffled if it can. ``rows`` is read twice.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.hash(position), F.lit(_SALTS)))
-    repeated = materialize(
-        salted.where(among)
-        .groupBy(*keys)
-        .agg(
-            F.min(position).alias("first"),
-            F.count("*").alias("copies"),
-            F.expr("bit_or(shiftleft(1L, _salt)) AS salts"),
-        )
-        .where("copies > 1")
-        .selectExpr("*", f"explode(sequence(0, {_SALTS - 1})) AS _salt")
-        .where("getbit(salts, _salt) = 1")
-        .drop("copies", "salts")
-    )
+    salted = _salted(rows, position)
+    figures = {"first": F.min(position), "_wanted": F.count("*") > 1}
+    repeated = _groups_by_salt(salted.where(among), keys, figures)
     return attach(salted, repeated, [*keys, "_salt"]).drop("_salt")
 
 
+def where_group(rows: DataFrame, keys: Sequence[str], identity: Column, test: Column) -> DataFrame:
+    """The rows of the groups that pass an aggregate ``test``, salted as in ``with_first_of_group``.
+
+    The keys have no nulls. ``rows`` is read twice.
+    """
+    salted = _salted(rows, identity)
+    passed = _groups_by_salt(salted, keys, {"_wanted": test})
+    return salted.join(passed, [*keys, "_salt"], "left_semi").select(*rows.columns)
+
+
 def flag_repeats(
     rows: DataFrame, name: str, keys: Sequence[str], order_by: Sequence[str]
 ) -> DataFrame:
@@ -113,6 +112,25 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def _salted(rows: DataFrame, identity: Column) -> DataFrame:
+    return rows.withColumn("_salt", F.pmod(F.hash(identity), F.lit(_SALTS)))
+
+
+def _groups_by_salt(
+    salted: DataFrame, keys: Sequence[str], figures: Mapping[str, Column]
+) -> DataFrame:
+    """The figures of each ``_wanted`` group, once for each salt that its rows have."""
+    named = (figure.alias(name) for name, figure in figures.items())
+    return materialize(
+        salted.groupBy(*keys)
+        .agg(*named, F.expr("bit_or(shiftleft(1L, _salt)) AS _salts"))
+        .where("_wanted")
+        .selectExpr("*", f"explode(sequence(0, {_SALTS - 1})) AS _salt")
+        .where("getbit(_salts, _salt) = 1")
+        .drop("_wanted", "_salts")
+    )
+
+
 def _one_per_key(
     rows: DataFrame, keys: Sequence[str], pick: Callable[..., Column], order_by: SortKeys
 ) -> DataFrame:
