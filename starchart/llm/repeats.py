@@ -20,7 +20,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starchart.llm.arrays import (
@@ -46,7 +46,8 @@ from starchart.llm.batches import (
 )
 from starchart.llm.documents import KEY, keyed_texts
 from starchart.llm.suffix_array import suffix_array
-from starchart.operators.grouping import attach, union_all
+from starchart.operators.bloom import probably_among, surely_not_among
+from starchart.operators.grouping import attach, union_all, where_group
 from starchart.scratch import materialize
 
 # Bytes hashed or suffix-sorted at a time.
@@ -80,8 +81,10 @@ def remove_repeats(docs: DataFrame, length: int = 200, bucket_variants: int = 10
     covered = materialize(
         ranges.groupBy("document").agg(F.collect_set(F.struct("start", "end")).alias("ranges"))
     )
+    keys = covered.select("document")
+    touched = attach(probably_among(texts, keys), covered, ["document"])
     return map_texts(
-        attach(texts, covered, ["document"]),
+        touched.unionByName(surely_not_among(texts, keys), allowMissingColumns=True),
         _cut_out,
         f"doc_id bigint, n_bytes bigint, spans {SPANS}, kept binary",
     )
@@ -100,13 +103,13 @@ def _repeated_ranges(
                 F.first(F.struct("document", "origin", "start", "size")).alias("example"),
             )
         )
-        copied = pieces.join(variants.where("copies > 1"), ["bucket", "digest"], "left_semi")
-        yield copied.selectExpr("document", "start", "start + size AS end")
+        copied = where_group(pieces, ["bucket", "digest"], _place(), F.sum("copies") > 1)
+        yield materialize(copied.selectExpr("document", "start", "start + size AS end"))
 
         contested = _with_text(_contested(variants), passages)
         crowded = (F.col("variants") > bucket_variants) & F.lit(q < length)
         refine = partial(_sort_buckets, length=length)
-        yield map_groups(contested.where(~crowded), ["bucket"], refine, _RANGE)
+        yield materialize(map_groups(contested.where(~crowded), ["bucket"], refine, _RANGE))
 
         passages = contested.where(crowded).select("document", "start", "copies", "text")
         if passages.isEmpty():
@@ -117,9 +120,11 @@ def _shared_pieces(passages: DataFrame, length: int, q: int) -> DataFrame:
     """The pieces of all initial buckets that hold more than one suffix."""
     cut = partial(_cut_pieces, length=length, q=q)
     pieces = materialize(map_texts(passages, cut, f"{_PIECE}, digest bigint, origin bigint"))
-    sizes = pieces.groupBy("bucket").agg(F.sum("anchors").alias("suffixes"))
-    shared = materialize(sizes.where("suffixes > 1").select("bucket"))
-    return materialize(pieces.join(shared, "bucket", "left_semi"))
+    return materialize(where_group(pieces, ["bucket"], _place(), F.sum("anchors") > 1))
+
+
+def _place() -> Column:
+    return F.struct("document", "start")
 
 
 def _contested(variants: DataFrame) -> DataFrame:
@@ -134,10 +139,10 @@ def _contested(variants: DataFrame) -> DataFrame:
 def _with_text(variants: DataFrame, passages: DataFrame) -> DataFrame:
     """Each variant as a passage of its own, cut from the passage in which its example lies."""
     wish = F.struct("example.start", "example.size", "copies", "bucket", "variants")
-    wanted = variants.groupBy("example.document", F.col("example.origin").alias("start")).agg(
-        F.collect_list(wish).alias("wanted")
-    )
-    holders = passages.join(materialize(wanted), ["document", "start"])
+    by_passage = variants.groupBy("example.document", F.col("example.origin").alias("start"))
+    wanted = materialize(by_passage.agg(F.collect_list(wish).alias("wanted")))
+    key = ["document", "start"]
+    holders = probably_among(passages, wanted.select(*key)).join(wanted, key)
     return materialize(map_texts(holders, _fetch, f"{_PASSAGE}, bucket bigint, variants bigint"))
 
 
