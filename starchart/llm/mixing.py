@@ -144,7 +144,8 @@ def mix_sources(
         f"""explode(sequence(start div {block_tokens}, (start + size - 1) div {block_tokens}))
             AS block""",
     )
-    slots = _draw_slots(sources, block_tokens, shard_blocks, seed)
+    # Unwritten, the slots would look as few as the sources they come from, and be broadcast.
+    slots = materialize(_draw_slots(sources, block_tokens, shard_blocks, seed))
     excerpts = spans.join(slots, ["source_id", "block"]).selectExpr(
         "*",
         f"int(greatest(block * {block_tokens} - start, 0)) AS first",
