@@ -28,12 +28,17 @@ def ship_package(spark: SparkSession) -> None:
     with _lock:
         if context in _supplied or not _PACKAGE.is_dir():
             return
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w") as archive:
-            for module in sorted(_PACKAGE.rglob("*.py")):
-                archive.writestr(str(module.relative_to(_PACKAGE.parent)), module.read_bytes())
         path = f"{shared_folder(spark)}/{_PACKAGE.name}.zip"
         files = Files(spark, path)
-        files.write_bytes(path, content.getvalue())
+        if not files.exists(path):
+            files.write_bytes(path, _zipped_modules())
         context.addPyFile(files.uri(path))
         _supplied.add(context)
+
+
+def _zipped_modules() -> bytes:
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for module in sorted(_PACKAGE.rglob("*.py")):
+            archive.writestr(str(module.relative_to(_PACKAGE.parent)), module.read_bytes())
+    return content.getvalue()
