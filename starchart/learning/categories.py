@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starchart.learning.classifier import class_probabilities, is_held_out, value_tokens
+from starchart.operators.grouping import sorted_values
 
 
 def propose_categories(allergies: DataFrame) -> DataFrame:
@@ -21,7 +22,7 @@ def propose_categories(allergies: DataFrame) -> DataFrame:
     training = described.where(is_training)
 
     # Staged categories are the few terms of the controlled vocabulary.
-    terms = sorted(row.category for row in training.select("category").distinct().collect())
+    terms = sorted_values(training, "category", most=10_000)
     vocabulary = F.lit(terms).cast("array<string>")
     labelled = training.withColumn("label", F.array_position(vocabulary, F.col("category")) - 1)
     scored = class_probabilities(labelled, described.where(~is_training), len(terms))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starchart.analytics.population import allergen_baskets
+from starchart.operators.grouping import sorted_values
 from starchart.scratch import materialize
 from starchart.sources.tables import Star
 
@@ -24,7 +25,7 @@ def segment_patients(star: Star, segments: int = 8, seed: int = 7) -> DataFrame:
         return baskets.withColumn("segment", F.lit(0)).select(*result)
 
     # The model has one weight per code of the allergen dimension and segment.
-    codes = sorted(row[0] for row in star.allergens.select("allergen_code").distinct().collect())
+    codes = sorted_values(star.allergens, "allergen_code", most=5_000_000)
     encoder = CountVectorizerModel.from_vocabulary(codes, inputCol="codes", outputCol="present")
     scaler = Normalizer(inputCol="present", outputCol="features")
 

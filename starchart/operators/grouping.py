@@ -107,6 +107,14 @@ def with_all_labels(
     return expected.join(report, column, "left").fillna(0, counts)
 
 
+def sorted_values(rows: DataFrame, column: str, most: int) -> list:
+    """The distinct values of a column that is meant to have few; more than ``most`` is an error."""
+    found = rows.select(column).distinct().limit(most + 1).collect()
+    if len(found) > most:
+        raise ValueError(f"{column} has more than {most} distinct values")
+    return sorted(value for (value,) in found)
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """The rows of all parts, matched by column name."""
     return reduce(DataFrame.unionByName, parts)
