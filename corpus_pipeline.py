@@ -39,9 +39,11 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return jobs.production_mix(docs).documents(length_column="n_chars")
 
 
-def write_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def write_token_ids(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, output: str | None = None
+) -> DataFrame:
     """Write the token ids of every row, repeats included, and list where each one lies."""
-    return jobs.stored_token_checksums(docs)
+    return jobs.stored_token_checksums(docs, output)
 
 
 STAGES = [
@@ -53,9 +55,13 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, writing each result as Parquet for the next to read."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``, writing each result as Parquet for the next to read.
+
+    The token store goes to ``output``, or else to the shared scratch folder.
+    """
     docs = spread(jobs.read_table(spark, sf_dir, "documents"))
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        options = {"output": output} if stage is write_token_ids else {}
+        docs = materialize(stage(spark, docs, sf_dir, **options))
     return docs
