@@ -22,7 +22,7 @@ def utf8(text: Column | str) -> Column:
 
 def document_key(docs: DataFrame, *also: str) -> Column:
     """A value of type ``KEY`` that only rows with equal id, text and columns ``also`` share."""
-    content = F.xxhash64(docs["text"], *(docs[name] for name in also))
+    content = F.xxhash64(docs["text"], docs["text"].isNull(), *(docs[name] for name in also))
     return F.struct(docs["doc_id"].cast("bigint").alias("doc_id"), content.alias("content"))
 
 

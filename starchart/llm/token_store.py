@@ -53,7 +53,7 @@ def write_tokens(
     ``metadata`` are stored in a struct of that name; all others are ignored.
 
     A null text is empty, and so just the end id. Null ids come first. Rows with one id are each
-    written, in order of their texts. An empty table gives an empty store.
+    written, in order of the XXH64 of their texts. An empty table gives an empty store.
     """
     if encoding not in _ENCODINGS:
         raise ValueError(f"encoding must be one of {', '.join(_ENCODINGS)}")
@@ -85,7 +85,8 @@ def write_tokens(
         utf8("text").alias("text"),
         *([F.struct(*metadata).alias("metadata")] if metadata else []),
     )
-    ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    order = ["doc_id", F.xxhash64("text")]
+    ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
     shards = map_batches(ordered, write, "shard int, n_tokens bigint")
     so_far = F.sum("n_tokens").over(Window.orderBy("shard"))
     write_parquet(shards.withColumn("start", so_far - F.col("n_tokens")), f"{folder}/shards")

@@ -91,8 +91,9 @@ def write_warc(
             yield ([written],)
 
     # Hashing and sorting give a retried task the same records in the same order.
-    dealt = attach(captures, revisits, ["page", "digest"]).repartition("page")
-    counts = map_batches(dealt.sortWithinPartitions("page", "digest"), write, "records bigint")
+    key = ["page", "digest"]
+    dealt = attach(captures, revisits, key).repartition(*key).sortWithinPartitions(*key)
+    counts = map_batches(dealt, write, "records bigint")
     return counts.agg(F.sum("records")).first()[0] or 0
 
 

@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from starchart.llm import jobs
+from starchart.llm.token_store import read_tokens
 from starchart.scratch import materialize
 from tests.llm import test_decontamination, test_neighbours, test_repeats, test_simhash
 from tests.llm.support import DOCUMENT, corpus, odd_documents, prose, words_of
@@ -142,5 +143,6 @@ def test_each_stage_removes_its_cases_and_nothing_else(spark, planted):
 
 
 def test_the_pipeline_runs_on_an_empty_corpus(spark, tmp_path):
-    result = corpus_pipeline.run(spark, write_corpus(tmp_path, [], []))
+    result = corpus_pipeline.run(spark, write_corpus(tmp_path, [], []), str(tmp_path / "out"))
+    assert read_tokens(spark, str(tmp_path / "out")).isEmpty()
     assert result.columns == ["doc_id", "start", "n_tokens", "ids_crc32"] and result.isEmpty()

@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from starchart.llm.token_counts import count_tokens
@@ -44,11 +45,9 @@ def test_encoding_by_pieces_equals_encoding_whole_texts(name, literal):
 
 def test_the_store_returns_every_id_in_order(spark, documents, tmp_path):
     plain = Tokenizer.from_str(definition())
-    rows = sorted(
-        ((row.get("doc_id"), row.get("text") or "") for row in documents),
-        key=lambda row: (row[0] is not None, row),
-    )
-    ids = [[*plain.encode(text, add_special_tokens=False).ids, 0] for _, text in rows]
+    texts = corpus(spark, documents).fillna("", "text").withColumn("tie", F.xxhash64("text"))
+    rows = values(texts, "doc_id", "tie", "text")
+    ids = [[*plain.encode(text, add_special_tokens=False).ids, 0] for *_, text in rows]
     starts = accumulate(map(len, ids), initial=0)
     expected = [(start, row[0], len(own), own) for start, row, own in zip(starts, rows, ids)]
 
