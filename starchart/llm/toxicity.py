@@ -42,13 +42,17 @@ _BROADCAST_LABELS = 2_000_000
 
 
 class Ftrl(NamedTuple):
-    """The learning rate ``alpha / (beta + norm of past gradients)``, penalties, and passes."""
+    """The learning rate ``alpha / (beta + norm of past gradients)``, penalties, and passes.
+
+    Toxic texts are the rare class, so each counts as ``toxic_weight`` clean ones.
+    """
 
     alpha: float = 8.0
     beta: float = 1.0
     l1: float = 6.0
     l2: float = 0.0
     epochs: int = 6
+    toxic_weight: float = 3.0
 
     def weights(self, z: np.ndarray, norms: np.ndarray) -> np.ndarray:
         """The weights that a state implies: zero wherever ``z`` is within the L1 penalty."""
@@ -166,7 +170,8 @@ def _train_shard(settings: Ftrl, batches: Batches) -> Iterator[Columns]:
             values[-1] = 1
             z, norms = state.take(own, axis=0).T
             weights = settings.weights(z, norms)
-            gradient = (_sigmoid(weights @ values) - label) * values
+            importance = settings.toxic_weight if label else 1
+            gradient = importance * (_sigmoid(weights @ values) - label) * values
             new_norms = np.sqrt(norms * norms + gradient * gradient)
             state[own, 0] = z + gradient - (new_norms - norms) / settings.alpha * weights
             state[own, 1] = new_norms
