@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starchart.operators.bloom import not_among, probably_among, surely_not_among
+from starchart.operators.constraints import repeated_keys
 from starchart.scratch import materialize
 
 KEY = "struct<doc_id: bigint, content: bigint>"
@@ -31,18 +33,24 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     return docs.select(document_key(docs).alias("document"), utf8("text").alias("text"))
 
 
-def distinct_documents(docs: DataFrame, *also: str) -> DataFrame:
-    """``document`` and the whole ``row`` as a struct, for any one row of each key."""
-    keyed = docs.select(document_key(docs, *also).alias("document"), F.struct("*").alias("row"))
-    # Spark applies this limit in every map task too, so repeats do not reach the shuffle.
+def distinct_documents(docs: DataFrame, keys: DataFrame, *also: str) -> DataFrame:
+    """``document`` and the whole ``row`` as a struct, for any one row of each key.
+
+    ``keys`` has the ``document`` of every row, so that only rows that repeat need a shuffle.
+    """
+    repeated = materialize(repeated_keys(keys, ["document"]).select("document"))
+    rows = _keyed_rows(docs, *also)
+    # Spark applies this limit in every map task too, so a crowd of repeats is folded early.
     copy = F.row_number().over(Window.partitionBy("document").orderBy("document"))
-    return keyed.withColumn("copy", copy).where("copy = 1").drop("copy")
+    firsts = probably_among(rows, repeated).withColumn("copy", copy).where("copy = 1")
+    return surely_not_among(rows, repeated).union(firsts.drop("copy"))
 
 
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The rows whose key is not a ``document`` of ``unwanted``.
-
-    The keys are written first, so the planner leaves the texts unshuffled if they prove few.
-    """
+    """The rows whose key is not a ``document`` of ``unwanted``; few of them are shuffled."""
     keys = materialize(unwanted.select("document").distinct())
-    return docs.join(keys, document_key(docs) == keys["document"], "left_anti")
+    return not_among(_keyed_rows(docs), keys).select("row.*")
+
+
+def _keyed_rows(docs: DataFrame, *also: str) -> DataFrame:
+    return docs.select(document_key(docs, *also).alias("document"), F.struct("*").alias("row"))

@@ -102,7 +102,7 @@ class Mix:
         return split.withColumn("cut", cut).select(row.alias("row")).select("row.*")
 
     def _with_rows(self, wanted: DataFrame) -> DataFrame:
-        return attach(wanted, distinct_documents(self.docs, "source"), ["document"], "inner")
+        return wanted.join(distinct_documents(self.docs, self.layout, "source"), "document")
 
 
 def mix_sources(

@@ -14,6 +14,7 @@ from starchart.llm.batches import Columns, map_texts
 from starchart.llm.documents import KEY, distinct_documents, keyed_texts
 from starchart.llm.hamming_trie import spanning_links
 from starchart.llm.words import NON_SPACE, split_words
+from starchart.operators.bloom import not_among
 from starchart.operators.components import connected_components
 from starchart.operators.grouping import attach, attach_salted
 from starchart.scratch import materialize
@@ -63,9 +64,9 @@ def drop_near_duplicates(
 
     Of rows that repeat both id and text, any one stays.
     """
-    groups = simhash_groups(docs, shingle_words, max_distance)
-    dropped = materialize(groups.where("document != first").select("document"))
-    return distinct_documents(docs).join(dropped, "document", "left_anti").select("row.*")
+    groups = materialize(simhash_groups(docs, shingle_words, max_distance))
+    dropped = materialize(groups.where("document != first").select("document").distinct())
+    return not_among(distinct_documents(docs, groups), dropped).select("row.*")
 
 
 def _fingerprints(chunk: pa.RecordBatch, shingle_words: int) -> Columns:
