@@ -8,6 +8,7 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from starchart.operators.as_of import as_of_join
 from starchart.operators.components import connected_components
 from starchart.operators.edit_distance import close_records
 from starchart.operators.history import with_previous
@@ -102,3 +103,36 @@ def test_components_of_a_long_chain_a_star_and_scattered_edges(spark):
     found = connected_components(report_table(spark, edges + edges[:5], "a bigint, b bigint"))
     groups = found.groupBy("component").agg(F.sort_array(F.collect_list("node")).alias("nodes"))
     assert sorted(row.nodes for row in groups.collect()) == components_of(edges)
+
+
+def test_the_as_of_join_picks_the_latest_start_among_overlapping_versions(spark):
+    dice = random.Random(22)
+
+    def moment(unit):
+        return datetime(1969, 12, 31) + dice.randrange(40) * unit
+
+    versions, events = [], []
+    for member, unit in enumerate([timedelta(microseconds=1), timedelta(hours=1), timedelta(9999)]):
+        for key in range(25):
+            end = moment(unit) if key or member else None
+            versions.append((member, (key,), moment(unit), end))
+        events += [(member, number, moment(unit) if number else None) for number in range(100)]
+
+    def valid_key(member, time):
+        valid = [
+            (start, key)
+            for owner, (key,), start, end in versions
+            if owner == member and time and start <= time and (end is None or time < end)
+        ]
+        return max(valid, default=(None, None))[1]
+
+    validity = "effective_from timestamp_ntz, effective_to timestamp_ntz"
+    found = as_of_join(
+        spark.createDataFrame(events, "member int, number int, time timestamp_ntz"),
+        spark.createDataFrame(versions, f"member int, version struct<key: int>, {validity}"),
+        "member",
+        "time",
+        "number",
+    )
+    expected = [(member, number, valid_key(member, time)) for member, number, time in events]
+    assert values(found, "member", "number", "version.key") == expected

@@ -1,6 +1,7 @@
 """Judging, flattening and mending single lines. The broken lines here are made up on purpose."""
 
 import json
+import random
 from datetime import date
 
 import pytest
@@ -160,7 +161,28 @@ def test_flattening(spark, feed, line, column, expected):
     assert values(parsed(spark, feed, [line]), column) == [expected]
 
 
-def test_nested_patients_keep_all_that_was_sent(spark, folder):
+@pytest.fixture(scope="module")
+def misshapen(tmp_path_factory) -> str:
+    """Patients in which any list, object or item may have been replaced by something else."""
+    dice = random.Random(21)
+    strays = [None, 10**30 + 7, "", "x", "[]", '{"family":"a\\"}"}', '["x"]']
+
+    def mutated(value):
+        if dice.random() < 0.15:
+            containers = [] if isinstance(value, str) else [[], {}, ["x"], {"x": [{}]}]
+            return dice.choice(strays + containers)
+        if isinstance(value, dict):
+            return {key: mutated(value[key]) for key in dice.sample(list(value), len(value))}
+        return list(map(mutated, value * dice.randint(1, 3))) if isinstance(value, list) else value
+
+    lines = [json.dumps(mutated(json.loads(patient("p1")))) for _ in range(3000)]
+    return write_tables(tmp_path_factory.mktemp("misshapen"), patient_feed=feed_rows(lines))
+
+
+@pytest.mark.parametrize("tables", ["sample", "awkward", "misshapen", "empty"])
+def test_nested_patients_keep_all_that_was_sent(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+
     def shaped(value, shape):
         if shape is str:
             return None if value is None else str(value)
