@@ -56,8 +56,14 @@ _STEP = 1 << 17
 _RANKING = np.uint64(0x9E3779B97F4A7C15)
 
 _RANGE = f"document {KEY}, start bigint, end bigint"
-_PIECE = f"document {KEY}, start bigint, size int, anchors int, copies bigint, bucket bigint"
+# A passage is a stretch of a document that stands for so many ``copies`` of its text.
 _PASSAGE = f"document {KEY}, start bigint, copies bigint, text binary"
+# A piece holds so many ``anchors``, the q-grams of its bucket. Its copies share its ``digest``, a
+# 64-bit hash, and it was cut from the passage that starts at ``origin``.
+_PIECE = (
+    f"document {KEY}, start bigint, size int, anchors int, copies bigint, bucket bigint, "
+    "digest bigint, origin bigint"
+)
 
 
 def remove_repeats(docs: DataFrame, length: int = 200, bucket_variants: int = 1024) -> DataFrame:
@@ -119,7 +125,7 @@ def _repeated_ranges(
 def _shared_pieces(passages: DataFrame, length: int, q: int) -> DataFrame:
     """The pieces of all initial buckets that hold more than one suffix."""
     cut = partial(_cut_pieces, length=length, q=q)
-    pieces = materialize(map_texts(passages, cut, f"{_PIECE}, digest bigint, origin bigint"))
+    pieces = materialize(map_texts(passages, cut, _PIECE))
     return materialize(where_group(pieces, ["bucket"], _place(), F.sum("anchors") > 1))
 
 
