@@ -16,7 +16,7 @@ from starchart.llm.hamming_trie import spanning_links
 from starchart.llm.words import NON_SPACE, split_words
 from starchart.operators.bloom import not_among
 from starchart.operators.components import connected_components
-from starchart.operators.grouping import attach, attach_salted
+from starchart.operators.grouping import attach_salted
 from starchart.scratch import materialize
 
 # Row v holds the eight bits of the byte v, lowest first.
@@ -53,8 +53,8 @@ def simhash_groups(
         )
     )
     firsts = grouped.groupBy("component").agg(F.min("first")["document"].alias("first"))
-    labels = attach(grouped.drop("first"), firsts, ["component"]).drop("component")
-    return attach_salted(signed, labels, ["fingerprint"], F.col("document"))
+    labels = attach_salted(grouped.drop("first"), firsts, ["component"], F.col("fingerprint"))
+    return attach_salted(signed, labels.drop("component"), ["fingerprint"], F.col("document"))
 
 
 def drop_near_duplicates(
