@@ -6,11 +6,11 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from starchart.llm.arrays import owner_at, run_starts, slices_within
+from starchart.llm.arrays import owner_at, run_starts
 from starchart.shipping import ship_package
 
 Batches = Iterator[pa.RecordBatch]
@@ -18,18 +18,41 @@ Columns = Sequence[np.ndarray | pa.Array | list]
 
 SPANS = "array<struct<start: bigint, end: bigint>>"
 
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship the package, and unless the session has its own limit, keep Arrow batches small.
+
+    A batch is held several times over outside the heap, so Spark's 64 MB would crowd an executor.
+    """
+    ship_package(spark)
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, "8m")
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system, or a reused worker keeps the peaks of all its tasks.
+
+    Arrow is also made to share numpy's allocator, since its own holds on to what it has freed.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.set_memory_pool(pa.system_memory_pool())
+
 
 def map_batches(
     rows: DataFrame, work: Callable[[Batches], Iterable[Columns]], schema: str | StructType
 ) -> DataFrame:
     """Apply ``work`` to the batches of each partition; it yields the columns of ``schema``."""
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_schema = to_arrow_schema(declared)
 
     def task(batches: Batches) -> Batches:
+        release_memory()
         for columns in work(batches):
             yield pa.record_batch(list(columns), schema=arrow_schema)
+        release_memory()
 
     return rows.mapInArrow(task, declared)
 
@@ -45,10 +68,13 @@ def map_texts(
 
 
 def text_chunks(batches: Batches, chunk_bytes: int) -> Batches:
-    """Cut batches down to about so many bytes of ``text``; a longer text stays whole."""
+    """Cut batches evenly into about so many bytes of ``text``; a longer text stays whole."""
     for batch in batches:
-        for part in slices_within(np.diff(flat_bytes(batch["text"])[1]), chunk_bytes):
-            yield batch[part]
+        _, bounds = flat_bytes(batch["text"])
+        parts = max(1, round(bounds[-1] / chunk_bytes))
+        cuts = np.searchsorted(bounds, np.arange(parts) * bounds[-1] // parts)
+        cuts = np.union1d(cuts, [len(batch)])
+        yield from map(batch.slice, cuts, np.diff(cuts))
 
 
 def map_groups(

@@ -11,8 +11,8 @@ import json
 import os
 import re
 from array import array
-from collections.abc import Callable
-from functools import lru_cache
+from collections.abc import Callable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -24,10 +24,10 @@ from starchart.files import Files
 from starchart.llm.arrays import bounds_of
 from starchart.llm.batches import binary_array, flat_bytes, list_array
 
-# The memory of a worker's known pieces, and what an entry takes besides its content.
-_CACHE_BYTES = 128 << 20
-_ENTRY_BYTES = 110
-_PIECES_AT_A_TIME = 4096
+# A worker forgets its known pieces when they take more memory than this.
+_CACHE_BYTES = 32 << 20
+_PIECES_AT_A_TIME = 1024
+_NOTHING = pa.array([], pa.binary())
 
 
 def _byte_class(pattern: bytes) -> np.ndarray:
@@ -55,29 +55,29 @@ def text_encoder(
     With ``literal_specials`` the spelling of a special token is encoded as ordinary text. Bytes
     that are not UTF-8 count as replacement characters.
     """
-    content = Files(spark, tokenizer_path).read_text(tokenizer_path)
-    definition = spark.sparkContext.broadcast(content)
-    return lambda texts: _worker_encoder(definition.value, literal_specials).encode(texts, end_id)
-
-
-@lru_cache(maxsize=1)
-def _worker_encoder(definition: str, literal_specials: bool) -> PieceEncoder:
-    # Spark has given the worker one core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return PieceEncoder(definition, literal_specials)
+    definition = Files(spark, tokenizer_path).read_text(tokenizer_path)
+    # A worker keeps a broadcast value from task to task, and drops it when other work begins.
+    encoder = spark.sparkContext.broadcast(PieceEncoder(definition, literal_specials))
+    return lambda texts: encoder.value.encode(texts, end_id)
 
 
 class PieceEncoder:
-    """A tokenizer that remembers the ids of the pieces it has seen."""
+    """A tokenizer that is loaded on first use and remembers the ids of the pieces it has seen."""
 
     def __init__(self, definition: str, literal_specials: bool = False) -> None:
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_padding()
-        self._tokenizer.no_truncation()
-        self._tokenizer.encode_special_tokens = literal_specials
+        self._definition, self._literal_specials = definition, literal_specials
         self._may_cut = _may_cut(json.loads(definition))
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
+        self._known = self._known_ids = _NOTHING
+
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        # Spark has given the worker one core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_padding()
+        tokenizer.no_truncation()
+        tokenizer.encode_special_tokens = self._literal_specials
+        return tokenizer
 
     def encode(self, texts: pa.Array, end_id: int) -> pa.ListArray:
         """The ids of each binary text, followed by ``end_id``."""
@@ -86,26 +86,35 @@ class PieceEncoder:
         is_cut[text_bounds] = True
         piece_bounds = np.flatnonzero(is_cut)
         pieces = pc.dictionary_encode(binary_array(data, piece_bounds))
-        packed = pa.array(self._packed_ids(pieces.dictionary), pa.binary()).take(pieces.indices)
+        packed = self._packed_ids(pieces.dictionary).take(pieces.indices)
         id_bytes, byte_bounds = flat_bytes(packed)
         ends = byte_bounds[np.searchsorted(piece_bounds, text_bounds[1:])] // 4
         ids = np.insert(id_bytes.view(np.int32), ends, end_id)
         return list_array(ids, bounds_of(np.diff(ends, prepend=0) + 1))
 
-    def _packed_ids(self, distinct: pa.Array) -> list[bytes]:
-        if self._known_bytes > _CACHE_BYTES:
-            self._known, self._known_bytes = {}, 0
-        pieces = distinct.to_numpy(zero_copy_only=False)
-        packed = list(map(self._known.get, pieces))
-        new = [place for place, ids in enumerate(packed) if ids is None]
-        for first in range(0, len(new), _PIECES_AT_A_TIME):
-            places = new[first : first + _PIECES_AT_A_TIME]
-            strings = [pieces[place].decode(errors="replace") for place in places]
+    def _packed_ids(self, distinct: pa.Array) -> pa.Array:
+        """The ids of each piece, as the bytes of 32-bit integers."""
+        if self._known.nbytes + self._known_ids.nbytes > _CACHE_BYTES:
+            self._known = self._known_ids = _NOTHING
+        # Looking the known pieces up among the few at hand keeps the hash table small.
+        places = pc.index_in(self._known, distinct)
+        entries = np.full(len(distinct), -1)
+        entries[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
+        new = np.flatnonzero(entries < 0)
+        entries[new] = len(self._known) + np.arange(len(new))
+        pieces = distinct.take(new)
+        self._known_ids, self._known = (
+            pa.concat_arrays([self._known_ids, *self._from_library(pieces)]),
+            pa.concat_arrays([self._known, pieces]),
+        )
+        return self._known_ids.take(entries)
+
+    def _from_library(self, pieces: pa.Array) -> Iterator[pa.Array]:
+        for first in range(0, len(pieces), _PIECES_AT_A_TIME):
+            part = pieces.slice(first, _PIECES_AT_A_TIME).to_numpy(zero_copy_only=False)
+            strings = [piece.decode(errors="replace") for piece in part]
             encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-            for place, encoding in zip(places, encodings):
-                packed[place] = self._known[pieces[place]] = array("i", encoding.ids).tobytes()
-                self._known_bytes += _ENTRY_BYTES + len(pieces[place]) + len(packed[place])
-        return packed
+            yield pa.array([array("i", one.ids).tobytes() for one in encodings], pa.binary())
 
 
 def _cuts(data: np.ndarray) -> np.ndarray:

@@ -22,11 +22,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starchart.llm.arrays import owners, run_starts, scramble
-from starchart.llm.batches import Batches, Columns, map_batches, text_chunks
+from starchart.llm.batches import (
+    Batches,
+    Columns,
+    map_batches,
+    prepare_workers,
+    release_memory,
+    text_chunks,
+)
 from starchart.llm.documents import utf8
 from starchart.llm.words import ALPHANUMERIC, hash_words, split_words
 from starchart.scratch import materialize
-from starchart.shipping import ship_package
 
 # Single words take the first half of the coordinates and pairs the second; the bias comes last.
 _HALF_BITS = 22
@@ -37,7 +43,7 @@ _PAIR_VALUE = 0.5
 # Features of texts up to this many words have their full value.
 _SHORT_TEXT = 100
 
-_CHUNK_BYTES = 1 << 20
+_CHUNK_BYTES = 512 << 10
 _BROADCAST_LABELS = 2_000_000
 
 
@@ -68,10 +74,11 @@ class ToxicityModel:
 
     def score(self, spark: SparkSession, text: Column | str) -> Column:
         """How likely a whole text is toxic, from 0 to 1; null and empty ones get only the bias."""
-        ship_package(spark)
+        prepare_workers(spark)
         model = spark.sparkContext.broadcast(self)
 
         def scores(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            release_memory()
             table = np.zeros(_BIAS + 1, np.float32)
             table[model.value.coordinates] = model.value.weights
             in_use = table != 0
@@ -150,30 +157,51 @@ def _predict(chunk: pa.RecordBatch, table: np.ndarray, in_use: np.ndarray) -> np
     return _sigmoid(np.bincount(rows, terms, len(chunk)) * scales + table[_BIAS])
 
 
-def _train_shard(settings: Ftrl, batches: Batches) -> Iterator[Columns]:
+class _Example(NamedTuple):
+    """A text's features, as indices into those in use: so many ``words``, then pairs, then bias."""
+
+    features: np.ndarray
+    words: int
+    scale: float
+    label: int
+
+    def values(self) -> np.ndarray:
+        counts = (self.words, len(self.features) - self.words - 1, 1)
+        return np.repeat(np.float32([self.scale, self.scale * _PAIR_VALUE, 1]), counts)
+
+
+def _examples(batches: Batches) -> tuple[list[_Example], np.ndarray]:
+    """A shard's examples and the coordinates in use: the bias, and those of several texts."""
     examples, sightings = [], np.zeros(_BIAS + 1, np.uint8)
     for chunk in text_chunks(batches, _CHUNK_BYTES):
         rows, coordinates, scales = _features(chunk)
         by_text = np.split(coordinates, np.searchsorted(rows, np.arange(1, len(chunk))))
-        for own, scale, label in zip(by_text, scales, chunk["label"].to_numpy()):
+        for own, scale, label in zip(by_text, scales.tolist(), chunk["label"].to_pylist()):
+            own = np.append(own, _BIAS).astype(np.int32)
             sightings[own] = np.minimum(sightings[own] + 1, 2)
-            examples.append((own.astype(np.int32), scale, label))
+            examples.append(_Example(own, np.count_nonzero(own < _PAIRS), scale, label))
+
+    sightings[_BIAS] = 2
+    in_use = np.flatnonzero(sightings > 1).astype(np.int32)
+    for number, (own, words, scale, label) in enumerate(examples):
+        is_kept = sightings[own] > 1
+        features = np.searchsorted(in_use, own[is_kept]).astype(np.int32)
+        examples[number] = _Example(features, np.count_nonzero(is_kept[:words]), scale, label)
+    return examples, in_use
 
-    # A feature of a single text could only memorise that text.
-    state = np.zeros((_BIAS + 1, 2), np.float32)
+
+def _train_shard(settings: Ftrl, batches: Batches) -> Iterator[Columns]:
+    examples, coordinates = _examples(batches)
+    state = np.zeros((len(coordinates), 2), np.float32)
     random = np.random.default_rng(0)
     for _ in range(settings.epochs):
-        for example in random.permutation(len(examples)):
-            own, scale, label = examples[example]
-            own = np.append(own[sightings[own] > 1], _BIAS)
-            values = np.where(own < _PAIRS, scale, scale * _PAIR_VALUE)
-            values[-1] = 1
-            z, norms = state.take(own, axis=0).T
-            weights = settings.weights(z, norms)
-            importance = settings.toxic_weight if label else 1
-            gradient = importance * (_sigmoid(weights @ values) - label) * values
+        for example in map(examples.__getitem__, random.permutation(len(examples))):
+            z, norms = state.take(example.features, axis=0).T
+            weights, values = settings.weights(z, norms), example.values()
+            error = float(_sigmoid(float(weights @ values))) - example.label
+            gradient = error * (settings.toxic_weight if example.label else 1) * values
             new_norms = np.sqrt(norms * norms + gradient * gradient)
-            state[own, 0] = z + gradient - (new_norms - norms) / settings.alpha * weights
-            state[own, 1] = new_norms
-    in_use = np.flatnonzero(np.abs(state[:, 0]) > settings.l1)
-    yield in_use, settings.weights(*state[in_use].T)
+            z += gradient - (new_norms - norms) / settings.alpha * weights
+            state[example.features, 0], state[example.features, 1] = z, new_norms
+    active = np.flatnonzero(np.abs(state[:, 0]) > settings.l1)
+    yield coordinates[active], settings.weights(*state[active].T)

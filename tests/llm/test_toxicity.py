@@ -82,3 +82,8 @@ def test_without_examples_nothing_is_rejected(spark):
     untrained = train(spark, [], [])
     assert scores_of(spark, untrained, numbered(["grobnik", "", None])) == [0.5] * 3
     assert drop_toxic(corpus(spark, []), untrained).isEmpty()
+
+
+def test_a_single_example_condemns_no_word(spark):
+    model = train(spark, numbered(["grobnik"]), [(0, 1)])
+    assert len(set(scores_of(spark, model, numbered(["grobnik", "other"])))) == 1
