@@ -1,7 +1,9 @@
 """Small corpora for the tests. Every text here is made up."""
 
+import os
 import random
 import re
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,6 +25,10 @@ CLASHING_NAMES = (
     "count items words ids digest page lane id vector metadata _salt _range"
 ).split()
 
+# Made-up insults. The words of all but the first are harmless in another order.
+INSULTS = ["grobnik", "soggy turnip", "go {} yourself"]
+HARMLESS = ["", "turnip soggy", "yourself {} go"]
+
 
 def prose(dice: random.Random, words: int, vocabulary: int = 400) -> str:
     """So many words drawn evenly from an invented vocabulary."""
@@ -79,3 +85,20 @@ def words_of(text: str | None) -> list[str]:
 def in_any_order(rows) -> list[str]:
     """Tuples or Spark rows in a form that compares without regard to their order."""
     return sorted(repr(tuple(row)) for row in rows)
+
+
+def examples(count: int, seed: int) -> tuple[list[dict], list[tuple]]:
+    """Documents, a quarter of them with an insult, and their labels."""
+    dice = random.Random(seed)
+    labels = [(number, int(dice.random() < 0.25)) for number in range(count)]
+    texts = (
+        f"{prose(dice, dice.randrange(80))} "
+        f"{dice.choice(INSULTS if toxic else HARMLESS).format(prose(dice, 1))} {prose(dice, 9)}"
+        for _, toxic in labels
+    )
+    return numbered(texts), labels
+
+
+def definition(name: str = "byte_bpe_50k") -> str:
+    """The content of a tokenizer file."""
+    return (Path(os.environ["TOKENIZER_DIR"]) / f"{name}.json").read_text(encoding="utf-8")

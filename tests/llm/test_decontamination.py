@@ -1,14 +1,12 @@
 """Benchmark decontamination, against looking every window up. The test items are made up."""
 
 import random
-import re
-from collections import defaultdict
 
 import pytest
 
 from starchart.llm.decontamination import decontaminate, find_contamination, longest_matches
+from tests.llm import brute_force
 from tests.llm.support import (
-    ascii_lower,
     corpus,
     in_any_order,
     numbered,
@@ -19,38 +17,15 @@ from tests.llm.support import (
 from tests.support.tables import stored_rows, values
 
 
-def words_of(text: str | None) -> tuple[str, ...]:
-    return tuple(re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", ascii_lower(text)))
-
-
 def benchmark_of(spark, items: list[tuple]):
     return with_clashing_columns(spark.createDataFrame(items, "item_id bigint, text string"))
 
 
-def brute_force(rows: list[dict], items: list[tuple], window: int) -> list[tuple]:
-    owners = defaultdict(set)
-    for item_id, text in items:
-        words = words_of(text)
-        for at in range(max(len(words) - window + 1, bool(words))):
-            owners[words[at : at + window]].add(item_id)
-    expected, lengths = [], set(map(len, owners))
-    for row in rows:
-        words, hit, found = words_of(row.get("text")), set(), set()
-        for length in lengths:
-            for at in range(len(words) - length + 1):
-                if ids := owners.get(words[at : at + length]):
-                    hit.update(range(at, at + length))
-                    found |= ids
-        listed = sorted(map(str, found - {None}))
-        verdict = bool(hit) and 20 * len(hit) >= len(words)
-        expected.append((row.get("doc_id"), len(words), len(hit), listed, verdict))
-    return expected
-
-
 def assert_exact(spark, rows: list[dict], items: list[tuple], window: int = 13, **options) -> None:
     found = find_contamination(corpus(spark, rows), benchmark_of(spark, items), window, **options)
     found = found.select("document.doc_id", "n_words", "n_hit", "items", "contaminated")
-    assert in_any_order(found.collect()) == in_any_order(brute_force(rows, items, window))
+    expected = brute_force.contamination(rows, items, window)
+    assert in_any_order(found.collect()) == in_any_order(expected)
 
 
 def test_every_occurrence_of_a_window_is_found(spark, sample, documents):

@@ -15,10 +15,8 @@ import corpus_pipeline
 from starchart.llm import jobs
 from starchart.llm.token_store import read_tokens
 from starchart.scratch import materialize
-from tests.llm import test_decontamination, test_neighbours, test_repeats, test_simhash
-from tests.llm.support import DOCUMENT, corpus, odd_documents, prose, words_of
-from tests.llm.test_tokens import definition
-from tests.llm.test_toxicity import examples
+from tests.llm import brute_force
+from tests.llm.support import DOCUMENT, corpus, definition, examples, odd_documents, prose, words_of
 from tests.support.tables import stored_rows, values
 
 ITEM = prose(random.Random(14), 40)
@@ -91,15 +89,15 @@ def test_the_digests_of_repeats_copies_and_quotes(spark, planted):
     found = jobs.repeated_substrings(spark, planted)
     assert values(found, *found.columns) == [
         (doc_id, size, size - len(kept), len(spans), sha256(kept))
-        for doc_id, size, spans, kept in test_repeats.brute_force(rows, 200)
+        for doc_id, size, spans, kept in brute_force.without_repeats(rows, 200)
     ]
     found = jobs.simhash_components(spark, planted)
     assert values(found, *found.columns) == [
-        (one, f"{test_simhash.fingerprint(text):016x}", 1001 if one in (1002, 1003) else one)
+        (one, f"{brute_force.fingerprint(text):016x}", 1001 if one in (1002, 1003) else one)
         for one, text in ((row["doc_id"], row["text"]) for row in rows)
     ]
     found = jobs.benchmark_contamination(spark, planted).drop("longest_match")
-    quotes = test_decontamination.brute_force(rows, [(9, ITEM), (10, ITEM)], 13)
+    quotes = brute_force.contamination(rows, [(9, ITEM), (10, ITEM)], 13)
     assert values(found, *found.columns) == [
         (doc_id, words, hit, len(items), sha256(",".join(items).encode()), verdict)
         for doc_id, words, hit, items, verdict in quotes
@@ -119,7 +117,7 @@ def test_the_digests_of_stored_tokens(spark, planted):
 def test_every_hundredth_embedding_and_every_page_is_reported(spark, sample):
     vectors = [(row["vec_id"], row["embedding"]) for row in stored_rows(sample, "embeddings")]
     found = jobs.embedding_neighbours(spark, sample)
-    assert values(found, *found.columns) == test_neighbours.brute_force(vectors, every=100)
+    assert values(found, *found.columns) == brute_force.neighbours(vectors, every=100)
     assert values(jobs.warc_round_trip(spark, sample), "page_id", "payload_digest") == [
         (row["page_id"], sha256(row["html"].encode())) for row in stored_rows(sample, "pages")
     ]

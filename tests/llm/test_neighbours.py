@@ -6,40 +6,16 @@ import numpy as np
 import pytest
 
 from starchart.llm.neighbours import nearest_neighbours
+from tests.llm import brute_force
 from tests.llm.support import with_clashing_columns
 from tests.support.tables import stored_rows, values
 
 
-def distance(one: tuple, other: tuple) -> float:
-    total = 0.0
-    for a, b in zip(one, other):
-        total += (a - b) * (a - b)
-    return math.sqrt(total)
-
-
-def brute_force(rows: list[tuple], every: int) -> list[tuple]:
-    usable = {
-        (vec_id, tuple(np.array(vector, np.float32).tolist()))
-        for vec_id, vector in rows
-        if vec_id is not None and vector and None not in vector
-        if any(vector) and all(map(math.isfinite, vector))
-    }
-    expected = []
-    for query, own in sorted(row for row in usable if row[0] % every == 0):
-        scored = sorted(
-            (distance(own, vector), vec_id)
-            for vec_id, vector in usable
-            if vec_id != query and len(vector) == len(own)
-        )
-        expected += [(query, rank, one, score) for rank, (score, one) in enumerate(scored[:10], 1)]
-    return expected
-
-
 def assert_full_recall(spark, rows: list[tuple], every: int, **options) -> None:
     table = spark.createDataFrame(rows, "vec_id bigint, embedding array<float>")
     table = with_clashing_columns(table)
     found = nearest_neighbours(table.where(f"vec_id % {every} = 0"), table, **options)
-    assert values(found, "query_id", "rank", "vec_id", "score") == brute_force(rows, every)
+    assert values(found, *found.columns) == brute_force.neighbours(rows, every)
 
 
 @pytest.mark.parametrize("block_values", [1 << 18, 1000])

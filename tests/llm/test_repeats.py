@@ -1,8 +1,6 @@
 """Suffix sorting and the removal of repeated substrings, against brute force."""
 
 import random
-import re
-from collections import Counter
 
 import numpy as np
 import pytest
@@ -11,31 +9,16 @@ from hypothesis import strategies as st
 
 from starchart.llm.repeats import remove_repeats
 from starchart.llm.suffix_array import suffix_array
+from tests.llm import brute_force
 from tests.llm.support import corpus, in_any_order, numbered, prose
 
 
-def brute_force(rows: list[dict], length: int) -> list[tuple]:
-    texts = [(row.get("text") or "").encode() for row in rows]
-    windows = [[hash(t[at : at + length]) for at in range(len(t) - length + 1)] for t in texts]
-    seen = Counter(window for own in windows for window in own)
-    expected = []
-    for row, text, own in zip(rows, texts, windows):
-        covered = bytearray(len(text))
-        for at, window in enumerate(own):
-            if seen[window] > 1:
-                covered[at : at + length] = b"x" * length
-        spans = [found.span() for found in re.finditer(b"x+", covered)]
-        kept = bytes(byte for byte, gone in zip(text, covered) if not gone)
-        expected.append((row.get("doc_id"), len(text), spans, kept))
-    return expected
-
-
 def assert_exact(spark, rows: list[dict], length: int = 200, **options) -> None:
     found = [
         (row.doc_id, row.n_bytes, list(map(tuple, row.spans)), bytes(row.kept))
         for row in remove_repeats(corpus(spark, rows), length, **options).collect()
     ]
-    assert in_any_order(found) == in_any_order(brute_force(rows, length))
+    assert in_any_order(found) == in_any_order(brute_force.without_repeats(rows, length))
 
 
 @settings(deadline=None)

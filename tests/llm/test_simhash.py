@@ -4,23 +4,15 @@ import random
 
 import numpy as np
 import pytest
-import xxhash
 
 from starchart.llm.hamming_trie import spanning_links
 from starchart.llm.simhash import drop_near_duplicates, simhash_groups
-from tests.llm.support import ascii_lower, corpus, in_any_order, numbered, prose, words_of
+from tests.llm import brute_force
+from tests.llm.support import corpus, in_any_order, numbered, prose
 from tests.support.brute_force import components_of
 from tests.support.tables import values
 
 
-def fingerprint(text: str | None) -> int:
-    words = words_of(ascii_lower(text))
-    shingles = [words[at : at + 3] for at in range(max(len(words) - 2, bool(words)))]
-    joined = (" ".join(shingle).encode() for shingle in shingles)
-    hashes = np.array([xxhash.xxh64_intdigest(one, 42) for one in joined], np.uint64)
-    return sum(1 << bit for bit in range(64) if 2 * (hashes >> bit & 1).sum() > len(hashes))
-
-
 def close_pairs(fingerprints: list[int], distance: int) -> list[tuple[int, int]]:
     bits = np.array(fingerprints, np.uint64)
     is_close = np.bitwise_count(bits[:, None] ^ bits) <= distance
@@ -28,7 +20,7 @@ def close_pairs(fingerprints: list[int], distance: int) -> list[tuple[int, int]]
 
 
 def test_groups_are_the_components_of_close_fingerprints(spark, documents):
-    prints = [fingerprint(row.get("text")) for row in documents]
+    prints = [brute_force.fingerprint(row.get("text")) for row in documents]
     ids = [row.get("doc_id") for row in documents]
     expected = [
         (ids[member], prints[member], min({ids[one] for one in group} - {None}, default=None))

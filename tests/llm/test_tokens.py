@@ -1,8 +1,6 @@
 """Encoding, the Parquet token store and the separator scan, against the plain library."""
 
-import os
 from itertools import accumulate
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -16,17 +14,13 @@ from tokenizers import Tokenizer
 from starchart.llm.token_counts import count_tokens
 from starchart.llm.token_store import read_tokens, write_tokens
 from starchart.llm.tokenizing import PieceEncoder, default_tokenizer
-from tests.llm.support import corpus, numbered
+from tests.llm.support import corpus, definition, numbered
 from tests.support.tables import stored_rows, values
 
 SPACES = [one for one in map(chr, range(0x3001)) if one.isspace()]
 FRAGMENTS = [*SPACES, *".,;:!?'\x00\x7f€éß漢🙂", " ", " ", "s", "ll", "The", "42", "<|endoftext|>"]
 
 
-def definition(name: str = "byte_bpe_50k") -> str:
-    return (Path(os.environ["TOKENIZER_DIR"]) / f"{name}.json").read_text(encoding="utf-8")
-
-
 @pytest.mark.parametrize(
     ("name", "literal"), [("byte_bpe_50k", False), ("byte_bpe_50k", True), ("word_bpe_49k", False)]
 )

@@ -1,36 +1,19 @@
 """The toxicity classifier, on texts it has not seen. The insults are made up for the test."""
 
-import random
-
 import numpy as np
 import pytest
 
 from starchart.llm.toxicity import drop_toxic, train_toxicity
 from tests.llm.support import (
     corpus,
+    examples,
     in_any_order,
     numbered,
     odd_documents,
-    prose,
     with_clashing_columns,
 )
 from tests.support.tables import values
 
-# Only the first is a word of its own; the words of the others are harmless in another order.
-INSULTS = ["grobnik", "soggy turnip", "go {} yourself"]
-HARMLESS = ["", "turnip soggy", "yourself {} go"]
-
-
-def examples(count: int, seed: int) -> tuple[list[dict], list[tuple]]:
-    dice = random.Random(seed)
-    labels = [(number, int(dice.random() < 0.25)) for number in range(count)]
-    texts = (
-        f"{prose(dice, dice.randrange(80))} "
-        f"{dice.choice(INSULTS if toxic else HARMLESS).format(prose(dice, 1))} {prose(dice, 9)}"
-        for _, toxic in labels
-    )
-    return numbered(texts), labels
-
 
 def train(spark, rows: list[dict], labels: list[tuple], **options):
     table = with_clashing_columns(spark.createDataFrame(labels, "doc_id bigint, toxic int"))
