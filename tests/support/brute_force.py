@@ -185,6 +185,13 @@ def after_all_deliveries(folder: str, from_given_star: bool = False) -> PlainWar
     return warehouse
 
 
+def current_people(folder: str) -> list[dict]:
+    """The current version of each known patient, in order of their ids."""
+    versions = sorted(stored_rows(folder, "dim_patient"), key=lambda row: row["patient_key"])
+    latest = {row["patient_id"]: row for row in versions if row["is_current"]}
+    return [latest[patient_id] for patient_id in sorted(latest.keys() - {"UNKNOWN"})]
+
+
 @cache
 def edit_distance(a: str, b: str) -> int:
     """The fewest insertions, deletions and replacements that turn one text into another."""

@@ -2,7 +2,8 @@
 
 from starchart import cli
 from starchart.plans.warehouse import Warehouse
-from starchart.schema import DIM_ALLERGEN, QUALITY_REPORTS
+from starchart.schema import DIM_ALLERGEN, FACT, QUALITY_REPORTS
+from starchart.sources.jdbc import embedded_database
 from starchart.sources.store import TableStore
 from starchart.streaming.validation import REJECTED_LINES
 from tests.support.documents import allergy, day, deliver, patient
@@ -60,3 +61,19 @@ def test_landed_deliveries_feed_both_streams_and_reports(spark, tmp_path):
     rejected = values(store.read(REJECTED_LINES), "source_line", "reason")
     assert rejected == [(3, "duplicate patient id")]
     assert values(store.read("result.stage_patients"), "patient_id") == ["p1"]
+
+
+def test_a_failed_gate_is_recovered_from_and_the_next_batch_goes_to_a_database(spark, tmp_path):
+    drop, landing, where = tmp_path / "drop", tmp_path / "landing", ["--warehouse", tmp_path / "dw"]
+    deliver(drop, day(1), [patient("p1")], [allergy("a1")])
+    deliver(drop, day(2), [patient("p1", "new")], [allergy("a2")])
+    assert run("load", *where, "--drop", drop) == cli.GATE_FAILED
+    assert run("land", "--landing", landing, "--drop", drop) == 0
+    assert run("recover", *where, "--retained", landing) == 0
+
+    database, third = embedded_database(spark), deliver(drop, day(3), [], [allergy("a3")])
+    connection = ["--url", database.url, "--option", *next(iter(database.properties.items()))]
+    assert run("export", *where, *connection) == 0
+    assert run("stage", *where, "--feeds", third.patients, third.allergies) == 0
+    assert run("apply", *where, *connection) == 0
+    assert values(database.read(spark, FACT), "source_allergy_id") == ["a1", "a2", "a3"]

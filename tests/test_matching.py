@@ -12,14 +12,14 @@ import pytest
 from starchart.matching import jobs, model
 from starchart.schema import DIM_PATIENT
 from starchart.sources.store import TableStore
-from tests.support.brute_force import PERSON, PlainWarehouse, components_of, edit_distance
-from tests.support.tables import assert_same_rows, frame, rows_of, stored_rows, values
-
-
-def current_people(folder: str) -> list[dict]:
-    versions = sorted(stored_rows(folder, "dim_patient"), key=lambda row: row["patient_key"])
-    latest = {row["patient_id"]: row for row in versions if row["is_current"]}
-    return [latest[patient_id] for patient_id in sorted(latest.keys() - {"UNKNOWN"})]
+from tests.support.brute_force import (
+    PERSON,
+    PlainWarehouse,
+    components_of,
+    current_people,
+    edit_distance,
+)
+from tests.support.tables import assert_same_rows, frame, rows_of, values
 
 
 def born_together(people: list[dict]):

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from starchart.analytics import jobs, research
 from starchart.sources.store import TableStore
-from tests.support.brute_force import PlainWarehouse
+from tests.support.brute_force import PlainWarehouse, current_people
 from tests.support.tables import values
-from tests.test_matching import current_people
 
 CLINICAL = ["allergen_code", "category", "reaction_code", "severity", "criticality"]
 
