@@ -7,11 +7,14 @@ of keys it fills up and passes more and more rows, which costs time but never ch
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starchart.operators.grouping import attach
+
 # A key sets a few bits in one 64-bit word. Only words with a bit set are broadcast.
 _WORD_BITS = 22
 _BITS_PER_KEY = 4
@@ -28,6 +31,13 @@ def not_among(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return surely_not_among(rows, keys).unionByName(checked)
 
 
+def attach_few(rows: DataFrame, groups: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Like ``attach``, but nearly no row without a group is shuffled. ``rows`` is read twice."""
+    known = groups.select(*keys)
+    joined = attach(probably_among(rows, known), groups, keys)
+    return joined.unionByName(surely_not_among(rows, known), allowMissingColumns=True)
+
+
 def probably_among(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """All rows that have one of the keys, and a few more. Key columns must agree in type."""
     return _probe(rows, keys, "left_semi")

@@ -10,7 +10,7 @@ from starchart.catalog import JOBS
 from starchart.feeds import screening
 from starchart.feeds.resources import ALLERGIES
 from starchart.operators.as_of import as_of_join
-from starchart.operators.bloom import among, not_among, probably_among
+from starchart.operators.bloom import among, attach_few, not_among, probably_among
 from starchart.operators.grouping import attach, flag_repeats
 from starchart.operators.pairing import tiled_join, with_group_size
 from starchart.scratch import materialize
@@ -109,6 +109,14 @@ def test_a_few_keys_are_picked_out_without_shuffling_the_other_rows(spark, skewe
     assert probably_among(skewed, keys).count() < 1.01 * exact.count()
 
 
+def test_a_few_groups_are_attached_without_shuffling_the_other_rows(spark, skewed):
+    rows = skewed.withColumn("key", F.nullif("key", F.lit(5)))
+    groups = spark.range(0, 3000, 5).selectExpr("nullif(id, 5) AS key", "-id AS mark")
+    plain, filtered = (join(rows, groups, ["key"]) for join in (attach, attach_few))
+    assert [unfiltered_shuffles(one, "text") for one in (plain, filtered)] == [1, 0]
+    assert values(filtered, "id", "mark") == values(plain, "id", "mark")
+
+
 @pytest.mark.parametrize("keeps_text", [False, True])
 def test_only_the_text_of_rejects_is_shuffled(spark, sample, skewed, keeps_text):
     lines = read_table(spark, sample, ALLERGIES.lines)
