@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -27,9 +27,24 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and return them with their lineage cut."""
-    folder = new_folder(rows.sparkSession, "rows")
-    write_parquet(rows, folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return _written(rows, new_folder(rows.sparkSession, "rows"))
+
+
+def in_stages(rows: DataFrame, stages: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Apply each stage to the written result of the one before, and return the last result.
+
+    Once a stage's result is written, its intermediate data and the previous result are removed. So
+    the shared folder never holds more than two results, however many stages there are.
+    """
+    spark, previous = rows.sparkSession, None
+    for stage in stages:
+        folder = new_folder(spark, "stage")
+        with scratch_scope(spark):
+            rows = _written(stage(rows), folder)
+        if previous:
+            _remove(spark, previous)
+        previous = folder
+    return rows
 
 
 @contextmanager
@@ -45,8 +60,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _scope.reset(token)
-        made_here = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
-        made_here.getFileSystem(spark._jsc.hadoopConfiguration()).delete(made_here, True)
+        _remove(spark, folder)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -60,3 +74,14 @@ def shared_folder(spark: SparkSession) -> str:
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="starchart-"))
     return context.getCheckpointDir()
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    write_parquet(rows, folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def _remove(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that this module has just named with ``new_folder`` and filled."""
+    made_here = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
+    made_here.getFileSystem(spark._jsc.hadoopConfiguration()).delete(made_here, True)

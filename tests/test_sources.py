@@ -13,7 +13,7 @@ from starchart.plans import jobs
 from starchart.plans.export import export_star, import_star, read_exported_star
 from starchart.plans.warehouse import Warehouse
 from starchart.schema import STAR_TABLES
-from starchart.scratch import materialize, new_folder, scratch_scope
+from starchart.scratch import in_stages, materialize, new_folder, scratch_scope
 from starchart.sources.jdbc import Database, embedded_database
 from starchart.sources.ndjson import non_blank_lines, number_lines, scan_files
 from starchart.sources.store import TableStore
@@ -139,6 +139,21 @@ def test_a_scratch_scope_removes_only_what_was_materialized_in_it(spark):
     assert outside.exists() and not inside.exists()
 
 
+def test_stages_leave_only_their_input_and_their_last_result(spark, tmp_path):
+    session, held = spark.newSession(), []
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.set("spark.checkpoint.dir", str(tmp_path))
+
+    def double(rows):
+        held.append(len(list(tmp_path.glob("*/*"))))
+        return materialize(rows).selectExpr("2 * id AS id")
+
+    given = materialize(session.range(3))
+    assert values(in_stages(given, [double] * 3), "id") == [0, 8, 16]
+    assert values(given, "id") == [0, 1, 2]
+    assert held == [1, 2, 2] and len(list(tmp_path.glob("*/*"))) == 2
+
+
 def test_a_cluster_gets_scratch_space_only_from_its_settings():
     def cluster_session(settings):
         context = SimpleNamespace(master="yarn", applicationId="app", getCheckpointDir=lambda: None)
