@@ -8,13 +8,15 @@ empty, long ones are read whole, and an empty table passes through empty.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starchart.llm import jobs
 from starchart.llm.decontamination import decontaminate
 from starchart.llm.simhash import drop_near_duplicates
 from starchart.llm.toxicity import drop_toxic
-from starchart.scratch import materialize
+from starchart.scratch import in_stages, new_folder
 from starchart.sources.tables import spread
 
 
@@ -58,10 +60,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply the stages to ``documents``, writing each result as Parquet for the next to read.
 
-    The token store goes to ``output``, or else to the shared scratch folder.
+    The token store goes to ``output``, or else to the shared scratch folder. Only it and the last
+    result stay; every earlier copy of the corpus is removed once its successor is written.
     """
-    docs = spread(jobs.read_table(spark, sf_dir, "documents"))
-    for _, stage in STAGES:
-        options = {"output": output} if stage is write_token_ids else {}
-        docs = materialize(stage(spark, docs, sf_dir, **options))
-    return docs
+    steps = [partial(stage, spark, sf_dir=sf_dir) for _, stage in STAGES]
+    steps[-1] = partial(steps[-1], output=output or new_folder(spark, "tokens"))
+    return in_stages(spread(jobs.read_table(spark, sf_dir, "documents")), steps)
