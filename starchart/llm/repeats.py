@@ -46,7 +46,7 @@ from starchart.llm.batches import (
 )
 from starchart.llm.documents import KEY, keyed_texts
 from starchart.llm.suffix_array import suffix_array
-from starchart.operators.bloom import probably_among, surely_not_among
+from starchart.operators.bloom import attach_few, probably_among
 from starchart.operators.grouping import attach, union_all, where_group
 from starchart.scratch import materialize
 
@@ -87,10 +87,8 @@ def remove_repeats(docs: DataFrame, length: int = 200, bucket_variants: int = 10
     covered = materialize(
         ranges.groupBy("document").agg(F.collect_set(F.struct("start", "end")).alias("ranges"))
     )
-    keys = covered.select("document")
-    touched = attach(probably_among(texts, keys), covered, ["document"])
     return map_texts(
-        touched.unionByName(surely_not_among(texts, keys), allowMissingColumns=True),
+        attach_few(texts, covered, ["document"]),
         _cut_out,
         f"doc_id bigint, n_bytes bigint, spans {SPANS}, kept binary",
     )

@@ -140,6 +140,13 @@ def test_each_stage_removes_its_cases_and_nothing_else(spark, planted):
     assert values(write(spark, mixed, planted), "doc_id") == values(mixed, "doc_id")
 
 
+def test_the_result_and_the_token_store_outlast_the_stages(spark, planted, tmp_path):
+    result = corpus_pipeline.run(spark, planted, str(tmp_path))
+    columns = ("start", "doc_id", "n_tokens")
+    assert values(result, *columns) == values(read_tokens(spark, str(tmp_path)), *columns)
+    assert {*values(result.where("doc_id >= 1000"), "doc_id")} == {1001}
+
+
 def test_the_pipeline_runs_on_an_empty_corpus(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_corpus(tmp_path, [], []), str(tmp_path / "out"))
     assert read_tokens(spark, str(tmp_path / "out")).isEmpty()
