@@ -1,9 +1,10 @@
 """Self-join of a binary trie: which 64-bit fingerprints differ in only a few bits.
 
 Pairs of trie nodes are walked down together, and a pair is dropped as soon as its two prefixes
-differ in more bits than the budget. Close fingerprints agree on one of ``budget + 1`` disjoint
-blocks of bits, so there is one trie for each block, rotated to have that block on top, where it
-allows no error. That spares the walk the levels at which nearly all pairs would survive.
+differ in more bits than the budget allows at that depth. The bits form a ring of ``budget + 1``
+blocks, and there is one trie for each block, rotated to have that block on top. In one of them, a
+close pair has no error in the first block, at most one in the first two, and so on (Qin and Xiao,
+"Pigeonring", 2018). That spares the walk the levels at which nearly all pairs would survive.
 
 Spark walks the upper levels as joins until both nodes of a pair are small, and a task does the
 rest. So a dense region is spread over many tasks, and no link is lost.
@@ -57,7 +58,7 @@ def spanning_links(
         pairs = materialize(
             nodes.selectExpr("trie", "node AS left", "node AS right", "size").where("size > 1")
             if parents is None
-            else _child_pairs(parents, nodes, stride, max_distance)
+            else _child_pairs(parents, nodes, stride, _allowance(max_distance, depth))
         )
         small = _nodes_of(pairs.where(F.col("size") <= node_capacity))
         loaded = members.join(small, ["trie", "node"])
@@ -71,6 +72,11 @@ def spanning_links(
         depth += stride
 
 
+def _allowance(budget: int, depth: int) -> int:
+    """The errors allowed in the top ``depth`` bits: one for each block after the first."""
+    return min(budget, (depth - 1) // (64 // (budget + 1)))
+
+
 def _nodes_of(pairs: DataFrame) -> DataFrame:
     return pairs.select(*_PAIR, F.explode(F.array_distinct(F.array("left", "right"))).alias("node"))
 
@@ -123,11 +129,12 @@ def _close_members(
 ) -> Iterator[np.ndarray]:
     """Pairs of keys within the budget below the given pairs of nodes, a bounded batch at a time."""
     path = keys[trie.member]
+    allowed = np.array([_allowance(budget, 64 - open_bits) for open_bits in range(64)])
     stack = [roots]
     while stack:
         a, b = pairs = stack.pop()
         open_bits = np.maximum(trie.open_bits[a], trie.open_bits[b])
-        within = np.bitwise_count((path[a] ^ path[b]) >> open_bits) <= budget
+        within = np.bitwise_count((path[a] ^ path[b]) >> open_bits) <= allowed[open_bits]
         yield trie.member[pairs[:, within & (open_bits == 0) & (a != b)]]
 
         a, b = pairs[:, within & (open_bits > 0)]

@@ -48,6 +48,18 @@ def test_the_trie_join_loses_no_link_however_it_is_split(spark, distance, capaci
     assert sorted(components_of(links)) == sorted(components_of(expected))
 
 
+@pytest.mark.parametrize(("distance", "capacity"), [(2, 1000), (3, 1000), (4, 1000), (3, 2)])
+def test_a_lone_pair_is_found_wherever_its_errors_lie(spark, distance, capacity):
+    dice, prints = random.Random(distance), []
+    for _ in range(1500):
+        one = dice.getrandbits(64)
+        prints += [one, one ^ sum(1 << bit for bit in dice.sample(range(64), distance))]
+    signed = np.array(prints, np.uint64).view(np.int64).tolist()
+    table = spark.createDataFrame(list(enumerate(signed)), "id bigint, fingerprint bigint")
+    links = values(spanning_links(table, distance, capacity), "a", "b")
+    assert links == [(first + 1, first) for first in range(0, len(prints), 2)]
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     dice = random.Random(4)
     text, other = prose(dice, 3000), prose(dice, 40)
