@@ -6,7 +6,9 @@ small. The labelled texts are dealt into shards of bounded size, each task train
 weights are averaged. No labelled row is left out.
 
 Features say whether a text has a word, or two words in a row or with one or two between them. They
-shrink with the square root of its length, so a stray word cannot condemn a long text.
+shrink with the square root of its length, so a stray word cannot condemn a long text. In training
+they are also scaled by their log-count ratio between the classes (Wang and Manning, "Baselines and
+bigrams", 2012), so that a rare insult overcomes the penalty sooner than a common word.
 """
 
 from __future__ import annotations
@@ -42,6 +44,8 @@ _PAIR_DISTANCES = (1, 2, 3)
 _PAIR_VALUE = 0.5
 # Features of texts up to this many words have their full value.
 _SHORT_TEXT = 100
+# Sightings, shared by the sizes of the classes, that pull each log-count ratio towards zero.
+_PRIOR_SIGHTINGS = 16
 
 _CHUNK_BYTES = 512 << 10
 _BROADCAST_LABELS = 2_000_000
@@ -53,9 +57,9 @@ class Ftrl(NamedTuple):
     Toxic texts are the rare class, so each counts as ``toxic_weight`` clean ones.
     """
 
-    alpha: float = 8.0
+    alpha: float = 4.0
     beta: float = 1.0
-    l1: float = 6.0
+    l1: float = 3.0
     l2: float = 0.0
     epochs: int = 6
     toxic_weight: float = 3.0
@@ -190,18 +194,30 @@ def _examples(batches: Batches) -> tuple[list[_Example], np.ndarray]:
     return examples, in_use
 
 
+def _contrasts(examples: list[_Example], features: int) -> np.ndarray:
+    """The size of each feature's log-count ratio, and 1 for the bias, which every text has."""
+    sightings = np.zeros((2, features), np.float32)
+    for example in examples:
+        sightings[example.label, example.features] += 1
+    texts = sightings[:, -1:] + 1
+    clean, toxic = sightings / texts + _PRIOR_SIGHTINGS / texts.sum()
+    return np.append(np.abs(np.log(toxic / clean))[:-1], np.float32(1))
+
+
 def _train_shard(settings: Ftrl, batches: Batches) -> Iterator[Columns]:
     examples, coordinates = _examples(batches)
+    contrasts = _contrasts(examples, len(coordinates))
     state = np.zeros((len(coordinates), 2), np.float32)
     random = np.random.default_rng(0)
     for _ in range(settings.epochs):
         for example in map(examples.__getitem__, random.permutation(len(examples))):
             z, norms = state.take(example.features, axis=0).T
-            weights, values = settings.weights(z, norms), example.values()
+            weights = settings.weights(z, norms)
+            values = example.values() * contrasts.take(example.features)
             error = float(_sigmoid(float(weights @ values))) - example.label
             gradient = error * (settings.toxic_weight if example.label else 1) * values
             new_norms = np.sqrt(norms * norms + gradient * gradient)
             z += gradient - (new_norms - norms) / settings.alpha * weights
             state[example.features, 0], state[example.features, 1] = z, new_norms
     active = np.flatnonzero(np.abs(state[:, 0]) > settings.l1)
-    yield coordinates[active], settings.weights(*state[active].T)
+    yield coordinates[active], settings.weights(*state[active].T) * contrasts[active]
