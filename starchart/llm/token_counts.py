@@ -2,7 +2,8 @@
 
 Files are cut into blocks at arbitrary tokens, and each block is searched by itself. A prefix scan
 over one summary row per block then tells a block how many documents ended before it and where the
-last of them did, which completes the documents that span blocks.
+last of them did, which completes the documents that span blocks. The prefix scan is itself spread
+over many tasks, so one file may hold any share of the tokens.
 """
 
 from __future__ import annotations
@@ -11,11 +12,12 @@ from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starchart.llm.batches import Batches, Columns, list_array, map_batches
 from starchart.llm.task_files import list_files, open_file
+from starchart.operators.running import with_maxima_so_far, with_start
 from starchart.scratch import materialize
 
 _TASK_BYTES = 128 << 20
@@ -61,18 +63,11 @@ def count_tokens(
             "ends array<bigint>",
         )
     )
-    earlier = Window.partitionBy("file").orderBy("block_start")
-    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
-    carried = scanned.select(
-        "file",
-        "block_start",
-        F.coalesce(F.sum("found").over(earlier), F.lit(0)).alias("found_before"),
-        F.coalesce(F.max("last_end").over(earlier), F.lit(0)).alias("end_before"),
-    )
+    stitched = scanned.join(_carried(scanned, block_tokens), ["file", "block_start"], "left")
     spans = F.expr(
         "transform(ends, (end, n) -> struct(if(n = 0, end_before, ends[n - 1]) AS start, end))"
     )
-    documents = scanned.join(carried, ["file", "block_start"]).select(
+    documents = stitched.fillna(0, ["found_before", "end_before"]).select(
         "file", "found_before", "open_end", F.posexplode(spans).alias("place", "span")
     )
     return documents.selectExpr(
@@ -84,6 +79,18 @@ def count_tokens(
     )
 
 
+def _carried(scanned: DataFrame, block_tokens: int) -> DataFrame:
+    """For each block but a file's first, how many documents ended before it, and the last end."""
+    handed_on = scanned.selectExpr(
+        "file", f"block_start + {block_tokens} AS block_start", "found", "last_end"
+    )
+    in_file = {"order_by": ["block_start"], "within": ["file"]}
+    counted = with_start(handed_on, "found", **in_file)
+    return with_maxima_so_far(counted, {"end_before": F.col("last_end")}, **in_file).selectExpr(
+        "file", "block_start", "start + found AS found_before", "end_before"
+    )
+
+
 def _scan_blocks(
     batches: Batches, separator: int, dtype: str, block_tokens: int
 ) -> Iterator[Columns]:
