@@ -2,7 +2,8 @@
 
 Records are compressed one by one, so each can be read by its offset. A Zstandard dictionary,
 trained on a bounded sample of the records and embedded in every archive, wins back the markup and
-headers that they share. A payload is stored once; its copies are ``revisit`` records.
+headers that they share. A payload is stored once; its copies are ``revisit`` records. They are
+found from digests alone, so nearly all other pages are archived without a shuffle.
 """
 
 from __future__ import annotations
@@ -23,7 +24,8 @@ from starchart.llm.batches import Batches, Columns, map_batches, text_chunks
 from starchart.llm.documents import utf8
 from starchart.llm.task_files import list_files, new_output, open_file, part_name, write_whole
 from starchart.llm.warc_format import ArchiveWriter, Message, encode_record, read_records
-from starchart.operators.grouping import attach, with_first_of_group
+from starchart.operators.bloom import attach_few
+from starchart.operators.grouping import with_first_of_group
 from starchart.scratch import materialize
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -90,9 +92,9 @@ def write_warc(
                         break
             yield ([written],)
 
-    # Hashing and sorting give a retried task the same records in the same order.
+    # Sorting makes a retried task cut its records into the same archives.
     key = ["page", "digest"]
-    dealt = attach(captures, revisits, key).repartition(*key).sortWithinPartitions(*key)
+    dealt = attach_few(captures, revisits, key).sortWithinPartitions(*key)
     counts = map_batches(dealt, write, "records bigint")
     return counts.agg(F.sum("records")).first()[0] or 0
 
