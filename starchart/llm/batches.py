@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -123,6 +124,15 @@ def binary_array(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
 
 
+def places_among(known: pa.Array, distinct: pa.Array) -> np.ndarray:
+    """Where each of a few distinct values stands among the many ``known`` ones, or else -1."""
+    # Looking the many up among the few keeps the hash table small.
+    found = pc.index_in(known, distinct)
+    places = np.full(len(distinct), -1)
+    places[found.drop_null().to_numpy()] = pc.indices_nonzero(found.is_valid()).to_numpy()
+    return places
+
+
 def flat_list(lists: pa.ListArray) -> tuple[pa.Array, np.ndarray]:
     """The items of lists laid end to end, and the bounds of each list; a null list is empty."""
     bounds = lists.offsets.to_numpy().astype(np.int64)

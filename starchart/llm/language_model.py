@@ -28,7 +28,15 @@ from pyspark.sql import functions as F
 
 from starchart.llm import maxent
 from starchart.llm.arrays import owners
-from starchart.llm.batches import Batches, Columns, list_array, map_batches, map_texts, text_chunks
+from starchart.llm.batches import (
+    Batches,
+    Columns,
+    list_array,
+    map_batches,
+    map_texts,
+    places_among,
+    text_chunks,
+)
 from starchart.llm.documents import utf8
 from starchart.llm.words import NON_SPACE, hash_words, split_words
 from starchart.scratch import materialize
@@ -36,9 +44,8 @@ from starchart.scratch import materialize
 _OWN_SYMBOLS = maxent.SYMBOLS // 2
 _SHARED_SYMBOLS = maxent.SYMBOLS - _OWN_SYMBOLS
 _SIGNATURE_BYTES = 2
-# The head holds short tokens with at least this share of the count, and so at most 2^21 of them.
-_HEAD_SHARE = 2**-21
-_HEAD_TOKEN_BYTES = 24
+# A token takes one slot of the head for every so many bytes, and at least one.
+_SLOT_BYTES = 24
 
 _CHUNK_BYTES = 2 << 20
 _COUNTING_BYTES = 8 << 20
@@ -110,20 +117,28 @@ class LanguageModel:
 
 
 def train_language_model(
-    docs: DataFrame, table_bits: int = 17, steps: int = 2, epochs: int = 1, rate: float = 1.5
+    docs: DataFrame,
+    table_bits: int = 17,
+    steps: int = 2,
+    epochs: int = 1,
+    rate: float = 1.5,
+    head_slots: int = 1 << 21,
 ) -> LanguageModel:
     """Count and learn from every token of every text; null texts are empty.
 
     An epoch is cut into ``steps``, after each of which the tasks' weights are mixed. The weights
     have ``2 ** table_bits`` rows of 128 bytes. Their values, though not the counts, depend on how
     the texts are partitioned. An empty table gives a model that knows no token.
+
+    A token is broadcast if its share of all occurrences is at least its share of ``head_slots``.
+    That bounds the head's bytes, and keeps a common token out of the join even if it is long.
     """
     context = docs.sparkSession.sparkContext
     texts = docs.select(utf8("text").alias("text"))
     counts = map_texts(texts, _count_tokens, "token binary, count bigint", _COUNTING_BYTES)
     vocabulary = materialize(counts.groupBy("token").agg(F.sum("count").alias("count")))
     total, distinct = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    lexicon = context.broadcast(_lexicon(vocabulary, total))
+    lexicon = context.broadcast(_lexicon(vocabulary, total / head_slots))
 
     weights = np.zeros((1 << table_bits, maxent.WIDTH), np.float32)
     for step in range(steps * epochs):
@@ -146,9 +161,9 @@ def _count_tokens(chunk: pa.RecordBatch) -> Columns:
     return tokens, np.bincount(codes)
 
 
-def _lexicon(vocabulary: DataFrame, total: int) -> _Lexicon:
-    in_head = (F.col("count") >= total * _HEAD_SHARE) & (F.length("token") <= _HEAD_TOKEN_BYTES)
-    head = vocabulary.where(in_head).toArrow()
+def _lexicon(vocabulary: DataFrame, count_per_slot: float) -> _Lexicon:
+    slots = F.greatest(F.length("token") / _SLOT_BYTES, F.lit(1))
+    head = vocabulary.where(F.col("count") >= slots * count_per_slot).toArrow()
     head = head.sort_by([("count", "descending"), ("token", "ascending")])
     tokens, counts = head["token"].combine_chunks(), head["count"].to_numpy()
 
@@ -212,8 +227,7 @@ def _score_chunk(lexicon: Broadcast, weights: Broadcast, chunk: pa.RecordBatch)
     log_ratios = maxent.log_probabilities(weights.value, biases, symbols, bounds) / math.log(10)
     log_ratios -= np.log10(head.masses)[symbols]
 
-    places = pc.index_in(tokens, head.tokens).fill_null(-1).to_numpy()
-    counts = np.append(head.counts, 0)[places]
+    counts = np.append(head.counts, 0)[places_among(head.tokens, tokens)]
     in_head = (counts > 0)[codes]
     rare, repeats = np.unique((owners(bounds) * len(tokens) + codes)[~in_head], return_counts=True)
     rare_rows, rare_codes = np.divmod(rare, len(tokens))

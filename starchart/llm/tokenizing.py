@@ -22,7 +22,7 @@ from tokenizers import Tokenizer
 
 from starchart.files import Files
 from starchart.llm.arrays import bounds_of
-from starchart.llm.batches import binary_array, flat_bytes, list_array
+from starchart.llm.batches import binary_array, flat_bytes, list_array, places_among
 
 # A worker forgets its known pieces when they take more memory than this.
 _CACHE_BYTES = 32 << 20
@@ -96,10 +96,7 @@ class PieceEncoder:
         """The ids of each piece, as the bytes of 32-bit integers."""
         if self._known.nbytes + self._known_ids.nbytes > _CACHE_BYTES:
             self._known = self._known_ids = _NOTHING
-        # Looking the known pieces up among the few at hand keeps the hash table small.
-        places = pc.index_in(self._known, distinct)
-        entries = np.full(len(distinct), -1)
-        entries[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
+        entries = places_among(self._known, distinct)
         new = np.flatnonzero(entries < 0)
         entries[new] = len(self._known) + np.arange(len(new))
         pieces = distinct.take(new)

@@ -17,7 +17,8 @@ def tokens_of(row: dict) -> list[str | None]:
     return [*words_of(ascii_lower(row.get("text"))), None]
 
 
-def test_counts_and_base_scores_are_exact(spark, documents):
+@pytest.mark.parametrize("head_slots", [1 << 10, 1 << 21])
+def test_counts_and_base_scores_are_exact(spark, documents, head_slots):
     training = documents[1::2]
     counts = Counter(token for row in training for token in tokens_of(row))
     denominator = counts.total() + len(counts) + 1
@@ -30,7 +31,7 @@ def test_counts_and_base_scores_are_exact(spark, documents):
         }
         for row, tokens in zip(documents, map(tokens_of, documents))
     ]
-    model = train_language_model(corpus(spark, training), table_bits=12)
+    model = train_language_model(corpus(spark, training), table_bits=12, head_slots=head_slots)
     scores = model.score(corpus(spark, documents))
     assert (model.train_tokens, model.distinct_tokens) == (counts.total(), len(counts))
     assert_same_rows(scores.drop("score"), expected)
@@ -39,12 +40,21 @@ def test_counts_and_base_scores_are_exact(spark, documents):
 
 def test_words_outside_the_broadcast_head_keep_their_counts(spark):
     word = "z" * 100
-    model = train_language_model(corpus(spark, numbered([f"{word} {word} a"])), table_bits=8)
+    docs = corpus(spark, numbered([f"{word} {word} a"]))
+    model = train_language_model(docs, table_bits=8, head_slots=4)
+    assert model.lexicon.value.tokens.to_pylist() == [b"", b"a"]
     (row,) = model.score(corpus(spark, numbered([f"{word} {word}z {word}"]))).collect()
     assert (row.n_tokens, row.n_known) == (4, 3)
     assert row.base_score == pytest.approx(math.log10(3 * 1 * 3 * 2 / 8**4))
 
 
+def test_a_long_word_that_many_texts_share_is_broadcast_instead_of_joined(spark):
+    link = "http://example.org/terms/of/use/and/other/small/print"
+    docs = corpus(spark, numbered(f"word{number} {link}" for number in range(100)))
+    model = train_language_model(docs, table_bits=8, head_slots=16)
+    assert model.lexicon.value.tokens.to_pylist() == [b"", link.encode()]
+
+
 def test_a_model_without_training_still_scores(spark):
     model = train_language_model(corpus(spark, []), table_bits=8)
     (row,) = model.score(corpus(spark, numbered(["two words"]))).collect()
