@@ -11,7 +11,7 @@ from starchart.analytics.population import known_versions
 from starchart.functions.compare import differs
 from starchart.operators.as_of import as_of_join
 from starchart.operators.grouping import attach
-from starchart.operators.history import with_previous
+from starchart.operators.running import with_previous
 from starchart.schema import PATIENT_ATTRIBUTES, UNKNOWN_CODE
 from starchart.scratch import materialize
 

@@ -1,10 +1,10 @@
-"""Timelines: comparing each row with its predecessor, and folding observations into versions."""
+"""Timelines: finding the observations that change something, and folding them into versions."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starchart.functions.compare import differs
@@ -37,27 +37,3 @@ def fold_into_versions(
         next_start.alias("effective_to"),
         next_start.isNull().alias("is_current"),
     )
-
-
-def with_previous(
-    rows: DataFrame, member: str, time: str, value: Column, tie_breakers: Sequence[Column] = ()
-) -> DataFrame:
-    """Add ``previous``, the ``value`` of the member's preceding row, for timelines of any length.
-
-    A first window looks back within one day of one member. A second finds the predecessor of each
-    day's first row, and for that only the first and last rows of the days have to meet.
-    """
-    order = [time, *tie_breakers]
-    day = F.col(time).cast("date")
-    within_day = Window.partitionBy(member, day).orderBy(*order)
-    daily = rows.withColumns(
-        {
-            "previous": F.lag(value).over(within_day),
-            "_opens_day": F.row_number().over(within_day) == 1,
-            "_closes_day": F.lead(time).over(within_day).isNull(),
-        }
-    )
-    inner_day = F.when(~F.col("_opens_day") & ~F.col("_closes_day"), day)
-    across_days = F.lag(value).over(Window.partitionBy(member, inner_day).orderBy(*order))
-    previous = F.when(F.col("_opens_day"), across_days).otherwise(F.col("previous"))
-    return daily.withColumn("previous", previous).drop("_opens_day", "_closes_day")

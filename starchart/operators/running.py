@@ -1,4 +1,4 @@
-"""Running totals and maxima over sequences of any length.
+"""Running totals, maxima and predecessors over sequences of any length.
 
 The rows are sorted into ranges in parallel, and only one figure per range meets in a window. So,
 unlike with a plain window, one group may hold any share of the rows.
@@ -11,7 +11,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starchart.operators.grouping import attach
+from starchart.operators.grouping import SortKeys, attach
 from starchart.scratch import materialize
 
 
@@ -37,6 +37,26 @@ def with_maxima_so_far(
     return _with_running(rows, maxima, F.max, F.greatest, order_by, within)
 
 
+def with_previous(
+    rows: DataFrame, member: str, time: str, value: Column, tie_breakers: SortKeys = ()
+) -> DataFrame:
+    """Add ``previous``, the ``value`` of the member's preceding row; null for its first one."""
+    order_by, keys = [time, *tie_breakers], [member, "_range"]
+    ranged = _in_ranges(rows, [member, *order_by])
+    in_range = Window.partitionBy(*keys).orderBy(*order_by)
+    lasts = ranged.withColumn("_next", F.lead("_range").over(in_range)).where("_next IS NULL")
+    handed_on = F.lag(value).over(Window.partitionBy(member).orderBy("_range"))
+    carried = materialize(lasts.select(*keys, handed_on.alias("_last")).where("_last IS NOT NULL"))
+    opens_range = F.row_number().over(in_range) == 1
+    previous = F.when(opens_range, F.col("_last")).otherwise(F.lag(value).over(in_range))
+    return attach(ranged, carried, keys).select(*rows.columns, previous.alias("previous"))
+
+
+def _in_ranges(rows: DataFrame, order_by: SortKeys) -> DataFrame:
+    ordered = rows.repartitionByRange(*order_by)
+    return materialize(ordered.withColumn("_range", F.spark_partition_id()))
+
+
 def _with_running(
     rows: DataFrame,
     figures: Mapping[str, Column],
@@ -45,9 +65,7 @@ def _with_running(
     order_by: Sequence[str],
     within: Sequence[str],
 ) -> DataFrame:
-    ranged = materialize(
-        rows.repartitionByRange(*within, *order_by).withColumn("_range", F.spark_partition_id())
-    )
+    ranged = _in_ranges(rows, [*within, *order_by])
     keys, start = [*within, "_range"], Window.unboundedPreceding
     earlier_ranges = Window.partitionBy(*within).orderBy("_range").rowsBetween(start, -1)
     carried = materialize(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starchart.functions.compare import differs
 from starchart.operators.constraints import any_null, dangling_keys, null_counts, repeated_keys
 from starchart.operators.grouping import aggregate_rows, union_all
-from starchart.operators.history import with_previous
+from starchart.operators.running import with_previous
 from starchart.schema import DIMENSIONS, Table
 from starchart.sources.tables import Star
 

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from starchart.operators.as_of import as_of_join
 from starchart.operators.components import connected_components
 from starchart.operators.edit_distance import close_records
-from starchart.operators.history import with_previous
 from starchart.operators.numbering import interleaved_number, number_in_order
 from starchart.operators.pairing import TILE_SIZE, shared_pairs
+from starchart.operators.running import with_previous
 from starchart.sources.tables import report_table
 from tests.support.brute_force import components_of, edit_distance
 from tests.support.settings import session_settings

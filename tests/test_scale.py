@@ -13,6 +13,7 @@ from starchart.operators.as_of import as_of_join
 from starchart.operators.bloom import among, attach_few, not_among, probably_among
 from starchart.operators.grouping import attach, flag_repeats
 from starchart.operators.pairing import tiled_join, with_group_size
+from starchart.operators.running import with_previous
 from starchart.scratch import materialize
 from starchart.sources.tables import read_table
 from tests.support.settings import session_settings
@@ -84,6 +85,14 @@ def test_one_long_overlapping_history_is_searched_by_many_tasks(spark, skewed):
     assert largest_task_share(found) < 0.1
 
 
+def test_one_crowded_day_of_one_member_is_chained_by_many_tasks(spark, skewed):
+    time = "TIMESTAMP_NTZ '2025-03-09' + make_dt_interval(0, 0, 0, id DIV 2) AS time"
+    rows = spark.range(100_000).selectExpr("'hot' AS member", "id", time)
+    chained = with_previous(rows, "member", "time", F.col("id"), ["id"])
+    assert chained.where("previous <=> nullif(id - 1, -1)").count() == 100_000
+    assert largest_task_share(chained) < 0.1
+
+
 def unfiltered_shuffles(result, column: str) -> int:
     """How many scans send a column to a shuffle without first passing a Bloom filter or verdict."""
 
