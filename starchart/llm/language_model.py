@@ -1,9 +1,10 @@
 """Scoring documents with a hashed maximum-entropy language model, trained on the cluster.
 
 Tokens are whitespace-separated words with A-Z lower-cased, and one end per text. The commonest
-have a symbol of their own in the ``maxent`` model. The others share a symbol with words that begin
-alike, and divide its probability by their exact counts, so the vocabulary has no limit. It stays a
-table: only its bounded head is broadcast, and rarer words are joined to it.
+have a class of their own in the ``maxent`` model. The others share a class with words that begin
+alike, hash to one of its symbols, and divide that symbol's probability by their exact counts. So
+the vocabulary has no limit. It stays a table: only its bounded head is broadcast, and rarer words
+are joined to it.
 
 Training is iterative parameter mixing (McDonald, Hall and Mann, 2010). In each step every task
 makes gradient updates on its share of the texts, and a shuffle averages the changes row by row.
@@ -41,8 +42,8 @@ from starchart.llm.documents import utf8
 from starchart.llm.words import NON_SPACE, hash_words, split_words
 from starchart.scratch import materialize
 
-_OWN_SYMBOLS = maxent.SYMBOLS // 2
-_SHARED_SYMBOLS = maxent.SYMBOLS - _OWN_SYMBOLS
+_OWN_CLASSES = maxent.CLASSES // 2
+_SHARED_CLASSES = maxent.CLASSES - _OWN_CLASSES
 _SIGNATURE_BYTES = 2
 # A token takes one slot of the head for every so many bytes, and at least one.
 _SLOT_BYTES = 24
@@ -61,11 +62,16 @@ class _Lexicon(NamedTuple):
     counts: np.ndarray
     masses: np.ndarray
 
-    def symbols(self, tokens: pa.Array) -> np.ndarray:
+    def sequences(
+        self, codes: np.ndarray, tokens: pa.Array, bounds: np.ndarray
+    ) -> maxent.Sequences:
         signatures = pc.dictionary_encode(pc.binary_slice(tokens, 0, _SIGNATURE_BYTES))
-        shared = (hash_words(signatures.dictionary) % _SHARED_SYMBOLS).astype(np.int64)
-        own = pc.index_in(tokens, self.tokens[:_OWN_SYMBOLS]).fill_null(-1).to_numpy()
-        return np.where(own >= 0, own, _OWN_SYMBOLS + shared[signatures.indices.to_numpy()])
+        shared = (hash_words(signatures.dictionary) % _SHARED_CLASSES).astype(np.int64)
+        classes, hashes = _OWN_CLASSES + shared[signatures.indices.to_numpy()], hash_words(tokens)
+        members = (hashes % maxent.WIDTH).astype(np.int64)
+        own = pc.index_in(tokens, self.tokens[:_OWN_CLASSES]).fill_null(-1).to_numpy()
+        symbols = np.where(own >= 0, own * maxent.WIDTH, classes * maxent.WIDTH + members)
+        return maxent.Sequences(hashes[codes], symbols[codes], bounds)
 
 
 @dataclass(frozen=True)
@@ -121,7 +127,7 @@ def train_language_model(
     table_bits: int = 17,
     steps: int = 2,
     epochs: int = 1,
-    rate: float = 1.5,
+    rate: float = 2.0,
     head_slots: int = 1 << 21,
 ) -> LanguageModel:
     """Count and learn from every token of every text; null texts are empty.
@@ -168,14 +174,17 @@ def _lexicon(vocabulary: DataFrame, count_per_slot: float) -> _Lexicon:
     tokens, counts = head["token"].combine_chunks(), head["count"].to_numpy()
 
     signature = F.xxhash64(F.substring("token", 1, _SIGNATURE_BYTES))
-    sharing = vocabulary.where(~F.col("token").isin(tokens[:_OWN_SYMBOLS].to_pylist()))
-    by_symbol = sharing.groupBy(F.pmod(signature, F.lit(_SHARED_SYMBOLS)))
+    sharing = vocabulary.where(~F.col("token").isin(tokens[:_OWN_CLASSES].to_pylist()))
+    by_symbol = sharing.groupBy(
+        F.pmod(signature, F.lit(_SHARED_CLASSES)), F.pmod(F.xxhash64("token"), F.lit(maxent.WIDTH))
+    )
     # For a shared symbol, the first unit of mass is that of its unknown words.
-    masses = np.ones(maxent.SYMBOLS)
-    masses[: min(len(counts), _OWN_SYMBOLS)] += counts[:_OWN_SYMBOLS]
-    for symbol, mass in by_symbol.agg(F.sum(F.col("count") + 1)).collect():
-        masses[_OWN_SYMBOLS + symbol] += mass
-    return _Lexicon(tokens, counts, masses)
+    masses = np.ones((maxent.CLASSES, maxent.WIDTH))
+    masses[:_OWN_CLASSES, 1:] = 0
+    masses[: min(len(counts), _OWN_CLASSES), 0] += counts[:_OWN_CLASSES]
+    for shared, member, mass in by_symbol.agg(F.sum(F.col("count") + 1)).collect():
+        masses[_OWN_CLASSES + shared, member] += mass
+    return _Lexicon(tokens, counts, masses.ravel())
 
 
 def _learn(
@@ -188,8 +197,7 @@ def _learn(
     weights, visits = start.value.copy(), np.zeros(len(start.value), np.int64)
     biases = maxent.unigram_logits(lexicon.value.masses)
     for chunk in text_chunks(batches, _CHUNK_BYTES):
-        codes, tokens, bounds = _tokens(chunk)
-        maxent.descend(weights, visits, biases, lexicon.value.symbols(tokens)[codes], bounds, rate)
+        maxent.descend(weights, visits, biases, lexicon.value.sequences(*_tokens(chunk)), rate)
     team = TaskContext.get().partitionId() // _FAN_IN
     for first in np.unique(np.flatnonzero(visits) // _STRIPE_ROWS) * _STRIPE_ROWS:
         rows = slice(first, first + _STRIPE_ROWS)
@@ -222,10 +230,10 @@ def _score_chunk(lexicon: Broadcast, weights: Broadcast, chunk: pa.RecordBatch)
     """All of each text's score but the counts of its ``rare`` tokens, those outside the head."""
     head: _Lexicon = lexicon.value
     codes, tokens, bounds = _tokens(chunk)
-    symbols = head.symbols(tokens)[codes]
+    sequences = head.sequences(codes, tokens, bounds)
     biases = maxent.unigram_logits(head.masses)
-    log_ratios = maxent.log_probabilities(weights.value, biases, symbols, bounds) / math.log(10)
-    log_ratios -= np.log10(head.masses)[symbols]
+    log_ratios = maxent.log_probabilities(weights.value, biases, sequences) / math.log(10)
+    log_ratios -= np.log10(head.masses[sequences.symbols])
 
     counts = np.append(head.counts, 0)[places_among(head.tokens, tokens)]
     in_head = (counts > 0)[codes]

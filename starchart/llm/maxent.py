@@ -2,109 +2,143 @@
 
 After Goodman, "Classes for fast maximum entropy training", 2001, and Mikolov et al., "Strategies
 for training large scale neural network language models", 2011. A symbol's probability is that of
-its class times that of the symbol within the class. In either softmax each feature of the history
-hashes to one row of weights, so a symbol touches a handful of rows whatever the corpus.
+its group of classes, times that of its class in the group, times its own in the class. In each of
+these softmaxes a feature of the history hashes to one row of weights, so a symbol touches a handful
+of rows whatever the corpus.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 
 from starchart.llm.arrays import expand, scramble
 
-# Both the number of classes and the number of symbols in a class.
+# The number of outcomes of every softmax.
 WIDTH = 32
-SYMBOLS = WIDTH * WIDTH
+CLASSES = WIDTH * WIDTH
+SYMBOLS = CLASSES * WIDTH
 
-# How far back each feature looks: the bigram, the trigram, and skips over one and two symbols.
-FEATURES = ((1,), (1, 2), (2,), (3,))
+
+class Sequences(NamedTuple):
+    """Sequences laid end to end: the 64-bit hash and the symbol of each word, and their bounds."""
+
+    words: np.ndarray
+    symbols: np.ndarray
+    bounds: np.ndarray
+
+
+class _Feature(NamedTuple):
+    """What lies so many places back: the words themselves, or only their classes."""
+
+    distances: tuple[int, ...]
+    of_words: bool = False
+
+
+_WORD_BIGRAM = _Feature((1,), of_words=True)
+_BIGRAM, _TRIGRAM, _SKIP = _Feature((1,)), _Feature((1, 2)), _Feature((2,))
+# The features of the softmaxes over groups, classes and symbols.
+_FEATURES = (
+    (_WORD_BIGRAM, _BIGRAM, _TRIGRAM, _SKIP),
+    (_WORD_BIGRAM, _BIGRAM, _SKIP),
+    (_WORD_BIGRAM,),
+)
 
 _BATCH = 2048
+# Steps are sized as if every row had been visited so often before.
+_PRIOR_VISITS = 8
+# In one batch a row moves by at most so many times the mean of its gradients.
+_LONGEST_STEP = 3
 
 
-def feature_rows(symbols: np.ndarray, bounds: np.ndarray, table_rows: int) -> np.ndarray:
-    """The weight rows of each symbol of some sequences, indexed by softmax, feature and position.
+def unigram_logits(masses: np.ndarray) -> list[np.ndarray]:
+    """For each softmax, biases that give every outcome its share of the mass of its parent.
 
-    Every feature has its own share of the table, so sparse ones do not blur the others.
+    Every class has some mass, but a symbol need not.
     """
-    place = expand(np.zeros(len(bounds) - 1, np.int64), np.diff(bounds))
-    earlier = {
-        distance: np.where(place >= distance, np.roll(symbols, distance), SYMBOLS)
-        for distance in set().union(*FEATURES)
-    }
-    share = table_rows // len(FEATURES)
-    rows = np.empty((2, len(FEATURES), len(symbols)), np.int64)
-    for feature, distances in enumerate(FEATURES):
-        context = 0
-        for distance in distances:
-            context = context * (SYMBOLS + 1) + earlier[distance]
-        for softmax, given in enumerate((WIDTH, symbols // WIDTH)):
-            hashed = scramble(context * (WIDTH + 1) + given) >> 32
-            rows[softmax, feature] = (hashed * share >> 32) + feature * share
-    return rows
-
-
-def unigram_logits(masses: np.ndarray) -> np.ndarray:
-    """Biases that give each symbol its share of the mass: a row per class, then one over them."""
-    by_class = masses.reshape(WIDTH, WIDTH)
-    stacked = np.vstack((by_class, by_class.sum(axis=1)))
-    return np.log(stacked / stacked.sum(axis=1, keepdims=True)).astype(np.float32)
+    levels = (masses.reshape(parents, WIDTH, -1).sum(axis=2) for parents in (1, WIDTH, CLASSES))
+    with np.errstate(divide="ignore"):
+        return [np.log(one / one.sum(axis=1, keepdims=True)).astype(np.float32) for one in levels]
 
 
 def log_probabilities(
-    weights: np.ndarray, biases: np.ndarray, symbols: np.ndarray, bounds: np.ndarray
+    weights: np.ndarray, biases: list[np.ndarray], sequences: Sequences
 ) -> np.ndarray:
-    """The natural logarithm of each symbol's probability given those before it in its sequence."""
-    total = np.zeros(len(symbols))
-    for part, rows, bias_rows, outcomes in _batches(symbols, bounds, len(weights)):
-        odds, sums = _softmax(weights, biases, rows, bias_rows)
-        total[part] += np.log(odds[np.arange(len(odds)), outcomes] / sums)
+    """The natural logarithm of each symbol's probability given the words before it."""
+    total = np.zeros(len(sequences.symbols))
+    for places, rows, logits, outcomes in _batches(sequences, biases, len(weights)):
+        odds, sums = _softmax(weights, rows, logits)
+        total[places] += np.log(odds[np.arange(len(odds)), outcomes] / sums)
     return total
 
 
 def descend(
     weights: np.ndarray,
     visits: np.ndarray,
-    biases: np.ndarray,
-    symbols: np.ndarray,
-    bounds: np.ndarray,
+    biases: list[np.ndarray],
+    sequences: Sequences,
     rate: float,
 ) -> None:
     """One pass of mini-batch gradient updates, in place; a row's step falls with its ``visits``."""
     # Seen as complex numbers, weights are added two at a time, which halves the scattering.
     pairs, columns = weights.view(np.complex64).ravel(), np.arange(WIDTH // 2)
-    for _, rows, bias_rows, outcomes in _batches(symbols, bounds, len(weights)):
-        gradient, sums = _softmax(weights, biases, rows, bias_rows)
+    for _, rows, logits, outcomes in _batches(sequences, biases, len(weights)):
+        gradient, sums = _softmax(weights, rows, logits)
         gradient /= -sums[:, None]
         gradient[np.arange(len(gradient)), outcomes] += 1
         before = visits[rows]
         np.add.at(visits, rows.ravel(), 1)
         after = visits[rows]
-        # A row that fills much of a batch takes the mean of its gradients, not their sum.
-        steps = np.minimum(rate / np.sqrt(after + 100), 1 / (after - before)).astype(np.float32)
-        for own, step in zip(rows, steps):
+        steps = np.minimum(rate / np.sqrt(after + _PRIOR_VISITS), _LONGEST_STEP / (after - before))
+        for own, step in zip(rows, steps.astype(np.float32)):
             cells = (own[:, None] * len(columns) + columns).ravel()
             np.add.at(pairs, cells, (gradient * step[:, None]).view(np.complex64).ravel())
 
 
+def _contexts(sequences: Sequences) -> dict[_Feature, np.ndarray]:
+    """A hash of each feature at each place; no feature looks beyond the start of its sequence."""
+    words, symbols, bounds = sequences
+    place = expand(np.zeros(len(bounds) - 1, np.int64), np.diff(bounds))
+    classes = (symbols // WIDTH + 1).astype(np.uint64)
+    contexts = {}
+    for feature in set().union(*_FEATURES):
+        history, context = words if feature.of_words else classes, 0
+        for distance in feature.distances:
+            context = scramble(context + np.roll(history, distance) * (place >= distance))
+        contexts[feature] = context
+    return contexts
+
+
 def _batches(
-    symbols: np.ndarray, bounds: np.ndarray, table_rows: int
-) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
-    """For each batch and softmax: the positions, their rows of weights and biases, the outcomes."""
-    rows = feature_rows(symbols, bounds, table_rows)
-    for first in range(0, len(symbols), _BATCH):
-        part = slice(first, first + _BATCH)
-        classes, members = np.divmod(symbols[part], WIDTH)
-        yield part, rows[0, :, part], np.full_like(classes, WIDTH), classes
-        yield part, rows[1, :, part], classes, members
+    sequences: Sequences, biases: list[np.ndarray], table_rows: int
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """For each softmax and batch: the places, their rows of weights, biases and outcomes.
+
+    Every feature of a softmax has its own share of the table, so sparse ones do not blur the
+    others. A place whose outcome is certain needs no softmax.
+    """
+    contexts = _contexts(sequences)
+    share, used = table_rows // sum(map(len, _FEATURES)), 0
+    for features, bias in zip(_FEATURES, biases):
+        parents, outcomes = np.divmod(sequences.symbols // (SYMBOLS // bias.size), WIDTH)
+        uncertain = np.flatnonzero((bias.max(axis=1) < 0)[parents])
+        first_rows = (used + np.arange(len(features))[:, None]) * share
+        used += len(features)
+        for first in range(0, len(uncertain), _BATCH):
+            places = uncertain[first : first + _BATCH]
+            given = parents[places]
+            seen = np.array([contexts[feature][places] for feature in features])
+            hashed = scramble(seen + given.astype(np.uint64)) >> 32
+            rows = (hashed * share >> 32).view(np.int64) + first_rows
+            yield places, rows, bias.take(given, axis=0), outcomes[places]
 
 
 def _softmax(
-    weights: np.ndarray, biases: np.ndarray, rows: np.ndarray, bias_rows: np.ndarray
+    weights: np.ndarray, rows: np.ndarray, logits: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    logits = biases.take(bias_rows, axis=0)
+    """The odds of all outcomes and their sum; ``logits`` holds the biases and is overwritten."""
     for own in rows:
         logits += weights.take(own, axis=0)
     odds = np.exp(logits.clip(-40, 40, out=logits), out=logits)

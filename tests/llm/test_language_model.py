@@ -77,11 +77,24 @@ def test_word_order_and_skips_are_learnt(spark):
     assert fluent.score > 0.6 * fluent.base_score
 
 
+def test_words_that_share_a_class_predict_their_own_partners(spark):
+    dice, rare = random.Random(18), range(300, 400)
+    topics = [*range(300)] * 2 + [*rare]
+    texts = (" ".join(f"open{n} shut{n}" for n in dice.sample(topics, 700)) for _ in range(60))
+    model = train_language_model(corpus(spark, numbered(texts)))
+    texts = [" ".join(f"open{n} shut{m}" for n, m in zip(rare, one)) for one in (rare, rare[::-1])]
+    matched, crossed = model.score(corpus(spark, numbered(texts))).sort("doc_id").collect()
+    assert matched.base_score == pytest.approx(crossed.base_score)
+    assert matched.score - crossed.score > len(rare)
+
+
 def test_the_probabilities_of_all_next_symbols_add_up_to_one():
     random = np.random.default_rng(11)
     weights = random.normal(size=(256, maxent.WIDTH)).astype(np.float32)
     biases = maxent.unigram_logits(random.uniform(1, 100, maxent.SYMBOLS))
     symbols = np.array([[5, 900, 17, last] for last in range(maxent.SYMBOLS)]).ravel()
-    logs = maxent.log_probabilities(weights, biases, symbols, np.arange(0, len(symbols) + 1, 4))
+    bounds = np.arange(0, len(symbols) + 1, 4)
+    sequences = maxent.Sequences(symbols.astype(np.uint64), symbols, bounds)
+    logs = maxent.log_probabilities(weights, biases, sequences)
     assert np.exp(logs[3::4]).sum() == pytest.approx(1, abs=1e-5)
     assert np.ptp(logs[::4]) < 1e-5
