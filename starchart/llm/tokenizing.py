@@ -2,6 +2,7 @@
 
 A byte-level BPE never merges across the boundaries of its split pattern. So texts are cut into
 pieces at places that are always such boundaries, and the library encodes each distinct piece once.
+New pieces reach it strung together, since it spends as long on starting a text as on a short word.
 Tokenizers of other kinds get whole texts.
 """
 
@@ -10,8 +11,7 @@ from __future__ import annotations
 import json
 import os
 import re
-from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from functools import cached_property
 
 import numpy as np
@@ -19,15 +19,19 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from starchart.files import Files
 from starchart.llm.arrays import bounds_of
-from starchart.llm.batches import binary_array, flat_bytes, list_array, places_among
+from starchart.llm.batches import binary_array, flat_bytes, flat_list, list_array, places_among
 
 # A worker forgets its known pieces when they take more memory than this.
 _CACHE_BYTES = 32 << 20
-_PIECES_AT_A_TIME = 1024
+_PIECES_AT_A_TIME = 2048
+_PIECES_PER_STRING = 64
 _NOTHING = pa.array([], pa.binary())
+# The ASCII punctuation that special tokens are not usually spelt with.
+_PUNCTUATION = rb"""[!"#$%&'()*+,.:;=?@^~-]"""
 
 
 def _byte_class(pattern: bytes) -> np.ndarray:
@@ -37,7 +41,7 @@ def _byte_class(pattern: bytes) -> np.ndarray:
 # Bit 0 cuts between a visible character and white space, and bit 1 between an ASCII letter or
 # digit and punctuation.
 _ENDS_PIECE = (_byte_class(rb"[\x21-\xFF]") + 2 * _byte_class(rb"[0-9A-Za-z]")).astype(np.uint8)
-_OPENS_PIECE = (_byte_class(rb"[ \t\r\n]") + 2 * _byte_class(rb"[.,;:!?]")).astype(np.uint8)
+_OPENS_PIECE = (_byte_class(rb"[ \t\r\n]") + 2 * _byte_class(_PUNCTUATION)).astype(np.uint8)
 # The last byte but one of every white space character beyond ASCII.
 _MAY_BE_SPACE = _byte_class(rb"[\x80\x81\x9A\xA0\xC2]")
 
@@ -79,6 +83,16 @@ class PieceEncoder:
         tokenizer.encode_special_tokens = self._literal_specials
         return tokenizer
 
+    @cached_property
+    def _token_bytes(self) -> np.ndarray:
+        """How many bytes of text each id of a byte-level vocabulary stands for."""
+        vocabulary = self._tokenizer.get_vocab()
+        sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        sizes[list(vocabulary.values())] = list(map(len, vocabulary))
+        for token_id, token in self._tokenizer.get_added_tokens_decoder().items():
+            sizes[token_id] = len(token.content.encode())
+        return sizes
+
     def encode(self, texts: pa.Array, end_id: int) -> pa.ListArray:
         """The ids of each binary text, followed by ``end_id``."""
         data, text_bounds = flat_bytes(texts)
@@ -100,18 +114,39 @@ class PieceEncoder:
         new = np.flatnonzero(entries < 0)
         entries[new] = len(self._known) + np.arange(len(new))
         pieces = distinct.take(new)
+        firsts = range(0, len(pieces), _PIECES_AT_A_TIME)
+        ids = (self._from_library(pieces.slice(first, _PIECES_AT_A_TIME)) for first in firsts)
         self._known_ids, self._known = (
-            pa.concat_arrays([self._known_ids, *self._from_library(pieces)]),
+            pa.concat_arrays([self._known_ids, *ids]),
             pa.concat_arrays([self._known, pieces]),
         )
         return self._known_ids.take(entries)
 
-    def _from_library(self, pieces: pa.Array) -> Iterator[pa.Array]:
-        for first in range(0, len(pieces), _PIECES_AT_A_TIME):
-            part = pieces.slice(first, _PIECES_AT_A_TIME).to_numpy(zero_copy_only=False)
-            strings = [piece.decode(errors="replace") for piece in part]
-            encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-            yield pa.array([array("i", one.ids).tobytes() for one in encodings], pa.binary())
+    def _from_library(self, pieces: pa.Array) -> pa.Array:
+        pieces = _as_strings(pieces)
+        if self._may_cut:
+            data, bounds = flat_bytes(pieces)
+            # Two pieces share a string only if the pattern is sure to part them again.
+            is_apart = ~_cuts(data)[bounds]
+            is_apart[::_PIECES_PER_STRING] = True
+            ids, _ = self._ids(binary_array(data, bounds[is_apart]).cast(pa.string()))
+            id_bounds = np.searchsorted(bounds_of(self._token_bytes[ids]), bounds)
+        else:
+            ids, id_bounds = self._ids(pieces)
+        return binary_array(ids.view(np.uint8), ids.itemsize * id_bounds)
+
+    def _ids(self, strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The library's ids of the strings laid end to end, and the bounds of each string."""
+        encodings = self._tokenizer.encode_batch_fast(strings.to_pylist(), add_special_tokens=False)
+        ids, bounds = flat_list(pa.array([one.ids for one in encodings], pa.list_(pa.int32())))
+        return ids.to_numpy(), bounds
+
+
+def _as_strings(pieces: pa.Array) -> pa.Array:
+    try:
+        return pieces.cast(pa.string())
+    except pa.ArrowInvalid:
+        return pa.array([piece.decode(errors="replace") for piece in pieces.to_pylist()])
 
 
 def _cuts(data: np.ndarray) -> np.ndarray:
@@ -127,15 +162,20 @@ def _cuts(data: np.ndarray) -> np.ndarray:
 
 
 def _may_cut(definition: dict) -> bool:
-    """Whether only the byte-level pattern splits texts, and no added token spans a cut."""
-    splitter = definition.get("pre_tokenizer") or {}
+    """Whether only the byte-level pattern splits texts, and tokens spell out every byte."""
+    splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
     return (
         definition.get("normalizer") is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
-        and not any(
-            token["lstrip"] or token["rstrip"] or re.search(r"[\s.,;:!?]", token["content"])
-            for token in definition.get("added_tokens", ())
-        )
+        and model.get("type") == "BPE"
+        and not (model.get("continuing_subword_prefix") or model.get("end_of_word_suffix"))
+        and all(byte in model["vocab"] for byte in ByteLevel.alphabet())
+        and not any(map(_may_span_a_cut, definition.get("added_tokens", ())))
     )
+
+
+def _may_span_a_cut(token: dict) -> bool:
+    looks_around = token["lstrip"] or token["rstrip"]
+    return bool(looks_around or re.search(rb"\s|" + _PUNCTUATION, token["content"].encode()))

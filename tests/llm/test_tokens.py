@@ -1,6 +1,7 @@
 """Encoding, the Parquet token store and the separator scan, against the plain library."""
 
 from itertools import accumulate
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,8 @@ from tests.llm.support import corpus, definition, numbered
 from tests.support.tables import stored_rows, values
 
 SPACES = [one for one in map(chr, range(0x3001)) if one.isspace()]
-FRAGMENTS = [*SPACES, *".,;:!?'\x00\x7f€éß漢🙂", " ", " ", "s", "ll", "The", "42", "<|endoftext|>"]
+WORDS = ["s", "ll", "The", "42", "<|endoftext|>"]
+FRAGMENTS = [*SPACES, *punctuation, *"\x00\x7f€éß漢🙂", *3 * [" ", "'", *WORDS]]
 
 
 @pytest.mark.parametrize(
@@ -37,6 +39,16 @@ def test_encoding_by_pieces_equals_encoding_whole_texts(name, literal):
     compare()
 
 
+def test_thousands_of_new_pieces_and_broken_bytes_keep_their_own_ids():
+    # Made-up text, some of it deliberately not UTF-8.
+    joints = [b" ", b"\n\n", b"'s ", b"$$", b"\xff ", b" \xe2\x80", "\xa0 é".encode()]
+    texts = [b"".join(b"w%d%b" % (number, joint) for number in range(3000)) for joint in joints]
+    plain = Tokenizer.from_str(definition())
+    whole = (plain.encode(one.decode(errors="replace"), add_special_tokens=False) for one in texts)
+    found = PieceEncoder(definition()).encode(pa.array(texts), end_id=0)
+    assert found.to_pylist() == [[*one.ids, 0] for one in whole]
+
+
 def test_the_store_returns_every_id_in_order(spark, documents, tmp_path):
     plain = Tokenizer.from_str(definition())
     texts = corpus(spark, documents).fillna("", "text").withColumn("tie", F.xxhash64("text"))
