@@ -3,8 +3,11 @@
 Queries and candidates are packed into blocks, and each pair of blocks is a tile. One integer
 matrix product gives all distances of a tile between quantised vectors. By the triangle inequality
 a true distance is off by at most the two quantisation errors, which rules out nearly every pair.
-The others are recomputed in double precision, and heaps merge the tiles of each query. As the
-bounds are safe, recall is 1.
+The others are recomputed in double precision. As the bounds are safe, recall is 1.
+
+A task works on a panel of tiles: it holds a few blocks of queries and streams blocks of candidates
+past them. So a block is shuffled once per panel, not per tile, and the neighbours found so far
+tighten the bounds for later tiles. Heaps then merge the panels of each query.
 """
 
 from __future__ import annotations
@@ -13,6 +16,7 @@ import heapq
 from collections.abc import Iterator
 from functools import partial
 from itertools import groupby, islice
+from math import ceil
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -32,32 +36,34 @@ _EXACT_TERMS = (1 << 24) // _LEVELS**2
 _STEP = 1 << 19
 # Room for rounding in the bounds themselves, relative to a vector's length.
 _SLACK = 1e-6
+# With more panels than this, a task works through several in turn.
+_MOST_TASKS = 1 << 17
 
 
 def nearest_neighbours(
-    queries: DataFrame, candidates: DataFrame, k: int = 10, block_values: int = 1 << 18
+    queries: DataFrame,
+    candidates: DataFrame,
+    k: int = 10,
+    block_values: int = 1 << 18,
+    panel_blocks: int = 32,
 ) -> DataFrame:
     """The ``k`` candidates nearest to each query, other than those with the query's own id.
 
     Both tables have ``vec_id`` and ``embedding``. Returns ``query_id``, ``rank`` from 1, ``vec_id``
     and ``score``, the Euclidean distance of the original vectors; ties go to the smaller id. A
-    block holds about ``block_values`` components, which does not affect the result.
+    block holds about ``block_values`` components, and a panel about ``panel_blocks`` blocks of each
+    table; neither affects the result.
 
     Rows take no part if their id is null, or their vector is null, empty, zero or has a null or
     non-finite component. Only vectors of equal length are compared. A repeated row counts once, and
     different queries with one id share a ranking. Other columns are ignored. A query without
     candidates has no rows, and neither has an empty table.
     """
-    if k < 1:
-        raise ValueError("k must be positive")
-    left, rows = _blocks(queries, block_values)
-    right, columns = _blocks(candidates, block_values)
-    left = left.selectExpr("lane AS row", f"explode(sequence(0, {columns - 1})) AS column", "block")
-    right = right.selectExpr(f"explode(sequence(0, {rows - 1})) AS row", "lane AS column", "block")
-    tiles = left.join(right.hint("merge"), ["row", "column"]).toDF("row", "column", "left", "right")
+    if min(k, block_values, panel_blocks) < 1:
+        raise ValueError("k, block_values and panel_blocks must be positive")
     shortlists = map_batches(
-        tiles.where("left.dimensions = right.dimensions"),
-        partial(_search_tiles, k=k),
+        _panels(queries, candidates, block_values, panel_blocks),
+        partial(_search_panels, k=k),
         "query_id bigint, scores array<double>, ids array<bigint>",
     )
     return map_batches(
@@ -83,19 +89,54 @@ class _Block(NamedTuple):
         errors = np.linalg.norm(vectors - codes * scales[:, None], axis=1)
         return cls(ids, vectors, codes, scales, errors + _SLACK * np.linalg.norm(vectors, axis=1))
 
+    def pack(self) -> tuple:
+        """The dimensions and the bytes of each field, in single precision if that loses nothing."""
+        with np.errstate(over="ignore"):
+            single = self.vectors.astype(np.float32)
+        fields = self._replace(vectors=single) if np.array_equal(single, self.vectors) else self
+        return self.dimensions, *(field.tobytes() for field in fields)
+
     @classmethod
     def unpack(cls, packed: pa.StructScalar) -> _Block:
-        shape = (-1, packed["dimensions"].as_py())
-        types = (np.int64, np.float64, np.int8, np.float64, np.float64)
+        raw = packed.as_py()
+        precision = np.dtype(f"f{len(raw['vectors']) // len(raw['codes'])}")
+        types = (np.int64, precision, np.int8, np.float64, np.float64)
         ids, vectors, codes, scales, errors = (
-            np.frombuffer(packed[name].as_py(), kind) for name, kind in zip(cls._fields, types)
+            np.frombuffer(raw[name], kind) for name, kind in zip(cls._fields, types)
         )
+        shape = (-1, raw["dimensions"])
         return cls(ids, vectors.reshape(shape), codes.reshape(shape), scales, errors)
 
+    @property
+    def dimensions(self) -> int:
+        return self.vectors.shape[1]
+
     def take(self, rows: np.ndarray | slice) -> _Block:
         return _Block(*(field[rows] for field in self))
 
 
+def _panels(
+    queries: DataFrame, candidates: DataFrame, block_values: int, panel_blocks: int
+) -> DataFrame:
+    """The blocks of each ``panel`` in one partition, those of the queries first."""
+    left, left_lanes = _blocks(queries, block_values)
+    right, right_lanes = _blocks(candidates, block_values)
+    rows = ceil(left_lanes / panel_blocks)
+    # Panels are made narrower where there would be fewer of them than cores.
+    to_fill_cores = ceil(queries.sparkSession.sparkContext.defaultParallelism / rows)
+    columns = max(ceil(right_lanes / panel_blocks), min(right_lanes, to_fill_cores))
+    left = left.selectExpr(f"lane % {rows}", f"explode(sequence(0, {columns - 1}))", "block")
+    right = right.selectExpr(f"explode(sequence(0, {rows - 1}))", f"lane % {columns}", "block")
+    return (
+        left.withColumn("is_candidate", F.lit(False))
+        .union(right.withColumn("is_candidate", F.lit(True)))
+        .toDF("row", "column", "block", "is_candidate")
+        .selectExpr(f"bigint(row) * {columns} + column AS panel", "is_candidate", "block")
+        .repartition(min(rows * columns, _MOST_TASKS), "panel")
+        .sortWithinPartitions("panel", "is_candidate")
+    )
+
+
 def _blocks(table: DataFrame, block_values: int) -> tuple[DataFrame, int]:
     """The usable vectors as one packed ``block`` or a few per ``lane``, and the number of lanes."""
     usable = table.selectExpr(
@@ -116,7 +157,7 @@ def _blocks(table: DataFrame, block_values: int) -> tuple[DataFrame, int]:
             for group in map(batch.slice, bounds, np.diff(bounds)):
                 vectors = group["vector"].flatten().to_numpy().reshape(len(group), -1)
                 block = _Block.quantise(group["id"].to_numpy(), vectors)
-                yield group["lane"][:1], [(vectors.shape[1], *(part.tobytes() for part in block))]
+                yield group["lane"][:1], [block.pack()]
 
     fields = ", ".join(f"{name}: binary" for name in _Block._fields)
     ordered = dealt.repartition(lanes, "lane").sortWithinPartitions(*keys)
@@ -124,13 +165,63 @@ def _blocks(table: DataFrame, block_values: int) -> tuple[DataFrame, int]:
     return materialize(packed), lanes
 
 
-def _search_tiles(batches: Batches, k: int) -> Iterator[Columns]:
-    for batch in batches:
-        for left, right in zip(batch["left"], batch["right"]):
-            queries, candidates = _Block.unpack(left), _contenders(_Block.unpack(right), k)
-            step = max(1, _STEP // len(candidates.ids))
-            for first in range(0, len(queries.ids), step):
-                yield _shortlists(queries.take(slice(first, first + step)), candidates, k)
+def _search_panels(batches: Batches, k: int) -> Iterator[Columns]:
+    blocks = (
+        (panel.as_py(), is_candidate.as_py(), _Block.unpack(packed))
+        for batch in batches
+        for panel, is_candidate, packed in zip(*batch.columns)
+    )
+    for _, panel in groupby(blocks, itemgetter(0)):
+        searches = []
+        for _, is_candidate, block in panel:
+            if is_candidate:
+                contenders = _contenders(block, k)
+                for search in searches:
+                    search.meet(contenders)
+            else:
+                searches.append(_Search(block, k))
+        yield from (search.shortlists() for search in searches)
+
+
+class _Pairs(NamedTuple):
+    """Queries, as ``rows`` of their block, with the ``scores`` and ``ids`` of candidates."""
+
+    rows: np.ndarray
+    scores: np.ndarray
+    ids: np.ndarray
+
+    def nearest(self, k: int) -> _Pairs:
+        order = np.lexsort((self.ids, self.scores, self.rows))
+        best = order[_ranks(self.rows[order]) < k]
+        return _Pairs(*(field[best] for field in self))
+
+
+class _Search:
+    """A block of queries, and the ``k`` nearest candidates that each has met so far."""
+
+    def __init__(self, queries: _Block, k: int) -> None:
+        self._queries, self._k = queries, k
+        self._best = _Pairs(np.empty(0, np.int64), np.empty(0), np.empty(0, np.int64))
+        self._limits = np.full(len(queries.ids), np.inf)
+
+    def meet(self, candidates: _Block) -> None:
+        if candidates.dimensions != self._queries.dimensions:
+            return
+        found, step = [self._best], max(1, _STEP // len(candidates.ids))
+        for first in range(0, len(self._limits), step):
+            part = slice(first, first + step)
+            queries = self._queries.take(part)
+            rows, columns = _survivors(queries, candidates, self._k, self._limits[part])
+            scores = _distances(queries, candidates, rows, columns)
+            found.append(_Pairs(first + rows, scores, candidates.ids[columns]).nearest(self._k))
+        self._best = _Pairs(*map(np.concatenate, zip(*found))).nearest(self._k)
+        is_kth = _ranks(self._best.rows) == self._k - 1
+        self._limits[self._best.rows[is_kth]] = self._best.scores[is_kth]
+
+    def shortlists(self) -> Columns:
+        rows, scores, ids = self._best
+        bounds = np.searchsorted(rows, np.arange(len(self._limits) + 1))
+        return self._queries.ids, list_array(scores, bounds), list_array(ids, bounds)
 
 
 def _ranks(*keys: np.ndarray) -> np.ndarray:
@@ -145,8 +236,10 @@ def _contenders(block: _Block, k: int) -> _Block:
     return block.take(order[_ranks(*block.vectors[order].T) <= k])
 
 
-def _survivors(queries: _Block, candidates: _Block, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs that may be nearer than the ``k``-th smallest upper bound of their query."""
+def _survivors(
+    queries: _Block, candidates: _Block, k: int, limits: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs that may be within their query's limit and its ``k``-th smallest upper bound."""
     # Numpy has fast matrix products only for floats, which hold these integers exactly.
     exact = np.float32 if queries.codes.shape[1] <= _EXACT_TERMS else np.float64
     left, right = queries.codes.astype(exact), candidates.codes.astype(exact)
@@ -158,24 +251,21 @@ def _survivors(queries: _Block, candidates: _Block, k: int) -> tuple[np.ndarray,
 
     is_other = queries.ids[:, None] != candidates.ids
     last = min(k, len(candidates.ids)) - 1
-    limits = np.partition(np.where(is_other, estimates + errors, np.inf), last, axis=1)[:, [last]]
-    return np.nonzero(is_other & ~(estimates - errors > limits))
+    uppers = np.partition(np.where(is_other, estimates + errors, np.inf), last, axis=1)[:, last]
+    return np.nonzero(is_other & ~(estimates - errors > np.minimum(uppers, limits)[:, None]))
 
 
-def _shortlists(queries: _Block, candidates: _Block, k: int) -> Columns:
-    rows, columns = _survivors(queries, candidates, k)
+def _distances(
+    queries: _Block, candidates: _Block, rows: np.ndarray, columns: np.ndarray
+) -> np.ndarray:
     scores = np.empty(len(rows))
-    step = max(1, _STEP // queries.vectors.shape[1])
+    step = max(1, _STEP // queries.dimensions)
     for first in range(0, len(rows), step):
         part = slice(first, first + step)
-        gaps = queries.vectors[rows[part]] - candidates.vectors[columns[part]]
+        gaps = queries.vectors[rows[part]].astype(np.float64) - candidates.vectors[columns[part]]
         # Adding from left to right gives the same bits, and so the same ties, on every machine.
         scores[part] = np.sqrt(np.cumsum(gaps * gaps, axis=1)[:, -1])
-    ids = candidates.ids[columns]
-    order = np.lexsort((ids, scores, rows))
-    best = order[_ranks(rows[order]) < k]
-    bounds = np.searchsorted(rows[best], np.arange(len(queries.ids) + 1))
-    return queries.ids, list_array(scores[best], bounds), list_array(ids[best], bounds)
+    return scores
 
 
 def _merge_shortlists(batches: Batches, k: int) -> Iterator[Columns]:

@@ -57,10 +57,10 @@ def contamination(rows: list[dict], items: list[tuple], window: int) -> list[tup
     return expected
 
 
-def neighbours(rows: list[tuple], every: int) -> list[tuple]:
+def neighbours(rows: list[tuple], every: int, precision: type = np.float32) -> list[tuple]:
     """The ten nearest vectors of each one whose id is a multiple of ``every``."""
     usable = {
-        (vec_id, tuple(np.array(vector, np.float32).tolist()))
+        (vec_id, tuple(np.array(vector, precision).tolist()))
         for vec_id, vector in rows
         if vec_id is not None and vector and None not in vector
         if any(vector) and all(map(math.isfinite, vector))

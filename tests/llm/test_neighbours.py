@@ -11,11 +11,12 @@ from tests.llm.support import with_clashing_columns
 from tests.support.tables import stored_rows, values
 
 
-def assert_full_recall(spark, rows: list[tuple], every: int, **options) -> None:
-    table = spark.createDataFrame(rows, "vec_id bigint, embedding array<float>")
+def assert_full_recall(spark, rows: list[tuple], every: int, kind="float", **options) -> None:
+    table = spark.createDataFrame(rows, f"vec_id bigint, embedding array<{kind}>")
     table = with_clashing_columns(table)
     found = nearest_neighbours(table.where(f"vec_id % {every} = 0"), table, **options)
-    assert values(found, *found.columns) == brute_force.neighbours(rows, every)
+    precision = {"float": np.float32, "double": np.float64}[kind]
+    assert values(found, *found.columns) == brute_force.neighbours(rows, every, precision)
 
 
 @pytest.mark.parametrize("block_values", [1 << 18, 1000])
@@ -24,6 +25,14 @@ def test_recall_is_complete_whatever_the_blocks(spark, sample, block_values):
     assert_full_recall(spark, rows, every=10, block_values=block_values)
 
 
+@pytest.mark.parametrize("panel_blocks", [2, 32])
+def test_every_tile_is_in_one_panel_and_doubles_keep_their_precision(spark, panel_blocks):
+    random = np.random.default_rng(9)
+    vectors = [(1 + 1e-9 * random.integers(4, size=3 + row % 2)).tolist() for row in range(300)]
+    options = {"block_values": 100, "panel_blocks": panel_blocks}
+    assert_full_recall(spark, list(enumerate(vectors)), every=3, kind="double", **options)
+
+
 def test_differences_below_the_quantisation_step_and_crowds_of_ties(spark):
     random = np.random.default_rng(8)
     centre = random.normal(size=8)
