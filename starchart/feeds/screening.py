@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from starchart.feeds.resources import Feed
 from starchart.functions.json_syntax import json_fault
 from starchart.functions.text import clean, clean_line
-from starchart.operators.bloom import among
+from starchart.operators.bloom import among, split_repeated
 from starchart.operators.decoding import decode_json
 from starchart.operators.grouping import first_per_key, flag_repeats, union_all
 from starchart.operators.numbering import interleaved_number
@@ -105,10 +105,24 @@ def accepted(screened: DataFrame, *columns: Column | str) -> DataFrame:
 
 def staged_rows(parsed: DataFrame, feed: Feed) -> DataFrame:
     """The accepted records in the shape of the feed's staging table, plus ``delivered_at``."""
-    records = accepted(parsed, *feed.attributes)
+    return as_staged(accepted(parsed, *feed.attributes), feed)
+
+
+def as_staged(records: DataFrame, feed: Feed) -> DataFrame:
+    """Parsed lines that are known to be accepted, in the shape of ``staged_rows``."""
     return records.selectExpr(f"record_id AS {feed.staging.primary_key}", *feed.attributes, *ORIGIN)
 
 
+def split_contested(screened: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The usable lines that may share their id with another of their delivery, and the rest.
+
+    Only the former need to be compared; the rest are accepted where they lie. ``screened`` is read
+    several times, so pass a materialized frame.
+    """
+    contested, alone = split_repeated(screened.where(has_verdict(USABLE)), RECORD)
+    return materialize(contested), alone
+
+
 def repeat_origins(screened: DataFrame) -> DataFrame:
     """Where the usable lines stand that are not accepted; no other line and no text is shuffled.
 

@@ -13,7 +13,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starchart.operators.constraints import repeated_keys
 from starchart.operators.grouping import attach
+from starchart.scratch import materialize
 
 # A key sets a few bits in one 64-bit word. Only words with a bit set are broadcast.
 _WORD_BITS = 22
@@ -48,6 +50,29 @@ def surely_not_among(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return _probe(rows, keys, "left_anti")
 
 
+def blank_unless_among(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
+    """All rows, with ``column`` null in those that ``probably_among`` leaves out."""
+    kept = F.when(F.isnotnull("_word"), F.col(column))
+    return _probe(rows, keys, "left").withColumn(column, kept).select(*rows.columns)
+
+
+def split_repeated(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may repeat, and those whose key surely does not.
+
+    All rows of a key are on the same side. Only a hash of each key is shuffled, and ``rows`` is
+    read once for that and once for each side.
+    """
+    hashed, shared = _shared_hashes(rows, key)
+    shared = materialize(shared)
+    repeated, single = probably_among(hashed, shared), surely_not_among(hashed, shared)
+    return repeated.drop("_hash"), single.drop("_hash")
+
+
+def _shared_hashes(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    hashed = rows.withColumn("_hash", F.xxhash64(*key))
+    return hashed, repeated_keys(hashed, ["_hash"]).select("_hash")
+
+
 def _probe(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     hashed = F.xxhash64(*keys.columns)
     word = F.shiftrightunsigned(hashed, 64 - _WORD_BITS)

@@ -7,7 +7,7 @@ written aside in one pass, and each run then only has to publish its share.
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
@@ -20,6 +20,7 @@ from starchart.feeds.alerts import alert_entries, draft_alerts, raise_alert
 from starchart.feeds.resources import CATEGORIES, Feed, load_feeds
 from starchart.functions.temporal import timestamp_literal
 from starchart.functions.vocabulary import Vocabulary
+from starchart.operators.bloom import blank_unless_among
 from starchart.operators.grouping import union_all
 from starchart.plans.warehouse import Warehouse
 from starchart.schema import JOURNAL, REJECTS, WARNINGS
@@ -36,6 +37,19 @@ log = logging.getLogger(__name__)
 DELIVERIES_PER_PASS = 16
 
 
+@dataclass(frozen=True)
+class ParsedFeed:
+    """The lines of a feed, parsed and materialized ``without_good_text``.
+
+    Attributes:
+        rows: The parsed lines.
+        reread: Given some of the ``rows``, returns raw lines among which theirs have their text.
+    """
+
+    rows: DataFrame
+    reread: Callable[[DataFrame], DataFrame]
+
+
 @dataclass(frozen=True)
 class PreparedBatch:
     """All that a run stages, written but not yet visible. ``alert`` is none without issues."""
@@ -99,12 +113,17 @@ def prepare_deliveries(
 
 
 def prepare_parsed(
-    warehouse: Warehouse, parsed: Mapping[Feed, DataFrame], load_times: Sequence[datetime]
+    warehouse: Warehouse, parsed: Mapping[Feed, ParsedFeed], load_times: Sequence[datetime]
 ) -> list[PreparedBatch]:
-    """Prepare deliveries from the parsed and materialized lines of each of the ``load_feeds``."""
-    branches = (_write_accepted, _write_rejected)
+    """Prepare deliveries from the parsed lines of each of the ``load_feeds``."""
+    rows = [one.rows for one in parsed.values()]
+    usable = dict(zip(parsed, map_concurrently(warehouse.spark, screening.split_contested, rows)))
     (*staged, warnings), (rejects, unmapped) = concurrently(
-        warehouse.spark, [partial(write, warehouse, parsed, load_times) for write in branches]
+        warehouse.spark,
+        [
+            partial(_write_accepted, warehouse, usable, load_times),
+            partial(_write_rejected, warehouse, parsed, usable, load_times),
+        ],
     )
     tables = [*staged, rejects, warnings]
     issues = (_read_back(warehouse, drafts, load_times) for drafts in (rejects, warnings))
@@ -147,36 +166,56 @@ def in_passes(backlog: Sequence) -> Iterator[Sequence]:
 
 def _parse_files(
     spark: SparkSession, load_times: Sequence[datetime], feed: Feed, paths: Sequence[str]
-) -> DataFrame:
+) -> ParsedFeed:
     scans = map_concurrently(spark, partial(scan_files, spark), paths)
-    parsed = screening.parse(_stamped(scans, load_times), feed)
-    return number_lines(parsed, paths, scan_label=["delivered_at"])
+    lines = _stamped(scans, load_times).withColumn("checksum", F.hash("raw_line"))
+    numbered = partial(number_lines, paths=paths, scan_label=["delivered_at"])
+
+    def reread(wanted: DataFrame) -> DataFrame:
+        if wanted.isEmpty():
+            return wanted.withColumnRenamed("line_text", "raw_line")
+        texts = blank_unless_among(lines, wanted.select("checksum"), "raw_line")
+        # The files may be split differently this time, so their lines are numbered anew.
+        return numbered(texts.drop("checksum"))
+
+    return ParsedFeed(numbered(screening.without_good_text(screening.parse(lines, feed))), reread)
 
 
 def _write_accepted(
-    warehouse: Warehouse, parsed: Mapping[Feed, DataFrame], load_times: Sequence[datetime]
+    warehouse: Warehouse,
+    usable: Mapping[Feed, tuple[DataFrame, DataFrame]],
+    load_times: Sequence[datetime],
 ) -> list[list[Draft]]:
     """Each run's drafts of every feed's staging table, and then of the warnings."""
 
     def stage(feed: Feed) -> tuple[list[Draft], DataFrame]:
-        rows = screening.staged_rows(parsed[feed], feed)
+        contested, alone = usable[feed]
+        rows = screening.as_staged(alone, feed).unionByName(screening.staged_rows(contested, feed))
         drafts = warehouse.write_per_run(feed.staging, rows, load_times)
         return drafts, screening.warnings(_read_back(warehouse, drafts, load_times), feed)
 
-    staged, warnings = zip(*map_concurrently(warehouse.spark, stage, parsed))
+    staged, warnings = zip(*map_concurrently(warehouse.spark, stage, usable))
     return [*staged, warehouse.write_per_run(WARNINGS, union_all(warnings), load_times)]
 
 
 def _write_rejected(
-    warehouse: Warehouse, parsed: Mapping[Feed, DataFrame], load_times: Sequence[datetime]
+    warehouse: Warehouse,
+    parsed: Mapping[Feed, ParsedFeed],
+    usable: Mapping[Feed, tuple[DataFrame, DataFrame]],
+    load_times: Sequence[datetime],
 ) -> tuple[list[Draft], DataFrame]:
     """Each run's draft of the quarantine, and the accepted allergies with an unmapped category."""
-    repeats = map_concurrently(warehouse.spark, screening.repeat_origins, parsed.values())
-    rejects = screening.quarantine(map(screening.rejected_lines, parsed.values(), parsed, repeats))
-    dated = rejects.withColumn("delivered_at", F.col("rejected_at"))
-    _, (allergies, repeated) = zip(parsed.values(), repeats)
+
+    def reject(feed: Feed) -> tuple[DataFrame, DataFrame]:
+        contested, _ = usable[feed]
+        repeats, lines = screening.repeat_origins(contested), parsed[feed].reread(contested)
+        return screening.rejected_lines(parsed[feed].rows, feed, repeats, lines), repeats
+
+    rejected, (_, repeated) = zip(*map_concurrently(warehouse.spark, reject, parsed))
+    dated = screening.quarantine(rejected).withColumn("delivered_at", F.col("rejected_at"))
+    _, allergies = parsed.values()
     is_unmapped = screening.has_verdict(screening.USABLE) & F.isnotnull("unmapped_category")
-    unmapped = allergies.where(is_unmapped).join(repeated, repeated.columns, "left_anti")
+    unmapped = allergies.rows.where(is_unmapped).join(repeated, repeated.columns, "left_anti")
     return warehouse.write_per_run(REJECTS, dated, load_times), unmapped
 
 

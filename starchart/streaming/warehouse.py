@@ -8,15 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starchart.feeds.resources import CATEGORIES, load_feeds
-from starchart.feeds.screening import lines_of, parse
+from starchart.feeds.resources import CATEGORIES, Feed, load_feeds
+from starchart.feeds.screening import lines_of, parse, without_good_text
 from starchart.functions.temporal import timestamp_literal
 from starchart.functions.vocabulary import Vocabulary
 from starchart.plans.load import complete_run, still_to_run
-from starchart.plans.staging import in_passes, prepare_parsed
+from starchart.plans.staging import ParsedFeed, in_passes, prepare_parsed
 from starchart.plans.warehouse import Warehouse
 from starchart.scratch import materialize
-from starchart.session import concurrently
+from starchart.session import map_concurrently
 from starchart.streaming.sink import Changes, start
 
 
@@ -41,17 +41,16 @@ def load_batch(warehouse: Warehouse, categories: Vocabulary, batch: DataFrame) -
     skips its finished runs and repeats the one that was interrupted.
     """
     feeds = load_feeds(categories)
-    times, *parsed = concurrently(
-        warehouse.spark,
-        [
-            batch.select("delivered_at").distinct().collect,
-            *(partial(materialize, parse(lines_of(batch, feed), feed)) for feed in feeds),
-        ],
-    )
+    times = batch.select("delivered_at").distinct().collect()
     pending, _ = still_to_run(warehouse, (time for (time,) in times))
     for load_times in in_passes(pending):
-        in_pass = F.col("delivered_at").isin(*map(timestamp_literal, load_times))
-        lines = {feed: rows.where(in_pass) for feed, rows in zip(feeds, parsed)}
-        for prepared in prepare_parsed(warehouse, lines, load_times):
+        lines = batch.where(F.col("delivered_at").isin(*map(timestamp_literal, load_times)))
+        parsed = map_concurrently(warehouse.spark, partial(_parse_lines, lines), feeds)
+        for prepared in prepare_parsed(warehouse, dict(zip(feeds, parsed)), load_times):
             complete_run(warehouse, prepared)
     return Changes()
+
+
+def _parse_lines(mixed: DataFrame, feed: Feed) -> ParsedFeed:
+    lines = lines_of(mixed, feed)
+    return ParsedFeed(materialize(without_good_text(parse(lines, feed))), lambda _: lines)
