@@ -108,6 +108,14 @@ def staged_rows(parsed: DataFrame, feed: Feed) -> DataFrame:
     return as_staged(accepted(parsed, *feed.attributes), feed)
 
 
+def latest_rows(parsed: DataFrame, feed: Feed, columns: Iterable[str]) -> DataFrame:
+    """Each id with some columns of its ``staged_rows`` row of the last delivery, in one shuffle."""
+    usable = as_staged(parsed.where(has_verdict(USABLE)), feed)
+    key, age = feed.staging.primary_key, F.expr("TIMESTAMP_NTZ '1970-01-01' - delivered_at")
+    latest = F.min_by(F.struct(*columns), F.struct(F.isnull("delivered_at"), age, *LINEAGE))
+    return usable.groupBy(key).agg(latest.alias("_row")).select(key, "_row.*")
+
+
 def as_staged(records: DataFrame, feed: Feed) -> DataFrame:
     """Parsed lines that are known to be accepted, in the shape of ``staged_rows``."""
     return records.selectExpr(f"record_id AS {feed.staging.primary_key}", *feed.attributes, *ORIGIN)

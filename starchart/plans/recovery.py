@@ -13,13 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starchart.feeds.resources import CATEGORIES, allergy_feed
-from starchart.feeds.screening import parse, staged_rows
+from starchart.feeds.screening import latest_rows, parse
 from starchart.functions.compare import changed_fields
 from starchart.functions.temporal import timestamp_literal
 from starchart.functions.vocabulary import Vocabulary
+from starchart.operators.bloom import probably_among
 from starchart.operators.constraints import repeated_keys
-from starchart.operators.grouping import attach, last_per_key
-from starchart.plans.facts import QualityReport, gated_upsert, outcome_per_fact
+from starchart.operators.grouping import attach
+from starchart.plans.facts import FACT_SOURCES, QualityReport, gated_upsert, outcome_per_fact
 from starchart.plans.warehouse import Warehouse
 from starchart.quality.gate import DUPLICATE, STALE, closed_versions
 from starchart.schema import CATCH_UP_GAPS, DIM_PATIENT, FACT, PATIENT_ATTRIBUTES, UNKNOWN_CODE
@@ -111,15 +112,16 @@ def catch_up(
     """
     feed = allergy_feed(categories)
     with scratch_scope(warehouse.spark):
-        staged = staged_rows(parse(allergy_lines, feed), feed)
-        latest = last_per_key(staged, ["allergy_id"], ["delivered_at"])
-        behind = materialize(_with_gap(latest, warehouse.star()).where("gap IS NOT NULL"))
+        latest = latest_rows(parse(allergy_lines, feed), feed, [*FACT_SOURCES, "source_file"])
+        latest = materialize(latest)
+        behind = materialize(_with_gap(latest, warehouse.star()))
         noted = {"source_allergy_id": F.col("allergy_id"), "found_at": timestamp_literal(load_time)}
         gaps = warehouse.write(CATCH_UP_GAPS, behind.withColumns(noted))
         return gated_upsert(warehouse, load_time, behind, gaps.figures["rows"], notes=[gaps])
 
 
 def _with_gap(allergies: DataFrame, star: Star) -> DataFrame:
+    """The allergies that have a ``gap``. They are read twice."""
     outcome = F.col("outcome")
     gap = (
         F.when(outcome == "inserted", "missing")
@@ -127,4 +129,5 @@ def _with_gap(allergies: DataFrame, star: Star) -> DataFrame:
         .when(outcome.isin("repointed", "changed"), "outdated")
     )
     gaps = outcome_per_fact(star, allergies).select("source_allergy_id", gap)
-    return allergies.join(gaps.toDF("allergy_id", "gap"), "allergy_id")
+    gaps = materialize(gaps.toDF("allergy_id", "gap").where("gap IS NOT NULL"))
+    return probably_among(allergies, gaps.select("allergy_id")).join(gaps, "allergy_id")

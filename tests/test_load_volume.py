@@ -2,12 +2,14 @@
 
 import pytest
 
+from starchart.feeds import screening
+from starchart.feeds.resources import ALLERGIES
 from starchart.plans import staging
 from starchart.plans.warehouse import Warehouse
-from starchart.schema import REJECTS, STG_ALLERGY
-from tests.support.documents import allergy, day, deliver
+from starchart.schema import ALLERGY_FEED, REJECTS, STG_ALLERGY
+from tests.support.documents import allergy, day, deliver, feed_rows
 from tests.support.settings import session_settings
-from tests.support.tables import values
+from tests.support.tables import frame, values
 
 
 @pytest.fixture(autouse=True)
@@ -21,6 +23,10 @@ def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+def shuffle_count(result) -> int:
+    return result._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
 def test_staging_neither_compares_nor_copies_lone_records(spark, warehouse, tmp_path, monkeypatch):
     prepare, pick, texts, compared = staging.prepare_parsed, screening.first_per_key, [], []
 
@@ -44,3 +50,15 @@ def test_staging_neither_compares_nor_copies_lone_records(spark, warehouse, tmp_
     assert staged == [("a1", 1), ("a2", 3)]
     rejected = values(warehouse.read(REJECTS), "source_line", "raw_line")
     assert rejected == [(4, allergy("a1", "p2")), (5, "{"), (6, allergy("a1"))]
+
+
+def test_the_first_line_of_the_last_delivery_is_found_in_one_shuffle(spark):
+    lines = [
+        *feed_rows([allergy("a1", "old"), allergy("a2", "only")], day(1)),
+        *feed_rows([allergy("a1", "later file")], day(2), "b"),
+        *feed_rows(["{", allergy("a1", "new"), allergy("a1", "later line")], day(2), "a"),
+    ]
+    parsed = screening.parse(frame(spark, ALLERGY_FEED, lines), ALLERGIES)
+    latest = screening.latest_rows(parsed, ALLERGIES, ["patient_id"])
+    assert shuffle_count(latest) == 1
+    assert values(latest, "allergy_id", "patient_id") == [("a1", "new"), ("a2", "only")]
