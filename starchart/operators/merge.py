@@ -2,6 +2,9 @@
 
 Each result carries an ``action`` column that says what happened to the row. Rows that the batch
 does not name stay as they are, existing keys never change, and nothing is deleted.
+
+Table and batch are shuffled together, into the lanes that hand out new keys. The rows of a natural
+key meet there, so one shuffle serves both for matching and for numbering.
 """
 
 from __future__ import annotations
@@ -9,13 +12,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starchart.functions.compare import changed_fields, differs
 from starchart.functions.temporal import timestamp_literal
+from starchart.operators.constraints import any_null
 from starchart.operators.grouping import last_per_key
-from starchart.operators.numbering import highest_key, interleaved_number
+from starchart.operators.numbering import highest_key, lane_of, number_in_lane
 
 KEPT = "kept"
 MATCHED = "matched"
@@ -34,8 +38,8 @@ def upsert(
 ) -> DataFrame:
     """Insert the new rows of a batch, and overwrite the ``update`` columns of the known ones.
 
-    Every batch row draws a key before the join, as it would from a database sequence, and rows
-    that match discard theirs. That way one join decides everything and each side is read once.
+    Every batch row draws a key, as it would from a database sequence, and rows that match discard
+    theirs. Each side is read and shuffled once.
 
     Args:
         existing: The table.
@@ -46,21 +50,19 @@ def upsert(
             insert-only and matches count as kept.
         last_key: The greatest key in use, if known; it saves a scan.
     """
+    is_sent, is_matched = F.col("_is_sent"), F.isnotnull("_sent")
     fresh_key = _fresh_key(existing, key, natural_key, last_key)
-    old = existing.selectExpr("*", "true AS _stored").alias("old")
-    new = batch.selectExpr("*", "true AS _sent").withColumn(key, fresh_key).alias("new")
-
-    def merged(name: str) -> str:
-        if name in natural_key:
-            return name
-        from_batch = "_sent" if name in update else "_stored IS NULL"
-        return f"if({from_batch}, new.{name}, old.{name}) AS {name}"
-
-    on_match = MATCHED if update else KEPT
-    return old.join(new, list(natural_key), "full").selectExpr(
-        *map(merged, existing.columns),
-        f"if(_stored, if(_sent, '{on_match}', '{KEPT}'), '{INSERTED}') AS action",
-    )
+    both = _in_lanes(existing, batch.select(*existing.drop(key).columns), natural_key)
+    both = both.withColumn(key, F.when(is_sent, fresh_key).otherwise(F.col(key)))
+    paired = _paired(both, natural_key, F.struct("_is_sent", *update))
+
+    def merged(name: str) -> Column:
+        if name not in update:
+            return F.col(name)
+        return F.when(is_matched, F.col("_sent")[name]).otherwise(F.col(name)).alias(name)
+
+    action = F.when(is_sent, INSERTED).when(is_matched, MATCHED if update else KEPT).otherwise(KEPT)
+    return paired.select(*map(merged, existing.columns), action.alias("action"))
 
 
 def merge_versions(
@@ -88,32 +90,22 @@ def merge_versions(
         last_key: The greatest key in use, if known; it saves a scan.
     """
     now, state = timestamp_literal(load_time), F.struct(*attributes)
-    current = dimension.where("is_current")
-    sent = batch.select(member, state.alias("_sent"))
+    is_sent = F.col("_is_sent")
+    both = _in_lanes(dimension.where("is_current"), batch.select(member, *attributes), [member])
+    fresh_key = _fresh_key(dimension, key, [member], last_key)
 
     outdated = F.isnotnull("_sent") & differs(state, "_sent")
-    reviewed = current.join(sent, member, "left").withColumns(
+    merged = _paired(both, [member], state, also_equal=attributes).withColumns(
         {
+            key: F.when(is_sent, fresh_key).otherwise(F.col(key)),
+            "effective_from": F.when(is_sent, now).otherwise(F.col("effective_from")),
             "effective_to": F.when(outdated, now).otherwise(F.col("effective_to")),
             "is_current": ~outdated,
-            "action": F.when(outdated, CLOSED).otherwise(KEPT),
+            "action": F.when(is_sent, OPENED).when(outdated, CLOSED).otherwise(KEPT),
         }
     )
-    opened = (
-        sent.join(current.select(member, state.alias("_sent")), [member, "_sent"], "left_anti")
-        .select(member, "_sent.*")
-        .withColumns(
-            {
-                key: _fresh_key(dimension, key, [member], last_key),
-                "effective_from": now,
-                "effective_to": F.lit(None).cast("timestamp_ntz"),
-                "is_current": F.lit(True),
-                "action": F.lit(OPENED),
-            }
-        )
-    )
     history = dimension.where("is_current IS NOT TRUE").withColumn("action", F.lit(KEPT))
-    return history.unionByName(reviewed.drop("_sent")).unionByName(opened)
+    return history.unionByName(merged.select(*history.columns))
 
 
 def current_versions(dimension: DataFrame, key: str, member: str, *attributes: str) -> DataFrame:
@@ -145,8 +137,37 @@ def detect_changes(
     )
 
 
+def _in_lanes(stored: DataFrame, batch: DataFrame, natural_key: Sequence[str]) -> DataFrame:
+    """The rows of both sides, told apart by ``_is_sent`` and partitioned by their ``_lane``."""
+    sent = batch.withColumn("_is_sent", F.lit(True))
+    both = stored.withColumn("_is_sent", F.lit(False)).unionByName(sent, allowMissingColumns=True)
+    return both.withColumn("_lane", lane_of(natural_key)).repartition("_lane")
+
+
+def _paired(
+    both: DataFrame, natural_key: Sequence[str], content: Column, also_equal: Sequence[str] = ()
+) -> DataFrame:
+    """Each stored row with the ``content`` that was ``_sent`` for its key, and the new batch rows.
+
+    A batch row is new unless a stored row has its key and its values in ``also_equal``. As in a
+    join, a key with a null matches nothing.
+    """
+    is_sent, has_key = F.col("_is_sent"), ~any_null(natural_key)
+    same_key = Window.partitionBy("_lane", *natural_key)
+    same_values = Window.partitionBy("_lane", *natural_key, *also_equal)
+    return (
+        both.withColumn("_is_stored", F.bool_or(~is_sent & has_key).over(same_values))
+        .withColumn("_sent", F.collect_list(F.when(is_sent & has_key, content)).over(same_key))
+        .where("NOT (_is_sent AND _is_stored)")
+        .withColumn("_sent", F.explode_outer(F.when(~is_sent, F.col("_sent"))))
+    )
+
+
 def _fresh_key(
     table: DataFrame, key: str, natural_key: Sequence[str], last_key: int | None
 ) -> Column:
+    """An unused key for each batch row among rows that are ``_in_lanes``."""
     start = highest_key(table, key) if last_key is None else last_key
-    return interleaved_number(natural_key) + start
+    in_order = Window.partitionBy("_lane").orderBy(*natural_key)
+    turn = F.count_if("_is_sent").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    return number_in_lane(F.col("_lane"), turn) + start

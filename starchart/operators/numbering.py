@@ -55,10 +55,18 @@ def interleaved_number(identity: Sequence[str]) -> Column:
     turn. Equal input gives equal numbers however it is partitioned, so a retried task agrees with
     the one it replaces. Lanes fill evenly, so the greatest number stays near the row count.
     """
-    columns = ", ".join(identity)
-    lane = f"pmod(xxhash64({columns}), {_LANES})"
-    turn = f"bigint(row_number() OVER (PARTITION BY {lane} ORDER BY {columns}))"
-    return F.expr(f"({turn} - 1) * {_LANES} + {lane} + 1")
+    lane = lane_of(identity)
+    return number_in_lane(lane, F.row_number().over(Window.partitionBy(lane).orderBy(*identity)))
+
+
+def lane_of(identity: Sequence[str]) -> Column:
+    """The lane of a row, as ``interleaved_number`` chooses it."""
+    return F.pmod(F.xxhash64(*identity), F.lit(_LANES))
+
+
+def number_in_lane(lane: Column, turn: Column) -> Column:
+    """The number that a lane hands out in its ``turn``, counted from 1."""
+    return (turn.cast("bigint") - 1) * _LANES + lane + 1
 
 
 def highest_key(table: DataFrame, key: str) -> Column:

@@ -4,6 +4,7 @@ import pytest
 
 from starchart.feeds import screening
 from starchart.feeds.resources import ALLERGIES
+from starchart.operators.merge import merge_versions, upsert
 from starchart.plans import staging
 from starchart.plans.warehouse import Warehouse
 from starchart.schema import ALLERGY_FEED, REJECTS, STG_ALLERGY
@@ -62,3 +63,39 @@ def test_the_first_line_of_the_last_delivery_is_found_in_one_shuffle(spark):
     latest = screening.latest_rows(parsed, ALLERGIES, ["patient_id"])
     assert shuffle_count(latest) == 1
     assert values(latest, "allergy_id", "patient_id") == [("a1", "new"), ("a2", "only")]
+
+
+def test_an_upsert_matches_and_numbers_in_one_shuffle(spark):
+    rows = [(1, "kept", 1), (2, "twice", 2), (3, "twice", 3), (4, None, 4)]
+    stored = spark.createDataFrame(rows, "key bigint, code string, value int")
+    sent = [("twice", None), ("new", 5), (None, 6)]
+    batch = spark.createDataFrame(sent, "code string, value int")
+    merged = upsert(stored, batch, "key", ["code"], ["value"], last_key=4)
+
+    assert shuffle_count(merged) == 1
+    assert values(merged.where("key <= 4"), "key", "value", "action") == [
+        (1, 1, "kept"),
+        (2, None, "matched"),
+        (3, None, "matched"),
+        (4, 4, "kept"),
+    ]
+    assert values(merged.where("key > 4"), "value", "action") == [(5, "inserted"), (6, "inserted")]
+
+
+def test_versions_are_closed_opened_and_numbered_in_one_shuffle(spark):
+    rows = [(1, "same", None), (2, "changed", 1), (3, "absent", 1)]
+    stored = spark.createDataFrame(rows, "key bigint, id string, value int").selectExpr(
+        "*",
+        "TIMESTAMP_NTZ '2025-01-01' AS effective_from",
+        "CAST(NULL AS timestamp_ntz) AS effective_to",
+        "true AS is_current",
+    )
+    sent = [("same", None), ("changed", 2), ("new", 3)]
+    batch = spark.createDataFrame(sent, "id string, value int")
+    merged = merge_versions(stored, batch, "key", "id", ["value"], day(1), last_key=3)
+
+    assert shuffle_count(merged) == 1
+    old = values(merged.where("key <= 3"), "key", "effective_to", "action")
+    assert old == [(1, None, "kept"), (2, day(1), "closed"), (3, None, "kept")]
+    new = values(merged.where("key > 3"), "id", "value", "effective_from", "action")
+    assert new == [("changed", 2, day(1), "opened"), ("new", 3, day(1), "opened")]
