@@ -56,6 +56,11 @@ def blank_unless_among(rows: DataFrame, keys: DataFrame, column: str) -> DataFra
     return _probe(rows, keys, "left").withColumn(column, kept).select(*rows.columns)
 
 
+def probably_repeated(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """All rows whose key repeats, and a few more. They are read twice; only hashes are shuffled."""
+    return probably_among(*_shared_hashes(rows, key)).drop("_hash")
+
+
 def split_repeated(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """The rows whose key may repeat, and those whose key surely does not.
 

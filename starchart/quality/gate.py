@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starchart.functions.temporal import timestamp_literal
-from starchart.operators.bloom import probably_among
+from starchart.operators.bloom import probably_among, probably_repeated
 from starchart.operators.constraints import repeated_keys
 from starchart.operators.grouping import attach
 from starchart.operators.merge import current_versions
@@ -48,13 +48,12 @@ def gate_findings(
     """One row per orphan fact, stale fact and repeated id, labelled in ``finding``.
 
     If all facts but the ``changed`` ones have been ``clean_since`` an earlier gate, only those can
-    repeat an id, and only versions closed since can have stale facts. The table is then scanned
-    for these few versions, but not shuffled.
+    repeat an id, and only versions closed since can have stale facts. Either way the table is
+    scanned, and only hashes of its ids and the facts under suspicion are shuffled.
     """
     if clean_since:
         is_recent = F.col("effective_to") >= timestamp_literal(clean_since)
         patients = patients.where((F.col("patient_id") == UNKNOWN_CODE) | is_recent)
-        facts = probably_among(facts, patients.select("patient_key"))
     problems = F.array(
         F.when(F.col("patient_id") == UNKNOWN_CODE, ORPHAN), F.when(~F.col("is_current"), STALE)
     )
@@ -64,7 +63,8 @@ def gate_findings(
         F.col("effective_to").alias("closed_at"),
         F.explode(F.array_compact(problems)).alias("finding"),
     )
-    misplaced = facts.join(suspect_versions, "patient_key").select(
+    suspects = probably_among(facts, suspect_versions.select("patient_key"))
+    misplaced = suspects.join(suspect_versions, "patient_key").select(
         "finding",
         "source_allergy_id",
         "source_file",
@@ -72,7 +72,7 @@ def gate_findings(
         "patient_id",
         "closed_at",
     )
-    repeated = _repeated_ids(changed if clean_since else facts)
+    repeated = _repeated_ids(probably_repeated(changed if clean_since else facts, FACT.natural_key))
     repeated = repeated.withColumn("finding", F.lit(DUPLICATE))
     return misplaced.unionByName(repeated, allowMissingColumns=True)
 

@@ -7,10 +7,12 @@ from starchart.feeds.resources import ALLERGIES
 from starchart.operators.merge import merge_versions, upsert
 from starchart.plans import staging
 from starchart.plans.warehouse import Warehouse
-from starchart.schema import ALLERGY_FEED, REJECTS, STG_ALLERGY
+from starchart.quality.gate import gate_findings
+from starchart.schema import ALLERGY_FEED, DIM_PATIENT, FACT, REJECTS, STG_ALLERGY
 from tests.support.documents import allergy, day, deliver, feed_rows
 from tests.support.settings import session_settings
 from tests.support.tables import frame, values
+from tests.test_scale import unfiltered_shuffles
 
 
 @pytest.fixture(autouse=True)
@@ -99,3 +101,18 @@ def test_versions_are_closed_opened_and_numbered_in_one_shuffle(spark):
     assert old == [(1, None, "kept"), (2, day(1), "closed"), (3, None, "kept")]
     new = values(merged.where("key > 3"), "id", "value", "effective_from", "action")
     assert new == [("changed", 2, day(1), "opened"), ("new", 3, day(1), "opened")]
+
+
+def test_the_gate_shuffles_only_the_facts_under_suspicion(spark):
+    versions = [
+        {"patient_key": 1, "patient_id": "UNKNOWN", "is_current": True},
+        {"patient_key": 2, "patient_id": "p1", "is_current": False},
+        {"patient_key": 3, "patient_id": "p1", "is_current": True},
+    ]
+    placed = [("a1", 1), ("a2", 2), ("a3", 3), ("a3", 3), ("a4", 3), (None, 3), (None, 3)]
+    rows = [{"source_allergy_id": one, "patient_key": key} for one, key in placed]
+    found = gate_findings(frame(spark, FACT, rows), frame(spark, DIM_PATIENT, versions))
+
+    assert unfiltered_shuffles(found, "source_allergy_id") == 0
+    findings = values(found, "source_allergy_id", "finding")
+    assert findings == [("a1", "orphan"), ("a2", "stale"), ("a3", "duplicate")]
