@@ -21,6 +21,9 @@ SUMMARY, CRITICAL, NON_CRITICAL = LEVELS = ("summary", "critical", "non-critical
 # An alert quotes this much of a rejected line; the quarantine table has all of it.
 EXCERPT_LENGTH = 200
 
+# More issues than this are searched rather than read, so their alerts are compressed.
+MOST_PLAIN_ISSUES = 10_000
+
 READING_ORDER = ("level_no", "feed_no", *LINEAGE, "field_no")
 
 
@@ -71,10 +74,11 @@ def alert_entries(rejects: DataFrame, warnings: DataFrame) -> DataFrame:
     ).drop("feed", "field_name")
 
 
-def draft_alerts(entries: DataFrame, folder: str) -> dict[str, str]:
+def draft_alerts(entries: DataFrame, folder: str, issues: int = 0) -> dict[str, str]:
     """Write one text alert per delivery where nobody sees it yet; returns their paths by run label.
 
     An alert is a folder whose files, taken in name order, hold the entries in reading order.
+    They are gzip files if the deliveries have over ``MOST_PLAIN_ISSUES`` ``issues`` between them.
     """
     text = F.concat_ws("\n    ", F.concat(F.lit("["), "level", F.lit("] "), "message"), "excerpt")
     pending = f"{folder}/_pending/{uuid.uuid4().hex}"
@@ -83,7 +87,7 @@ def draft_alerts(entries: DataFrame, folder: str) -> dict[str, str]:
         .orderBy("run", *READING_ORDER)
         .select("run", text)
         .write.partitionBy("run")
-        .text(pending)
+        .text(pending, compression="gzip" if issues > MOST_PLAIN_ISSUES else None)
     )
     partitions = Files(entries.sparkSession, folder).names(pending)
     return {name.removeprefix("run="): f"{pending}/{name}" for name in partitions}

@@ -127,10 +127,11 @@ def prepare_parsed(
     )
     tables = [*staged, rejects, warnings]
     issues = (_read_back(warehouse, drafts, load_times) for drafts in (rejects, warnings))
+    issue_count = sum(draft.figures["rows"] for draft in (*rejects, *warnings))
     alerts, journal = concurrently(
         warehouse.spark,
         [
-            partial(draft_alerts, alert_entries(*issues), warehouse.alert_folder),
+            partial(draft_alerts, alert_entries(*issues), warehouse.alert_folder, issue_count),
             partial(_write_journal, warehouse, tables, unmapped, load_times),
         ],
     )

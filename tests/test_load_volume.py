@@ -1,8 +1,11 @@
 """What a load shuffles and stores on its way. The broken lines are made up on purpose."""
 
+import gzip
+import re
+
 import pytest
 
-from starchart.feeds import screening
+from starchart.feeds import alerts, screening
 from starchart.feeds.resources import ALLERGIES
 from starchart.operators.merge import merge_versions, upsert
 from starchart.plans import staging
@@ -116,3 +119,15 @@ def test_the_gate_shuffles_only_the_facts_under_suspicion(spark):
     assert unfiltered_shuffles(found, "source_allergy_id") == 0
     findings = values(found, "source_allergy_id", "finding")
     assert findings == [("a1", "orphan"), ("a2", "stale"), ("a3", "duplicate")]
+
+
+def test_a_long_alert_is_compressed_and_whole(warehouse, tmp_path):
+    broken = ["{"] * (alerts.MOST_PLAIN_ISSUES + 1)
+    staging.load_staging(warehouse, [deliver(tmp_path, day(1), [], broken)])
+    parts = sorted(tmp_path.glob("warehouse/alerts/alert_*/part-*"))
+    stored = b"".join(part.read_bytes() for part in parts)
+    text = gzip.decompress(stored).decode()
+
+    assert len(stored) < len(text) / 4
+    numbers = [int(number) for number in re.findall(r" line (\d+): invalid JSON", text)]
+    assert text.startswith("[summary] ") and numbers == list(range(1, len(broken) + 1))
