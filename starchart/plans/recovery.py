@@ -20,7 +20,13 @@ from starchart.functions.vocabulary import Vocabulary
 from starchart.operators.bloom import probably_among
 from starchart.operators.constraints import repeated_keys
 from starchart.operators.grouping import attach
-from starchart.plans.facts import FACT_SOURCES, QualityReport, gated_upsert, outcome_per_fact
+from starchart.plans.facts import (
+    FACT_SOURCES,
+    QualityReport,
+    gated_upsert,
+    outcome_per_fact,
+    star_for_lookups,
+)
 from starchart.plans.warehouse import Warehouse
 from starchart.quality.gate import DUPLICATE, STALE, closed_versions
 from starchart.schema import CATCH_UP_GAPS, DIM_PATIENT, FACT, PATIENT_ATTRIBUTES, UNKNOWN_CODE
@@ -114,7 +120,7 @@ def catch_up(
     with scratch_scope(warehouse.spark):
         latest = latest_rows(parse(allergy_lines, feed), feed, [*FACT_SOURCES, "source_file"])
         latest = materialize(latest)
-        behind = materialize(_with_gap(latest, warehouse.star()))
+        behind = materialize(_with_gap(latest, star_for_lookups(warehouse)))
         noted = {"source_allergy_id": F.col("allergy_id"), "found_at": timestamp_literal(load_time)}
         gaps = warehouse.write(CATCH_UP_GAPS, behind.withColumns(noted))
         return gated_upsert(warehouse, load_time, behind, gaps.figures["rows"], notes=[gaps])

@@ -8,7 +8,7 @@ import pytest
 from starchart.feeds import alerts, screening
 from starchart.feeds.resources import ALLERGIES
 from starchart.operators.merge import merge_versions, upsert
-from starchart.plans import staging
+from starchart.plans import facts, staging
 from starchart.plans.warehouse import Warehouse
 from starchart.quality.gate import gate_findings
 from starchart.schema import ALLERGY_FEED, DIM_PATIENT, FACT, REJECTS, STG_ALLERGY
@@ -131,3 +131,18 @@ def test_a_long_alert_is_compressed_and_whole(warehouse, tmp_path):
     assert len(stored) < len(text) / 4
     numbers = [int(number) for number in re.findall(r" line (\d+): invalid JSON", text)]
     assert text.startswith("[summary] ") and numbers == list(range(1, len(broken) + 1))
+
+
+@pytest.mark.parametrize(("most_members", "shuffled"), [(1, False), (0, True)])
+def test_small_code_dimensions_come_to_the_batch(
+    spark, warehouse, monkeypatch, most_members, shuffled
+):
+    monkeypatch.setattr(facts, "_BROADCAST_MEMBERS", most_members)
+    warehouse.initialise(day(1))
+    star = facts.star_for_lookups(warehouse)
+    batch = frame(spark, STG_ALLERGY, [{"allergy_id": "a1"}])
+    merged = facts.upsert_facts(star, batch, day(1), last_key=0)
+
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert bool(re.search("SortMergeJoin .*(_code|severity)#", plan)) is shuffled
+    assert values(merged, *facts.DIMENSION_KEYS) == [(1, 1, 1, 1)]
