@@ -128,7 +128,7 @@ def split_contested(screened: DataFrame) -> tuple[DataFrame, DataFrame]:
     several times, so pass a materialized frame.
     """
     contested, alone = split_repeated(screened.where(has_verdict(USABLE)), RECORD)
-    return materialize(contested), alone
+    return materialize(contested, dense=True), alone
 
 
 def repeat_origins(screened: DataFrame) -> DataFrame:

@@ -6,10 +6,20 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Zstandard halves random ids, which Snappy cannot shorten, and version 2 stores counts as deltas.
+_DENSE = {"compression": "zstd", "parquet.writer.version": "v2"}
 
-def write_parquet(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
-    """Write rows to a new folder, which needs no success marker as nobody else knows of it yet."""
+
+def write_parquet(
+    rows: DataFrame, folder: str, partition_by: Sequence[str] = (), dense: bool = False
+) -> None:
+    """Write rows to a new folder, which needs no success marker as nobody else knows of it yet.
+
+    ``dense`` files take less room for a little more processor time.
+    """
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    if dense:
+        writer = writer.options(**_DENSE)
     writer.parquet(folder, partitionBy=list(partition_by) or None)
 
 

@@ -119,8 +119,8 @@ def catch_up(
     feed = allergy_feed(categories)
     with scratch_scope(warehouse.spark):
         latest = latest_rows(parse(allergy_lines, feed), feed, [*FACT_SOURCES, "source_file"])
-        latest = materialize(latest)
-        behind = materialize(_with_gap(latest, star_for_lookups(warehouse)))
+        latest = materialize(latest, dense=True)
+        behind = materialize(_with_gap(latest, star_for_lookups(warehouse)), dense=True)
         noted = {"source_allergy_id": F.col("allergy_id"), "found_at": timestamp_literal(load_time)}
         gaps = warehouse.write(CATCH_UP_GAPS, behind.withColumns(noted))
         return gated_upsert(warehouse, load_time, behind, gaps.figures["rows"], notes=[gaps])
@@ -135,5 +135,5 @@ def _with_gap(allergies: DataFrame, star: Star) -> DataFrame:
         .when(outcome.isin("repointed", "changed"), "outdated")
     )
     gaps = outcome_per_fact(star, allergies).select("source_allergy_id", gap)
-    gaps = materialize(gaps.toDF("allergy_id", "gap").where("gap IS NOT NULL"))
+    gaps = materialize(gaps.toDF("allergy_id", "gap").where("gap IS NOT NULL"), dense=True)
     return probably_among(allergies, gaps.select("allergy_id")).join(gaps, "allergy_id")

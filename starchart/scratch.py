@@ -25,9 +25,9 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{_scope.get() or shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and return them with their lineage cut."""
-    return _written(rows, new_folder(rows.sparkSession, "rows"))
+def materialize(rows: DataFrame, dense: bool = False) -> DataFrame:
+    """Compute the rows once and return them with their lineage cut; see ``write_parquet``."""
+    return _written(rows, new_folder(rows.sparkSession, "rows"), dense)
 
 
 def in_stages(rows: DataFrame, stages: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
@@ -76,8 +76,8 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def _written(rows: DataFrame, folder: str) -> DataFrame:
-    write_parquet(rows, folder)
+def _written(rows: DataFrame, folder: str, dense: bool = False) -> DataFrame:
+    write_parquet(rows, folder, dense=dense)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

@@ -30,7 +30,7 @@ def land(lines: DataFrame, landing: str, name: str) -> None:
     files, arrival = Files(lines.sparkSession, landing), f"{_arrivals(landing)}/{name}"
     if not files.exists(arrival):
         pending = f"{landing}/_pending/{uuid.uuid4().hex}"
-        write_parquet(lines.select(*LANDED_LINES.columns), pending)
+        write_parquet(lines.select(*LANDED_LINES.columns), pending, dense=True)
         files.make_folder(_arrivals(landing))
         files.rename(pending, arrival)
 

@@ -57,7 +57,7 @@ def number_lines(
     This stores the scanned rows once. Parse them before, keeping every row, and it stores them
     parsed. If they are a union of scans, ``scan_label`` names the columns that tell those apart.
     """
-    scanned = materialize(scanned)
+    scanned = materialize(scanned, dense=True)
     first_line = F.coalesce(_folder_value("first_line").try_cast("bigint"), F.lit(1))
     splits = slice_offsets(scanned, ["_path", *scan_label], "_split").withColumns(
         {

@@ -95,7 +95,7 @@ class TableStore:
     def write(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> Draft:
         """Write rows aside, in subfolders by the values of ``partition_by``."""
         folder = f"{table.replace('.', '/')}/{uuid.uuid4().hex}"
-        write_parquet(rows, self._path(folder), partition_by)
+        write_parquet(rows, self._path(folder), partition_by, dense=True)
         return Draft(table, rows.schema, folder)
 
     def write_revision(self, table: str, rows: DataFrame, key: Sequence[str]) -> Draft:

@@ -53,4 +53,5 @@ def load_batch(warehouse: Warehouse, categories: Vocabulary, batch: DataFrame) -
 
 def _parse_lines(mixed: DataFrame, feed: Feed) -> ParsedFeed:
     lines = lines_of(mixed, feed)
-    return ParsedFeed(materialize(without_good_text(parse(lines, feed))), lambda _: lines)
+    parsed = materialize(without_good_text(parse(lines, feed)), dense=True)
+    return ParsedFeed(parsed, lambda _: lines)

@@ -12,6 +12,7 @@ from starchart.plans import facts, staging
 from starchart.plans.warehouse import Warehouse
 from starchart.quality.gate import gate_findings
 from starchart.schema import ALLERGY_FEED, DIM_PATIENT, FACT, REJECTS, STG_ALLERGY
+from starchart.sources.landing import land, read_landing
 from tests.support.documents import allergy, day, deliver, feed_rows
 from tests.support.settings import session_settings
 from tests.support.tables import frame, values
@@ -146,3 +147,20 @@ def test_small_code_dimensions_come_to_the_batch(
     plan = merged._jdf.queryExecution().executedPlan().toString()
     assert bool(re.search("SortMergeJoin .*(_code|severity)#", plan)) is shuffled
     assert values(merged, *facts.DIMENSION_KEYS) == [(1, 1, 1, 1)]
+
+
+def test_landed_lines_and_stored_tables_take_less_room_than_their_text(spark, warehouse, tmp_path):
+    lines = spark.range(20_000, numPartitions=1).selectExpr(
+        "'allergy' AS feed",
+        "'feed.ndjson' AS source_file",
+        "id AS source_line",
+        "TIMESTAMP_NTZ '2025-01-01' AS delivered_at",
+        "md5(string(id)) AS raw_line",
+    )
+    land(lines, str(tmp_path / "landing"), "first")
+    stored = [read_landing(spark, str(tmp_path / "landing")), warehouse.store.save("lines", lines)]
+
+    for folder, rows in zip(("landing", "warehouse"), stored):
+        size = sum(part.stat().st_size for part in (tmp_path / folder).rglob("part-*"))
+        assert 0 < size < 0.7 * 32 * 20_000
+        assert values(rows, *lines.columns) == values(lines, *lines.columns)
