@@ -65,7 +65,9 @@ def number_lines(
             "_offset": F.col("_offset") + first_line - 1,
         }
     )
-    splits = materialize(_resolve_aliases(splits, paths))
+    # One row per split is no more than planning the scan held. Without the hint, a feed of many
+    # files has all its lines shuffled every time that they are used.
+    splits = F.broadcast(materialize(_resolve_aliases(splits, paths)))
     return scanned.join(splits, ["_path", *scan_label, "_split"]).selectExpr(
         "source_file",
         f"_offset + {PLACE} AS source_line",

@@ -13,6 +13,7 @@ from starchart.plans.warehouse import Warehouse
 from starchart.quality.gate import gate_findings
 from starchart.schema import ALLERGY_FEED, DIM_PATIENT, FACT, REJECTS, STG_ALLERGY
 from starchart.sources.landing import land, read_landing
+from starchart.sources.ndjson import non_blank_lines
 from tests.support.documents import allergy, day, deliver, feed_rows
 from tests.support.settings import session_settings
 from tests.support.tables import frame, values
@@ -59,6 +60,13 @@ def test_staging_neither_compares_nor_copies_lone_records(spark, warehouse, tmp_
     assert rejected == [(4, allergy("a1", "p2")), (5, "{"), (6, allergy("a1"))]
 
 
+def test_lines_get_their_numbers_without_being_shuffled(spark, tmp_path):
+    folder = deliver(tmp_path, day(1), [], ["first", "", "third"]).allergies
+    lines = non_blank_lines(spark, folder)
+    assert shuffle_count(lines) == 0
+    assert values(lines, "source_line", "line_text") == [(1, "first"), (3, "third")]
+
+
 def test_the_first_line_of_the_last_delivery_is_found_in_one_shuffle(spark):
     lines = [
         *feed_rows([allergy("a1", "old"), allergy("a2", "only")], day(1)),
